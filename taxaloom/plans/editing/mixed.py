@@ -1,8 +1,9 @@
 """Applying a delivery of interleaved add and delete batches.
 
 Batches take turns in the order of their first request, and each is judged by what the batches before it
-really did: an id is free again once it is deleted, an added taxon can be deleted or have others placed
-below it, and a refused batch leaves no trace. Add batches apply wholly or not at all; deletes stand alone.
+really did: an id is free again once it is deleted, an added taxon can be deleted, a target must lie within
+the list as far as it has grown, and a refused batch leaves no trace. Add batches apply wholly or not at
+all; deletes stand alone.
 
 Whoever wrote a request could not yet see the rest of its delivery, so two things take effect only at the
 end of it. Gaps left by deletes are closed then, and don't renumber the targets in between. Species numbers
@@ -11,19 +12,19 @@ are allocated then, above every number in use, so an allocated id never clashes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaloom.functions.columns import first_that_holds, flag, holds
 from taxaloom.functions.taxa import LIST_ORDER, id_parts
 from taxaloom.operators.joins import flag_present, lookup
-from taxaloom.operators.ordering import number_rows, running_sum_within
+from taxaloom.operators.ordering import OrderedScan, number_rows, number_within, running_sum_within
 from taxaloom.operators.positions import close_gaps, open_slots, place_insertions
 from taxaloom.operators.schema import append_tables
 from taxaloom.plans.editing.additions import NEW_SPECIES_NUMBERS, assign_ids, new_entries, with_default_ids
 from taxaloom.plans.editing.flags import with_derived_flags
 from taxaloom.plans.editing.requests import log_requests, pending_requests, typed_requests
-from taxaloom.plans.editing.validation import credit_earlier, settle_batches
+from taxaloom.plans.editing.validation import flag_claimed, settle_batches
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Change, Workspace
 
@@ -70,27 +71,39 @@ def _in_context(requests: DataFrame, checklist: DataFrame) -> DataFrame:
 
 
 def _judge_adds(adds: DataFrame, checklist: DataFrame) -> DataFrame:
-    """Judge all batches at once, given the batches accepted so far, until the verdicts stand.
+    """Assume that all batches pass, then judge all at once by that assumption, until the verdicts stand.
 
     A batch depends only on earlier ones, so this ends in the verdicts of going batch by batch. It takes as
     many passes as the longest chain of batches that overturn each other, not one per batch.
     """
-    facts = flag_present(adds, checklist, {"taxon_sort": "taxon_sort_target"}, "target_known")
-    facts = facts.withColumn("id_taken", holds("listed") & (F.col("life") == 0))
-    alone = judged = settle_batches(credit_earlier(facts, adds, ["batch_id"], ["batch_id", "life"]))
+    first, last = checklist.agg(F.min("taxon_sort"), F.max("taxon_sort")).first()
+    judged = number_within(adds, ["batch_id"], ["turn"], "batch_row")
+    judged = materialise(flag_claimed(judged, adds, ["batch_id", "life"], "repeated").withColumn("batch_ok", F.lit(True)))
+    assumed, batch_row = F.col("assumed"), F.col("batch_row")
+    # A request sees the rows of the accepted batches before its own, and the earlier rows of its own.
+    growth = F.col("accepted_so_far") - F.when(assumed, batch_row).otherwise(0) + batch_row - 1
+    findings = {
+        "target_known": holds(F.col("taxon_sort_target").between(F.lit(first), F.lit(last) + growth)),
+        "id_taken": _held_by_list() | F.col("repeated") | F.col("claimed"),
+    }
     while True:
-        previous = judged
-        judged = settle_batches(credit_earlier(alone, previous.where("batch_ok"), [], ["life"]))
-        if judged.join(previous, ["turn", "batch_ok"], "left_anti").isEmpty():
-            return materialise(judged)
+        judged = judged.withColumn("assumed", F.col("batch_ok"))
+        facts = OrderedScan.over(judged, ["turn"]).running_sum("accepted_so_far", flag(assumed)).rows
+        facts = flag_claimed(facts, judged.where(assumed), ["life"], "claimed")
+        judged = materialise(settle_batches(facts.withColumns(findings).drop("claimed")))
+        if judged.where(F.col("batch_ok") != assumed).isEmpty():
+            return judged
+
+
+def _held_by_list() -> Column:
+    return holds("listed") & (F.col("life") == 0)
 
 
 def _judge_deletes(deletes: DataFrame, accepted: DataFrame) -> DataFrame:
-    in_list = holds("listed") & (F.col("life") == 0)
     faults = {
         "missing_id": F.isnull("taxon_id"),
         "no_position": ~F.col("placed"),
-        "unknown_id": ~(in_list | F.col("added")),
+        "unknown_id": ~(_held_by_list() | F.col("added")),
     }
     judged = flag_present(deletes, accepted, ["taxon_id", "life"], "added", unique=True)
     return judged.withColumn("verdict", first_that_holds(faults, "ok")).withColumn("applied", F.col("verdict") == "ok")

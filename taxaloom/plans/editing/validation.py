@@ -22,25 +22,23 @@ def judge_additions(adds: DataFrame, checklist: DataFrame, id_scope: Sequence[st
     be in neither the list nor an earlier request that agrees on the `id_scope` columns.
     """
     adds = adds.withColumn("turn", F.col("request_id"))
-    facts = flag_present(adds, checklist, {"taxon_sort": "taxon_sort_target"}, "target_known")
-    facts = flag_present(facts, checklist, "taxon_id", "id_taken", unique=True)
-    return settle_batches(credit_earlier(facts, adds, ["batch_id"], id_scope))
-
-
-def credit_earlier(
-    adds: DataFrame, earlier: DataFrame, target_scope: Sequence[str], id_scope: Sequence[str]
-) -> DataFrame:
-    """Update `target_known` and `id_taken` with what requests of a lower `turn` in the same scope did."""
     slot = (F.col("taxon_sort_target") + 1).alias("slot")
-    openers = earlier.groupBy(*target_scope, slot).agg(F.min("turn").alias("opened"))
-    claimants = earlier.groupBy(*id_scope, "taxon_id").agg(F.min("turn").alias("claimed"))
-    facts = lookup(adds, openers.withColumnRenamed("slot", "taxon_sort_target"), [*target_scope, "taxon_sort_target"])
-    facts = lookup(facts, claimants, [*id_scope, "taxon_id"])
-    updated = {
-        "target_known": F.col("target_known") | holds(F.col("opened") < F.col("turn")),
-        "id_taken": F.col("id_taken") | holds(F.col("claimed") < F.col("turn")),
+    openers = adds.groupBy("batch_id", slot).agg(F.min("turn").alias("opened"))
+    facts = flag_present(adds, checklist, {"taxon_sort": "taxon_sort_target"}, "target_listed")
+    facts = lookup(facts, openers, {"batch_id": "batch_id", "slot": "taxon_sort_target"})
+    facts = flag_present(facts, checklist, "taxon_id", "id_listed", unique=True)
+    facts = flag_claimed(facts, adds, id_scope, "id_claimed")
+    findings = {
+        "target_known": F.col("target_listed") | holds(F.col("opened") < F.col("turn")),
+        "id_taken": F.col("id_listed") | F.col("id_claimed"),
     }
-    return facts.withColumns(updated).drop("opened", "claimed")
+    return settle_batches(facts.withColumns(findings).select(*adds.columns, *findings))
+
+
+def flag_claimed(adds: DataFrame, rivals: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
+    """Add the boolean `name`: whether a rival in the same scope asked for the id on an earlier `turn`."""
+    claims = rivals.groupBy(*scope, "taxon_id").agg(F.min("turn").alias(name))
+    return lookup(adds, claims, [*scope, "taxon_id"]).withColumn(name, holds(F.col(name) < F.col("turn")))
 
 
 def settle_batches(adds: DataFrame) -> DataFrame:

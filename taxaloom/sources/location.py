@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +14,7 @@ from taxaloom.errors import WriteConflict
 class Location:
     """A file or folder, reached through Hadoop so that local, HDFS and object store paths all work.
 
-    Meant for listings and small control files. Nothing here deletes or overwrites.
+    Meant for listings and small control files. Nothing that already exists is overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -68,3 +70,13 @@ class Location:
         """Rename to a path that must still be free."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise WriteConflict(f"{target} already exists")
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[Location]:
+        """Make a subfolder with a random name, and remove that subfolder when the block ends."""
+        child = self / f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taxaloom.errors import MissingInput
+from taxaloom.sources.location import Location
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,14 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
     between machines, so the setting is required there.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise MissingInput("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="taxaloom-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise MissingInput("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="taxaloom-"))
+    return context.getCheckpointDir()
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -32,7 +36,24 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint, for results that are read repeatedly or iterated on."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialise(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a table in the shared folder, for results that are reread or iterated on.
+
+    Unlike a checkpoint, the table can be read column by column and has a known size. A checkpoint inherits
+    its plan's size estimate, which misleads join planning and compounds with every step of an iteration.
+    """
+    spark = read_in or rows.sparkSession
+    path = f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialised within the block when it ends. No such rows may be used afterwards."""
+    with Location(spark, shared_folder(spark)).temporary_child() as folder:
+        token = _scope_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

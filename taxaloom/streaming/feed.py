@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from taxaloom.errors import MissingInput
 from taxaloom.operators.schema import align_to_schema
-from taxaloom.sources.scratch import materialise
+from taxaloom.sources.scratch import materialise, scratch_scope
 from taxaloom.sources.workspace import Change, Workspace
 
 
@@ -40,17 +40,20 @@ class Feed:
         Spark replays the last batch if it stopped before noting it as done; its number then tells that it
         is already stored.
         """
-        workspace, progress = self.workspace, f"batches of {self.name}"
-        no_rows = align_to_schema(workspace.spark.range(0).where("false"), rows.schema)
+        workspace, spark, progress = self.workspace, self.workspace.spark, f"batches of {self.name}"
+
+        def store(batch: DataFrame, done: int) -> None:
+            with workspace.change() as change:
+                apply(change, batch)
+                change.set_mark(progress, done)
 
         def commit(batch: DataFrame, number: int) -> None:
-            # A replayed batch is computed too, as that is what brings the stream's own state up to date.
-            computed = materialise(batch)
-            if number >= (workspace.mark(progress) or 0):
-                with workspace.change() as change:
-                    # The union moves the rows to the job's session; the stream's has no adaptive execution.
-                    apply(change, no_rows.union(computed))
-                    change.set_mark(progress, number + 1)
+            with scratch_scope(spark):
+                # Read back in the job's session, since a stateful stream's own has no adaptive execution.
+                # A replayed batch is computed too, as that brings the stream's state up to date.
+                computed = materialise(batch, read_in=spark)
+                if number >= (workspace.mark(progress) or 0):
+                    store(computed, done=number + 1)
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
         writer = writer.option("checkpointLocation", f"{workspace.store}/streams/{self.name}")
@@ -62,6 +65,4 @@ class Feed:
             query.stop()
 
         if workspace.mark(progress) is None:
-            with workspace.change() as change:
-                apply(change, no_rows)
-                change.set_mark(progress, 0)
+            store(align_to_schema(spark.range(0), rows.schema), done=0)
