@@ -19,6 +19,7 @@ from taxaloom.errors import CurationError, MissingInput
 from taxaloom.plans.intake.sheet import replacement_validate
 from taxaloom.session import build_session
 from taxaloom.sources.scratch import scratch_scope
+from taxaloom.sources.workspace import Workspace
 
 log = logging.getLogger("taxaloom")
 
@@ -31,7 +32,7 @@ OPTIONS = {
     "backup": {"help": "store that takes the dated archive (default: the main store)"},
     "checklist_file": {"help": "CSV file to use instead of the table checklist"},
     "date_suffix": {"help": "release date as YYYYMMDD (default: today)", "default": f"{date.today():%Y%m%d}"},
-    "dry_run": {"help": "only judge the batches", "action": "store_true"},
+    "dry_run": {"help": "only validate the batches", "action": "store_true"},
     "dump": {"help": "CSV file or folder with the whole list"},
     "edited_table": {"help": "table to hold against the live list"},
     "edits_file": {"help": "CSV or JSON batch to use instead of the table edit_requests"},
@@ -48,6 +49,7 @@ OPTIONS = {
     "start": {"help": "first position that moves", "type": int},
     "step": {"help": "how far rows move", "type": int},
     "strict": {"help": "don't publish a list that fails an assessment", "action": "store_true"},
+    "table": {"help": "table whose rows to return"},
     "top": {"help": "how many to list", "type": int},
 }
 
@@ -63,11 +65,20 @@ def find_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
+def show(spark: SparkSession, source: str, store: str | None = None, *, table: str = "checklist") -> DataFrame:
+    """List what a store holds, and read one of its tables as it stands."""
+    workspace = Workspace(spark, source, store)
+    log.info("stored tables: %s", ", ".join(workspace.stored_tables) or "none")
+    for name, value in (workspace.exports | workspace.reports).items():
+        log.info("%s: %s", name, value)
+    return workspace.table(table)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="taxaloom", description="Curate a versioned taxonomic checklist on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in {"show": show, **find_jobs()}.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

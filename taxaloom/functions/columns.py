@@ -71,6 +71,16 @@ def bigint_array(values: Iterable[int | None]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
+def count_below(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array of that length are less than the value, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    strides = bigint_array(1 << bit for bit in reversed(range(length.bit_length())))
+    return F.aggregate(strides.cast("array<int>"), F.lit(0), advance)
+
+
 def holdout_split(label: ColumnOrName, position: ColumnOrName, every: int = 5) -> Column:
     """'unlabelled' without a label, 'test' where the position is divisible by `every`, else 'train'."""
     cases = {"unlabelled": as_column(label).isNull(), "test": as_column(position) % every == 0}

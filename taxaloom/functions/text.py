@@ -65,7 +65,7 @@ def clean_name(name: ColumnOrName) -> Column:
 
 def fold_name(name: ColumnOrName) -> Column:
     """A name with case and spacing evened out, for loose comparisons; null if nothing is left."""
-    return trim_to_null(F.regexp_replace(F.lower(name), f"[{UNICODE_SPACES}]+", " "))
+    return trim_to_null(F.regexp_replace(F.lower(name), r"\p{IsWhite_Space}+", " "))
 
 
 def field_at(text: ColumnOrName, place: int) -> Column:

@@ -1,37 +1,44 @@
 """Connected groups of ids that share links.
 
 Ids that share a link are tied to the link's least id, a star rather than all pairs. The graph is then
-contracted step by step: every node takes the label of the neighbour, or itself, that comes first in a
-hashed order that changes with each step. A constant share of the nodes disappears per step in
-expectation, whatever the graph's shape, so even long chains take a logarithmic number of steps on
-ever smaller tables (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+contracted step by step. Nodes are ranked by a hash that changes with each step, every task offers each of
+its nodes the best-ranked node that the task's own edges connect it to, and a node takes its best offer as
+its new label. That is at least as good as its best neighbour, so a constant share of the nodes disappears
+per step in expectation, whatever the graph's shape, and even long chains take a logarithmic number of steps
+on ever smaller tables (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaloom.operators.joins import lookup
+from taxaloom.operators.joins import lookup, pair_inner
 from taxaloom.sources.scratch import materialise
 
+# How many Arrow batches of edges a task holds at a time. A batch has 10,000 rows by default.
+BATCHES_IN_MEMORY = 50
+
 
 def connected_groups(nodes: DataFrame, links: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Give each node the aggregates `totals`, taken over all nodes that it is connected with.
 
     `nodes` has one row per `key`. `links` has the columns (`key`, link); a null link ties nothing.
     """
-    labels = _component_labels(_star_edges(links.toDF("node", "link").dropna()))
-    labelled = lookup(nodes, labels, {"node": key}).withColumn("label", F.coalesce("label", key))
-    labelled = materialise(labelled)
+    labels = _component_labels(_star_edges(links.toDF("node", "link").dropna().distinct()))
+    labelled = materialise(lookup(nodes, labels, {"node": key}).withColumn("label", F.coalesce("label", key)))
     groups = labelled.groupBy("label").agg(*(total.alias(name) for name, total in totals.items()))
     return lookup(labelled.select(key, "label"), groups, "label").drop("label")
 
 
 def _star_edges(links: DataFrame) -> DataFrame:
-    spans = links.groupBy("link").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    hubs = spans.where(F.col("hub") != F.col("last")).drop("last")
-    return _simple_edges(lookup(links, hubs, "link"), "node", "hub")
+    hubs = links.groupBy("link").agg(F.min("node").alias("hub"), F.count("*").alias("nodes")).where("nodes > 1")
+    return _simple_edges(pair_inner(links, hubs, "link"), "node", "hub")
 
 
 def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -43,7 +50,8 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     """(node, label) for the nodes that have an edge. The label is some node of the same component."""
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
-        step = materialise(_first_neighbours(edges, seed=len(steps)))
+        offers = _offers(edges, seed=len(steps))
+        step = materialise(offers.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label")))
         for end in ("low", "high"):
             edges = lookup(edges, step.toDF("node", f"{end}_label"), {"node": end})
         edges = _simple_edges(edges, "low_label", "high_label")
@@ -52,11 +60,26 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     labels = steps.pop()
     for step in reversed(steps):
         followed = lookup(step, labels.toDF("label", "final"), "label")
-        labels = followed.select("node", F.coalesce("final", "label").alias("label"))
+        labels = materialise(followed.select("node", F.coalesce("final", "label").alias("label")))
     return labels
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns)
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("label"))
+def _offers(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, label, rank): the best node that each chunk of edges connects a node to."""
+
+    def best_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(islice(batches, BATCHES_IN_MEMORY)):
+            chunk = pd.concat(held)
+            ends = pd.concat([chunk.set_index(end)[f"{end}_rank"] for end in ("low", "high")])
+            ranks = ends[~ends.index.duplicated()].sort_values()
+            low, high = ranks.index.get_indexer(chunk["low"]), ranks.index.get_indexer(chunk["high"])
+            best = np.arange(len(ranks))
+            while (best[low] != best[high]).any():
+                np.minimum.at(best, np.maximum(best[low], best[high]), np.minimum(best[low], best[high]))
+                while (best[best] != best).any():
+                    best = best[best]
+            yield pd.DataFrame({"node": ranks.index, "label": ranks.index[best], "rank": ranks.to_numpy()[best]})
+
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("low", "high")})
+    node_type = edges.schema["low"].dataType.simpleString()
+    return ranked.mapInPandas(best_connected, f"node {node_type}, label {node_type}, rank long")

@@ -16,12 +16,12 @@ def first_per_key(
     order: Sequence[ColumnOrName],
     **totals: Column,
 ) -> DataFrame:
-    """Each key's first row in `order`, nulls last. `totals` adds aggregates over all the key's rows."""
+    """Each key's first row in `order`, nulls last. `totals` sets columns to aggregates over all its rows."""
     return _pick_per_key(rows, keys, F.min_by, nulls_last_key(*order), totals)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
-    """Each key's row with the greatest `order`. `totals` adds aggregates over all the key's rows."""
+    """Each key's row with the greatest `order`. `totals` sets columns to aggregates over all its rows."""
     return _pick_per_key(rows, keys, F.max_by, F.struct(*order), totals)
 
 
@@ -58,7 +58,7 @@ def _pick_per_key(
     rank: Column,
     totals: dict[str, Column],
 ) -> DataFrame:
-    columns = rows.columns
+    columns = [name for name in rows.columns if name not in totals]
     picked = pick(F.struct(*(name for name in columns if name not in keys)), rank).alias("_picked")
     reduced = rows.groupBy(*keys).agg(picked, *(total.alias(name) for name, total in totals.items()))
     return reduced.select(*(name if name in keys else f"_picked.{name}" for name in columns), *totals)

@@ -102,6 +102,21 @@ def pair_full(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows, table, key).unionByName(absent_from(table, rows, key), allowMissingColumns=True)
 
 
+def update_from(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Overwrite or add the columns of `updates`, by a key that is unique on both sides.
+
+    An update's nulls overwrite too, and rows without an update keep their values. Working out the updates
+    on a few columns and applying them here shuffles a wide table only once.
+    """
+    columns, existing = updates.drop(key).columns, table.columns
+    joined = table.join(updates.select(key, F.struct(*columns).alias("_update")), key, "left")
+    cells = {
+        name: F.nvl2("_update", f"_update.{name}", name) if name in existing else F.col(f"_update.{name}")
+        for name in columns
+    }
+    return joined.withColumns(cells).select(*dict.fromkeys([*existing, *columns]))
+
+
 def decode(rows: DataFrame, codes: DataFrame, column: str, **fields: str) -> DataFrame:
     """Look `column` up among a code list's `code_id`. `description="status"` adds that field as `status`.
 

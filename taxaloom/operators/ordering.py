@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from taxaloom.functions.columns import bigint_array, nulls_last_key
+from taxaloom.functions.columns import bigint_array, count_below, nulls_last_key
 from taxaloom.operators.joins import lookup
 from taxaloom.session import shuffle_partitions
 from taxaloom.sources.scratch import materialise
@@ -30,26 +30,23 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
 SAMPLED_KEYS_PER_SLICE = 20
 
+MAX_INLINED_MARKS = 20_000
+
 _SLICE = "_slice"
 
 
 def slice_number(rows: DataFrame, order: Sequence[str], slices: int, row_count: int) -> Column:
     """An expression that cuts `order` into runs of about equal size, numbered from 0 to below `slices`."""
-    if slices == 1 or row_count == 0:
+    if slices == 1:
         return F.lit(0)
     key = nulls_last_key(*order)
     keys = rows.select(key.alias("key"))
     wanted = SAMPLED_KEYS_PER_SLICE * slices
-    sample = keys.sample(min(1.0, wanted / row_count), seed=0).orderBy("key").limit(2 * wanted)
+    sample = keys.sample(wanted / max(row_count, wanted), seed=0).orderBy("key").limit(2 * wanted)
     drawn = [row[0] for row in sample.select(F.to_json("key")).collect()]
     starts = [drawn[len(drawn) * place // slices] for place in range(1, slices)] if drawn else []
     bounds = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(keys.schema["key"].dataType))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, (passed + stride - 1).cast("int")) <= key, passed + stride).otherwise(passed)
-
-    strides = bigint_array(1 << bit for bit in reversed(range(len(starts).bit_length())))
-    return F.aggregate(strides, F.lit(0).cast("bigint"), advance).cast("int")
+    return count_below(bounds, len(starts), key)
 
 
 @dataclass(frozen=True)
@@ -59,12 +56,18 @@ class OrderedScan:
     sliced: DataFrame
     order: Sequence[str]
     slices: int
+    slice_of_row: Column
 
     @classmethod
     def over(cls, rows: DataFrame, order: Sequence[str]) -> OrderedScan:
         """Prepare to scan `rows` in `order`."""
         slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        return cls(rows.withColumn(_SLICE, slice_number(rows, order, slices, rows.count())), order, slices)
+        slice_of_row = slice_number(rows, order, slices, rows.count())
+        return cls(rows.withColumn(_SLICE, slice_of_row), order, slices, slice_of_row)
+
+    def again(self, rows: DataFrame) -> OrderedScan:
+        """Prepare to scan other rows with about the same keys, without sampling them anew."""
+        return replace(self, sliced=rows.withColumn(_SLICE, self.slice_of_row))
 
     @property
     def rows(self) -> DataFrame:
@@ -126,13 +129,18 @@ def number_within(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
 
 
 def count_marks_below(rows: DataFrame, order: Sequence[str], marks: DataFrame, name: str) -> DataFrame:
-    """Add the number of marks that are less than each row's value in the first column of `order`.
+    """Add the number of marks that are less than each row's non-null value in the first column of `order`.
 
-    `marks` has one column, in which values may repeat. They are merged into the order and counted in
-    passing, which takes one shuffle where an inequality join would compare all pairs.
+    `marks` has one integer column, in which values may repeat. A few marks travel with the plan, and the
+    rows are not shuffled at all. More are merged into the order and counted in passing, in one shuffle.
     """
     position, *tie_breakers = order
-    weights = materialise(marks.toDF(position).dropna().groupBy(position).agg(F.count("*").alias("_marks")))
+    marks = marks.toDF(position).dropna()
+    few = [mark for (mark,) in marks.take(MAX_INLINED_MARKS + 1)]
+    if len(few) <= MAX_INLINED_MARKS:
+        return rows.withColumn(name, count_below(bigint_array(sorted(few)), len(few), F.col(position)).cast("bigint"))
+
+    weights = materialise(marks.groupBy(position).agg(F.count("*").alias("_marks")))
     merged = rows.unionByName(weights, allowMissingColumns=True).withColumn("_after", F.isnotnull("_marks"))
     scan = OrderedScan.over(merged, [position, "_after", *tie_breakers])
     return scan.running_sum(name, F.col("_marks")).rows.where(~F.col("_after")).drop("_marks", "_after")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaloom.functions.columns import all_that_hold, any_of
-from taxaloom.operators.joins import absent_from
 from taxaloom.operators.schema import append_labelled
 
 
@@ -55,6 +54,6 @@ def repeated_values(rows: DataFrame, columns: Sequence[str], null_counts_in: Col
 
 def orphan_values(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """(orphan_value, orphan_rows) for each non-null value, as text, missing from a unique parent key."""
-    values = rows.select(F.col(column).cast("string").alias("orphan_value")).dropna()
-    orphans = absent_from(values, parents, {parent_key: "orphan_value"}, unique=True)
-    return orphans.groupBy("orphan_value").agg(F.count("*").alias("orphan_rows"))
+    values = rows.where(F.isnotnull(column)).groupBy(F.col(column).cast("string").alias("orphan_value"))
+    counts = values.agg(F.count("*").alias("orphan_rows"))
+    return counts.join(parents.select(parent_key).toDF("orphan_value"), "orphan_value", "left_anti")

@@ -1,8 +1,8 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
-Cut a known text into five segments. Two edits touch at most two of them, so a near text repeats the other
-three word for word, shifted by at most two places. Texts are therefore blocked on every choice of three
-segments, and only texts that share a block are compared.
+Cut a known text into four segments. Two edits touch at most two of them, so a near text repeats the other
+two letter for letter, shifted by at most two places. Texts are therefore blocked on every choice of two
+fixed segments, and only texts that share a block are compared.
 
 A block can still be crowded, as when many names share a genus and species. Its texts agree outside the
 two free segments, so what is left of them must itself be at most two edits apart, and the same blocking
@@ -23,7 +23,7 @@ from taxaloom.session import shuffle_partitions
 from taxaloom.sources.scratch import materialise
 
 MAX_EDITS = 2
-SEGMENTS = 5
+SEGMENTS = 4
 
 # A block with more known texts than this is split further rather than compared.
 CROWDED_BLOCK = 64

@@ -35,15 +35,17 @@ def unmatched_names(named: DataFrame, checklist: DataFrame) -> DataFrame:
     return unmatched_by_any(_cleaned(named.where(F.isnotnull("species_name"))), checklist, _passes())
 
 
-def match_records(records: DataFrame, checklist: DataFrame) -> DataFrame:
+def match_records(records: DataFrame, checklist: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Add the `MATCH_COLUMNS` to whole records, in place of any earlier match.
 
     Each distinct pair of names is cleaned and matched once, so the records themselves are shuffled at most
-    once rather than once per pass, with the commonest names salted.
+    once rather than once per pass, with the commonest names salted. If the records are costly to compute,
+    the names can be taken from a `census` that has at least the same pairs.
     """
-    records = records.drop(*MATCH_COLUMNS)
-    matches = match_names(records.select(*NAMES).distinct(), checklist)
-    return salted_lookup(records, matches, NAMES, spread_by=["record_id", "loaded_at"], null_safe=True)
+    census = records if census is None else census
+    matches = match_names(census.select(*NAMES).distinct(), checklist)
+    spread_by = ["record_id", "loaded_at"]
+    return salted_lookup(records.drop(*MATCH_COLUMNS), matches, NAMES, spread_by, census=census, null_safe=True)
 
 
 def _cleaned(named: DataFrame) -> DataFrame:

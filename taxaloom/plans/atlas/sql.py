@@ -23,16 +23,17 @@ def _first_entry_by(key: str, matched_on: str, eligible: str = "true") -> str:
 
 def matched(records: str) -> str:
     """The records with `clean_name` and their match, as a subquery."""
+    whole_name = "coalesce(a.hit, b.hit)"
+    binomial = _binomial("taxon_scientific_name")
     return f"""(
-        SELECT r.*, unnest(if(coalesce(a.hit, b.hit).sp_id IS NULL, coalesce(c.hit, a.hit, b.hit), coalesce(a.hit, b.hit)))
+        SELECT r.*, unnest(if({whole_name}.sp_id IS NULL, coalesce(c.hit, {whole_name}), {whole_name}))
         FROM (SELECT *, {_CLEAN_NAME} AS clean_name FROM {records}) r
         LEFT JOIN {_first_entry_by("taxon_name", "taxon_name")} a ON a.entry_key = vernacular_name
         LEFT JOIN {_first_entry_by("taxon_scientific_name", "taxon_scientific_name")} b ON b.entry_key = clean_name
-        LEFT JOIN {_BY_BINOMIAL} c ON c.entry_key = {_binomial("clean_name")})"""
+        LEFT JOIN {_first_entry_by(binomial, "taxon_scientific_name_partial", "taxon_level = 'sp'")} c
+            ON c.entry_key = {_binomial("clean_name")})"""
 
 
-_BY_BINOMIAL = _first_entry_by(_binomial("taxon_scientific_name"), "taxon_scientific_name_partial", "taxon_level = 'sp'")
-
 ATLAS_NAME_MATCH = f"""
 SELECT record_id, loaded_at, clean_name, taxon_id, sp_id, taxon_level, matched_on FROM {matched("atlas_records")}
 """

@@ -44,7 +44,9 @@ def change_class_predict(spark: SparkSession, source: str, store: str | None = N
         predicted = F.element_at(F.lit(kinds), F.array_position("probabilities", confidence).cast("int"))
     else:
         scored, confidence, predicted = described, F.lit(0.0), F.lit(None).cast("string")
-    proposals = scored.select("taxon_id", "split", "label", predicted.alias("predicted"), confidence.alias("confidence"))
+    proposals = scored.select(
+        "taxon_id", "split", "label", predicted.alias("predicted"), confidence.alias("confidence")
+    )
     with workspace.change() as change:
         change.report(change_prediction=_held_out_accuracy(proposals, commonest=next(iter(kinds), None)))
     return proposals

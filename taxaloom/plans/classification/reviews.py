@@ -35,9 +35,9 @@ def classification_merge(
     checklist = workspace.table("checklist")
     lines = read_review_files(spark, review_files) if review_files else workspace.table("class_reviews")
     reviews = materialise(check_reviews(lines, checklist))
-    classified = apply_reviews(checklist, latest_reviews(reviews.where(F.isnull("fault"))), keep_unreviewed=False)
+    classified = checklist.drop(*CLASSIFICATION_COLUMNS).join(latest_reviews(reviews), "taxon_id", "left")
     with workspace.change() as change:
-        change.replace("checklist", classified.drop("review_id"))
+        change.replace("checklist", classified.select(*checklist.columns))
         change.replace("review_quarantine", quarantined(reviews))
         change.report(**_line_counts(reviews))
     return classified.select("taxon_id", *CLASSIFICATION_COLUMNS, "review_id")
@@ -64,19 +64,11 @@ def quarantined(reviews: DataFrame) -> DataFrame:
 
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """Each taxon's winning line: the one reviewed last, and of those the one with the greatest id."""
-    fields = reviews.select("taxon_id", "reviewed_at", "review_id", *CLASSIFICATION_COLUMNS)
+    """Each taxon's winner among the sound lines: the one reviewed last, then the one with the greatest id."""
+    fields = reviews.where(F.isnull("fault")).select("taxon_id", "reviewed_at", "review_id", *CLASSIFICATION_COLUMNS)
     return latest_per_key(fields, ["taxon_id"], ["reviewed_at", "review_id"])
 
 
-def apply_reviews(checklist: DataFrame, winners: DataFrame, *, keep_unreviewed: bool) -> DataFrame:
-    """The list with each winner's fields, null ones too, and its `review_id`."""
-    reviews = winners.select("taxon_id", "review_id", F.struct(*CLASSIFICATION_COLUMNS).alias("review"))
-    stays = F.isnull("review_id") & F.lit(keep_unreviewed)
-    cells = {name: F.when(stays, F.col(name)).otherwise(F.col(f"review.{name}")) for name in CLASSIFICATION_COLUMNS}
-    return checklist.join(reviews, "taxon_id", "left").withColumns(cells).drop("review")
-
-
 def _field(place: int) -> Column:
     """A field of a well-formed line, unquoted; empty for any other line."""
     text = F.regexp_extract("raw_line", _LINE, place)

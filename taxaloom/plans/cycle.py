@@ -13,9 +13,10 @@ from taxaloom.operators.schema import append_labelled
 from taxaloom.plans.editing.flags import DERIVED_FLAGS
 from taxaloom.plans.editing.mixed import apply_edits
 from taxaloom.plans.editing.requests import EDIT_LOG, load_requests
-from taxaloom.plans.intake.sheet import RELEASE_DATE, archive_name, load_sheet, replace_list
+from taxaloom.plans.intake.sheet import archive_name, archived_list, replace_list
 from taxaloom.plans.publishing.package import assessed_changes, export_extracts
 from taxaloom.plans.quality.report import assess_quality, export_quality_report
+from taxaloom.plans.releases.versions import RELEASE_DATE
 from taxaloom.sources.workspace import Change, Workspace
 
 
@@ -45,10 +46,11 @@ def curation_cycle(
                 work(change)
                 change.set_mark(f"{step} {date_suffix}")
 
-    archive = replace_list(workspace, load_sheet(workspace, sheet_file), date_suffix, backup)
+    if not workspace.mark(f"edited {date_suffix}"):
+        replace_list(workspace, sheet_file, date_suffix, backup)
     once("edited", lambda change: apply_edits(workspace, change, load_requests(workspace, edits_file)))
     once("published", lambda change: _assess_and_publish(workspace, change, strict), out)
-    return _release_figures(workspace, {archive_name(date_suffix): archive})
+    return _release_figures(workspace, date_suffix)
 
 
 def _assess_and_publish(workspace: Workspace, change: Change, strict: bool) -> None:
@@ -62,9 +64,10 @@ def _assess_and_publish(workspace: Workspace, change: Change, strict: bool) -> N
     export_quality_report(workspace, change, summary)
 
 
-def _release_figures(workspace: Workspace, archives: dict[str, DataFrame]) -> DataFrame:
+def _release_figures(workspace: Workspace, date_suffix: str) -> DataFrame:
     checklist = workspace.table("checklist")
     outcome = F.when(F.col("applied"), "applied").otherwise("refused")
+    archives = {archive_name(date_suffix): archived_list(workspace, date_suffix)}
     extracts = {"core_list": checklist, "change_sidecar": assessed_changes(checklist)}
     figures = {
         "quarantine": workspace.table("sheet_quarantine").groupBy("verdict").count(),

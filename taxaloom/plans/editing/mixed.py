@@ -77,8 +77,8 @@ def _judge_adds(adds: DataFrame, checklist: DataFrame) -> DataFrame:
     many passes as the longest chain of batches that overturn each other, not one per batch.
     """
     first, last = checklist.agg(F.min("taxon_sort"), F.max("taxon_sort")).first()
-    judged = number_within(adds, ["batch_id"], ["turn"], "batch_row")
-    judged = materialise(flag_claimed(judged, adds, ["batch_id", "life"], "repeated").withColumn("batch_ok", F.lit(True)))
+    judged = number_within(adds, ["batch_id"], ["turn"], "batch_row").withColumn("batch_ok", F.lit(True))
+    judged = materialise(flag_claimed(judged, adds, ["batch_id", "life"], "repeated"))
     assumed, batch_row = F.col("assumed"), F.col("batch_row")
     # A request sees the rows of the accepted batches before its own, and the earlier rows of its own.
     growth = F.col("accepted_so_far") - F.when(assumed, batch_row).otherwise(0) + batch_row - 1
@@ -86,9 +86,10 @@ def _judge_adds(adds: DataFrame, checklist: DataFrame) -> DataFrame:
         "target_known": holds(F.col("taxon_sort_target").between(F.lit(first), F.lit(last) + growth)),
         "id_taken": _held_by_list() | F.col("repeated") | F.col("claimed"),
     }
+    in_turn = OrderedScan.over(judged, ["turn"])
     while True:
         judged = judged.withColumn("assumed", F.col("batch_ok"))
-        facts = OrderedScan.over(judged, ["turn"]).running_sum("accepted_so_far", flag(assumed)).rows
+        facts = in_turn.again(judged).running_sum("accepted_so_far", flag(assumed)).rows
         facts = flag_claimed(facts, judged.where(assumed), ["life"], "claimed")
         judged = materialise(settle_batches(facts.withColumns(findings).drop("claimed")))
         if judged.where(F.col("batch_ok") != assumed).isEmpty():

@@ -65,7 +65,8 @@ def supplement_build(spark: SparkSession, source: str, store: str | None = None)
     workspace = Workspace(spark, source, store)
     checklist, is_taxon = workspace.table("checklist"), F.isnotnull("taxon_scientific_name")
     remaining = checklist.where(is_taxon)
-    sources = [checklist.where(~is_taxon), workspace.table("checklist_archive").join(remaining, "taxon_id", "left_anti")]
+    retired = workspace.table("checklist_archive").join(remaining, "taxon_id", "left_anti")
+    sources = [checklist.where(~is_taxon), retired]
     if workspace.has("checklist_supplement"):
         moved_before = workspace.table("checklist_supplement").where(F.isnull("archived_on")).drop("candidates")
         sources.append(moved_before.join(checklist, "taxon_id", "left_anti"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,15 +21,13 @@ from taxaloom.operators.joins import lookup
 from taxaloom.operators.profiling import count_filled
 from taxaloom.operators.schema import align_to_schema, append_labelled, extra_columns
 from taxaloom.plans.editing.flags import keep_flags_current
+from taxaloom.plans.releases.versions import RELEASE_DATE, release_day
 from taxaloom.sources.readers import read_sheet
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# The release that the edited sheet is meant for, unless the caller names another.
-RELEASE_DATE = "20260317"
-
 STAGING = "checklist_staging"
 
 PREVIEWED_COLUMNS = (
@@ -121,7 +118,8 @@ def archive_and_replace(
     archive and the live list as they stand afterwards.
     """
     workspace = Workspace(spark, source, store)
-    archive = replace_list(workspace, load_sheet(workspace, sheet_file), date_suffix, backup)
+    replace_list(workspace, sheet_file, date_suffix, backup)
+    archive = archived_list(workspace, date_suffix)
     stores = {archive_name(date_suffix): archive, "checklist": workspace.table("checklist")}
     return append_labelled(stores, "store").select(
         "store", "taxon_id", "taxon_sort", "sp_id", "taxon_name", "taxon_scientific_name", "population", "rli_2020"
@@ -134,8 +132,8 @@ def load_sheet(workspace: Workspace, sheet_file: str | None) -> DataFrame:
 
 
 def archive_name(date_suffix: str) -> str:
-    """The name of the dated archive. The date must be given as YYYYMMDD."""
-    return f"checklist_{datetime.strptime(date_suffix, '%Y%m%d'):%Y%m%d}"
+    """The name of the dated archive."""
+    return f"checklist_{release_day(date_suffix):%Y%m%d}"
 
 
 def stage_sheet(workspace: Workspace, sheet: DataFrame) -> DataFrame:
@@ -183,46 +181,52 @@ def judge_sheet(sheet: DataFrame, schema: StructType) -> DataFrame:
     return judged.withColumn("verdict", F.coalesce("verdict", outcome)).drop("first_row")
 
 
-def replace_list(workspace: Workspace, sheet: DataFrame, date_suffix: str, backup: str | None) -> DataFrame:
-    """Stage, validate, archive and switch, unless that was done for the date. Returns the archive."""
-    name = archive_name(date_suffix)
-    done = f"replaced {date_suffix}"
-    if archive_store := workspace.mark(done):
-        return Workspace(workspace.spark, workspace.source, archive_store).table(name)
-
-    stage_sheet(workspace, sheet)
+def replace_list(workspace: Workspace, sheet_file: str | None, date_suffix: str, backup: str | None) -> None:
+    """Stage, validate, archive and switch, unless that was done for the date."""
+    name, done = archive_name(date_suffix), f"replaced {date_suffix}"
+    if workspace.mark(done):
+        return
+    stage_sheet(workspace, load_sheet(workspace, sheet_file))
     live, staged = workspace.table("checklist"), workspace.table(STAGING)
     if staged.columns != live.columns:
         raise IntegrityError(f"the staged columns {staged.columns} are not the live list's {live.columns}")
-    keeper = _archive_once(workspace, name, backup)
+    backup = _archive_once(workspace, name, backup)
 
     staged_rows = staged.count()
     with workspace.change() as change:
         change.report(replacement_rows=staged_rows)
+        change.set_mark(f"backup of {name}", backup)
         if staged_rows:
             change.promote(STAGING, "checklist")
-            change.set_mark(done, keeper.store)
+            change.set_mark(done)
         else:
-            # Rows are counted before the switch, so the live list still is what was archived.
+            # Rows are counted before the switch, so there is nothing to restore.
             log.warning("the sheet has no usable row; the live list stays as archived in %s", name)
-    return keeper.table(name)
 
 
-def _archive_once(workspace: Workspace, name: str, backup: str | None) -> Workspace:
-    """Copy the live list to `name` unless an earlier attempt did. Returns the workspace that has it."""
+def archived_list(workspace: Workspace, date_suffix: str) -> DataFrame:
+    """The list that was replaced on a date, from whichever store took it."""
+    name = archive_name(date_suffix)
+    backup = workspace.mark(f"backup of {name}")
+    return (Workspace(workspace.spark, workspace.source, backup) if backup else workspace).table(name)
+
+
+def _archive_once(workspace: Workspace, name: str, backup: str | None) -> str | None:
+    """Copy the live list to `name` unless an earlier attempt did. Returns `backup` if that is where it is."""
 
-    def keep_in(keeper: Workspace) -> Workspace:
+    def keep_in(keeper: Workspace) -> None:
         if not keeper.has(name):
             with keeper.change() as change:
                 change.replace(name, workspace.table("checklist"))
-        return keeper
 
     if backup and str(backup) != workspace.store and not workspace.has(name):
         try:
-            return keep_in(Workspace(workspace.spark, workspace.source, backup))
+            keep_in(Workspace(workspace.spark, workspace.source, backup))
+            return str(backup)
         except (Py4JJavaError, PySparkException) as error:
             log.warning("cannot archive to %s, using %s instead: %s", backup, workspace.store, error)
-    return keep_in(workspace)
+    keep_in(workspace)
+    return None
 
 
 def _typed(sheet: DataFrame, schema: StructType) -> DataFrame:

@@ -105,3 +105,5 @@ FROM {_column_profile("imported")}
 LEFT JOIN (FROM imported UNPIVOT (cell FOR column_name IN (COLUMNS(*)))) USING (column_name)
 GROUP BY place, column_name
 """
+
+LIST_CSV_DUMP = "SELECT * FROM checklist"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,9 @@ from taxaloom.functions.taxa import CHANGE_LABELS, COASTAL_LABELS, LIST_ORDER, S
 from taxaloom.operators.joins import decode
 from taxaloom.operators.ordering import number_rows
 from taxaloom.operators.profiling import count_rows
+from taxaloom.operators.schema import append_labelled
 from taxaloom.plans.quality.report import assess_quality, export_quality_report
+from taxaloom.sources.sql_script import create_table, insert_statements
 from taxaloom.sources.workspace import Change, Workspace
 
 CORE_COLUMNS = (
@@ -39,6 +44,14 @@ SIDECAR_COLUMNS = ("taxon_id", "change_status", "global_change_note")
 PUBLISHED_NAMES = {"t_order": "order"}
 
 
+class Extract(NamedTuple):
+    """A table of the package: its rows, their order and the columns that are published."""
+
+    rows: DataFrame
+    order: Sequence[str]
+    columns: Sequence[str]
+
+
 def publish_data_package(
     spark: SparkSession, source: str, store: str | None = None, *, out: str | None = None
 ) -> DataFrame:
@@ -65,17 +78,29 @@ def publish_change_sidecar(
         return number_rows(changes, LIST_ORDER).select("row_no", *SIDECAR_COLUMNS)
 
 
+def publish_sql_dump(
+    spark: SparkSession, source: str, store: str | None = None, *, out: str | None = None
+) -> DataFrame:
+    """Publish the package's three tables as standard SQL, for readers who keep the list in a database.
+
+    Run `schema.sql` first, then the parts of each `<table>.sql` in any order. Returns the inserts per table.
+    """
+    workspace = Workspace(spark, source, store)
+    tables = {name: extract.rows.select(*extract.columns) for name, extract in _extracts(workspace).items()}
+    with workspace.change(out) as change:
+        change.export_text("schema.sql", "\n".join(create_table(name, rows) for name, rows in tables.items()))
+        for name, rows in tables.items():
+            change.export_lines(f"{name}.sql", insert_statements(name, rows))
+    counts = {name: rows.agg(F.count("*").alias("inserts")) for name, rows in tables.items()}
+    return append_labelled(counts, "table_name")
+
+
 def export_extracts(workspace: Workspace, change: Change) -> None:
     """Add the core list, the status lookup and the sidecar to a change, and report their row counts."""
-    core = decoded_list(workspace)
-    changes = assessed_changes(workspace.table("checklist"))
-    statuses = workspace.codes("rli").select(
-        F.col("code_id").try_cast("int").alias("id"), "code", F.col("description").alias("category")
-    )
-    change.export("core_list", core, LIST_ORDER, CORE_COLUMNS, _published_title)
-    change.export("status_lookup", statuses, ["id"])
-    change.export("change_sidecar", changes, LIST_ORDER, SIDECAR_COLUMNS, _published_title)
-    change.report(package_rows=count_rows({"core_list": core, "status_lookup": statuses, "change_sidecar": changes}))
+    extracts = _extracts(workspace)
+    for name, extract in extracts.items():
+        change.export(name, extract.rows, extract.order, extract.columns, _published_title)
+    change.report(package_rows=count_rows({name: extract.rows for name, extract in extracts.items()}))
 
 
 def decoded_list(workspace: Workspace) -> DataFrame:
@@ -90,5 +115,16 @@ def assessed_changes(checklist: DataFrame) -> DataFrame:
     return changed.withColumn("change_status", label_of("global_change", CHANGE_LABELS))
 
 
+def _extracts(workspace: Workspace) -> dict[str, Extract]:
+    statuses = workspace.codes("rli").select(
+        F.col("code_id").try_cast("int").alias("id"), "code", F.col("description").alias("category")
+    )
+    return {
+        "core_list": Extract(decoded_list(workspace), LIST_ORDER, CORE_COLUMNS),
+        "status_lookup": Extract(statuses, ["id"], statuses.columns),
+        "change_sidecar": Extract(assessed_changes(workspace.table("checklist")), LIST_ORDER, SIDECAR_COLUMNS),
+    }
+
+
 def _published_title(name: str) -> str:
     return camel_header(PUBLISHED_NAMES.get(name, name))

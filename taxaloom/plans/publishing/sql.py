@@ -16,6 +16,12 @@ SELECT {ROW_NO} AS row_no, taxon_id, {CHANGE_STATUS} AS change_status, global_ch
 FROM checklist WHERE global_change IS NOT NULL
 """
 
+PUBLISH_SQL_DUMP = f"""
+SELECT 'core_list' AS table_name, count(*) AS inserts FROM checklist
+UNION ALL SELECT 'status_lookup', count(*) FROM {STATUSES}
+UNION ALL SELECT 'change_sidecar', count(global_change) FROM checklist
+"""
+
 EXPORT_EXTENDED_LIST = f"""
 SELECT {_CORE}, global_change, global_change_note, {IS_CORE} AS is_core, {SSP_REQUIRED} AS ssp_required,
     rli_required, citation

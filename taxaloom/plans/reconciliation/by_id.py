@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taxaloom.functions.headers import safe_header
 from taxaloom.functions.text import normalise_id
 from taxaloom.operators.grouping import first_per_key_with_conflicts
+from taxaloom.operators.joins import pair_inner
 from taxaloom.operators.profiling import count_rows
 from taxaloom.operators.schema import append_labelled, require_columns, with_headers
 from taxaloom.sources.readers import read_csv_as_text
@@ -25,8 +26,8 @@ OTHER_SIDE = {"global": "checklist", "checklist": "global"}
 
 def keyed_first_rows(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Reduce the global list to the first row of each usable id, and mark the ids whose rows conflict."""
-    keyed = first_row_per_id(Workspace(spark, source, store).table("global_list"), "taxon_id")
-    return keyed.select(
+    keyed = _with_clean_id(Workspace(spark, source, store).table("global_list"), "taxon_id")
+    return _first_per_id(keyed, "taxon_id").select(
         F.col("clean_id").alias("taxon_id"), "line_no", "english_name", "scientific_name", "copies", "conflicting"
     )
 
@@ -52,14 +53,19 @@ def unmatched_taxon_ids(
         "global": _load_side(workspace, "global_list", global_file, id_column),
         "checklist": _load_side(workspace, "checklist", checklist_file, id_column),
     }
-    keyed = {side: materialise(first_row_per_id(rows, id_column)) for side, rows in inputs.items()}
-    ids = {side: rows.select("clean_id") for side, rows in keyed.items()}
-    alone = {side: keyed[side].join(ids[other], "clean_id", "left_anti") for side, other in OTHER_SIDE.items()}
+    ids = materialise(_copies_per_side(inputs, id_column))
+    # Whole rows are needed only for the ids that aren't simply on each side once.
+    notable = ids.where("in_global != 1 or in_checklist != 1")
+    firsts = {
+        side: materialise(_first_per_id(pair_inner(_with_clean_id(rows, id_column), notable, "clean_id"), id_column))
+        for side, rows in inputs.items()
+    }
+    alone = {side: firsts[side].where(f"in_{other} = 0") for side, other in OTHER_SIDE.items()}
     with workspace.change(out) as change:
         for side, rows in alone.items():
             change.export(f"{side}_only", rows, ["clean_id"], inputs[side].columns)
-        conflicts = count_rows({side: rows.where("conflicting") for side, rows in keyed.items()})
-        change.report(id_overlap=_overlap_counts(_membership(ids)).first().asDict(), conflicting_ids=conflicts)
+        conflicts = count_rows({side: rows.where("conflicting") for side, rows in firsts.items()})
+        change.report(id_overlap=_overlap_counts(ids).first().asDict(), conflicting_ids=conflicts)
     if any(conflicts.values()):
         log.warning("some ids repeat in rows that differ, and their first row was used: %s", conflicts)
     named = {f"{side}_only": _with_names(rows, NAME_COLUMNS[side]) for side, rows in alone.items()}
@@ -69,23 +75,25 @@ def unmatched_taxon_ids(
 def unmatched_id_summary(spark: SparkSession, source: str, store: str | None = None, *, top: int = 20) -> DataFrame:
     """Count the ids of the global list and the checklist, shared and not, with the first unshared ones."""
     workspace = Workspace(spark, source, store)
-    tables = {"global": "global_list", "checklist": "checklist"}
-    clean_id = normalise_id("taxon_id").alias("clean_id")
-    ids = _membership({side: workspace.table(name).select(clean_id).dropna() for side, name in tables.items()})
+    sides = {"global": workspace.table("global_list"), "checklist": workspace.table("checklist")}
+    ids = materialise(_copies_per_side(sides, "taxon_id"))
 
     def first_ids_missing_from(side: str) -> Column:
-        first = ids.where(~F.col(f"in_{side}")).select("clean_id").orderBy("clean_id").limit(top)
+        first = ids.where(f"in_{side} = 0").select("clean_id").orderBy("clean_id").limit(top)
         return first.agg(F.nullif(F.array_join(F.sort_array(F.collect_list("clean_id")), ", "), F.lit(""))).scalar()
 
     samples = {f"{side}_sample": first_ids_missing_from(other) for side, other in OTHER_SIDE.items()}
     return _overlap_counts(ids).withColumns(samples)
 
 
-def first_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+def _with_clean_id(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.withColumn("clean_id", normalise_id(id_column)).dropna(subset="clean_id")
+
+
+def _first_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     """The first row, in file or list order, of each `clean_id`, with its `copies` and `conflicting`."""
     order = ["line_no"] if "line_no" in rows.columns else ["taxon_sort", id_column]
-    keyed = rows.withColumn("clean_id", normalise_id(id_column)).dropna(subset="clean_id")
-    return first_per_key_with_conflicts(keyed, "clean_id", order, rows.drop("line_no").columns)
+    return first_per_key_with_conflicts(rows, "clean_id", order, rows.drop("line_no").columns)
 
 
 def _load_side(workspace: Workspace, table: str, csv_file: str | None, id_column: str) -> DataFrame:
@@ -98,14 +106,16 @@ def _load_side(workspace: Workspace, table: str, csv_file: str | None, id_column
     return rows
 
 
-def _membership(ids: dict[str, DataFrame]) -> DataFrame:
-    found = (F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in ids)
-    return append_labelled(ids, "side").groupBy("clean_id").agg(*found)
+def _copies_per_side(sides: dict[str, DataFrame], id_column: str) -> DataFrame:
+    """Each `clean_id` with its number of rows `in_global` and `in_checklist`."""
+    ids = {side: _with_clean_id(rows, id_column).select("clean_id") for side, rows in sides.items()}
+    copies = (F.count_if(F.col("side") == side).alias(f"in_{side}") for side in sides)
+    return append_labelled(ids, "side").groupBy("clean_id").agg(*copies)
 
 
-def _overlap_counts(membership: DataFrame) -> DataFrame:
-    in_global, in_checklist = F.col("in_global"), F.col("in_checklist")
-    return membership.agg(
+def _overlap_counts(ids: DataFrame) -> DataFrame:
+    in_global, in_checklist = F.col("in_global") > 0, F.col("in_checklist") > 0
+    return ids.agg(
         F.count_if(in_global).alias("global_ids"),
         F.count_if(in_checklist).alias("checklist_ids"),
         F.count_if(in_global & in_checklist).alias("in_both"),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from taxaloom.functions.columns import holds, label_of
 from taxaloom.functions.taxa import CHANGE_LABELS, LIST_ORDER
 from taxaloom.functions.text import trim_to_null
-from taxaloom.operators.joins import absent_from, decode, flag_present, pair_left
+from taxaloom.operators.joins import absent_from, decode, flag_present, pair_left, update_from
 from taxaloom.operators.matching import MatchPass, cascade_match
 from taxaloom.operators.sketches import overlap_estimates
+from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
 SCIENTIFIC_NAME_COLUMNS = {
@@ -35,10 +36,10 @@ def non_breeding_flag(spark: SparkSession, source: str, store: str | None = None
         MatchPass("taxon_scientific_name", "taxon_scientific_name", "scientific_name"),
     ]
     matched = cascade_match(workspace.table("checklist"), entries, passes, ["flagged"], prefer=["flagged"])
-    flagged = matched.withColumn("non_breeding", F.col("match.flagged"))
+    flags = materialise(matched.select("taxon_id", F.col("match.flagged").alias("non_breeding"), "match.matched_on"))
     with workspace.change() as change:
-        change.replace("checklist", flagged.drop("match"))
-    return flagged.select("taxon_id", "non_breeding", "match.matched_on")
+        change.replace("checklist", update_from(workspace.table("checklist"), flags.drop("matched_on"), "taxon_id"))
+    return flags
 
 
 def global_status_match(

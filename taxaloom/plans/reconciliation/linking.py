@@ -6,11 +6,13 @@ trained on the ids that curators entered by hand then scores the nominees by how
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaloom.functions.columns import holdout_split, label_of
-from taxaloom.functions.text import field_at, fold_name, trim_to_null
+from taxaloom.functions.text import fold_name, trim_to_null
 from taxaloom.operators.grouping import first_per_key
 from taxaloom.operators.joins import absent_from, lookup, pair_inner
 from taxaloom.operators.learning import class_probabilities
@@ -19,6 +21,11 @@ from taxaloom.operators.similarity import MAX_EDITS, near_texts
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
+# What the model gets to see of a row, and the columns that hold it in either table.
+GIVEN_PARTS = ("scientific", "common", "level", "family", "order")
+GLOBAL_COLUMNS = ("scientific_name", "english_name", "taxon_rank", "taxonomic_family", "taxonomic_order")
+CHECKLIST_COLUMNS = ("taxon_scientific_name", "taxon_name", "taxon_level", "family_scientific_name", "t_order")
+
 # The checklist's level for each rank of the global list.
 LEVELS = {"species": "sp", "subspecies": "ssp"}
 
@@ -29,9 +36,7 @@ ENDING_LETTERS = "aeimsu"
 # the least id among them; the narrower keys tell the others apart.
 NOMINATING_KEYS = (
     ("scientific", "common"),
-    ("scientific", "level"),
     ("scientific",),
-    ("common", "level"),
     ("common",),
     ("family", "epithets"),
     ("genus", "stem", "level"),
@@ -56,12 +61,10 @@ def learned_name_link(spark: SparkSession, source: str, store: str | None = None
     checklist = workspace.table("checklist")
     labels = checklist.select("taxon_id", F.col("taxon_id").alias("label"))
     labelled = lookup(workspace.table("global_list"), labels, {"taxon_id": F.trim("taxon_id")})
-    level = label_of(fold_name("taxon_rank"), LEVELS)
-    ours = _name_parts("taxon_scientific_name", "taxon_name", fold_name("taxon_level"), "family_scientific_name", "t_order")
-    theirs = _name_parts("scientific_name", "english_name", level, "taxonomic_family", "taxonomic_order")
     split = holdout_split("label", "line_no").alias("split")
-    rows = materialise(labelled.select("line_no", split, "label", "scientific_name", theirs.alias("theirs")))
-    entries = materialise(checklist.select("taxon_id", ours.alias("ours")))
+    theirs = labelled.select("line_no", split, "label", "scientific_name", *_folded(GLOBAL_COLUMNS))
+    rows = materialise(_with_name_parts(theirs.withColumn("level", label_of("level", LEVELS)), "theirs"))
+    entries = materialise(_with_name_parts(checklist.select("taxon_id", *_folded(CHECKLIST_COLUMNS)), "ours"))
 
     scored = _scored(_nominees(rows, entries))
     best = first_per_key(scored.where(F.col("score") >= MIN_SCORE), ["line_no"], [-F.col("score"), "predicted_id"])
@@ -71,22 +74,23 @@ def learned_name_link(spark: SparkSession, source: str, store: str | None = None
     return links.drop("scientific_name")
 
 
-def _name_parts(scientific: str, common: str, level: Column, family: str, order: str) -> Column:
-    name = fold_name(scientific)
-    epithets = trim_to_null(F.regexp_replace(name, r"\A[^ ]*", ""))
+def _folded(columns: Sequence[str]) -> list[Column]:
+    return [fold_name(column).alias(part) for part, column in zip(GIVEN_PARTS, columns)]
+
+
+def _with_name_parts(rows: DataFrame, side: str) -> DataFrame:
+    """Gather the given parts, and the pieces of the scientific name, in the struct `side`."""
+    epithets = trim_to_null(F.regexp_replace("scientific", r"\A[^ ]*", ""))
     # Without remarks such as "ssp" or "sp. nov." after the words that the level calls for.
-    formal = F.when(level == "sp", F.substring_index(name, " ", 2)).otherwise(F.substring_index(name, " ", 3))
-    return F.struct(
-        name.alias("scientific"),
-        fold_name(common).alias("common"),
-        formal.alias("formal"),
-        field_at(name, 1).alias("genus"),
+    species, subspecies = (F.substring_index("scientific", " ", words) for words in (2, 3))
+    parts = F.struct(
+        *GIVEN_PARTS,
+        F.when(F.col("level") == "sp", species).otherwise(subspecies).alias("formal"),
+        F.substring_index("scientific", " ", 1).alias("genus"),
         epithets.alias("epithets"),
-        F.rtrim(field_at(epithets, -1), F.lit(ENDING_LETTERS)).alias("stem"),
-        level.alias("level"),
-        fold_name(family).alias("family"),
-        fold_name(order).alias("order"),
+        F.rtrim(F.substring_index(epithets, " ", -1), F.lit(ENDING_LETTERS)).alias("stem"),
     )
+    return rows.withColumn(side, parts).drop(*GIVEN_PARTS)
 
 
 def _keys(side: str) -> Column:
@@ -105,9 +109,10 @@ def _nominees(rows: DataFrame, entries: DataFrame) -> DataFrame:
     by_key = pair_inner(rows.select("line_no", _keys("theirs")), key_holders, "key")
 
     name_holders = entries.groupBy(F.col("ours.scientific").alias("known")).agg(*holder)
-    unknown = absent_from(rows.select("line_no", "theirs.scientific"), name_holders, {"known": "scientific"}, unique=True)
-    near = pair_inner(near_texts(unknown.select("scientific"), entries.select("ours.scientific")), name_holders, "known")
-    by_spelling = pair_inner(unknown, near, {"probe": "scientific"})
+    names = rows.select("line_no", "theirs.scientific")
+    unknown = materialise(absent_from(names, name_holders, {"known": "scientific"}, unique=True))
+    near = near_texts(unknown.select("scientific"), entries.select("ours.scientific"))
+    by_spelling = pair_inner(unknown, pair_inner(near, name_holders, "known"), {"probe": "scientific"})
 
     pairs = append_tables([by_key, by_spelling]).groupBy("line_no", "taxon_id").agg(F.bool_or("sole").alias("sole"))
     return lookup(pairs.join(rows, "line_no"), entries, "taxon_id")

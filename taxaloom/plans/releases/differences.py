@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaloom.functions.columns import any_of, flag
-from taxaloom.operators.comparison import unpartnered_rows
-from taxaloom.operators.joins import flag_present, lookup
+from taxaloom.functions.columns import any_of, first_that_holds, flag
+from taxaloom.operators.comparison import pair_versions, unpartnered_rows
+from taxaloom.operators.joins import flag_present, lookup, update_from
 from taxaloom.operators.schema import append_labelled
 from taxaloom.plans.releases.versions import Releases
 from taxaloom.sources.scratch import materialise
@@ -31,9 +31,10 @@ def version_flags_live(spark: SparkSession, source: str, store: str | None = Non
     releases = Releases.of(workspace)
     then = releases.oldest.select("taxon_id", F.struct("taxon_scientific_name").alias("then"))
     renamed = flag(F.col("then") != F.struct("taxon_scientific_name"))
-    compared = releases.live.join(then, "taxon_id", "left").withColumn("sci_changed", renamed).drop("then")
+    flags = _flags(releases.live, _lost_rows(releases)).join(then, "taxon_id", "left")
+    flags = flags.select("taxon_id", *FLAGS, renamed.alias("sci_changed"))
     with workspace.change() as change:
-        change.replace("checklist", _with_flags(compared, _lost_rows(releases)))
+        change.replace("checklist", update_from(releases.live, flags, "taxon_id"))
     return workspace.table("checklist").select("taxon_id", *FLAGS, "sci_changed")
 
 
@@ -46,8 +47,9 @@ def version_flags_old(
     """
     workspace = Workspace(spark, source, store)
     releases = Releases.of(workspace)
+    flags = _flags(releases.oldest, _lost_rows(releases), linked_only).select("taxon_id", *FLAGS)
     with workspace.change() as change:
-        change.replace("oldest_release_flagged", _with_flags(releases.oldest, _lost_rows(releases), linked_only))
+        change.replace("oldest_release_flagged", update_from(releases.oldest, flags, "taxon_id"))
     return workspace.table("oldest_release_flagged").select("taxon_id", *FLAGS)
 
 
@@ -56,7 +58,7 @@ def version_flag_totals(spark: SparkSession, source: str, store: str | None = No
     releases = Releases.of(Workspace(spark, source, store))
     lost, totals = _lost_rows(releases), [F.sum(name).alias(name) for name in FLAGS]
     sides = {"live": releases.live, "old": releases.oldest}
-    return append_labelled({side: _with_flags(rows, lost).agg(*totals) for side, rows in sides.items()}, "side")
+    return append_labelled({side: _flags(rows, lost).agg(*totals) for side, rows in sides.items()}, "side")
 
 
 def version_row_diff(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -70,6 +72,24 @@ def version_row_diff(spark: SparkSession, source: str, store: str | None = None)
     return differing.withColumnRenamed("key_on_other_side", "id_on_other_side")
 
 
+def version_side_by_side(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Show every id of the oldest release or the live list with its names then and now.
+
+    The `outcome` is 'added', 'dropped', 'renamed' or 'kept'.
+    """
+    releases = Releases.of(Workspace(spark, source, store))
+    old, live = (rows.select(*IDENTIFIERS.values()) for rows in (releases.oldest, releases.live))
+    outcomes = {"added": F.isnull("old"), "dropped": F.isnull("new"), "renamed": F.col("old") != F.col("new")}
+    return pair_versions(old, live, "taxon_id").select(
+        "taxon_id",
+        first_that_holds(outcomes, otherwise="kept").alias("outcome"),
+        F.col("old.taxon_name").alias("old_name"),
+        F.col("new.taxon_name").alias("live_name"),
+        F.col("old.taxon_scientific_name").alias("old_scientific_name"),
+        F.col("new.taxon_scientific_name").alias("live_scientific_name"),
+    )
+
+
 def _lost_rows(releases: Releases) -> DataFrame:
     """The old rows that are lost on some identifier, with `<identifier>_kept` for each."""
     old = releases.oldest.select(*IDENTIFIERS.values())
@@ -78,8 +98,9 @@ def _lost_rows(releases: Releases) -> DataFrame:
     return materialise(old.where(any_of(~F.col(f"{short}_kept") for short in IDENTIFIERS)))
 
 
-def _with_flags(rows: DataFrame, lost: DataFrame, linked_only: bool = False) -> DataFrame:
-    rows = rows.drop(*FLAGS)
+def _flags(rows: DataFrame, lost: DataFrame, linked_only: bool = False) -> DataFrame:
+    """The rows' identifiers with the six flags."""
+    rows = rows.select(*IDENTIFIERS.values())
     for link, column in IDENTIFIERS.items():
         changed = (short for short in IDENTIFIERS if short != link)
         flags = (F.max(flag(~F.col(f"{short}_kept"))).alias(f"{short}_diff_{link}") for short in changed)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxaloom.functions.columns import all_that_hold, first_that_holds
 from taxaloom.operators.comparison import change_events, state_spans
 from taxaloom.operators.joins import lookup
 from taxaloom.operators.matching import MatchPass, cascade_match
-from taxaloom.plans.releases.versions import Releases
+from taxaloom.operators.schema import align_to_schema
+from taxaloom.plans.releases.versions import RELEASE_DATE, Releases, release_day
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
@@ -20,6 +21,23 @@ TRACKED_COLUMNS = ("sp_id", "taxon_level", "taxon_name", "taxon_scientific_name"
 SUCCESSOR_LINKS = ("taxon_id", "taxon_scientific_name", "taxon_name")
 
 
+def release_snapshot(
+    spark: SparkSession, source: str, store: str | None = None, *, date_suffix: str = RELEASE_DATE
+) -> DataFrame:
+    """Add the live list to `checklist_archive` as the release that is replaced on a date.
+
+    Run it before a replacement, so that the history jobs see the outgoing release. A date that is already
+    archived is left as it is. Returns the number of taxa in each snapshot.
+    """
+    workspace = Workspace(spark, source, store)
+    archive, day = workspace.table("checklist_archive"), F.lit(release_day(date_suffix))
+    if archive.where(F.col("archived_on") == day).isEmpty():
+        snapshot = align_to_schema(workspace.table("checklist").withColumn("archived_on", day), archive.schema)
+        with workspace.change() as change:
+            change.append("checklist_archive", snapshot)
+    return workspace.table("checklist_archive").groupBy("archived_on").agg(F.count("*").alias("taxa"))
+
+
 def release_change_feed(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Derive the inserts, updates and deletes between consecutive releases, as the table `release_changes`.
 
@@ -59,38 +77,49 @@ def taxon_lineage(spark: SparkSession, source: str, store: str | None = None) ->
     """Follow every archived row from release to release, through new ids and names, to the live list.
 
     Returns the live id reached, if any, the last version reached and how often the id changed on the way.
-    Each join doubles the length of the paths followed, so many releases take few joins.
+    Only the few places where an id breaks off need following, and each join doubles the paths from there,
+    so many releases take few joins.
     """
     releases = Releases.of(Workspace(spark, source, store))
-    paths = _first_steps(releases)
+    rows = materialise(_with_run_end(releases.rows.select("version_no", "archived_on", *SUCCESSOR_LINKS)))
+    paths = _first_steps(rows, releases.live_version)
     for _ in range(max(len(releases.days) - 1, 0).bit_length()):
-        paths = _doubled(materialise(paths))
+        paths = materialise(paths)
+        paths = _extended(paths, paths)
+
+    archived = rows.where(F.isnotnull("archived_on"))
+    lineage = _extended(archived.withColumns({"last_id": F.col("taxon_id"), "id_changes": F.lit(0)}), paths)
     live_id = F.when(F.col("last_version") == releases.live_version, F.col("last_id"))
-    return paths.select("taxon_id", "archived_on", live_id.alias("live_taxon_id"), "last_version", "id_changes")
+    return lineage.select("taxon_id", "archived_on", live_id.alias("live_taxon_id"), "last_version", "id_changes")
 
 
-def _first_steps(releases: Releases) -> DataFrame:
-    """For each archived row, the path to its successor, or to itself if it has none."""
-    rows, version = releases.rows, F.col("version_no")
+def _with_run_end(rows: DataFrame) -> DataFrame:
+    """Add `last_version`: how far the row's id carries on without missing a version."""
+    run = F.col("version_no") - F.row_number().over(Window.partitionBy("taxon_id").orderBy("version_no"))
+    run_end = F.max("version_no").over(Window.partitionBy("taxon_id", "run"))
+    return rows.withColumn("run", run).withColumn("last_version", run_end).drop("run")
+
+
+def _first_steps(rows: DataFrame, live_version: int) -> DataFrame:
+    """For each row whose id breaks off but whose name carries on, the path to the end of the new id's run."""
+    version = F.col("version_no")
+    broken_off = rows.where((version == F.col("last_version")) & (version < live_version))
     successors = rows.where(version > 1).withColumn("version_no", version - 1)
-    passes = [MatchPass(column, column, column) for column in SUCCESSOR_LINKS]
-    matched = cascade_match(
-        rows.where(F.isnotnull("archived_on")), successors, passes, ["taxon_id"], ["taxon_id"], within=["version_no"]
-    )
-    last_id = F.coalesce("match.taxon_id", "taxon_id")
-    return matched.select(
-        "taxon_id",
-        "archived_on",
+    by_name = [MatchPass(column, column, column) for column in SUCCESSOR_LINKS[1:]]
+    carried = ["taxon_id", "last_version"]
+    matched = cascade_match(broken_off, successors, by_name, carried, prefer=["taxon_id"], within=["version_no"])
+    return matched.where(F.isnotnull("match")).select(
         "version_no",
-        last_id.alias("last_id"),
-        (version + F.isnotnull("match").cast("int")).alias("last_version"),
-        (last_id != F.col("taxon_id")).cast("int").alias("id_changes"),
+        "taxon_id",
+        F.col("match.taxon_id").alias("last_id"),
+        "match.last_version",
+        F.lit(1).alias("id_changes"),
     )
 
 
-def _doubled(paths: DataFrame) -> DataFrame:
-    """Extend each path by the path that starts where it ends."""
-    onward = paths.select("version_no", "taxon_id", F.struct("last_id", "last_version", "id_changes").alias("next"))
+def _extended(paths: DataFrame, further: DataFrame) -> DataFrame:
+    """Extend each path by the further path that starts where it ends, if there is one."""
+    onward = further.select("version_no", "taxon_id", F.struct("last_id", "last_version", "id_changes").alias("next"))
     joined = lookup(paths, onward, {"version_no": "last_version", "taxon_id": "last_id"})
     extended = {
         "last_id": F.coalesce("next.last_id", "last_id"),

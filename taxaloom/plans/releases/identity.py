@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from taxaloom.operators.components import connected_groups
 from taxaloom.operators.grouping import latest_per_key
+from taxaloom.operators.joins import flag_present, lookup
 from taxaloom.operators.matching import MatchPass, cascade_match
-from taxaloom.operators.schema import append_labelled
+from taxaloom.operators.schema import append_labelled, append_tables
 from taxaloom.plans.quality.integrity import DEPENDENT_TABLES
+from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
 # The common and the scientific name column of each table that names taxa.
@@ -19,6 +21,8 @@ NAME_COLUMNS = {
     "portal_taxa": ("common_name", "scientific_name"),
 }
 
+ONE_ROW_PER_ID = ("covariates", "sensitive_details")
+
 
 def dependent_rekey(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Propose the live id for each retired id that a dependent table still carries.
@@ -26,26 +30,29 @@ def dependent_rekey(spark: SparkSession, source: str, store: str | None = None)
     The id's last archived row is looked up in the live list by scientific name, then by common name.
     Otherwise it is 'unresolved', or 'never_listed' if no release had it.
     """
-    workspace = Workspace(spark, source, store)
-    checklist = workspace.table("checklist")
-    used = {name: workspace.table(name).select(column).toDF("taxon_id") for name, column in DEPENDENT_TABLES.items()}
-    counts = append_labelled(used, "table_name").dropna().groupBy("table_name", "taxon_id").count()
-    archived = workspace.table("checklist_archive").select("taxon_id", "archived_on", *NAME_COLUMNS["checklist"])
-    last_seen = latest_per_key(archived.join(checklist, "taxon_id", "left_anti"), ["taxon_id"], ["archived_on"])
-    stale = counts.join(checklist, "taxon_id", "left_anti").join(last_seen, "taxon_id", "left")
+    return _proposals(Workspace(spark, source, store))
 
-    passes = [
-        MatchPass("scientific_name", "taxon_scientific_name", "taxon_scientific_name"),
-        MatchPass("common_name", "taxon_name", "taxon_name"),
-    ]
-    failure = F.when(F.isnull("archived_on"), "never_listed").otherwise("unresolved")
-    return cascade_match(stale, checklist, passes, ["taxon_id"], prefer=["taxon_id"]).select(
-        "table_name",
-        F.col("taxon_id").alias("old_id"),
-        F.col("match.taxon_id").alias("new_id"),
-        F.coalesce("match.matched_on", failure).alias("via"),
-        F.col("count").alias("affected_rows"),
-    )
+
+def dependent_rekey_apply(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Give the dependent tables' rows the live ids that `dependent_rekey` proposes, all in one commit.
+
+    Where a table has one row per id, a new id that it already has or that several rows want is not applied.
+    Returns the proposals that name a new id, and whether each was `applied`.
+    """
+    workspace = Workspace(spark, source, store)
+    proposals = materialise(_proposals(workspace).where(F.isnotnull("new_id")))
+    decided = []
+    with workspace.change() as change:
+        for name, column in DEPENDENT_TABLES.items():
+            rows, moves = workspace.table(name), proposals.where(F.col("table_name") == name)
+            if name in ONE_ROW_PER_ID:
+                moves = _free_moves(moves, rows, column)
+            else:
+                moves = moves.withColumn("applied", F.lit(True))
+            moved = lookup(rows, moves.where("applied").select("old_id", "new_id"), {"old_id": column})
+            change.replace(name, moved.withColumn(column, F.coalesce("new_id", column)).drop("new_id"))
+            decided.append(moves)
+    return append_tables(decided)
 
 
 def synonym_clusters(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -69,3 +76,31 @@ def synonym_clusters(spark: SparkSession, source: str, store: str | None = None)
         cluster_size=F.count("*"),
         live_ids=F.count_if("live"),
     )
+
+
+def _proposals(workspace: Workspace) -> DataFrame:
+    checklist = workspace.table("checklist")
+    used = {name: workspace.table(name).select(column).toDF("taxon_id") for name, column in DEPENDENT_TABLES.items()}
+    counts = append_labelled(used, "table_name").dropna().groupBy("table_name", "taxon_id").count()
+    archived = workspace.table("checklist_archive").select("taxon_id", "archived_on", *NAME_COLUMNS["checklist"])
+    last_seen = latest_per_key(archived.join(checklist, "taxon_id", "left_anti"), ["taxon_id"], ["archived_on"])
+    stale = counts.join(checklist, "taxon_id", "left_anti").join(last_seen, "taxon_id", "left")
+
+    passes = [
+        MatchPass("scientific_name", "taxon_scientific_name", "taxon_scientific_name"),
+        MatchPass("common_name", "taxon_name", "taxon_name"),
+    ]
+    failure = F.when(F.isnull("archived_on"), "never_listed").otherwise("unresolved")
+    return cascade_match(stale, checklist, passes, ["taxon_id"], prefer=["taxon_id"]).select(
+        "table_name",
+        F.col("taxon_id").alias("old_id"),
+        F.col("match.taxon_id").alias("new_id"),
+        F.coalesce("match.matched_on", failure).alias("via"),
+        F.col("count").alias("affected_rows"),
+    )
+
+
+def _free_moves(moves: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Mark as `applied` the moves to an id that no row has and no other move wants."""
+    claims = moves.select("new_id").union(rows.select(column)).groupBy("new_id").count()
+    return flag_present(moves, claims.where("count = 1"), "new_id", "applied", unique=True)

@@ -46,6 +46,28 @@ FROM (SELECT 'live' AS side, * FROM checklist UNION ALL BY NAME SELECT 'old' AS
 QUALIFY count(*) OVER (PARTITION BY sp_id, taxon_id, taxon_name, taxon_scientific_name) = 1
 """
 
+VERSION_SIDE_BY_SIDE = f"""
+WITH {_OLDEST}
+SELECT taxon_id, CASE
+        WHEN o.taxon_id IS NULL THEN 'added' WHEN c.taxon_id IS NULL THEN 'dropped'
+        WHEN o.taxon_name IS DISTINCT FROM c.taxon_name
+            OR o.taxon_scientific_name IS DISTINCT FROM c.taxon_scientific_name THEN 'renamed'
+        ELSE 'kept' END AS outcome,
+    o.taxon_name AS old_name, c.taxon_name AS live_name,
+    o.taxon_scientific_name AS old_scientific_name, c.taxon_scientific_name AS live_scientific_name
+FROM oldest o FULL JOIN checklist c USING (taxon_id)
+"""
+
+RELEASE_SNAPSHOT = """
+SELECT archived_on, count(*) AS taxa
+FROM (
+    SELECT archived_on FROM checklist_archive
+    UNION ALL SELECT DATE '2026-03-17' AS day FROM checklist
+    WHERE day NOT IN (SELECT archived_on FROM checklist_archive)
+)
+GROUP BY archived_on
+"""
+
 _CHANGED = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in sorted(_STATE.split(", ")))
 
 RELEASE_CHANGE_FEED = f"""
@@ -105,6 +127,15 @@ FROM used ANTI JOIN checklist USING (taxon_id) LEFT JOIN last_seen USING (taxon_
 GROUP BY ALL
 """
 
+DEPENDENT_REKEY_APPLY = f"""
+SELECT *, CASE table_name
+    WHEN 'covariates' THEN count(*) OVER rivals = 1 AND new_id NOT IN (SELECT taxon_id_cov FROM covariates)
+    WHEN 'sensitive_details' THEN count(*) OVER rivals = 1 AND new_id NOT IN (SELECT taxon_id FROM sensitive_details)
+    ELSE true END AS applied
+FROM ({DEPENDENT_REKEY}) WHERE new_id IS NOT NULL
+WINDOW rivals AS (PARTITION BY table_name, new_id)
+"""
+
 SYNONYM_CLUSTERS = """
 WITH RECURSIVE named(id, common, scientific) AS (
     SELECT taxon_id, taxon_name, taxon_scientific_name FROM checklist

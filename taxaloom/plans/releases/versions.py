@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,14 @@ from taxaloom.functions.columns import bigint_array
 from taxaloom.operators.schema import align_to_schema
 from taxaloom.sources.workspace import Workspace
 
+# The date of the release in preparation, for callers that name no other.
+RELEASE_DATE = "20260317"
+
+
+def release_day(date_suffix: str) -> date:
+    """The date that a suffix of the form YYYYMMDD stands for."""
+    return datetime.strptime(date_suffix, "%Y%m%d").date()
+
 
 @dataclass(frozen=True)
 class Releases:

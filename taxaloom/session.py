@@ -12,11 +12,6 @@ TUNED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep hot blocks visible in the map statistics of shuffles with thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # No feed row is ever too late, so stream state grows and must live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

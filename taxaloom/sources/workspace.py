@@ -169,8 +169,12 @@ class Change:
         """Write rows as the CSV folder `<name>.csv`. The options are those of `write_csv`."""
         self._write_export(f"{name}.csv", lambda path: write_csv(rows, path, order, columns, title))
 
+    def export_lines(self, folder_name: str, lines: DataFrame) -> None:
+        """Write a single text column as a folder of text files."""
+        self._write_export(folder_name, lines.write.text)
+
     def export_text(self, file_name: str, text: str) -> None:
-        """Write a small document beside the CSV exports."""
+        """Write a small document beside the other exports."""
         self._write_export(file_name, lambda path: Location(self._workspace.spark, path).write_text(text))
 
     def report(self, **figures: object) -> None:
@@ -206,6 +210,8 @@ class Change:
             Location(spark, self._draft_out).move_to(Location(spark, self._out))
         version = self._commit["version"]
         Location(spark, f"{store}/commits/{version:08d}.json").write_text(json.dumps(self._commit, indent=1))
+        if any(what.startswith("export ") for what in self._writes):
+            log.info("exported to %s", self._out)
         log.info("committed version %d of %s: %s", version, store, ", ".join(self._writes) or "no new files")
         return self._commit
 

@@ -1,4 +1,8 @@
-"""Following the atlas feed. Rows repeat and arrive out of order, and none is ever too late to count."""
+"""Following the atlas feed.
+
+Rows repeat and arrive out of order, and none is ever too late to count, so no watermark could expire what
+was seen. Whatever grows with the records is therefore kept in tables rather than in the stream's state.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,15 @@ from pyspark.sql import functions as F
 
 from taxaloom import schemas
 from taxaloom.functions.numbers import percent
-from taxaloom.operators.grouping import first_per_key
+from taxaloom.operators.grouping import first_per_key, latest_per_key
 from taxaloom.plans.atlas.names import NAMES, UNMATCHED, match_records, unmatched_names
+from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Change, Workspace
 from taxaloom.streaming.feed import Feed
 
 # Rows that agree in these are copies of one version of a record.
 VERSION_KEY = ["record_id", "loaded_at"]
+RECORD_VALUES = ("observed_at", "provider", "species_name", "vernacular_name")
 
 # A record is late if it is loaded more than this long after it was observed.
 LATE_AFTER = "INTERVAL 720 HOURS"
@@ -35,7 +41,8 @@ def stream_atlas_match(
     workspace = Workspace(spark, source, store)
 
     def store_matches(change: Change, records: DataFrame) -> None:
-        change.append("atlas_feed_matches", match_records(records, workspace.table("checklist")))
+        versions = _unseen_versions(workspace, records, "atlas_feed_matches")
+        change.append("atlas_feed_matches", match_records(versions, workspace.table("checklist"), census=records))
         matched = change.written("atlas_feed_matches").fillna({"matched_on": UNMATCHED})
         counts = matched.select(F.to_date("loaded_at").alias("load_date"), "matched_on", F.lit(1).alias("records"))
         if workspace.has("atlas_daily_matches"):
@@ -44,7 +51,7 @@ def stream_atlas_match(
         change.replace("atlas_daily_matches", totals)
 
     feed = Feed(workspace, "atlas_match", files_per_batch, poll_seconds)
-    feed.run(_records(feed).dropDuplicates(VERSION_KEY), store_matches)
+    feed.run(_records(feed), store_matches)
     return workspace.table("atlas_daily_matches")
 
 
@@ -58,25 +65,22 @@ def stream_record_upsert(
 ) -> DataFrame:
     """Keep the table `atlas_current` of each record's latest version, with its first load and its versions.
 
-    An older version that arrives late is counted but never replaces a newer one.
+    An older version that arrives late is counted but never replaces a newer one. The table `atlas_versions`
+    lists the versions counted so far.
     """
     workspace = Workspace(spark, source, store)
+
+    def upsert_records(change: Change, records: DataFrame) -> None:
+        versions = materialise(_unseen_versions(workspace, records, "atlas_versions"))
+        change.append("atlas_versions", versions.select(*VERSION_KEY))
+        arrived = versions.withColumns({"first_loaded_at": F.col("loaded_at"), "versions": F.lit(1)})
+        known = _with_stored(workspace, arrived, "atlas_current", "record_id")
+        totals = {"first_loaded_at": F.min("first_loaded_at"), "versions": F.sum("versions")}
+        current = latest_per_key(known, ["record_id"], ["loaded_at"], **totals)
+        change.upsert("atlas_current", current.select(*VERSION_KEY, *totals, *RECORD_VALUES), ["record_id"])
+
     feed = Feed(workspace, "record_upsert", files_per_batch, poll_seconds)
-    values = ("observed_at", "provider", "species_name", "vernacular_name")
-    current = (
-        _records(feed)
-        .dropDuplicates(VERSION_KEY)
-        .groupBy("record_id")
-        .agg(
-            F.max("loaded_at").alias("loaded_at"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.count("*").alias("versions"),
-            F.max_by(F.struct(*values), "loaded_at").alias("latest"),
-        )
-        .select("*", "latest.*")
-        .drop("latest")
-    )
-    feed.run(current, lambda change, rows: change.upsert("atlas_current", rows, ["record_id"]), "update")
+    feed.run(_records(feed).select(*VERSION_KEY, *RECORD_VALUES), upsert_records)
     return workspace.table("atlas_current")
 
 
@@ -96,9 +100,7 @@ def stream_new_unmatched_names(
 
     def enter_names(change: Change, sightings: DataFrame) -> None:
         names = unmatched_names(_merge_sightings(sightings, *NAMES), workspace.table("checklist")).drop(*NAMES)
-        if workspace.has(register):
-            seen_again = names.select("clean_name").distinct()
-            names = names.unionByName(workspace.table(register).join(seen_again, "clean_name", "left_semi"))
+        names = _with_stored(workspace, names, register, "clean_name")
         change.upsert(register, _merge_sightings(names, "clean_name"), ["clean_name"])
 
     feed = Feed(workspace, "unmatched_names", files_per_batch, poll_seconds)
@@ -143,7 +145,26 @@ def _records(feed: Feed) -> DataFrame:
     return feed.read("atlas_records", schemas.ATLAS_RECORDS)
 
 
+def _unseen_versions(workspace: Workspace, records: DataFrame, seen: str) -> DataFrame:
+    """One copy of each record version that the table `seen` doesn't have yet."""
+    versions = records.distinct()
+    if not workspace.has(seen):
+        return versions
+    # Repeats are mostly recent, and this range lets the scan skip the files of all other load times.
+    earliest, latest = records.agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
+    in_range = F.col("loaded_at").between(*(F.lit(time).cast("timestamp_ntz") for time in (earliest, latest)))
+    return versions.join(workspace.table(seen).where(in_range), VERSION_KEY, "left_anti")
+
+
+def _with_stored(workspace: Workspace, rows: DataFrame, table: str, key: str) -> DataFrame:
+    """The rows, and the table's rows with the same keys, to be merged with them."""
+    if not workspace.has(table):
+        return rows
+    rows = materialise(rows)
+    return rows.unionByName(workspace.table(table).join(rows.select(key).distinct(), key, "left_semi"))
+
+
 def _merge_sightings(sightings: DataFrame, *keys: str) -> DataFrame:
     order = ["first_loaded_at", "first_record_id"]
-    merged = first_per_key(sightings, keys, order, latest=F.max("last_loaded_at"))
-    return merged.select(*keys, "first_loaded_at", F.col("latest").alias("last_loaded_at"), "first_record_id")
+    merged = first_per_key(sightings, keys, order, last_loaded_at=F.max("last_loaded_at"))
+    return merged.select(*keys, "first_loaded_at", "last_loaded_at", "first_record_id")

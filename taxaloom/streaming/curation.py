@@ -8,13 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaloom import schemas
-from taxaloom.plans.classification.reviews import (
-    CLASSIFICATION_COLUMNS,
-    apply_reviews,
-    check_reviews,
-    latest_reviews,
-    quarantined,
-)
+from taxaloom.operators.joins import update_from
+from taxaloom.plans.classification.reviews import CLASSIFICATION_COLUMNS, check_reviews, latest_reviews, quarantined
 from taxaloom.plans.editing.flags import DERIVED_FLAGS
 from taxaloom.plans.editing.mixed import apply_edits
 from taxaloom.sources.scratch import materialise
@@ -40,12 +35,13 @@ def stream_classification_upsert(
     def classify(change: Change, lines: DataFrame) -> None:
         checklist = workspace.table("checklist")
         reviews = materialise(check_reviews(lines, checklist))
-        winners = latest_reviews(reviews.where(F.isnull("fault")))
+        winners = latest_reviews(reviews)
         if workspace.has("review_winners"):
             winners = _newer_than(winners, workspace.table("review_winners"))
         change.upsert("review_winners", winners, ["taxon_id"])
         change.upsert("review_feed_quarantine", quarantined(reviews), ["review_id"])
-        change.replace("checklist", apply_reviews(checklist, winners, keep_unreviewed=True).drop("review_id"))
+        updates = change.written("review_winners").select("taxon_id", *CLASSIFICATION_COLUMNS)
+        change.replace("checklist", update_from(checklist, updates, "taxon_id"))
 
     feed = Feed(workspace, "classification", files_per_batch, poll_seconds)
     feed.run(feed.read("class_reviews", schemas.CLASS_REVIEWS), classify)

@@ -33,8 +33,11 @@ HARVESTED = [
 ]
 COMMON = [*(f"{colour} {bird}" for colour in ("Red", "Grey", "Pied") for bird in ("Wren", "Tern", "Owl", "Rail"))]
 COMMON += ["", " ", " Red Wren", "red wren", "Aus alba", "Ōwl", "\N{BIRD} Owl", "\N{FULLWIDTH DIGIT ONE} Owl"]
-FREE_TEXT = ["", " ", " a ", "plain", 'say "hi", twice', "back\\slash\\", "two\nlines\n", "cr\r\nlf\r", "#x", '""', "\\N"]
-NUMBER_TEXT = ["1", "2", " 2 ", "0", "", " ", "01", "-0"] * 6 + ["3", "-1", "+1", "3.0", "1,204", "n/a", "1\n", "9" * 11]
+FREE_TEXT = ["", " ", " a ", "plain", 'say "hi", twice', "back\\slash\\"]
+FREE_TEXT += ["two\nlines\n", "cr\r\nlf\r", "#x", '""', "\\N"]
+NUMBER_TEXT = ["1", "2", " 2 ", "0", "", " ", "01", "-0"] * 6
+NUMBER_TEXT += ["3", "-1", "+1", "3.0", "1,204", "n/a", "1\n", "9" * 11]
+UNITS = [*IDS[:30], "u1a.b", "u1a.u7.c", "u1a.a", ".u2..b.", ".", "", "ab.c", "u3a.B", "u4a.b\n", "u5a\n.b"]
 CLASSES = ["1a", "2b", "5a/b", "5c", "6a", "5A", "1a ", "", "7"]
 SPECIES_NUMBERS = [*range(1, 9), 0, -3, 513, 5_000_000_000, 5_000_000_003, 8_000_000_000, 9_000_000_001]
 POSITIONS = [*range(1, 40), *range(97, 104), 0, -2, 10**12]
@@ -64,7 +67,7 @@ VALUES_BY_COLUMN = {
     ("sequence_no", "species_no"): ["1", "-2", "3.50", ""],
     ("unnamed_18",): [""],
     ("ds_category",): [*"123456789", "05", "2b", "3B", "b", "4/2b", "2.5", "", " 3", "3\n", "1" * 10, "1" * 10 + "b"],
-    ("taxon_id_r",): [*IDS[:30], "u1a.b", "u1a.u7.c", "u1a.a", ".u2..b.", ".", "", "ab.c", "u3a.B", "u4a.b\n", "u5a\n.b"],
+    ("taxon_id_r",): UNITS,
 }
 VALUES_BY_NUMERIC_COLUMN = {
     "taxon_sort": POSITIONS,

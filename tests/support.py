@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
 import csv
-import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
@@ -94,9 +92,7 @@ def read_export(folder: str | Path) -> list[dict[str, str]]:
 def executed_plan(result: DataFrame) -> str:
     """Run a DataFrame and return its physical plan as adaptive execution left it."""
     result.collect()
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        result.explain()
-    return plan.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def ids_of(rows: DataFrame) -> list[str]:

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from taxaloom.cli import build_parser, find_jobs, main
-from taxaloom.sources.workspace import Workspace
 from tests.support import sample_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -36,9 +35,11 @@ def test_publishing_reports_counts_and_fails_on_a_taken_folder(source, tmp_path,
     assert main(command) == 1
 
 
-def test_the_archive_is_dated_today_by_default(spark, source, store):
+def test_the_archive_is_dated_today_by_default(source, store, caplog):
+    archive = f"checklist_{date.today():%Y%m%d}"
     assert main(["archive-and-replace", "--source", source, "--store", store]) == 0
-    assert Workspace(spark, source, store).has(f"checklist_{date.today():%Y%m%d}")
+    assert main(["show", "--source", source, "--store", store, "--table", archive]) == 0
+    assert f"stored tables: checklist, {archive}, sheet_quarantine" in caplog.text
 
 
 def test_options_reach_the_job_and_the_result_can_be_kept(spark, source, tmp_path):

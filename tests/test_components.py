@@ -23,7 +23,9 @@ def tangle(draw):
 
 
 @pytest.mark.parametrize("shape", [long_chain, hot_link, tangle])
-def test_groups_equal_merged_sets(spark, shape):
+@pytest.mark.parametrize("batch_rows", [10_000, 4], ids=["one_chunk", "many_chunks"])
+def test_groups_equal_merged_sets(spark, configure, shape, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     links = shape(random.Random(6))
     group_of, first_on_link = {n: {n} for n in range(NODES)}, {}
     for node, link in links:

@@ -110,7 +110,8 @@ def test_a_resequenced_list_has_no_faults_left(spark, awkward, store):
 
 def test_shifting_with_other_parameters(spark, tmp_path):
     shifted = shift_sort_block(spark, write_source(tmp_path, checklist=LIVE), start=1, step=2, held_species=[2])
-    assert bag(shifted) == bag([("1", 1, 3, True), ("u1a", 2, 4, False), ("2", 3, 3, True), ("loose", None, None, False)])
+    expected = [("1", 1, 3, True), ("u1a", 2, 4, False), ("2", 3, 3, True), ("loose", None, None, False)]
+    assert bag(shifted) == bag(expected)
 
 
 def test_trimming_touches_only_the_compared_text(spark, awkward, store):

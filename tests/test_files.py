@@ -92,8 +92,11 @@ def test_an_edit_batch_reads_the_same_from_csv_and_json(spark, file_with):
         for path in (file_with(as_csv), file_with(json.dumps([first, second], indent=1), "batch.json"))
     ]
     assert bag(batches[0]) == bag(batches[1])
-    shown = batches[0].select("request_id", "edit_kind", "taxon_sort_target", "t_order", "bird_group", "rli_1990", "sp_id")
-    assert bag(shown) == bag([(1, "add", "7", "Aformes", "Marine", None, None), (2, "add", "8", "Bformes", None, "2", None)])
+    shown = ("request_id", "edit_kind", "taxon_sort_target", "t_order", "bird_group", "rli_1990", "sp_id")
+    assert sorted(batches[0].select(*shown).collect()) == [
+        (1, "add", "7", "Aformes", "Marine", None, None),
+        (2, "add", "8", "Bformes", None, "2", None),
+    ]
 
     single = readers.read_edit_batch(spark, file_with(json.dumps(first), "one.json")).collect()
     assert [row.t_order for row in single] == ["Aformes"]

@@ -36,10 +36,13 @@ def test_staging_splits_the_sheet_and_leaves_the_live_list(spark, source, store)
     staged = workspace.table("checklist_staging")
     assert staged.dtypes == workspace.table("checklist").dtypes
     assert bag(staged.select("taxon_id", "global_change")) == bag([("u1", Decimal("0.5")), ("u4", None)])
-    assert bag(workspace.table("sheet_quarantine").select("sheet_row", "verdict", "taxon_sort", "editor_comment")) == bag(
-        [(2, "bad_number", "n/a", "check"), (4, "duplicate_id", None, None), (5, "bad_code", None, None)]
-        + [(7, "bad_id", None, None)]
-    )
+    quarantine = workspace.table("sheet_quarantine").select("sheet_row", "verdict", "taxon_sort", "editor_comment")
+    assert sorted(quarantine.collect()) == [
+        (2, "bad_number", "n/a", "check"),
+        (4, "duplicate_id", None, None),
+        (5, "bad_code", None, None),
+        (7, "bad_id", None, None),
+    ]
     assert workspace.reports["sheet_columns_dropped"] == ["editor_comment", "checked"]
     assert "checklist" not in workspace.stored_tables
     assert replacement_validate(spark, source, store, edited_table="checklist_staging").first().columns_ok
@@ -115,7 +118,8 @@ def test_a_dump_loads_back_unchanged(spark, request, tables, source, store, tmp_
 )
 def test_a_bad_dump_changes_nothing(spark, source, store, tmp_path, lines, error):
     columns = schemas.CHECKLIST.names
-    (tmp_path / "dump.csv").write_text("\n".join([",".join(columns), *(line + "," * (len(columns) - 2) for line in lines)]))
+    padded = (line + "," * (len(columns) - 2) for line in lines)
+    (tmp_path / "dump.csv").write_text("\n".join([",".join(columns), *padded]))
     with pytest.raises(error):
         list_csv_load(spark, source, store, dump=str(tmp_path / "dump.csv"))
     assert Workspace(spark, source, store).stored_tables == []

@@ -10,7 +10,8 @@ from taxaloom.sources.workspace import Workspace
 from tests.support import assert_equals_sql, bag, read_rows, sample_folder, write_source
 
 CLASS_SPLITS = """
-SELECT taxon_id, CASE WHEN code_id IS NULL THEN 'unlabelled' WHEN taxon_sort % 5 = 0 THEN 'test' ELSE 'train' END AS split,
+SELECT taxon_id,
+    CASE WHEN code_id IS NULL THEN 'unlabelled' WHEN taxon_sort % 5 = 0 THEN 'test' ELSE 'train' END AS split,
     left(code_id, 1) AS label
 FROM checklist LEFT JOIN lookup_codes ON lookup_name = 'change_class' AND code_id = change_class
 """

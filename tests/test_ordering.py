@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from taxaloom.operators import ordering
 from taxaloom.operators.allocation import NumberRange, allocate_numbers
 from taxaloom.operators.ordering import count_marks_below, number_rows, number_within, slice_number
 from taxaloom.operators.positions import close_gaps, open_slots, place_insertions
@@ -41,7 +42,9 @@ def test_numbering_restarts_with_each_group(spark):
     assert {row.id: row.place for row in numbered.collect()} == expected
 
 
-def test_marks_below_are_counted_strictly(spark):
+@pytest.mark.parametrize("inlined", [5, 4], ids=["searched", "merged"])
+def test_marks_below_are_counted_strictly(spark, monkeypatch, inlined):
+    monkeypatch.setattr(ordering, "MAX_INLINED_MARKS", inlined)
     marks = [3, 3, 10, -5, 10**15]
     rows = spark.range(600).withColumn("sort", F.col("id") % 12)
     counted = count_marks_below(rows, ["sort", "id"], spark.createDataFrame([*zip(marks), (None,)], "m long"), "below")
@@ -72,8 +75,9 @@ def test_insertions_equal_inserting_one_by_one(spark, pattern, block_size):
     assert dict(moved.collect()) | dict(placed.select("turn", "position").collect()) == positions
 
 
-def test_closing_gaps_keeps_a_dense_order_dense(spark):
-    rows, removed = spark.range(1, 1001).withColumn("sort", F.col("id")), F.col("id") % 7 < 3
+@pytest.mark.parametrize("size", [1000, 100_000])
+def test_closing_gaps_keeps_a_dense_order_dense(spark, size):
+    rows, removed = spark.range(1, size + 1).withColumn("sort", F.col("id")), F.col("id") % 7 < 3
     closed = close_gaps(rows.where(~removed), ["sort", "id"], rows.where(removed))
     positions = [row.sort for row in closed.orderBy("id").collect()]
     assert positions == list(range(1, len(positions) + 1))

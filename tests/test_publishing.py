@@ -2,16 +2,18 @@
 
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from taxaloom.plans.classification.summaries import change_class_report, change_totals, doubly_classified
+from taxaloom.plans.publishing import sql
 from taxaloom.plans.publishing.exports import export_change_table, export_extended_list
-from taxaloom.plans.publishing.package import publish_change_sidecar, publish_data_package
+from taxaloom.plans.publishing.package import publish_change_sidecar, publish_data_package, publish_sql_dump
 from taxaloom.plans.quality.coverage import quality_gap_lists
 from taxaloom.plans.quality.integrity import rule_violations
 from taxaloom.plans.quality.report import quality_report
 from taxaloom.sources.workspace import Workspace
-from tests.support import ids_of, read_export, write_source
+from tests.support import bag, ids_of, read_export, run_sql, write_source
 
 
 @pytest.fixture
@@ -47,6 +49,16 @@ def test_the_package(spark, awkward, store, out):
     }
 
 
+def test_the_sql_dump_loads_into_a_database(spark, awkward, out):
+    publish_sql_dump(spark, awkward, out=str(out))
+    database = duckdb.connect()
+    for script in (out / "schema.sql", *out.glob("*.sql/part-*")):
+        database.execute(script.read_bytes().decode())
+    for table, statement in (("core_list", sql.PUBLISH_DATA_PACKAGE), ("change_sidecar", sql.PUBLISH_CHANGE_SIDECAR)):
+        expected = run_sql(awkward, f"SELECT * EXCLUDE (row_no) FROM ({statement})")
+        assert bag(database.sql(f"FROM {table}").fetchall()) == bag(expected.fetchall())
+
+
 def test_the_extended_list(spark, awkward, out):
     extended = export_extended_list(spark, awkward, out=str(out))
     assert cells(out / "extended_list.csv") == as_text(extended)

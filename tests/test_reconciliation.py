@@ -15,16 +15,19 @@ from taxaloom.plans.reconciliation.by_name import global_status_match, non_breed
 from taxaloom.plans.reconciliation.portal import portal_side_by_side
 from taxaloom.plans.reconciliation.sensitivity import sensitivity_reconcile
 from taxaloom.plans.releases.differences import FLAGS, version_flags_live, version_flags_old
-from taxaloom.plans.releases.history import release_change_feed, taxon_history
+from taxaloom.plans.releases.history import release_change_feed, release_snapshot, taxon_history
+from taxaloom.plans.releases.identity import dependent_rekey_apply
 from taxaloom.sources.workspace import Workspace
 from taxaloom.streaming.curation import stream_classification_upsert
 from tests.support import bag, ids_of, read_export, run_sql, write_source
 
+LONG_AGO = date(2020, 1, 1)
+
 
 def test_the_passes_of_the_atlas_match(spark, tmp_path):
-    def entry(taxon_id, sort, level, sp_id, common, scientific):
-        cells = taxon_id, sort, level, sp_id, common, scientific
-        return dict(zip(("taxon_id", "taxon_sort", "taxon_level", "sp_id", "taxon_name", "taxon_scientific_name"), cells))
+    def entry(*cells) -> dict:
+        columns = ("taxon_id", "taxon_sort", "taxon_level", "sp_id", "taxon_name", "taxon_scientific_name")
+        return dict(zip(columns, cells))
 
     checklist = [
         entry("unplaced", None, "sp", 9, "Red Wren", "Aus alba"),
@@ -45,19 +48,22 @@ def test_the_passes_of_the_atlas_match(spark, tmp_path):
     assert [(row.taxon_id, row.matched_on) for row in matches.orderBy("record_id").collect()] == list(cases.values())
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "rows"),
-    [
-        (atlas_name_match, "atlas_matches", "FROM atlas_records"),
-        (recognised_reference_lookup, "global_list_recognised", "FROM global_list WHERE recognised IS DISTINCT FROM 'NR'"),
-        (portal_side_by_side, "portal_list", "SELECT portal_id, taxon_id FROM portal_taxa WHERE source_table <> 'Species'"),
-        (covariates_wide_table, "checklist_wide", "FROM checklist LEFT JOIN covariates ON taxon_id = taxon_id_cov"),
-        (range_inventory, "unassigned_range_units", "SELECT DISTINCT taxon_id_r FROM range_map WHERE taxon_id IS NULL"),
-        (coastal_range_merge, "covariates", "SELECT *, greatest(coastal_own, coastal_expert) coastal_range FROM covariates"),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_written_tables_are_replaced_on_a_rerun(spark, awkward, store, job, table, rows):
+WRITTEN_TABLES = {
+    "atlas_matches": (atlas_name_match, "FROM atlas_records"),
+    "global_list_recognised": (recognised_reference_lookup, "FROM global_list WHERE recognised IS DISTINCT FROM 'NR'"),
+    "portal_list": (portal_side_by_side, "SELECT portal_id, taxon_id FROM portal_taxa WHERE source_table <> 'Species'"),
+    "checklist_wide": (covariates_wide_table, "FROM checklist LEFT JOIN covariates ON taxon_id = taxon_id_cov"),
+    "unassigned_range_units": (range_inventory, "SELECT DISTINCT taxon_id_r FROM range_map WHERE taxon_id IS NULL"),
+    "covariates": (
+        coastal_range_merge,
+        "SELECT *, greatest(coastal_own, coastal_expert) AS coastal_range FROM covariates",
+    ),
+}
+
+
+@pytest.mark.parametrize("table", WRITTEN_TABLES)
+def test_written_tables_are_replaced_on_a_rerun(spark, awkward, store, table):
+    job, rows = WRITTEN_TABLES[table]
     for _ in range(2):
         job(spark, awkward, store)
     expected = run_sql(awkward, rows)
@@ -109,13 +115,37 @@ def test_covariate_views_and_unlisted_expert_picks(spark, tmp_path, store):
 
 def test_old_flags_can_be_limited_to_taxa_that_are_still_linked(spark, tmp_path):
     names = {"rekeyed": "Aus alba", "dropped": "Bus rufa"}
-    old = [{"taxon_id": key, "taxon_scientific_name": name, "archived_on": date(2020, 1, 1)} for key, name in names.items()]
+    old = [{"taxon_id": key, "taxon_scientific_name": name, "archived_on": LONG_AGO} for key, name in names.items()]
     live = [{"taxon_id": "new", "taxon_scientific_name": "Aus alba"}]
     source = write_source(tmp_path, checklist=live, checklist_archive=old)
     assert ids_of(version_flags_old(spark, source).where("id_diff_sci = 1")) == ["dropped", "rekeyed"]
     assert ids_of(version_flags_old(spark, source, linked_only=True).where("id_diff_sci = 1")) == ["rekeyed"]
 
 
+def test_a_release_is_archived_once(spark, awkward, store):
+    first, second = (bag(release_snapshot(spark, awkward, store, date_suffix="20300101")) for _ in range(2))
+    assert first == second
+    assert (date(2030, 1, 1), Workspace(spark, awkward).table("checklist").count()) in first
+
+
+def test_rekeying_never_repeats_an_id_that_must_be_unique(spark, tmp_path, store):
+    retired = {"old1": "Red Wren", "old2": "Grey Owl", "old3": "Grey Owl"}
+    source = write_source(
+        tmp_path,
+        checklist=[{"taxon_id": "wren", "taxon_name": "Red Wren"}, {"taxon_id": "owl", "taxon_name": "Grey Owl"}],
+        checklist_archive=[{"taxon_id": k, "taxon_name": v, "archived_on": LONG_AGO} for k, v in retired.items()],
+        range_map=[{"taxon_id": taxon_id} for taxon_id in retired],
+        sensitive_details=[{"taxon_id": taxon_id} for taxon_id in retired],
+        covariates=[{"taxon_id_cov": "old1"}, {"taxon_id_cov": "wren"}],
+        portal_taxa=[],
+    )
+    dependent_rekey_apply(spark, source, store)
+    workspace = Workspace(spark, source, store)
+    assert ids_of(workspace.table("range_map")) == ["owl", "owl", "wren"]
+    assert ids_of(workspace.table("sensitive_details")) == ["old2", "old3", "wren"]
+    assert bag(workspace.table("covariates")) == bag(Workspace(spark, source).table("covariates"))
+
+
 # Made up for the tests, with deliberately broken lines.
 REVIEW_LINES = ["u1;1a;first;1", 'u1;2b;"says ""so""; twice";0', "u1;3a;too;many;1", 'u2;"open;x;1', "u9;1a;0;0"]
 

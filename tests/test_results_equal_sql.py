@@ -1,11 +1,13 @@
 """Every job whose result SQL can state is compared with the statement that lies beside it."""
 
 import importlib
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from taxaloom.cli import find_jobs
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, executed_plan
 
 JOBS = find_jobs()
 
@@ -17,19 +19,39 @@ WITHOUT_SQL = {
     "curation_cycle",
     "fuzzy_name_candidates",
     "learned_name_link",
-    "list_csv_dump",
     "list_csv_load",
     "stream_edit_apply",
 }
 
+# Plan steps that compare all pairs, call Python row by row, or sort a window's whole input in one task.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+
 
 def statement_of(name: str) -> str:
     package = JOBS[name].__module__.rpartition(".")[0]
     return getattr(importlib.import_module(f"{package}.sql"), name.upper())
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def source(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, source, request):
+    """The selected comparisons, run a few at a time since jobs this small leave most cores idle."""
+
+    def compare(name: str) -> None:
+        result = JOBS[name](spark, source)
+        assert_equals_sql(result, source, statement_of(name))
+        assert not re.findall(UNSCALABLE, executed_plan(result))
+
+    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
-def test_result_equals_sql(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    assert_equals_sql(JOBS[name](spark, source), source, statement_of(name))
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()

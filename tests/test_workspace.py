@@ -59,7 +59,7 @@ def test_upserts_keep_the_newest_row_of_each_key_through_merges(spark, sample, s
         expected |= rows
         with workspace.change() as change:
             change.upsert("latest", spark.createDataFrame(list(rows.items()), "key int, value int"), ["key"])
-        stored = workspace.table("latest").collect()
+        stored = Workspace(spark, sample, store).table("latest").collect()
         assert (dict(stored), len(stored)) == (expected, len(expected))
 
 
