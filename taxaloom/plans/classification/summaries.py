@@ -17,6 +17,13 @@ from taxaloom.operators.schema import append_tables
 from taxaloom.sources.workspace import Workspace
 
 CLASS_FIELDS = ("change_class", "change_class_global")
+REPORT_COLUMNS = (
+    "taxon_level",
+    "taxon_id",
+    "taxon_name",
+    *CLASS_FIELDS,
+    *(f"{field}_{part}" for field in CLASS_FIELDS for part in ("id", "desc")),
+)
 
 
 def change_class_report(
@@ -27,14 +34,15 @@ def change_class_report(
     Returns the decoded table, numbered in list order.
     """
     workspace = Workspace(spark, source, store)
-    checklist, changes = workspace.table("checklist"), _decoded_changes(workspace)
-    shown = changes.drop("taxon_sort").columns
+    checklist = workspace.table("checklist")
+    changes = _decoded_changes(workspace, checklist)
     with workspace.change(out) as change:
-        change.export("integrated_changes", changes, LIST_ORDER, shown)
-        change.export("doubly_classified", _in_both(changes), LIST_ORDER, shown)
+        change.export("integrated_changes", changes, LIST_ORDER, REPORT_COLUMNS)
+        change.export("doubly_classified", _in_both(changes), LIST_ORDER, REPORT_COLUMNS)
         change.export("change_totals", _totals(checklist))
         change.export("class_frequencies", _shares(checklist, workspace.codes("change_class")), ["class_id"])
-        return number_rows(changes, LIST_ORDER).drop("taxon_sort")
+        numbered = number_rows(checklist, LIST_ORDER)
+    return _decoded_changes(workspace, numbered).select("row_no", *REPORT_COLUMNS)
 
 
 def change_totals(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -72,7 +80,8 @@ def class_frequency_by_level(spark: SparkSession, source: str, store: str | None
 
 def doubly_classified(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """List the taxa with a known class in both classifications, with their number per level."""
-    both = _in_both(_decoded_changes(Workspace(spark, source, store)))
+    workspace = Workspace(spark, source, store)
+    both = _in_both(_decoded_changes(workspace, workspace.table("checklist")))
     taxa = both.select("taxon_id", "taxon_level", "taxon_name", *(f"{field}_desc" for field in CLASS_FIELDS))
     per_level = taxa.groupBy("taxon_level").agg(F.count("*").alias("level_taxa"))
     return lookup(taxa, per_level, "taxon_level", null_safe=True)
@@ -113,12 +122,11 @@ def review_audit_counts(spark: SparkSession, source: str, store: str | None = No
     return decoded.select("audit", "change_class", "description", "entries")
 
 
-def _decoded_changes(workspace: Workspace) -> DataFrame:
-    changes = workspace.table("checklist").select("taxon_sort", "taxon_level", "taxon_id", "taxon_name", *CLASS_FIELDS)
+def _decoded_changes(workspace: Workspace, taxa: DataFrame) -> DataFrame:
     classes = workspace.lookup("change_class")
     for field in CLASS_FIELDS:
-        changes = decode(changes, classes, field, code_id=f"{field}_id", description=f"{field}_desc")
-    return changes
+        taxa = decode(taxa, classes, field, code_id=f"{field}_id", description=f"{field}_desc")
+    return taxa
 
 
 def _in_both(changes: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from taxaloom.plans.publishing.package import CORE_COLUMNS, assessed_changes, de
 from taxaloom.sources.workspace import Workspace
 
 EXTENDED_COLUMNS = (*CORE_COLUMNS, "global_change", "global_change_note", *DERIVED_FLAGS, "rli_required", "citation")
+PRINTED_COLUMNS = ("taxon_id", "taxon_name", "taxon_scientific_name", "print_status", "display_note", "status_2020")
 
 # In print, only the changes that cannot simply be adopted carry a label.
 PRINTED_CHANGE_LABELS = {**CHANGE_LABELS, 1: ""}
@@ -25,10 +26,11 @@ def export_extended_list(
 ) -> DataFrame:
     """Export the wide working copy: the core list with change assessments, derived flags and citations."""
     workspace = Workspace(spark, source, store)
-    extended = with_derived_flags(decoded_list(workspace)).select(*EXTENDED_COLUMNS)
+    checklist = workspace.table("checklist")
     with workspace.change(out) as change:
-        change.export("extended_list", extended, LIST_ORDER)
-        return number_rows(extended, LIST_ORDER)
+        change.export("extended_list", _extended(workspace, checklist), LIST_ORDER, EXTENDED_COLUMNS)
+        numbered = number_rows(checklist, LIST_ORDER)
+    return _extended(workspace, numbered).select("row_no", *EXTENDED_COLUMNS)
 
 
 def export_change_table(
@@ -40,18 +42,23 @@ def export_change_table(
     """
     workspace = Workspace(spark, source, store)
     changes = assessed_changes(workspace.table("checklist"))
-    table = decode(changes, workspace.lookup("rli"), "rli_2020", code_id="known", description="status_2020").select(
-        "taxon_sort",
-        "taxon_id",
-        "taxon_name",
-        "taxon_scientific_name",
-        label_of("global_change", PRINTED_CHANGE_LABELS).alias("print_status"),
-        html_line_breaks("global_change_note").alias("display_note"),
-        "status_2020",
-        F.isnotnull("known").alias("assessed"),
-    )
-    printed = table.drop("taxon_sort", "assessed").columns
+    table = _printable(workspace, changes)
     with workspace.change(out) as change:
-        change.export("change_table", table, LIST_ORDER, printed)
-        change.export("change_table_assessed", table.where("assessed"), LIST_ORDER, printed)
-        return number_rows(table, LIST_ORDER).drop("taxon_sort")
+        change.export("change_table", table, LIST_ORDER, PRINTED_COLUMNS)
+        change.export("change_table_assessed", table.where("assessed"), LIST_ORDER, PRINTED_COLUMNS)
+        numbered = number_rows(changes, LIST_ORDER)
+    return _printable(workspace, numbered).select("row_no", *PRINTED_COLUMNS, "assessed")
+
+
+def _extended(workspace: Workspace, checklist: DataFrame) -> DataFrame:
+    return with_derived_flags(decoded_list(workspace, checklist))
+
+
+def _printable(workspace: Workspace, changes: DataFrame) -> DataFrame:
+    return decode(changes, workspace.lookup("rli"), "rli_2020", code_id="known", description="status_2020").withColumns(
+        {
+            "print_status": label_of("global_change", PRINTED_CHANGE_LABELS),
+            "display_note": html_line_breaks("global_change_note"),
+            "assessed": F.isnotnull("known"),
+        }
+    )

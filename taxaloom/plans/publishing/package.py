@@ -64,7 +64,8 @@ def publish_data_package(
     with workspace.change(out) as change:
         export_extracts(workspace, change)
         export_quality_report(workspace, change, assess_quality(workspace))
-        return number_rows(decoded_list(workspace).select(*CORE_COLUMNS), LIST_ORDER)
+        numbered = number_rows(workspace.table("checklist"), LIST_ORDER)
+    return decoded_list(workspace, numbered).select("row_no", *CORE_COLUMNS)
 
 
 def publish_change_sidecar(
@@ -75,7 +76,8 @@ def publish_change_sidecar(
     changes = assessed_changes(workspace.table("checklist"))
     with workspace.change(out) as change:
         change.export("change_sidecar", changes, LIST_ORDER, SIDECAR_COLUMNS, _published_title)
-        return number_rows(changes, LIST_ORDER).select("row_no", *SIDECAR_COLUMNS)
+        numbered = number_rows(changes, LIST_ORDER)
+    return numbered.select("row_no", *SIDECAR_COLUMNS)
 
 
 def publish_sql_dump(
@@ -103,10 +105,10 @@ def export_extracts(workspace: Workspace, change: Change) -> None:
     change.report(package_rows=count_rows({name: extract.rows for name, extract in extracts.items()}))
 
 
-def decoded_list(workspace: Workspace) -> DataFrame:
+def decoded_list(workspace: Workspace, checklist: DataFrame) -> DataFrame:
     """The list with its coastal code spelt out and the current status as `rli_status_desc`."""
-    checklist = workspace.table("checklist").withColumn("is_coastal", label_of("is_coastal", COASTAL_LABELS))
-    return decode(checklist, workspace.lookup("rli"), "rli_2020", description="rli_status_desc")
+    labelled = checklist.withColumn("is_coastal", label_of("is_coastal", COASTAL_LABELS))
+    return decode(labelled, workspace.lookup("rli"), "rli_2020", description="rli_status_desc")
 
 
 def assessed_changes(checklist: DataFrame) -> DataFrame:
@@ -116,13 +118,14 @@ def assessed_changes(checklist: DataFrame) -> DataFrame:
 
 
 def _extracts(workspace: Workspace) -> dict[str, Extract]:
+    checklist = workspace.table("checklist")
     statuses = workspace.codes("rli").select(
         F.col("code_id").try_cast("int").alias("id"), "code", F.col("description").alias("category")
     )
     return {
-        "core_list": Extract(decoded_list(workspace), LIST_ORDER, CORE_COLUMNS),
+        "core_list": Extract(decoded_list(workspace, checklist), LIST_ORDER, CORE_COLUMNS),
         "status_lookup": Extract(statuses, ["id"], statuses.columns),
-        "change_sidecar": Extract(assessed_changes(workspace.table("checklist")), LIST_ORDER, SIDECAR_COLUMNS),
+        "change_sidecar": Extract(assessed_changes(checklist), LIST_ORDER, SIDECAR_COLUMNS),
     }
 
 
