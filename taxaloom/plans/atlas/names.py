@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +37,23 @@ def unmatched_names(named: DataFrame, checklist: DataFrame) -> DataFrame:
     return unmatched_by_any(_cleaned(named.where(F.isnotnull("species_name"))), checklist, _passes())
 
 
-def match_records(records: DataFrame, checklist: DataFrame, census: DataFrame | None = None) -> DataFrame:
-    """Add the `MATCH_COLUMNS` to whole records, in place of any earlier match.
+def match_records(records: DataFrame, checklist: DataFrame) -> DataFrame:
+    """Add the `MATCH_COLUMNS` to whole records, in place of any earlier match."""
+    return _per_name_pair(records.drop(*MATCH_COLUMNS), lambda names: match_names(names, checklist))
+
+
+def unmatched_records(records: DataFrame, checklist: DataFrame) -> DataFrame:
+    """`unmatched_names` for whole records."""
+    return _per_name_pair(records, lambda names: unmatched_names(names, checklist)).where(F.isnotnull("clean_name"))
+
+
+def _per_name_pair(records: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Resolve each distinct pair of names once, and hand the answer to its records.
 
-    Each distinct pair of names is cleaned and matched once, so the records themselves are shuffled at most
-    once rather than once per pass, with the commonest names salted. If the records are costly to compute,
-    the names can be taken from a `census` that has at least the same pairs.
+    The records are then shuffled at most once rather than once per pass, with the commonest names salted.
     """
-    census = records if census is None else census
-    matches = match_names(census.select(*NAMES).distinct(), checklist)
-    spread_by = ["record_id", "loaded_at"]
-    return salted_lookup(records.drop(*MATCH_COLUMNS), matches, NAMES, spread_by, census=census, null_safe=True)
+    answers = resolve(records.select(*NAMES).distinct())
+    return salted_lookup(records, answers, NAMES, spread_by=["record_id", "loaded_at"], null_safe=True)
 
 
 def _cleaned(named: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from taxaloom.operators.grouping import top_per_group
 from taxaloom.operators.joins import absent_from, pair_inner
 from taxaloom.operators.similarity import near_texts
 from taxaloom.operators.sketches import distinct_estimates
-from taxaloom.plans.atlas.names import unmatched_names
+from taxaloom.plans.atlas.names import unmatched_records
 from taxaloom.sources.workspace import Workspace
 
 
 def unmatched_name_worklist(spark: SparkSession, source: str, store: str | None = None, *, top: int = 20) -> DataFrame:
     """Rank for each order the unmatched names that affect the most records, to be resolved first."""
     workspace = Workspace(spark, source, store)
-    unmatched = unmatched_names(workspace.table("atlas_records"), workspace.table("checklist"))
+    unmatched = unmatched_records(workspace.table("atlas_records"), workspace.table("checklist"))
     counts = unmatched.groupBy("taxonomic_order", "clean_name").agg(F.count_distinct("record_id").alias("records"))
     return top_per_group(counts, ["taxonomic_order"], [F.desc("records"), F.asc("clean_name")], top, "name_rank")
 

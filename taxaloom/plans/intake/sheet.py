@@ -6,7 +6,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
@@ -139,7 +139,7 @@ def archive_name(date_suffix: str) -> str:
 def stage_sheet(workspace: Workspace, sheet: DataFrame) -> DataFrame:
     """Write the staging table and the quarantine. Returns all rows, typed, with their verdict."""
     schema = workspace.table("checklist").schema
-    judged = materialise(judge_sheet(sheet, schema))
+    judged = judge_sheet(sheet, schema)
     typed = _typed(judged, schema)
     is_staged = F.col("verdict") == "staged"
     with workspace.change() as change:
@@ -156,29 +156,13 @@ def judge_sheet(sheet: DataFrame, schema: StructType) -> DataFrame:
     the first is 'staged' and the others are 'duplicate_id'.
     """
     missing = {name: F.lit(None).cast("string") for name in schema.names if name not in sheet.columns}
-    taxon_id = trim_to_null("taxon_id")
-    unreadable = []
-    for field in schema:
-        if isinstance(field.dataType, NumericType):
-            cell = F.trim(field.name)
-            whole = isinstance(field.dataType, IntegralType)
-            value = parse_number(cell, field.dataType) if whole else plain_decimal(cell)
-            unreadable.append((cell != "") & value.isNull())
-    # Compared as text, because a cast to one decimal place would let 0.54 pass for 0.5.
-    bad_change = ~plain_decimal(F.trim("global_change")).isin(*map(str, CHANGE_LABELS))
-    bad_coastal = ~F.trim("is_coastal").try_cast("int").isin(*COASTAL_LABELS)
-    faults = {
-        "bad_id": taxon_id.isNull() | (F.length(taxon_id) > MAX_ID_LENGTH),
-        "bad_number": any_of(unreadable),
-        "bad_code": bad_coastal | bad_change,
-    }
-    checked = sheet.withColumns(missing).withColumn("verdict", first_that_holds(faults))
-
-    accepted = checked.where(F.isnull("verdict")).groupBy(taxon_id.alias("id"))
-    repeated = accepted.agg(F.min("sheet_row").alias("first_row"), F.count("*").alias("copies")).where("copies > 1")
-    outcome = F.when(F.col("sheet_row") > F.col("first_row"), "duplicate_id").otherwise("staged")
-    judged = lookup(checked, repeated.drop("copies"), {"id": taxon_id})
-    return judged.withColumn("verdict", F.coalesce("verdict", outcome)).drop("first_row")
+    sheet = sheet.withColumns(missing)
+    checked = sheet.select("sheet_row", trim_to_null("taxon_id").alias("id"), _first_fault(schema).alias("fault"))
+    firsts = checked.where(F.isnull("fault")).groupBy("id").agg(F.min("sheet_row").alias("first_row"))
+    objection = F.coalesce("fault", F.when(F.col("sheet_row") > F.col("first_row"), "duplicate_id"))
+    rejected = materialise(lookup(checked, firsts, "id").select("sheet_row", objection.alias("objection")).dropna())
+    judged = sheet.join(rejected, "sheet_row", "left")
+    return judged.withColumn("verdict", F.coalesce("objection", F.lit("staged"))).drop("objection")
 
 
 def replace_list(workspace: Workspace, sheet_file: str | None, date_suffix: str, backup: str | None) -> None:
@@ -229,6 +213,26 @@ def _archive_once(workspace: Workspace, name: str, backup: str | None) -> str |
     return None
 
 
+def _first_fault(schema: StructType) -> Column:
+    taxon_id = trim_to_null("taxon_id")
+    unreadable = []
+    for field in schema:
+        if isinstance(field.dataType, NumericType):
+            cell = F.trim(field.name)
+            whole = isinstance(field.dataType, IntegralType)
+            value = parse_number(cell, field.dataType) if whole else plain_decimal(cell)
+            unreadable.append((cell != "") & value.isNull())
+    # Compared as text, because a cast to one decimal place would let 0.54 pass for 0.5.
+    bad_change = ~plain_decimal(F.trim("global_change")).isin(*map(str, CHANGE_LABELS))
+    bad_coastal = ~F.trim("is_coastal").try_cast("int").isin(*COASTAL_LABELS)
+    faults = {
+        "bad_id": taxon_id.isNull() | (F.length(taxon_id) > MAX_ID_LENGTH),
+        "bad_number": any_of(unreadable),
+        "bad_code": bad_coastal | bad_change,
+    }
+    return first_that_holds(faults)
+
+
 def _typed(sheet: DataFrame, schema: StructType) -> DataFrame:
     numeric = (field for field in schema if isinstance(field.dataType, NumericType))
     numbers = {field.name: parse_number(F.trim(field.name), field.dataType) for field in numeric}

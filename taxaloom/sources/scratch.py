@@ -36,13 +36,13 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, for results that are reread or iterated on.
 
     Unlike a checkpoint, the table can be read column by column and has a known size. A checkpoint inherits
     its plan's size estimate, which misleads join planning and compounds with every step of an iteration.
     """
-    spark = read_in or rows.sparkSession
+    spark = rows.sparkSession
     path = f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -48,10 +48,15 @@ class Workspace:
         self.spark = spark
         self.source = str(source)
         self.store = str(store or new_scratch_path(spark, "trial"))
-        latest = Location(spark, f"{self.store}/commits").last_match("*.json") if store else None
-        empty = {"version": 0, "tables": {}, "exports": {}, "reports": {}, "marks": {}}
-        self._commit = json.loads(latest.read_text()) if latest else empty
+        self._commit = {"version": 0, "tables": {}, "exports": {}, "reports": {}, "marks": {}}
         self._source_tables: dict[str, DataFrame] = {}
+        if store:
+            self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the store's latest commit, whichever job made it."""
+        if latest := Location(self.spark, f"{self.store}/commits").last_match("*.json"):
+            self._commit = json.loads(latest.read_text())
 
     @property
     def stored_tables(self) -> list[str]:

@@ -42,7 +42,7 @@ def stream_atlas_match(
 
     def store_matches(change: Change, records: DataFrame) -> None:
         versions = _unseen_versions(workspace, records, "atlas_feed_matches")
-        change.append("atlas_feed_matches", match_records(versions, workspace.table("checklist"), census=records))
+        change.append("atlas_feed_matches", match_records(versions, workspace.table("checklist")))
         matched = change.written("atlas_feed_matches").fillna({"matched_on": UNMATCHED})
         counts = matched.select(F.to_date("loaded_at").alias("load_date"), "matched_on", F.lit(1).alias("records"))
         if workspace.has("atlas_daily_matches"):
@@ -71,7 +71,7 @@ def stream_record_upsert(
     workspace = Workspace(spark, source, store)
 
     def upsert_records(change: Change, records: DataFrame) -> None:
-        versions = materialise(_unseen_versions(workspace, records, "atlas_versions"))
+        versions = _unseen_versions(workspace, records, "atlas_versions")
         change.append("atlas_versions", versions.select(*VERSION_KEY))
         arrived = versions.withColumns({"first_loaded_at": F.col("loaded_at"), "versions": F.lit(1)})
         known = _with_stored(workspace, arrived, "atlas_current", "record_id")
@@ -148,12 +148,12 @@ def _records(feed: Feed) -> DataFrame:
 def _unseen_versions(workspace: Workspace, records: DataFrame, seen: str) -> DataFrame:
     """One copy of each record version that the table `seen` doesn't have yet."""
     versions = records.distinct()
-    if not workspace.has(seen):
-        return versions
-    # Repeats are mostly recent, and this range lets the scan skip the files of all other load times.
-    earliest, latest = records.agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
-    in_range = F.col("loaded_at").between(*(F.lit(time).cast("timestamp_ntz") for time in (earliest, latest)))
-    return versions.join(workspace.table(seen).where(in_range), VERSION_KEY, "left_anti")
+    if workspace.has(seen):
+        # Repeats are mostly recent, and this range lets the scan skip the files of all other load times.
+        span = records.agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
+        in_span = F.col("loaded_at").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
+        versions = versions.join(workspace.table(seen).where(in_span), VERSION_KEY, "left_anti")
+    return materialise(versions)
 
 
 def _with_stored(workspace: Workspace, rows: DataFrame, table: str, key: str) -> DataFrame:

@@ -71,7 +71,7 @@ def stream_edit_apply(
 
 
 def _apply_delivery(workspace: Workspace, change: Change, requests: DataFrame) -> None:
-    apply_edits(workspace, change, requests.distinct())
+    apply_edits(workspace, change, materialise(requests.distinct()))
 
 
 def _newer_than(candidates: DataFrame, winners: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from taxaloom.errors import MissingInput
 from taxaloom.operators.schema import align_to_schema
-from taxaloom.sources.scratch import materialise, scratch_scope
+from taxaloom.sources.scratch import scratch_scope
 from taxaloom.sources.workspace import Change, Workspace
 
 
@@ -43,17 +43,17 @@ class Feed:
         workspace, spark, progress = self.workspace, self.workspace.spark, f"batches of {self.name}"
 
         def store(batch: DataFrame, done: int) -> None:
-            with workspace.change() as change:
+            with scratch_scope(spark), workspace.change() as change:
                 apply(change, batch)
                 change.set_mark(progress, done)
 
         def commit(batch: DataFrame, number: int) -> None:
-            with scratch_scope(spark):
-                # Read back in the job's session, since a stateful stream's own has no adaptive execution.
-                # A replayed batch is computed too, as that brings the stream's state up to date.
-                computed = materialise(batch, read_in=spark)
-                if number >= (workspace.mark(progress) or 0):
-                    store(computed, done=number + 1)
+            workspace.refresh()
+            if number >= (workspace.mark(progress) or 0):
+                store(batch, done=number + 1)
+            else:
+                # Computing the batch is what brings a stateful stream's own state up to date.
+                batch.write.format("noop").mode("append").save()
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
         writer = writer.option("checkpointLocation", f"{workspace.store}/streams/{self.name}")
