@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from taxaloom.plans.editing.validation import batch_report, judge_additions
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 # Species numbers reserved for taxa that the list introduces itself.
 NEW_SPECIES_NUMBERS = NumberRange(5_000_000_000, 8_000_000_000)
 
@@ -71,6 +75,8 @@ def add_taxa_commit(
         change.replace("skipped_batches", batch_report(refused))
         change.replace("allocated_ids", _allocation_report(accepted, checklist))
         log_requests(change, append_tables([accepted, refused]).withColumnRenamed("batch_ok", "applied"))
+        if not change.written("allocated_ids").where("id_clash").isEmpty():
+            log.warning("some allocated ids were already in use and now repeat; see the table allocated_ids")
     return extended.select("taxon_id", "taxon_sort", "sp_id", "taxon_name", "request_id")
 
 

@@ -52,7 +52,7 @@ def apply_edits(workspace: Workspace, change: Change, requests: DataFrame) -> No
 
 
 def _in_context(requests: DataFrame, checklist: DataFrame) -> DataFrame:
-    """Typed requests with their `turn`, whether their id is `listed` and `placed`, and the id's `life`.
+    """Typed requests with their `turn`, whether their id is `listed` or `unplaced`, and the id's `life`.
 
     A life is the stretch between two delete requests for an id, numbered from 0. At most one entry holds
     the id in each, and the delete that ends it removes that entry. Lives don't depend on any verdict.
@@ -60,12 +60,12 @@ def _in_context(requests: DataFrame, checklist: DataFrame) -> DataFrame:
     typed, is_add = typed_requests(requests), F.col("edit_kind") == "add"
     typed = with_default_ids(typed.where(is_add)).unionByName(typed.where(~is_add))
     starts = requests.groupBy("batch_id").agg(F.min("request_id").alias("batch_start"))
-    entries = checklist.select("taxon_id", F.lit(True).alias("listed"), F.isnotnull("taxon_sort").alias("placed"))
+    entries = checklist.select("taxon_id", F.lit(True).alias("listed"), F.isnull("taxon_sort").alias("unplaced"))
     edits = materialise(lookup(lookup(typed, starts, "batch_id"), entries, "taxon_id"))
     edits = materialise(number_rows(edits, ["batch_start", "request_id"], "turn"))
 
     # An entry without a position cannot be deleted, so its id has a single life.
-    ends_life = flag((F.col("edit_kind") == "delete") & ~holds(~F.col("placed")))
+    ends_life = flag((F.col("edit_kind") == "delete") & ~holds("unplaced"))
     counted = running_sum_within(edits, ["taxon_id"], ["turn"], "life", ends_life)
     return materialise(counted.withColumn("life", F.col("life") - F.zeroifnull(ends_life)))
 
@@ -103,7 +103,7 @@ def _held_by_list() -> Column:
 def _judge_deletes(deletes: DataFrame, accepted: DataFrame) -> DataFrame:
     faults = {
         "missing_id": F.isnull("taxon_id"),
-        "no_position": ~F.col("placed"),
+        "no_position": F.col("unplaced"),
         "unknown_id": ~(_held_by_list() | F.col("added")),
     }
     judged = flag_present(deletes, accepted, ["taxon_id", "life"], "added", unique=True)

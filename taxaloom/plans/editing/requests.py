@@ -79,5 +79,11 @@ def pending_requests(workspace: Workspace, requests: DataFrame) -> DataFrame:
 
 
 def log_requests(change: Change, outcomes: DataFrame) -> None:
-    """Add requests to the edit log, in the commit that applies them, so that none is ever applied twice."""
+    """Add requests to the edit log, in the commit that applies them, so that none is ever applied twice.
+
+    Also reports how many were applied, and how many were refused for each reason.
+    """
     change.append(EDIT_LOG, outcomes.select("batch_id", "request_id", "edit_kind", "taxon_id", "verdict", "applied"))
+    refusal = F.when(F.col("verdict").isin("ok", "not_examined"), "in_refused_batch").otherwise(F.col("verdict"))
+    counts = outcomes.groupBy(F.when(F.col("applied"), "applied").otherwise(refusal)).count()
+    change.report(edit_outcomes=dict(sorted(counts.collect())))

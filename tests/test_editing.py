@@ -40,6 +40,7 @@ def test_batches_apply_wholly_or_not_at_all_and_only_once(spark, tmp_path, store
     assert list_order(workspace) == expected
     assert bag(workspace.table("skipped_batches")) == bag([(2, 3, 2, 4, "unknown_target")])
     assert bag(workspace.table("allocated_ids")) == bag([(2, 1, 5_000_000_001, "u5000000001", False)])
+    assert workspace.reports["edit_outcomes"] == {"applied": 3, "in_refused_batch": 2, "unknown_target": 1}
 
     entries = {row.taxon_id: row for row in workspace.table("checklist").collect()}
     assert (entries["1"].notes, entries["u2a"].rli_2020, entries["9"].is_ultrataxon) == ("kept", 4, None)
@@ -50,6 +51,14 @@ def test_batches_apply_wholly_or_not_at_all_and_only_once(spark, tmp_path, store
     assert list_order(Workspace(spark, source, store)) == expected
 
 
+def test_an_allocated_id_that_is_already_in_use_is_pointed_out(spark, tmp_path, store, caplog):
+    checklist = [{"taxon_id": "u5000000001", "taxon_sort": 1}]
+    source = write_source(tmp_path, checklist=checklist, edit_requests=numbered([add(1)]))
+    assert ids_of(add_taxa_commit(spark, source, store)) == ["u5000000001"] * 2
+    assert Workspace(spark, source, store).table("allocated_ids").first().id_clash
+    assert "already in use" in caplog.text
+
+
 def test_running_out_of_species_numbers_changes_nothing(spark, tmp_path, store):
     checklist = [{"taxon_id": "last", "taxon_sort": 1, "sp_id": 7_999_999_998}]
     source = write_source(tmp_path, checklist=checklist, edit_requests=numbered([add(1)], [add(1)]))

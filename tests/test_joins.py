@@ -3,7 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from taxaloom.operators.joins import absent_from, flag_present, lookup, pair_full, pair_left, present_in, salted_lookup
+from taxaloom.operators.joins import (
+    absent_from,
+    flag_present,
+    lookup,
+    pair_full,
+    pair_left,
+    present_in,
+    salted_lookup,
+    update_from,
+)
 from tests.support import bag, executed_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -48,6 +57,12 @@ def test_null_is_found_only_when_asked_for(left, right):
     assert lookup(left, right, "key", null_safe=True).where("ours = 'd'").first().theirs == "n"
 
 
+def test_an_update_overwrites_even_with_null_and_spares_other_rows(spark):
+    table = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "value string, key int")
+    updates = spark.createDataFrame([(1, "new", 10), (2, None, 20), (4, "x", 40)], "key int, value string, more int")
+    assert bag(update_from(table, updates, "key")) == bag([("new", 1, 10), (None, 2, 20), ("c", 3, None)])
+
+
 def test_a_hot_key_is_split_although_the_other_side_was_just_grouped_on_it(configure, skewed):
     configure(NO_BROADCAST | SMALL_PARTITIONS)
     joined = lookup(skewed, skewed.groupBy("key").count(), "key")

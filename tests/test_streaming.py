@@ -1,6 +1,9 @@
 """Streams end in the same tables however their rows are cut, ordered, stopped and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -72,3 +75,30 @@ def test_each_record_version_is_stored_once_with_all_its_columns(spark, awkward,
     versions = run_sql(awkward, "SELECT DISTINCT * FROM atlas_records")
     stored = Workspace(spark, awkward, store).table("atlas_feed_matches")
     assert bag(stored.select(*versions.columns)) == bag(versions.fetchall())
+
+
+def test_a_running_stream_takes_new_files_and_sees_other_commits(spark, tmp_path, store):
+    source = write_source(tmp_path, checklist=[])
+
+    def deliver_and_wait(number: int) -> None:
+        record = {"record_id": number, "loaded_at": datetime(2024, 1, number), "species_name": "Aus alba"}
+        write_rows(tmp_path / "incoming", "atlas_records", [record])
+        (tmp_path / "incoming").rename(tmp_path / "atlas_records.parquet" / f"{number}.parquet")
+        deadline = time.monotonic() + 300
+        while Workspace(spark, source, store).mark("batches of atlas_match") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    (tmp_path / "atlas_records.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(atlas.stream_atlas_match, spark, source, store, poll_seconds=1)
+        try:
+            deliver_and_wait(1)
+            listed = write_source(tmp_path / "new", checklist=[{"taxon_id": "u1", "taxon_scientific_name": "Aus alba"}])
+            with Workspace(spark, source, store).change() as change:
+                change.replace("checklist", Workspace(spark, listed).table("checklist"))
+            deliver_and_wait(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row.matched_on for row in sorted(running.result().collect())] == ["Unmatched", "taxon_scientific_name"]
