@@ -12,7 +12,9 @@ TUNED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep hot blocks visible in the map statistics of shuffles with thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every expression dominates the planning of wide tables.
+    # Jobs of many steps, loops and streams would otherwise compile the same stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
