@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -51,7 +52,7 @@ def sheet_change_preview(
     'removed'; otherwise every differing cell gives a 'changed' row.
     """
     workspace = Workspace(spark, source, store)
-    sheet = load_sheet(workspace, sheet_file)
+    sheet = _with_columns(load_sheet(workspace, sheet_file), PREVIEWED_COLUMNS)
     keyed = sheet.select(trim_to_null("taxon_id").alias("taxon_id"), "sheet_row", *PREVIEWED_COLUMNS)
     edited = first_per_key(keyed.dropna(subset="taxon_id"), ["taxon_id"], ["sheet_row"])
     live = workspace.table("checklist").select("taxon_id", *PREVIEWED_COLUMNS)
@@ -155,8 +156,7 @@ def judge_sheet(sheet: DataFrame, schema: StructType) -> DataFrame:
     A row fails on 'bad_id', 'bad_number' or 'bad_code', in that order. Of the remaining rows with one id,
     the first is 'staged' and the others are 'duplicate_id'.
     """
-    missing = {name: F.lit(None).cast("string") for name in schema.names if name not in sheet.columns}
-    sheet = sheet.withColumns(missing)
+    sheet = _with_columns(sheet, schema.names)
     checked = sheet.select("sheet_row", trim_to_null("taxon_id").alias("id"), _first_fault(schema).alias("fault"))
     firsts = checked.where(F.isnull("fault")).groupBy("id").agg(F.min("sheet_row").alias("first_row"))
     objection = F.coalesce("fault", F.when(F.col("sheet_row") > F.col("first_row"), "duplicate_id"))
@@ -169,6 +169,7 @@ def replace_list(workspace: Workspace, sheet_file: str | None, date_suffix: str,
     """Stage, validate, archive and switch, unless that was done for the date."""
     name, done = archive_name(date_suffix), f"replaced {date_suffix}"
     if workspace.mark(done):
+        log.warning("the list was already replaced for %s; give another date to replace it again", date_suffix)
         return
     stage_sheet(workspace, load_sheet(workspace, sheet_file))
     live, staged = workspace.table("checklist"), workspace.table(STAGING)
@@ -213,6 +214,11 @@ def _archive_once(workspace: Workspace, name: str, backup: str | None) -> str |
     return None
 
 
+def _with_columns(sheet: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A column that the sheet lacks counts as empty."""
+    return sheet.withColumns({name: F.lit(None).cast("string") for name in names if name not in sheet.columns})
+
+
 def _first_fault(schema: StructType) -> Column:
     taxon_id = trim_to_null("taxon_id")
     unreadable = []

@@ -9,7 +9,12 @@ from taxaloom import schemas
 from taxaloom.errors import IntegrityError
 from taxaloom.plans.intake.dump import list_csv_dump, list_csv_load
 from taxaloom.plans.intake.global_import import global_list_import
-from taxaloom.plans.intake.sheet import archive_and_replace, replacement_validate, sheet_ingest_staging
+from taxaloom.plans.intake.sheet import (
+    archive_and_replace,
+    replacement_validate,
+    sheet_change_preview,
+    sheet_ingest_staging,
+)
 from taxaloom.sources.workspace import Change, Workspace
 from tests.support import bag, ids_of, write_source
 
@@ -57,6 +62,15 @@ def test_staging_from_a_csv_file(spark, source, store, tmp_path):
     assert Workspace(spark, source, store).reports["sheet_columns_dropped"] == ["seen_by."]
 
 
+def test_the_preview_shows_that_a_missing_column_would_be_emptied(spark, source, tmp_path):
+    (tmp_path / "sheet.csv").write_text("taxon_id\nu1\nu3\n")
+    assert sorted(sheet_change_preview(spark, source, sheet_file=str(tmp_path / "sheet.csv")).collect()) == [
+        ("u1", "changed", "taxon_sort", "1", None),
+        ("u2", "removed", None, None, None),
+        ("u3", "added", None, None, None),
+    ]
+
+
 def test_replacing_twice_on_one_date_changes_nothing_more(spark, source, store):
     first, second = (bag(archive_and_replace(spark, source, store, date_suffix="20270101")) for _ in range(2))
     workspace = Workspace(spark, source, store)
