@@ -2,32 +2,48 @@
 
 from __future__ import annotations
 
+import atexit
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+import zipfile
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxaloom.errors import MissingInput
 from taxaloom.sources.location import Location
 
+MAX_BROADCAST_BYTES = 4 << 20
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_session_lock = threading.RLock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_shipped_to: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    If there is none, a local session gets a temporary folder. On a cluster that would not be shared
-    between machines, so the setting is required there.
+    If there is none, a local session gets a temporary folder that lasts as long as the process. On a
+    cluster that would not be shared between machines, so the setting is required there.
     """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise MissingInput("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="taxaloom-"))
+    own = tempfile.TemporaryDirectory(prefix="taxaloom-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -36,16 +52,20 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once into a table in the shared folder, for results that are reread or iterated on.
 
     Unlike a checkpoint, the table can be read column by column and has a known size. A checkpoint inherits
     its plan's size estimate, which misleads join planning and compounds with every step of an iteration.
+    `options` go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    path = f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, options or {})[0]
+
+
+def join_table(rows: DataFrame) -> DataFrame:
+    """Materialise the smaller side of a join: marked for broadcast if its files are small, else left to shuffle."""
+    table, location = _write_table(rows, {})
+    return F.broadcast(table) if location.size() <= MAX_BROADCAST_BYTES else table
 
 
 @contextmanager
@@ -57,3 +77,47 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _scope_folder.reset(token)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, instead of at some later garbage collection.
+
+    A job of several large steps then needs local disk for its largest step, not for their sum.
+    """
+    with _session_lock:
+        already_on = not _cleanup_users[spark] and spark.conf.get(_SHUFFLE_CLEANUP, "false") == "true"
+        _cleanup_users[spark] += not already_on
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _session_lock:
+            _cleanup_users[spark] -= not already_on
+            if not already_on and not _cleanup_users[spark]:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, even where it isn't installed.
+
+    A library that runs from an archive was passed with `--py-files`, so the workers have it already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _session_lock:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{new_scratch_path(spark, package.name)}.zip"
+        Location(spark, path).write_bytes(content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
+def _write_table(rows: DataFrame, options: Mapping[str, str]) -> tuple[DataFrame, Location]:
+    spark = rows.sparkSession
+    path = f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
+    rows.write.options(**options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Location(spark, path)

@@ -26,11 +26,10 @@ from taxaloom.errors import MissingInput, WriteConflict
 from taxaloom.operators.grouping import latest_per_key
 from taxaloom.sources.csv_writer import write_csv
 from taxaloom.sources.location import Location
-from taxaloom.sources.scratch import new_scratch_path
+from taxaloom.sources.scratch import MAX_BROADCAST_BYTES, new_scratch_path
 
 log = logging.getLogger(__name__)
 
-MAX_BROADCAST_BYTES = 4 << 20
 MAX_PARALLEL_WRITES = 6
 
 # An upserted table is rewritten as a single folder once it has this many.
