@@ -12,8 +12,9 @@ have no negative weights, so padding an insult with harmless text cannot hide it
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,15 +26,24 @@ from taxaloom.llm.arrays import bounds_of, changes, rolling_hashes, sum_rows
 from taxaloom.llm.examples import SampleBound, labelled_examples
 from taxaloom.llm.texts import Words, map_texts, word_hashes
 
-GRAM_BYTES = (5, 6)
+# The sizes of n-gram taken anywhere in a word, and those taken only at its start, as stems.
+GRAM_BYTES = (5,)
+STEM_BYTES = (6, 7, 8, 9)
 
 # A feature is tried as a cue if its excess in toxic texts has this log-likelihood ratio, and at most so many are.
 MIN_EVIDENCE = 5.0
 MAX_CUES = 20_000
 
-TRAINING_STEPS = 300
+TRAINING_STEPS = 200
 LEARNING_RATE = 0.3
-SPARSITY = 0.05
+SPARSITY = 0.2
+
+# At first each step hides this share of the sentences with cues, so that a cue is learnt even if it never occurs alone.
+# A second descent, on whole documents, then calibrates the scores.
+DROPOUT = 0.5
+
+# The hazard of a toxic label that no sentence explains. Otherwise such labels would raise every sentence's score.
+LEAK = 0.02
 
 # Digits and signs that are written for the letters they resemble.
 _LOOKALIKES = bytes.maketrans(b"013457@$", b"oieastas")
@@ -111,10 +121,11 @@ def _features(vocabulary: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]
     yield np.arange(len(vocabulary)), word_hashes(spelt.split(b" ")[1:-1])
     data = np.frombuffer(spelt, np.uint8)
     spaces_so_far = np.cumsum(data == _SPACE, dtype=np.int32)
-    for size in (size for size in GRAM_BYTES if size <= len(data)):
+    for size in (size for size in (*GRAM_BYTES, *STEM_BYTES) if size <= len(data)):
         hashes = np.concatenate([hashes for _, hashes in rolling_hashes(data, size)])
-        within_word = np.flatnonzero(spaces_so_far[: len(hashes)] == spaces_so_far[size - 2 : -1])
-        yield spaces_so_far[within_word] - 1, hashes[within_word].view(np.int64)
+        within_word = spaces_so_far[: len(hashes)] == spaces_so_far[size - 2 : -1]
+        taken = np.flatnonzero(within_word if size in GRAM_BYTES else within_word & (data[: len(hashes)] == _SPACE))
+        yield spaces_so_far[taken] - 1, hashes[taken].view(np.int64)
 
 
 def _cues_of(vocabulary: list[bytes], cues: np.ndarray) -> np.ndarray:
@@ -139,7 +150,7 @@ def _likely_cues(words: Words, toxic: np.ndarray) -> np.ndarray:
 
 
 def _maximise_likelihood(words: Words, toxic: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, float]:
-    """Fit the weights and the bias to the documents' labels with Adam."""
+    """Fit the weights and the bias to the documents' labels."""
     firsts = _first_words(words)
     held = pd.DataFrame(_cues_of(words.vocabulary, cues).T, columns=["entry", "cue"])
     places = np.flatnonzero(np.isin(words.codes, held["entry"]))
@@ -151,18 +162,32 @@ def _maximise_likelihood(words: Words, toxic: np.ndarray, cues: np.ndarray) -> t
     text_of_sentence = words.text_of_word[firsts]
     instance, text = np.cumsum(new_sentence) - 1, text_of_sentence[hits["sentence"].to_numpy()[new_sentence]]
     plain = np.bincount(text_of_sentence, minlength=len(toxic)) - np.bincount(text, minlength=len(toxic))
-    copies, text = np.append(np.ones(len(text)), plain), np.append(text, np.arange(len(toxic)))
+    text = np.append(text, np.arange(len(toxic)))
 
-    parameters = np.append(np.zeros(len(cues)), np.log((toxic.sum() + 1e-9) / (len(firsts) + 1)))
-    momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, TRAINING_STEPS + 1):
+    dice = np.random.default_rng(0)
+
+    def gradient(parameters: np.ndarray, dropout: float) -> np.ndarray:
+        copies = np.append(dice.random(len(text) - len(plain)) >= dropout, plain)
         log_odds = parameters[-1] + np.bincount(instance, parameters[cue], len(text))
         hazards = np.logaddexp(0, log_odds)
         # With H the sum of a document's hazards, its loss is H if it is clean and -log(1 - exp(-H)) if it is toxic.
-        slope = np.where(toxic, -1 / np.expm1(np.bincount(text, copies * hazards, len(toxic)).clip(1e-12, 50)), 1)
+        slope = np.where(toxic, -1 / np.expm1(LEAK + np.bincount(text, copies * hazards, len(toxic)).clip(0, 50)), 1)
         blame = slope[text] * copies * np.exp(log_odds - hazards)
-        gradient = np.append(np.bincount(cue, blame[instance], len(cues)) + SPARSITY, blame.sum())
-        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
-        parameters -= LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-3)
-        parameters[:-1] = parameters[:-1].clip(0)
-    return parameters[:-1], float(parameters[-1])
+        return np.append(np.bincount(cue, blame[instance], len(cues)) + SPARSITY, blame.sum())
+
+    start = np.append(np.zeros(len(cues)), np.log((toxic.sum() + 1e-9) / (len(firsts) + 1)))
+    robust = _descend(partial(gradient, dropout=DROPOUT), start)
+    *weights, bias = _descend(partial(gradient, dropout=0), robust)
+    return np.array(weights), float(bias)
+
+
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """Minimise with Adam. No weight falls below where it starts; the last parameter, the bias, is free."""
+    parameters, floor = start, np.append(start[:-1], -np.inf)
+    momentum, energy = np.zeros_like(start), np.zeros_like(start)
+    for step in range(1, TRAINING_STEPS + 1):
+        slope = gradient(parameters)
+        momentum, energy = 0.9 * momentum + 0.1 * slope, 0.95 * energy + 0.05 * slope**2
+        direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-3)
+        parameters = np.maximum(parameters - LEARNING_RATE * direction, floor)
+    return parameters
