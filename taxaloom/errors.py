@@ -13,5 +13,9 @@ class IntegrityError(CurationError):
     """The change would break a rule that the stored table must keep."""
 
 
+class Refused(IntegrityError):
+    """A sheet or a batch of edits was turned down, and the list is as it was."""
+
+
 class WriteConflict(CurationError):
     """The place to write to is taken, by earlier output or by a concurrent job."""

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from taxaloom.functions.columns import ColumnOrName, as_column, first_that_holds
-from taxaloom.functions.numbers import parse_integer, plain_decimal
+from taxaloom.functions.numbers import UNSIGNED_DECIMAL, parse_integer
+from taxaloom.functions.text import full_match
 
 _CATEGORY_ID = "[0-9]{1,9}"
 
@@ -28,8 +29,9 @@ def code_with_id(code: ColumnOrName, code_id: ColumnOrName) -> Column:
 
 
 def code_display(code: ColumnOrName) -> Column:
-    """A numeric code in its plain form, and any other code as it is."""
-    return F.coalesce(plain_decimal(code), code)
+    """A numeric code without leading zeros, and any other code as it is."""
+    stripped = F.regexp_replace(code, r"\A0+(?=[0-9])", "")
+    return F.when(full_match(code, UNSIGNED_DECIMAL), stripped).otherwise(as_column(code))
 
 
 def compare_values(left: Column, right: Column, sides: tuple[str, str]) -> Column:

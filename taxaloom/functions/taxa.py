@@ -60,6 +60,11 @@ def id_parts(taxon_id: ColumnOrName) -> Column:
     return F.when(full_match(taxon_id, _ID_FORM), parts)
 
 
+def default_id_number(taxon_id: ColumnOrName) -> Column:
+    """The species number whose ultrataxon has this id by default, as `u12` is that of 12; else null."""
+    return F.when(full_match(taxon_id, "u[1-9][0-9]{0,17}"), F.substring(taxon_id, 2, 18).try_cast("bigint"))
+
+
 def unit_members(unit: ColumnOrName) -> Column:
     """The distinct taxon ids that a range unit's name stands for.
 

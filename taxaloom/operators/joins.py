@@ -7,7 +7,8 @@ that the reduction's own partitioning is never reused. None of them forces a bro
 
 `on` is a column name, a list of names that both sides share, or a mapping from each key column of the
 second input to the column or expression of the first that it must equal. The second input's key columns
-don't appear in the result. Null matches nothing unless `null_safe` is set.
+don't appear in the result. Null matches nothing unless `null_safe` is set. `spread_by` names a column of
+many values, by which the rows with a null key are dealt over all partitions instead of meeting in one.
 """
 
 from __future__ import annotations
@@ -28,9 +29,16 @@ HOT_KEY_MIN_DRAWS = 50
 MAX_HOT_KEYS = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, *, null_safe: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: JoinKeys,
+    *,
+    null_safe: bool = False,
+    spread_by: ColumnOrName | None = None,
+) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to every row."""
-    return _join(rows, table, on, "left", null_safe)
+    return _join(rows, table, on, "left", null_safe, spread_by)
 
 
 def salted_lookup(
@@ -66,10 +74,11 @@ def flag_present(
     name: str,
     *,
     unique: bool = False,
+    spread_by: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add the boolean `name`: whether `others` has the row's key. `unique` spares reducing `others`."""
     found = _distinct_keys(others, on, unique).withColumn(name, F.lit(True))
-    return lookup(rows, found, on).withColumn(name, holds(name))
+    return lookup(rows, found, on, spread_by=spread_by).withColumn(name, holds(name))
 
 
 def present_in(rows: DataFrame, others: DataFrame, on: JoinKeys, *, unique: bool = False) -> DataFrame:
@@ -138,7 +147,14 @@ def _distinct_keys(rows: DataFrame, on: JoinKeys, unique: bool) -> DataFrame:
     return keys if unique else keys.distinct()
 
 
-def _join(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str, null_safe: bool = False) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: JoinKeys,
+    how: str,
+    null_safe: bool = False,
+    spread_by: ColumnOrName | None = None,
+) -> DataFrame:
     keys = _key_map(on)
     renamed = {name: f"_other_{name}" for name in keys}
     ours = [as_column(key) for key in keys.values()]
@@ -146,6 +162,8 @@ def _join(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str, null_safe:
     equal = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(ours, theirs)]
     # Keys are hashed as text, so that an int and a bigint of one value still meet.
     our_hash, their_hash = (F.xxhash64(*(key.cast("string") for key in side)) for side in (ours, theirs))
+    if spread_by is not None and not null_safe:
+        our_hash = F.when(all_of(map(F.isnotnull, ours)), our_hash).otherwise(F.xxhash64(spread_by))
     joined = rows.join(other.withColumnsRenamed(renamed), all_of([our_hash == their_hash, *equal]), how)
     return joined.drop(*renamed.values())
 

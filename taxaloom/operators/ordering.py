@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 from taxaloom.functions.columns import bigint_array, count_below, nulls_last_key
 from taxaloom.operators.joins import lookup
 from taxaloom.session import shuffle_partitions
-from taxaloom.sources.scratch import materialise
+from taxaloom.sources.scratch import checkpoint, materialise
 
 # Slices are hashed onto partitions, and several per partition even out the collisions.
 SLICES_PER_PARTITION = 4
@@ -56,18 +56,13 @@ class OrderedScan:
     sliced: DataFrame
     order: Sequence[str]
     slices: int
-    slice_of_row: Column
 
     @classmethod
     def over(cls, rows: DataFrame, order: Sequence[str]) -> OrderedScan:
         """Prepare to scan `rows` in `order`."""
         slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         slice_of_row = slice_number(rows, order, slices, rows.count())
-        return cls(rows.withColumn(_SLICE, slice_of_row), order, slices, slice_of_row)
-
-    def again(self, rows: DataFrame) -> OrderedScan:
-        """Prepare to scan other rows with about the same keys, without sampling them anew."""
-        return replace(self, sliced=rows.withColumn(_SLICE, self.slice_of_row))
+        return cls(rows.withColumn(_SLICE, slice_of_row), order, slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -105,6 +100,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     return OrderedScan.over(rows, order).running_sum(name, F.lit(1)).rows.select(name, *rows.columns)
 
 
+def sort_and_number(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Like `number_rows`, but the rows are stored sorted, so any number of exports keep the order without a shuffle."""
+    ordered, part = checkpoint(rows.orderBy(*map(F.asc_nulls_last, order))), F.spark_partition_id()
+    sizes = dict(ordered.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(place, 0) for place in range(max(sizes, default=0))), initial=1)
+    within_part = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    return ordered.select((F.get(bigint_array(firsts), part) + within_part).alias(name), "*")
+
+
 def running_sum_within(
     rows: DataFrame,
     groups: Sequence[str],

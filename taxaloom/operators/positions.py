@@ -22,20 +22,23 @@ from pyspark.sql import functions as F
 from taxaloom.operators.ordering import MAX_SLICES, count_marks_below, number_within, slice_number
 from taxaloom.sources.scratch import materialise
 
-REQUESTS_PER_BLOCK = 250_000
+# Within these sizes, there is one block for each core.
+MIN_BLOCK, MAX_BLOCK = 10_000, 250_000
 
 
 def place_insertions(
     requests: DataFrame,
     turn: str,
     target: str,
-    block_size: int = REQUESTS_PER_BLOCK,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Where new rows end up if inserted one by one, by the unique bigint `turn`, below their `target`.
 
     Returns (`turn`, anchor, position), materialised.
     """
     count = requests.count()
+    per_core = count // requests.sparkSession.sparkContext.defaultParallelism + 1
+    block_size = block_size or min(max(per_core, MIN_BLOCK), MAX_BLOCK)
     blocks = min(max(1, -(-count // block_size)), MAX_SLICES)
     run = slice_number(requests, [turn], blocks, count)
     runs = _merge_within_blocks(requests.select(run.alias("run"), turn, F.col(target).alias("anchor")), turn)

@@ -47,17 +47,22 @@ def check_reviews(lines: DataFrame, checklist: DataFrame) -> DataFrame:
     """Parse each distinct line into its four fields, with the `fault` 'invalid_line', 'unknown_id' or null."""
     parsed = lines.distinct().withColumns(
         {
-            "taxon_id": null_if_in(_field(1), ""),
+            "taxon_id": reviewed_id(),
             "change_class": null_if_in(_field(2), *NO_VALUE),
             "change_class_notes": null_if_in(_field(3), *NO_VALUE),
             "diff_count": null_if_in(_field(4), *NO_VALUE).cast("int"),
         }
     )
     faults = {"invalid_line": F.isnull("taxon_id"), "unknown_id": ~F.col("listed")}
-    checked = flag_present(parsed, checklist, "taxon_id", "listed", unique=True)
+    checked = flag_present(parsed, checklist, "taxon_id", "listed", unique=True, spread_by="review_id")
     return checked.withColumn("fault", first_that_holds(faults)).drop("listed")
 
 
+def reviewed_id() -> Column:
+    """The id that a line is about; null if the line is malformed."""
+    return null_if_in(_field(1), "")
+
+
 def quarantined(reviews: DataFrame) -> DataFrame:
     """The checked lines that cannot be applied."""
     return reviews.dropna(subset="fault").select("review_id", "reviewed_at", "raw_line", "taxon_id", "fault")

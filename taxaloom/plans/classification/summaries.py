@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from taxaloom.functions.numbers import percent
 from taxaloom.functions.taxa import LIST_ORDER
 from taxaloom.operators.joins import decode, lookup
-from taxaloom.operators.ordering import number_rows
+from taxaloom.operators.ordering import sort_and_number
 from taxaloom.operators.schema import append_tables
 from taxaloom.sources.workspace import Workspace
 
@@ -35,14 +35,13 @@ def change_class_report(
     """
     workspace = Workspace(spark, source, store)
     checklist = workspace.table("checklist")
-    changes = _decoded_changes(workspace, checklist)
     with workspace.change(out) as change:
-        change.export("integrated_changes", changes, LIST_ORDER, REPORT_COLUMNS)
-        change.export("doubly_classified", _in_both(changes), LIST_ORDER, REPORT_COLUMNS)
         change.export("change_totals", _totals(checklist))
         change.export("class_frequencies", _shares(checklist, workspace.codes("change_class")), ["class_id"])
-        numbered = number_rows(checklist, LIST_ORDER)
-    return _decoded_changes(workspace, numbered).select("row_no", *REPORT_COLUMNS)
+        changes = sort_and_number(_decoded_changes(workspace, checklist).select(*REPORT_COLUMNS), LIST_ORDER)
+        change.export("integrated_changes", changes, columns=REPORT_COLUMNS)
+        change.export("doubly_classified", _in_both(changes), columns=REPORT_COLUMNS)
+    return changes
 
 
 def change_totals(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:

@@ -27,7 +27,8 @@ def with_derived_flags(checklist: DataFrame) -> DataFrame:
     `is_core` marks taxa that are neither extinct nor failed introductions. `ssp_required` marks rows that
     aren't ultrataxa although their species has no subspecies row; a row without a species number has none.
     """
-    divided = flag_present(checklist, checklist.where(is_subspecies()), "sp_id", "_has_subspecies")
+    subspecies = checklist.where(is_subspecies())
+    divided = flag_present(checklist, subspecies, "sp_id", "_has_subspecies", spread_by="taxon_id")
     lacks_subspecies = F.isnull("is_ultrataxon") & ~F.col("_has_subspecies")
     flagged = divided.withColumns({"is_core": flag(is_core()), "ssp_required": flag(lacks_subspecies)})
     return flagged.drop("_has_subspecies")

@@ -49,7 +49,8 @@ def dependent_rekey_apply(spark: SparkSession, source: str, store: str | None =
                 moves = _free_moves(moves, rows, column)
             else:
                 moves = moves.withColumn("applied", F.lit(True))
-            moved = lookup(rows, moves.where("applied").select("old_id", "new_id"), {"old_id": column})
+            new_ids = moves.where("applied").select("old_id", "new_id")
+            moved = lookup(rows, new_ids, {"old_id": column}, spread_by=F.struct(*rows.columns))
             change.replace(name, moved.withColumn(column, F.coalesce("new_id", column)).drop("new_id"))
             decided.append(moves)
     return append_tables(decided)

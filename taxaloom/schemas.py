@@ -1,7 +1,8 @@
-"""Declared schemas of the tables that arrive as text files or as streams."""
+"""Declared schemas of the tables that arrive as text files or as streams, or that a job may have to begin."""
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -49,6 +50,20 @@ CHECKLIST = _table(
     citation=_TEXT,
 )
 
+CHECKLIST_ARCHIVE = _table(
+    taxon_id=_TEXT,
+    archived_on=DateType(),
+    taxon_sort=_BIGINT,
+    is_ultrataxon=_INT,
+    taxon_level=_TEXT,
+    sp_id=_BIGINT,
+    taxon_name=_TEXT,
+    taxon_scientific_name=_TEXT,
+    family_scientific_name=_TEXT,
+    population=_TEXT,
+    rli_2020=_INT,
+)
+
 EDIT_REQUESTS = _table(
     request_id=_BIGINT,
     batch_id=_BIGINT,

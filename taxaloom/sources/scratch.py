@@ -62,6 +62,16 @@ def materialise(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return _write_table(rows, options or {})[0]
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, keeping their partitions and order, which a table would not."""
+    context = rows.sparkSession.sparkContext
+    with _session_lock:
+        folder = shared_folder(rows.sparkSession)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def join_table(rows: DataFrame) -> DataFrame:
     """Materialise the smaller side of a join: marked for broadcast if its files are small, else left to shuffle."""
     table, location = _write_table(rows, {})

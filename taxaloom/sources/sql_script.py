@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 
-def create_table(name: str, rows: DataFrame) -> str:
-    """The CREATE TABLE statement for the rows' columns."""
+def create_table(name: str, rows: DataFrame, key: str) -> str:
+    """The CREATE TABLE statement for the rows' columns, with `key` as the primary key."""
     columns = ",\n".join(f'  "{field.name}" {_sql_type(field)}' for field in rows.schema)
-    return f'CREATE TABLE "{name}" (\n{columns}\n);\n'
+    return f'CREATE TABLE "{name}" (\n{columns},\n  PRIMARY KEY ("{key}")\n);\n'
 
 
 def insert_statements(name: str, rows: DataFrame) -> DataFrame:
     """One INSERT statement per row, as a single text column."""
     values = F.concat_ws(", ", *map(_literal, rows.schema))
-    return rows.select(F.concat(F.lit(f'INSERT INTO "{name}" VALUES ('), values, F.lit(");")))
+    columns = ", ".join(f'"{column}"' for column in rows.columns)
+    return rows.select(F.concat(F.lit(f'INSERT INTO "{name}" ({columns}) VALUES ('), values, F.lit(");")))
 
 
 def _sql_type(field: StructField) -> str:

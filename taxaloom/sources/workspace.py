@@ -23,18 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxaloom.errors import MissingInput, WriteConflict
-from taxaloom.operators.grouping import latest_per_key
+from taxaloom.functions.columns import all_of
 from taxaloom.sources.csv_writer import write_csv
 from taxaloom.sources.location import Location
-from taxaloom.sources.scratch import MAX_BROADCAST_BYTES, new_scratch_path
+from taxaloom.sources.scratch import MAX_BROADCAST_BYTES, join_table, new_scratch_path
 
 log = logging.getLogger(__name__)
 
 MAX_PARALLEL_WRITES = 6
 
-# An upserted table is rewritten as a single folder once it has this many.
-MAX_UPSERT_FOLDERS = 8
-
 
 class Workspace:
     """Named tables: the store's latest version where there is one, and otherwise the source's.
@@ -53,9 +50,10 @@ class Workspace:
             self.refresh()
 
     def refresh(self) -> None:
-        """Move on to the store's latest commit, whichever job made it."""
+        """Move on to the store's latest commit, whichever job made it, and put its exports in place if it didn't."""
         if latest := Location(self.spark, f"{self.store}/commits").last_match("*.json"):
             self._commit = json.loads(latest.read_text())
+            _finish_export(self.spark, self._commit)
 
     @property
     def stored_tables(self) -> list[str]:
@@ -95,6 +93,16 @@ class Workspace:
             self._source_tables[name] = self.spark.read.parquet(str(path))
         return self._source_tables[name]
 
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The table's rows with these values of its key. For a few keys, no stored row is shuffled."""
+        wanted = join_table(keys.distinct())
+
+        def only_wanted(rows: DataFrame) -> DataFrame:
+            return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+
+        entry = self._commit["tables"].get(name)
+        return _read_stored(self, entry, only_wanted) if entry else only_wanted(self.table(name))
+
     def codes(self, lookup_name: str) -> DataFrame:
         """One code list as (code_id, code, description)."""
         return self.table("lookup_codes").where(F.col("lookup_name") == lookup_name).drop("lookup_name")
@@ -131,10 +139,12 @@ class Change:
         self._label = f"{self._commit['version']:08d}-{uuid.uuid4().hex[:12]}"
         self._out = str(out).rstrip("/") if out else f"{workspace.store}/exports/{self._label}"
         self._draft_out = f"{self._out}.{self._label}.partial" if out else self._out
+        self._commit["export_move"] = [self._draft_out, self._out] if out else None
+        self._schemas: dict[str, StructType] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write_table(name, rows, kept=[], keys=[])
+    def replace(self, name: str, rows: DataFrame, aside: Sequence[str] = ()) -> None:
+        """Make `rows` the whole table. The columns `aside` are no part of it, but `written` has them."""
+        self._write_table(name, rows, kept=[], keys=[], aside=aside)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table. Rows that so far lie only in the source are copied along."""
@@ -145,13 +155,18 @@ class Change:
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, one per key, in place of stored rows with the same key.
 
-        Only the given rows are written, and readers prefer the newest folder, until enough folders have
-        gathered to be worth merging.
+        Only the given rows are written, and readers prefer the newest folder. A folder is rewritten once those after
+        it have grown as large, so a row is copied only a logarithmic number of times.
         """
-        kept = self._folders(name)
-        if len(kept) >= MAX_UPSERT_FOLDERS:
-            rows, kept = _newest_wins([self._workspace.table(name), rows], keys), []
-        self._write_table(name, rows, kept, list(keys))
+        workspace, folders = self._workspace, self._folders(name)
+        sizes = [Location(workspace.spark, f"{workspace.store}/{folder}").size() for folder in folders]
+        outgrown = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(folders))
+        if merged := folders[outgrown:]:
+            recent = _read_stored(workspace, {**self._commit["tables"][name], "folders": merged})
+            rows = _newest_wins([recent, rows], keys)
+        elif not folders and workspace.has(name):
+            rows = _newest_wins([workspace.table(name), rows], keys)
+        self._write_table(name, rows, folders[:outgrown], list(keys))
 
     def promote(self, staged: str, name: str) -> None:
         """Let a stored table take the place of another, without copying it. Its own name is dropped."""
@@ -160,7 +175,8 @@ class Change:
     def written(self, name: str) -> DataFrame:
         """Wait for the rows that this change writes to a table, and read them back to verify or build on."""
         self._writes[f"table {name}"].result()
-        return _read_stored(self._workspace, {**self._commit["tables"][name], "folders": self._folders(name)[-1:]})
+        reader = self._workspace.spark.read.schema(self._schemas[name])
+        return reader.parquet(f"{self._workspace.store}/{self._folders(name)[-1]}")
 
     def export(
         self,
@@ -194,9 +210,12 @@ class Change:
     def _folders(self, name: str) -> list[str]:
         return self._commit["tables"].get(name, {}).get("folders", [])
 
-    def _write_table(self, name: str, rows: DataFrame, kept: list[str], keys: list[str]) -> None:
-        folder = f"tables/{name}/{self._label}"
-        self._commit["tables"][name] = {"folders": [*kept, folder], "keys": keys, "schema": rows.schema.json()}
+    def _write_table(
+        self, name: str, rows: DataFrame, kept: list[str], keys: list[str], aside: Sequence[str] = ()
+    ) -> None:
+        folder, self._schemas[name] = f"tables/{name}/{self._label}", rows.schema
+        schema = StructType([field for field in rows.schema if field.name not in aside])
+        self._commit["tables"][name] = {"folders": [*kept, folder], "keys": keys, "schema": schema.json()}
         self._start(f"table {name}", rows.write.parquet, f"{self._workspace.store}/{folder}")
 
     def _write_export(self, file_name: str, write: Callable[[str], None]) -> None:
@@ -210,24 +229,38 @@ class Change:
         for write in self._writes.values():
             write.result()
         spark, store = self._workspace.spark, self._workspace.store
-        if self._draft_out != self._out:
-            Location(spark, self._draft_out).move_to(Location(spark, self._out))
         version = self._commit["version"]
         Location(spark, f"{store}/commits/{version:08d}.json").write_text(json.dumps(self._commit, indent=1))
+        _finish_export(spark, self._commit)
         if any(what.startswith("export ") for what in self._writes):
             log.info("exported to %s", self._out)
         log.info("committed version %d of %s: %s", version, store, ", ".join(self._writes) or "no new files")
         return self._commit
 
 
-def _read_stored(workspace: Workspace, entry: dict) -> DataFrame:
+def _finish_export(spark: SparkSession, commit: dict) -> None:
+    """Give committed exports their folder's final name. Coming after the commit, this can be left to a restart."""
+    if commit.get("export_move"):
+        draft, out = (Location(spark, path) for path in commit["export_move"])
+        if draft.exists():
+            draft.move_to(out)
+
+
+def _read_stored(
+    workspace: Workspace, entry: dict, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     reader = workspace.spark.read.schema(StructType.fromJson(json.loads(entry["schema"])))
     paths = [f"{workspace.store}/{folder}" for folder in entry["folders"]]
-    if entry["keys"] and len(paths) > 1:
-        return _newest_wins([reader.parquet(path) for path in paths], entry["keys"])
-    return reader.parquet(*paths)
+    if entry["keys"]:
+        return _newest_wins([narrow(reader.parquet(path)) for path in paths], entry["keys"])
+    return narrow(reader.parquet(*paths))
 
 
 def _newest_wins(oldest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    aged = (rows.withColumn("_written", F.lit(place)) for place, rows in enumerate(oldest_first))
-    return latest_per_key(reduce(DataFrame.unionByName, aged), keys, ["_written"]).drop("_written")
+    """Each part without the keys of the newer ones. Those are the smaller, so a large part need not be shuffled."""
+    *older, current = oldest_first
+    same_key = all_of(F.col(key).eqNullSafe(F.col("_newer")[key]) for key in keys)
+    for place, rows in enumerate(older, start=1):
+        newer = reduce(DataFrame.union, (part.select(F.struct(*keys).alias("_newer")) for part in oldest_first[place:]))
+        current = current.unionByName(rows.join(newer, same_key, "left_anti"))
+    return current

@@ -83,3 +83,11 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure,
     assert sum(task.rows for task in tasks) == 300_000
     assert not any(task.wrong for task in tasks)
     assert max(task.rows for task in tasks) < 300_000 / 10
+
+
+def test_null_keys_are_spread_when_asked(spark, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(8000).withColumn("key", F.when(F.col("id") < 3, F.col("id")))
+    joined = lookup(rows, spark.range(2).selectExpr("id AS key", "id AS found"), "key", spread_by="id")
+    assert bag(joined.dropna()) == bag([(0, 0, 0), (1, 1, 1)])
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1200

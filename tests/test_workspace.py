@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from taxaloom.errors import MissingInput, WriteConflict
 from taxaloom.sources import workspace as workspace_module
 from taxaloom.sources.scratch import materialise, scratch_scope, shared_folder
-from taxaloom.sources.workspace import MAX_UPSERT_FOLDERS, Workspace
+from taxaloom.sources.workspace import Workspace
 from tests.support import executed_plan, read_export
 
 
@@ -54,7 +54,7 @@ def test_appends_build_on_the_source_table(spark, sample, store):
 
 def test_upserts_keep_the_newest_row_of_each_key_through_merges(spark, sample, store):
     workspace, expected = Workspace(spark, sample, store), {}
-    for step in range(MAX_UPSERT_FOLDERS + 2):
+    for step in range(10):
         rows = {step: step, step // 2: -step, None: step}
         expected |= rows
         with workspace.change() as change:
