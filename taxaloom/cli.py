@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from taxaloom import plans, streaming
-from taxaloom.errors import CurationError, MissingInput
+from taxaloom.errors import CurationError, MissingInput, Refused
 from taxaloom.plans.intake.sheet import replacement_validate
 from taxaloom.session import build_session
 from taxaloom.sources.scratch import scratch_scope
@@ -25,7 +25,7 @@ log = logging.getLogger("taxaloom")
 
 Job = Callable[..., DataFrame]
 
-EXIT_OK, EXIT_FAILED, EXIT_INVALID = 0, 1, 4
+EXIT_OK, EXIT_FAILED, EXIT_REFUSED, EXIT_INVALID = 0, 1, 3, 4
 
 # How each keyword option of a job appears on the command line.
 OPTIONS = {
@@ -42,13 +42,15 @@ OPTIONS = {
     "held_species": {"help": "species numbers that stay in place", "type": int, "nargs": "*"},
     "id_column": {"help": "column that holds the id on both sides"},
     "linked_only": {"help": "flag only taxa that something still links to the live list", "action": "store_true"},
+    "more_to_come": {"help": "keep the latest batch waiting for its rest", "action": "store_true"},
     "out": {"help": "new folder for the exported files (default: a new folder in the store)"},
+    "package": {"help": "folder of a published package"},
     "poll_seconds": {"help": "keep running, and look for new files this often", "type": int},
     "review_files": {"help": "semicolon files to use instead of the table class_reviews"},
     "sheet_file": {"help": "CSV file to use instead of the table edited_sheet"},
     "start": {"help": "first position that moves", "type": int},
     "step": {"help": "how far rows move", "type": int},
-    "strict": {"help": "don't publish a list that fails an assessment", "action": "store_true"},
+    "strict": {"help": "change nothing if anything is refused or breaks a rule", "action": "store_true"},
     "table": {"help": "table whose rows to return"},
     "top": {"help": "how many to list", "type": int},
 }
@@ -93,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. Returns 0 on success, 1 on failure, and 4 if a replacement doesn't validate."""
+    """Run one job. Returns 0 on success, 1 on failure, 3 on a refused write, and 4 if a table doesn't validate."""
     arguments = vars(build_parser().parse_args(argv))
     job, result_folder = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -108,6 +110,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             else:
                 result.show(40, truncate=40)
             return EXIT_INVALID if is_gate and not result.first().columns_ok else EXIT_OK
+    except Refused as refusal:
+        log.error("%s refused: %s", job.__name__, refusal)
+        return EXIT_REFUSED
     except (CurationError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", job.__name__, error)
         return EXIT_INVALID if is_gate and isinstance(error, MissingInput) else EXIT_FAILED

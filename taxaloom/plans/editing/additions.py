@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +9,25 @@ from taxaloom.errors import IntegrityError
 from taxaloom.functions.columns import first_that_holds, flag
 from taxaloom.functions.numbers import UNSIGNED_INTEGER, parse_integer
 from taxaloom.functions.taxa import LIST_ORDER, is_ultrataxon
-from taxaloom.functions.text import trim_to_null
+from taxaloom.functions.text import null_if_in, trim_to_null
 from taxaloom.operators.allocation import NumberRange, allocate_numbers
-from taxaloom.operators.joins import flag_present
 from taxaloom.operators.positions import open_slots, place_insertions
 from taxaloom.operators.schema import append_tables
+from taxaloom.plans.editing.clashes import clashing_batches
 from taxaloom.plans.editing.flags import with_derived_flags
-from taxaloom.plans.editing.requests import load_requests, log_requests, pending_requests, typed_requests
-from taxaloom.plans.editing.validation import batch_report, judge_additions
+from taxaloom.plans.editing.requests import load_requests, log_requests, requests_to_judge, typed_requests
+from taxaloom.plans.editing.validation import (
+    batch_report,
+    judge_additions,
+    number_errors,
+    refuse_failures,
+    storage_errors,
+    with_verdicts,
+)
+from taxaloom.plans.quality.rules import refuse_broken_rows
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 # Species numbers reserved for taxa that the list introduces itself.
 NEW_SPECIES_NUMBERS = NumberRange(5_000_000_000, 8_000_000_000)
 
@@ -38,7 +42,7 @@ def add_taxa_dry_run(
     """
     workspace = Workspace(spark, source, store)
     adds = typed_requests(load_requests(workspace, edits_file, "add"))
-    judged = judge_additions(adds, workspace.table("checklist"), id_scope=["batch_id"])
+    judged = judge_additions(adds, workspace.table("checklist"), ["batch_id"], number_errors())
     with workspace.change() as change:
         change.replace("add_batch_report", batch_report(judged))
     return judged.select("request_id", "batch_id", "verdict", "batch_ok")
@@ -51,33 +55,39 @@ def add_taxa_commit(
     *,
     edits_file: str | None = None,
     dry_run: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Apply the add batches that pass, each wholly or not at all, and write the new list.
 
-    The outcome is that of inserting the requests one by one, each just below its target. An id belongs to
-    the first request that asks for it, in any batch. The tables `skipped_batches` and `allocated_ids` say
-    what was refused and handed out. Returns the new list, with the request that made each new entry.
+    The outcome is that of inserting the requests one by one, each just below its target. An id belongs to the first
+    request that asks for it, in any batch, and a batch that would repeat an allocated id is skipped as if it had never
+    come. The tables `skipped_batches` and `allocated_ids` gather what every run refused and handed out. A file whose
+    batch is skipped fails the job once that is reported. With `strict`, any skipped batch, or a new entry that breaks a
+    rule of the list, fails it with nothing written. Returns the new list, with the request that made each new entry.
     """
     if dry_run:
         return add_taxa_dry_run(spark, source, store, edits_file=edits_file)
     workspace = Workspace(spark, source, store)
     checklist = workspace.table("checklist")
-    adds = typed_requests(pending_requests(workspace, load_requests(workspace, edits_file, "add")))
-    judged = materialise(judge_additions(with_default_ids(adds), checklist, id_scope=[]))
-    refused = judged.where(~F.col("batch_ok"))
-    accepted = assign_ids(judged.where("batch_ok"), NEW_SPECIES_NUMBERS.highest_used(checklist, "sp_id"))
+    adds = with_default_ids(typed_requests(requests_to_judge(workspace, edits_file, "add")))
+    judged = _with_ids(judge_additions(adds, checklist, [], storage_errors(adds, checklist.schema)), checklist)
+    accepted = judged.where("batch_ok")
 
     placed = place_insertions(accepted, "request_id", "taxon_sort_target")
     added = new_entries(accepted.join(placed, "request_id"), checklist, keep="request_id")
-    extended = append_tables([open_slots(checklist, LIST_ORDER, placed), added])
+    moved = open_slots(checklist, LIST_ORDER, placed)
+    if strict:
+        refuse_failures(judged)
+        refuse_broken_rows(workspace, added, moved)
     with workspace.change() as change:
-        change.replace("checklist", with_derived_flags(extended.drop("request_id")))
-        change.replace("skipped_batches", batch_report(refused))
-        change.replace("allocated_ids", _allocation_report(accepted, checklist))
-        log_requests(change, append_tables([accepted, refused]).withColumnRenamed("batch_ok", "applied"))
-        if not change.written("allocated_ids").where("id_clash").isEmpty():
-            log.warning("some allocated ids were already in use and now repeat; see the table allocated_ids")
-    return extended.select("taxon_id", "taxon_sort", "sp_id", "taxon_name", "request_id")
+        change.replace("checklist", with_derived_flags(append_tables([moved, added])), aside=["request_id"])
+        change.append("skipped_batches", batch_report(judged.where(~F.col("batch_ok"))))
+        allocated = accepted.where("allocated")
+        change.append("allocated_ids", allocated.select("request_id", "batch_id", "sp_id", "taxon_id"))
+        log_requests(change, judged.withColumnRenamed("batch_ok", "applied"))
+    if edits_file:
+        refuse_failures(judged)
+    return change.written("checklist").select("taxon_id", "taxon_sort", "sp_id", "taxon_name", "request_id")
 
 
 def allocate_species_ids(
@@ -108,28 +118,30 @@ def with_default_ids(adds: DataFrame) -> DataFrame:
     return adds.withColumn("taxon_id", F.coalesce("taxon_id", default))
 
 
-def assign_ids(accepted: DataFrame, highest_used: int, turn: str = "request_id") -> DataFrame:
-    """Complete the species number and id of accepted requests, marking new numbers as `allocated`."""
-    wanting = accepted.withColumn("allocated", F.isnull("sp_id"))
-    numbered = allocate_numbers(wanting, turn, "sp_id", F.col("allocated"), NEW_SPECIES_NUMBERS, highest_used)
-    numbered = materialise(with_default_ids(numbered))
-    if not numbered.where(F.isnull("sp_id")).isEmpty():
-        raise IntegrityError(f"no species number below {NEW_SPECIES_NUMBERS.ceiling} is left to allocate")
-    return numbered
-
-
-def new_entries(placed: DataFrame, checklist: DataFrame, keep: str) -> DataFrame:
+def new_entries(placed: DataFrame, checklist: DataFrame, keep: str, keep_zero_flags: bool = False) -> DataFrame:
     """Accepted requests with a `position`, as rows in the list's types, with the one further column `keep`.
 
-    Requests say 0 for "not an ultrataxon", where the list says null.
+    Requests say 0 for "not an ultrataxon". That becomes the list's null, unless it is to be kept.
     """
-    cells = placed.withColumns({"taxon_sort": F.col("position"), "is_ultrataxon": flag(is_ultrataxon())})
+    ultrataxon = F.col("is_ultrataxon") if keep_zero_flags else flag(is_ultrataxon())
+    cells = placed.withColumns({"taxon_sort": F.col("position"), "is_ultrataxon": ultrataxon})
     given = (field for field in checklist.schema if field.name in cells.columns)
-    return cells.select(keep, *(F.col(field.name).try_cast(field.dataType) for field in given))
-
-
-def _allocation_report(accepted: DataFrame, checklist: DataFrame) -> DataFrame:
-    """The allocated numbers. `id_clash` marks an id built from one that another entry already carries."""
-    allocated = accepted.where("allocated").select("request_id", "batch_id", "sp_id", "taxon_id")
-    holders = append_tables([checklist.select("taxon_id"), accepted.select("taxon_id")]).groupBy("taxon_id").count()
-    return flag_present(allocated, holders.where("count > 1"), "taxon_id", "id_clash", unique=True)
+    return cells.select(keep, *(F.col(field.name).cast(field.dataType) for field in given))
+
+
+def _with_ids(judged: DataFrame, checklist: DataFrame) -> DataFrame:
+    """Complete accepted requests' numbers and ids, marking new numbers as `allocated`, and refuse repeated ids."""
+    numbers, wanted = NEW_SPECIES_NUMBERS, F.col("batch_ok") & F.isnull("sp_id")
+    highest = numbers.highest_used(checklist, "sp_id")
+    while True:
+        judged = materialise(judged.withColumns({"allocated": wanted, "generated": wanted & F.isnull("taxon_id")}))
+        accepted = allocate_numbers(judged.where("batch_ok"), "request_id", "sp_id", wanted, numbers, highest)
+        accepted = materialise(with_default_ids(accepted))
+        if not (clashes := clashing_batches(accepted, checklist, numbers, highest)):
+            break
+        earlier = null_if_in("verdict", "ok", "not_examined")
+        error = F.when(F.col("request_id").isin(clashes), "id_clash").otherwise(earlier)
+        judged = with_verdicts(judged.withColumn("error", error), "batch_id")
+    if not accepted.where(F.isnull("sp_id")).isEmpty():
+        raise IntegrityError(f"no species number below {numbers.ceiling} is left to allocate")
+    return accepted.unionByName(judged.where(~F.col("batch_ok")))

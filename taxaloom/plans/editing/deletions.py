@@ -11,32 +11,34 @@ from taxaloom.functions.text import trim_to_null
 from taxaloom.operators.joins import lookup
 from taxaloom.operators.positions import close_gaps
 from taxaloom.plans.editing.flags import with_derived_flags
-from taxaloom.plans.editing.requests import load_requests, log_requests, pending_requests
+from taxaloom.plans.editing.requests import log_requests, requests_to_judge
+from taxaloom.plans.editing.validation import refuse_failures
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
 
 def delete_taxa(
-    spark: SparkSession, source: str, store: str | None = None, *, edits_file: str | None = None
+    spark: SparkSession, source: str, store: str | None = None, *, edits_file: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Delete the requested taxa, close the gaps in the order, refresh the flags and write the new list.
 
-    Each request stands alone; those that fail go to the table `failed_deletions` with the reason. Returns
-    the remaining entries with their old and new position.
+    Each request stands alone, and the table `failed_deletions` gathers those that fail, with the reason. With `strict`,
+    one that fails fails the job with nothing written. Returns the remaining entries with their old and new position.
     """
     workspace = Workspace(spark, source, store)
     checklist = workspace.table("checklist")
-    deletes = pending_requests(workspace, load_requests(workspace, edits_file, "delete"))
-    judged = materialise(judge_deletions(deletes, checklist))
+    judged = materialise(judge_deletions(requests_to_judge(workspace, edits_file, "delete"), checklist))
+    if strict:
+        refuse_failures(judged)
     removed = judged.where("applied")
 
     moved = close_gaps(checklist.withColumn("old_sort", F.col("taxon_sort")), LIST_ORDER, removed)
     remaining = with_derived_flags(moved.join(removed.select("taxon_id"), "taxon_id", "left_anti"))
     with workspace.change() as change:
-        change.replace("checklist", remaining.drop("old_sort"))
-        change.replace("failed_deletions", judged.where(~F.col("applied")).drop("applied", "taxon_sort"))
+        change.replace("checklist", remaining, aside=["old_sort"])
+        change.append("failed_deletions", judged.where(~F.col("applied")).drop("applied", "taxon_sort"))
         log_requests(change, judged)
-    return remaining.select("taxon_id", "old_sort", "taxon_sort", "ssp_required")
+    return change.written("checklist").select("taxon_id", "old_sort", "taxon_sort", "ssp_required")
 
 
 def judge_deletions(deletes: DataFrame, checklist: DataFrame) -> DataFrame:
@@ -51,5 +53,6 @@ def judge_deletions(deletes: DataFrame, checklist: DataFrame) -> DataFrame:
         "no_position": F.isnull("taxon_sort"),
         "already_deleted": F.col("first_request") < F.col("request_id"),
     }
-    judged = lookup(asks, entries, "taxon_id").withColumn("verdict", first_that_holds(faults, otherwise="ok"))
+    judged = lookup(asks, entries, "taxon_id", spread_by="request_id")
+    judged = judged.withColumn("verdict", first_that_holds(faults, otherwise="ok"))
     return judged.withColumn("applied", F.col("verdict") == "ok").drop("first_request")

@@ -1,115 +1,164 @@
-"""Applying a delivery of interleaved add and delete batches.
+"""Applying interleaved add and delete batches, with the outcome of going through them one request at a time.
 
-Batches take turns in the order of their first request, and each is judged by what the batches before it
-really did: an id is free again once it is deleted, an added taxon can be deleted, a target must lie within
-the list as far as it has grown, and a refused batch leaves no trace. Add batches apply wholly or not at
-all; deletes stand alone.
-
-Whoever wrote a request could not yet see the rest of its delivery, so two things take effect only at the
-end of it. Gaps left by deletes are closed then, and don't renumber the targets in between. Species numbers
-are allocated then, above every number in use, so an allocated id never clashes with a requested one.
+Batches take turns in the order of their first request. An add needs an id that is free and a target that some row
+holds at that moment. A delete closes its gap at once. A missing species number is one more than the highest ever
+used, so a deleted taxon's number is not handed out again. A batch with any add in it applies wholly or not at all,
+and a refused one leaves no trace. In a batch without adds, each request stands alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxaloom.functions.columns import first_that_holds, flag, holds
-from taxaloom.functions.taxa import LIST_ORDER, id_parts
-from taxaloom.operators.joins import flag_present, lookup
-from taxaloom.operators.ordering import OrderedScan, number_rows, number_within, running_sum_within
-from taxaloom.operators.positions import close_gaps, open_slots, place_insertions
+from taxaloom.errors import IntegrityError
+from taxaloom.functions.columns import first_that_holds
+from taxaloom.functions.taxa import default_id_number
+from taxaloom.operators.joins import lookup
+from taxaloom.operators.ordering import number_rows
 from taxaloom.operators.schema import append_tables
-from taxaloom.plans.editing.additions import NEW_SPECIES_NUMBERS, assign_ids, new_entries, with_default_ids
-from taxaloom.plans.editing.flags import with_derived_flags
-from taxaloom.plans.editing.requests import log_requests, pending_requests, typed_requests
-from taxaloom.plans.editing.validation import flag_claimed, settle_batches
+from taxaloom.operators.sequencing import MAX_REQUESTS, NEVER, Timeline, sequence_edits
+from taxaloom.plans.editing.additions import NEW_SPECIES_NUMBERS, new_entries, with_default_ids
+from taxaloom.plans.editing.audit import EDIT_AUDIT, audit_rows
+from taxaloom.plans.editing.flags import DERIVED_FLAGS, with_derived_flags
+from taxaloom.plans.editing.requests import EDIT_LOG, log_requests, pending_requests, typed_requests
+from taxaloom.plans.editing.validation import cell_errors, refuse_failures, storage_errors, with_verdicts
+from taxaloom.plans.quality.rules import refuse_broken_rows
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Change, Workspace
 
+# A larger delivery is applied in parts, each of the batches that start within so many requests.
+REQUESTS_PER_PART = MAX_REQUESTS // 2
 
-def apply_edits(workspace: Workspace, change: Change, requests: DataFrame) -> None:
-    """Add to a change the list after the requests that are new to it, with fresh flags, and their log."""
-    checklist, kind = workspace.table("checklist"), F.col("edit_kind")
-    edits = _in_context(pending_requests(workspace, requests), checklist)
-    adds = _judge_adds(edits.where(kind == "add"), checklist)
-    accepted = adds.where("batch_ok")
-    deletes = materialise(_judge_deletes(edits.where(kind == "delete"), accepted))
-    accepted = assign_ids(accepted, _highest_number(checklist, accepted), turn="turn")
-
-    placed = place_insertions(accepted, "turn", "taxon_sort_target")
-    added = new_entries(accepted.join(placed, "turn"), checklist, keep="life")
-    entries = append_tables([open_slots(checklist, LIST_ORDER, placed).withColumn("life", F.lit(0)), added])
-    entries = materialise(flag_present(entries, deletes.where("applied"), ["taxon_id", "life"], "gone", unique=True))
-    remaining = close_gaps(entries.where(~F.col("gone")), LIST_ORDER, entries.where("gone"))
-    change.replace("checklist", with_derived_flags(remaining.select(*checklist.columns)))
+_HIGHEST_NUMBER = "highest species number"
 
-    judged_adds = append_tables([accepted, adds.where(~F.col("batch_ok"))]).withColumnRenamed("batch_ok", "applied")
-    ignored = {"verdict": F.lit("unknown_kind"), "applied": F.lit(False)}
-    others = edits.where(~kind.isin("add", "delete")).withColumns(ignored)
-    log_requests(change, append_tables([judged_adds, deletes, others]))
 
+@dataclass(frozen=True)
+class EditChannel:
+    """A series of requests with ids of its own: the table that logs them, and whether a flag typed as 0 stays 0."""
 
-def _in_context(requests: DataFrame, checklist: DataFrame) -> DataFrame:
-    """Typed requests with their `turn`, whether their id is `listed` or `unplaced`, and the id's `life`.
+    log: str
+    keeps_zero_flags: bool = False
 
-    A life is the stretch between two delete requests for an id, numbered from 0. At most one entry holds
-    the id in each, and the delete that ends it removes that entry. Lives don't depend on any verdict.
-    """
-    typed, is_add = typed_requests(requests), F.col("edit_kind") == "add"
-    typed = with_default_ids(typed.where(is_add)).unionByName(typed.where(~is_add))
-    starts = requests.groupBy("batch_id").agg(F.min("request_id").alias("batch_start"))
-    entries = checklist.select("taxon_id", F.lit(True).alias("listed"), F.isnull("taxon_sort").alias("unplaced"))
-    edits = materialise(lookup(lookup(typed, starts, "batch_id"), entries, "taxon_id"))
-    edits = materialise(number_rows(edits, ["batch_start", "request_id"], "turn"))
 
-    # An entry without a position cannot be deleted, so its id has a single life.
-    ends_life = flag((F.col("edit_kind") == "delete") & ~holds("unplaced"))
-    counted = running_sum_within(edits, ["taxon_id"], ["turn"], "life", ends_life)
-    return materialise(counted.withColumn("life", F.col("life") - F.zeroifnull(ends_life)))
+CURATORS = EditChannel(EDIT_LOG)
+EDIT_FEED = EditChannel("edit_feed_log", keeps_zero_flags=True)
 
 
-def _judge_adds(adds: DataFrame, checklist: DataFrame) -> DataFrame:
-    """Assume that all batches pass, then judge all at once by that assumption, until the verdicts stand.
+def edit_audit_trail(spark: SparkSession, source: str, store: str | None = None, *, strict: bool = False) -> DataFrame:
+    """Apply the table `edit_feed` to the list, and keep a row-level audit of what each request did.
 
-    A batch depends only on earlier ones, so this ends in the verdicts of going batch by batch. It takes as
-    many passes as the longest chain of batches that overturn each other, not one per batch.
+    The table `edit_audit` gets the whole old and new row of every entry that a request inserts or deletes, or whose
+    `ssp_required` it changes, in the commit that changes the list. A later run adds only the requests that are new.
+    Returns the feed's audit so far.
+    """
+    workspace = Workspace(spark, source, store)
+    with workspace.change() as change:
+        apply_edits(workspace, change, workspace.table("edit_feed"), EDIT_FEED, strict)
+    cells = {"sort": "taxon_sort", "name": "taxon_name", "ssp_required": "ssp_required"}
+    return (
+        workspace.table(EDIT_AUDIT)
+        .where(F.col("log") == EDIT_FEED.log)
+        .select(
+            "request_id",
+            "taxon_id",
+            "operation",
+            F.coalesce("new.sp_id", "old.sp_id").alias("sp_id"),
+            *(F.col(side)[cell].alias(f"{side}_{name}") for name, cell in cells.items() for side in ("old", "new")),
+        )
+    )
+
+
+def apply_edits(
+    workspace: Workspace,
+    change: Change,
+    requests: DataFrame,
+    channel: EditChannel = CURATORS,
+    strict: bool = False,
+) -> None:
+    """Add to a change the list after the requests that are new to it, with fresh flags, and their log and audit.
+
+    With `strict`, a refused request or a new entry that breaks a rule of the list fails the change.
     """
-    first, last = checklist.agg(F.min("taxon_sort"), F.max("taxon_sort")).first()
-    judged = number_within(adds, ["batch_id"], ["turn"], "batch_row").withColumn("batch_ok", F.lit(True))
-    judged = materialise(flag_claimed(judged, adds, ["batch_id", "life"], "repeated"))
-    assumed, batch_row = F.col("assumed"), F.col("batch_row")
-    # A request sees the rows of the accepted batches before its own, and the earlier rows of its own.
-    growth = F.col("accepted_so_far") - F.when(assumed, batch_row).otherwise(0) + batch_row - 1
-    findings = {
-        "target_known": holds(F.col("taxon_sort_target").between(F.lit(first), F.lit(last) + growth)),
-        "id_taken": _held_by_list() | F.col("repeated") | F.col("claimed"),
-    }
-    in_turn = OrderedScan.over(judged, ["turn"])
-    while True:
-        judged = judged.withColumn("assumed", F.col("batch_ok"))
-        facts = in_turn.again(judged).running_sum("accepted_so_far", flag(assumed)).rows
-        facts = flag_claimed(facts, judged.where(assumed), ["life"], "claimed")
-        judged = materialise(settle_batches(facts.withColumns(findings).drop("claimed")))
-        if judged.where(F.col("batch_ok") != assumed).isEmpty():
-            return judged
-
-
-def _held_by_list() -> Column:
-    return holds("listed") & (F.col("life") == 0)
-
-
-def _judge_deletes(deletes: DataFrame, accepted: DataFrame) -> DataFrame:
-    faults = {
-        "missing_id": F.isnull("taxon_id"),
-        "no_position": F.col("unplaced"),
-        "unknown_id": ~(_held_by_list() | F.col("added")),
-    }
-    judged = flag_present(deletes, accepted, ["taxon_id", "life"], "added", unique=True)
-    return judged.withColumn("verdict", first_that_holds(faults, "ok")).withColumn("applied", F.col("verdict") == "ok")
-
-
-def _highest_number(checklist: DataFrame, accepted: DataFrame) -> int:
-    numbers = F.explode(F.array("sp_id", id_parts("taxon_id")["id_number"])).alias("number")
-    return NEW_SPECIES_NUMBERS.highest_used(checklist.select(numbers).union(accepted.select(numbers)), "number")
+    checklist = workspace.table("checklist").drop(*DERIVED_FLAGS)
+    edits = _in_turn(pending_requests(workspace, requests, channel.log), checklist)
+    highest = max(workspace.mark(_HIGHEST_NUMBER) or 0, NEW_SPECIES_NUMBERS.highest_used(checklist, "sp_id"))
+    logs, audits = [], []
+    for first in range(1, max(edits.count(), 1) + 1, REQUESTS_PER_PART):
+        checklist = materialise(checklist) if logs else checklist
+        part = edits.where(F.col("unit").between(first, first + REQUESTS_PER_PART - 1))
+        judged, timeline = _judge(part, checklist, highest)
+        applied = judged.where("applied")
+        entries = _lives(checklist, applied, channel)
+        remaining = entries.where(F.col("died") == NEVER)
+        remaining = remaining.withColumn("taxon_sort", timeline.position_at("taxon_sort", "born", "died"))
+        if strict:
+            refuse_failures(judged)
+            refuse_broken_rows(workspace, remaining.where("born > 0"), remaining.where("born = 0"))
+        logs.append(judged)
+        audits.append(audit_rows(entries, applied, timeline))
+        checklist, highest = remaining.drop("born", "died"), timeline.highest
+
+    if highest >= NEW_SPECIES_NUMBERS.ceiling:
+        raise IntegrityError(f"no species number below {NEW_SPECIES_NUMBERS.ceiling} is left to allocate")
+    change.replace("checklist", with_derived_flags(checklist))
+    change.append(EDIT_AUDIT, append_tables(audits).withColumn("log", F.lit(channel.log)))
+    change.set_mark(_HIGHEST_NUMBER, highest)
+    log_requests(change, append_tables(logs), channel.log)
+
+
+def _in_turn(requests: DataFrame, checklist: DataFrame) -> DataFrame:
+    """Typed requests with their `turn`, the `unit` that they stand or fall with, and any `fault` in their own cells."""
+    typed, kind = typed_requests(requests), F.col("edit_kind")
+    typed = with_default_ids(typed.where(kind == "add")).unionByName(typed.where(kind != "add"))
+    starts = requests.groupBy("batch_id").agg(F.min("request_id").alias("batch_start"))
+    edits = materialise(lookup(typed, starts, "batch_id"))
+    edits = materialise(number_rows(edits, ["batch_start", "request_id"], "turn"))
+
+    batches = edits.groupBy("batch_id").agg(
+        F.min("turn").alias("unit"), F.count("*").alias("unit_size"), F.bool_or(kind == "add").alias("has_add")
+    )
+    of_add = first_that_holds(cell_errors() | storage_errors(edits, checklist.schema))
+    of_other = first_that_holds({"unknown_kind": kind != "delete", "missing_id": F.isnull("taxon_id")})
+    return lookup(edits, batches.where("has_add"), "batch_id").withColumns(
+        {
+            "unit": F.coalesce("unit", "turn"),
+            "unit_size": F.coalesce("unit_size", F.lit(1)),
+            "fault": F.when(kind == "add", of_add).otherwise(of_other),
+        }
+    )
+
+
+def _judge(edits: DataFrame, checklist: DataFrame, highest: int) -> tuple[DataFrame, Timeline]:
+    """The requests with `verdict` and `applied`, and if so with their entry's number, id and `position` at the time."""
+    target = F.when(F.col("edit_kind") == "add", F.col("taxon_sort_target")).alias("target")
+    asks = edits.select("turn", "unit", "unit_size", "fault", target, _key(), F.col("sp_id").alias("number"))
+    entries = checklist.select(_key(), F.col("taxon_sort").alias("position"))
+    timeline = sequence_edits(asks, entries, NEW_SPECIES_NUMBERS, highest)
+
+    examined = edits.drop("fault").join(timeline.outcomes.withColumnRenamed("fault", "error"), "turn", "left")
+    judged = with_verdicts(examined, "unit").withColumnRenamed("batch_ok", "applied")
+    numbered = judged.withColumn("sp_id", F.when(F.col("applied"), F.col("number")))
+    return materialise(with_default_ids(numbered)), timeline
+
+
+def _key() -> Column:
+    """An id as an integer: the species number if it is what allocating that number gives, else a negative hash."""
+    number, hashed = default_id_number("taxon_id"), F.xxhash64("taxon_id").bitwiseOR(-(1 << 63))
+    return F.when(NEW_SPECIES_NUMBERS.contains(number), number).when(F.isnotnull("taxon_id"), hashed).alias("key")
+
+
+def _lives(checklist: DataFrame, applied: DataFrame, channel: EditChannel) -> DataFrame:
+    """Every entry that is listed at some time, with the turns at which it was `born` and `died`."""
+    adds = applied.where(F.col("edit_kind") == "add").withColumn("born", F.col("turn"))
+    added = new_entries(adds, checklist, "born", channel.keeps_zero_flags)
+    entries = append_tables([checklist.withColumn("born", F.lit(0).cast("long")), added])
+    # An id's applied requests alternate, so a delete removes what the one before it added.
+    born = F.lag("turn", default=0).over(Window.partitionBy("taxon_id").orderBy("turn"))
+    deaths = applied.select("taxon_id", "edit_kind", born.alias("born"), F.col("turn").alias("died"))
+    deaths = deaths.where(F.col("edit_kind") == "delete").drop("edit_kind")
+    return entries.join(deaths, ["taxon_id", "born"], "left").select(
+        *entries.columns, F.coalesce("died", F.lit(NEVER)).alias("died")
+    )

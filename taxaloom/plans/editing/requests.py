@@ -71,19 +71,25 @@ def typed_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({**cells, **integers, "bad_fields": trim_to_null(F.concat_ws(",", *failed))})
 
 
-def pending_requests(workspace: Workspace, requests: DataFrame) -> DataFrame:
-    """The requests that no earlier run has applied or refused."""
-    if not workspace.has(EDIT_LOG):
+def pending_requests(workspace: Workspace, requests: DataFrame, log: str = EDIT_LOG, retry: bool = False) -> DataFrame:
+    """The requests that no earlier run has dealt with. With `retry`, also those that were refused."""
+    if not workspace.has(log):
         return requests
-    return absent_from(requests, workspace.table(EDIT_LOG), ["batch_id", "request_id"], unique=True)
+    settled = workspace.table(log).where(F.col("applied") | F.lit(not retry))
+    return absent_from(requests, settled, ["batch_id", "request_id"], unique=True)
 
 
-def log_requests(change: Change, outcomes: DataFrame) -> None:
+def requests_to_judge(workspace: Workspace, edits_file: str | None, edit_kind: str) -> DataFrame:
+    """The pending requests of one kind. Whoever sends a refused file again wants it judged again."""
+    return pending_requests(workspace, load_requests(workspace, edits_file, edit_kind), retry=bool(edits_file))
+
+
+def log_requests(change: Change, outcomes: DataFrame, log: str = EDIT_LOG) -> None:
     """Add requests to the edit log, in the commit that applies them, so that none is ever applied twice.
 
     Also reports how many were applied, and how many were refused for each reason.
     """
-    change.append(EDIT_LOG, outcomes.select("batch_id", "request_id", "edit_kind", "taxon_id", "verdict", "applied"))
+    change.append(log, outcomes.select("batch_id", "request_id", "edit_kind", "taxon_id", "verdict", "applied"))
     refusal = F.when(F.col("verdict").isin("ok", "not_examined"), "in_refused_batch").otherwise(F.col("verdict"))
     counts = outcomes.groupBy(F.when(F.col("applied"), "applied").otherwise(refusal)).count()
     change.report(edit_outcomes=dict(sorted(counts.collect())))

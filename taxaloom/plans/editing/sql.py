@@ -65,41 +65,6 @@ FROM checked
 WINDOW earlier AS (PARTITION BY batch_id ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
-# Folds every position through all later insertions, one at a time.
-ADD_TAXA_COMMIT = f"""
-WITH {_TYPED_REQUESTS},
-adds AS (
-    SELECT * REPLACE (coalesce(taxon_id, if(is_ultrataxon = 1, 'u' || sp_id, NULL)) AS taxon_id)
-    FROM typed WHERE edit_kind = 'add'
-), checked AS (
-    SELECT *, coalesce(
-        bad_fields IS NULL AND {_TARGET_KNOWN}
-        AND (is_ultrataxon = 1 OR is_ultrataxon = 0 AND taxon_id IS NOT NULL)
-        AND coalesce(sp_id, 1) BETWEEN 1 AND 9999999999
-        AND NOT EXISTS (FROM checklist c WHERE c.taxon_id = a.taxon_id)
-        AND NOT EXISTS (FROM adds e WHERE e.request_id < a.request_id AND e.taxon_id = a.taxon_id), false) AS fine
-    FROM adds a
-), accepted AS (
-    SELECT *, row_number() OVER (ORDER BY request_id) AS turn
-    FROM (FROM checked QUALIFY bool_and(fine) OVER (PARTITION BY batch_id))
-), steps AS (
-    SELECT coalesce(list(taxon_sort_target ORDER BY turn), []) AS targets, list(sp_id ORDER BY turn) AS numbers
-    FROM accepted
-), entries AS (
-    SELECT taxon_id, taxon_sort AS start, sp_id, taxon_name, NULL AS request_id, 0 AS turn FROM checklist
-    UNION ALL
-    SELECT taxon_id, taxon_sort_target + 1, coalesce(sp_id, list_reduce(
-        list_prepend({_HIGHEST_NUMBER}, numbers[:turn]),
-        lambda top, n: CASE WHEN n IS NULL THEN top + 1 WHEN n < 8000000000 THEN greatest(top, n) ELSE top END
-    )), taxon_name, request_id, turn
-    FROM accepted, steps
-)
-SELECT coalesce(taxon_id, 'u' || sp_id) AS taxon_id,
-    list_reduce(list_prepend(start, targets[turn + 1:]), lambda sort, t: sort + (sort > t)::INT) AS taxon_sort,
-    sp_id, taxon_name, request_id
-FROM entries, steps
-"""
-
 ALLOCATE_SPECIES_IDS = f"""
 WITH asks AS (
     SELECT request_id, {_text("taxon_id")} AS given_id, {_text("is_ultrataxon")} = '1' AS ultrataxon,

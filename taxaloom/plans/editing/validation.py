@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-from taxaloom.functions.columns import first_that_holds, holds
+from taxaloom.errors import Refused
+from taxaloom.functions.columns import any_of, first_that_holds, holds
 from taxaloom.operators.allocation import NumberRange
 from taxaloom.operators.joins import flag_present, lookup
 from taxaloom.sources.scratch import materialise
@@ -15,49 +17,70 @@ from taxaloom.sources.scratch import materialise
 VALID_SPECIES_NUMBERS = NumberRange(0, 10_000_000_000)
 
 
-def judge_additions(adds: DataFrame, checklist: DataFrame, id_scope: Sequence[str]) -> DataFrame:
+def judge_additions(
+    adds: DataFrame,
+    checklist: DataFrame,
+    id_scope: Sequence[str],
+    further_errors: Mapping[str, Column],
+) -> DataFrame:
     """Add `verdict` and `batch_ok` to typed add requests, taken in `request_id` order.
 
-    A target must be a position of the list or one that an earlier request of the batch opened. An id must
-    be in neither the list nor an earlier request that agrees on the `id_scope` columns.
+    After its `cell_errors` and before the further ones, a request is checked against the list. A target must be a
+    position of the list or one that an earlier request of the batch opened. An id must be in neither the list nor an
+    earlier request that agrees on the `id_scope` columns.
     """
-    adds = adds.withColumn("turn", F.col("request_id"))
+    adds, turn = adds.withColumn("turn", F.col("request_id")), F.col("turn")
     slot = (F.col("taxon_sort_target") + 1).alias("slot")
-    openers = adds.groupBy("batch_id", slot).agg(F.min("turn").alias("opened"))
-    facts = flag_present(adds, checklist, {"taxon_sort": "taxon_sort_target"}, "target_listed")
-    facts = lookup(facts, openers, {"batch_id": "batch_id", "slot": "taxon_sort_target"})
-    facts = flag_present(facts, checklist, "taxon_id", "id_listed", unique=True)
-    facts = flag_claimed(facts, adds, id_scope, "id_claimed")
-    findings = {
-        "target_known": F.col("target_listed") | holds(F.col("opened") < F.col("turn")),
-        "id_taken": F.col("id_listed") | F.col("id_claimed"),
+    openers = adds.groupBy("batch_id", slot).agg(F.min(turn).alias("opened"))
+    claims = adds.groupBy(*id_scope, "taxon_id").agg(F.min(turn).alias("claimed"))
+    facts = flag_present(adds, checklist, {"taxon_sort": "taxon_sort_target"}, "target_listed", spread_by=turn)
+    facts = lookup(facts, openers, {"batch_id": "batch_id", "slot": "taxon_sort_target"}, spread_by=turn)
+    facts = flag_present(facts, checklist, "taxon_id", "id_listed", unique=True, spread_by=turn)
+    facts = lookup(facts, claims, [*id_scope, "taxon_id"], spread_by=turn)
+    errors = {
+        **cell_errors(),
+        "unknown_target": ~(F.col("target_listed") | holds(F.col("opened") < turn)),
+        "id_exists": F.col("id_listed") | (F.col("claimed") < turn),
+        **further_errors,
     }
-    return settle_batches(facts.withColumns(findings).select(*adds.columns, *findings))
-
-
-def flag_claimed(adds: DataFrame, rivals: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
-    """Add the boolean `name`: whether a rival in the same scope asked for the id on an earlier `turn`."""
-    claims = rivals.groupBy(*scope, "taxon_id").agg(F.min("turn").alias(name))
-    return lookup(adds, claims, [*scope, "taxon_id"]).withColumn(name, holds(F.col(name) < F.col("turn")))
+    return with_verdicts(materialise(facts.select(*adds.columns, first_that_holds(errors).alias("error"))), "batch_id")
 
 
-def settle_batches(adds: DataFrame) -> DataFrame:
-    """Set the `verdict` and `batch_ok` of requests that have a `turn`, `target_known` and `id_taken`."""
+def cell_errors() -> dict[str, Column]:
+    """What can be wrong with an add request's cells, whatever the list holds."""
     ultrataxon = F.col("is_ultrataxon")
-    errors = {
+    return {
         "bad_integer": F.isnotnull("bad_fields"),
         "missing_required": F.isnull("taxon_sort_target") | ultrataxon.isNull(),
         "bad_flag": ~ultrataxon.isin(0, 1),
         "id_required": (ultrataxon == 0) & F.isnull("taxon_id"),
-        "unknown_target": ~F.col("target_known"),
-        "id_exists": F.col("id_taken"),
-        "bad_sp_id": ~VALID_SPECIES_NUMBERS.contains(F.col("sp_id")),
     }
-    checked = materialise(adds.withColumn("error", first_that_holds(errors)))
-    failures = checked.dropna(subset="error").groupBy("batch_id").agg(F.min("turn").alias("failed_at"))
+
+
+def number_errors() -> dict[str, Column]:
+    """A species number outside the valid range."""
+    return {"bad_sp_id": ~VALID_SPECIES_NUMBERS.contains(F.col("sp_id"))}
+
+
+def storage_errors(adds: DataFrame, schema: StructType) -> dict[str, Column]:
+    """The `number_errors`, and a number that the list's column is too narrow for."""
+    narrow = (field.name for field in schema if isinstance(field.dataType, IntegerType) and field.name in adds.columns)
+    overflows = (F.isnotnull(name) & F.col(name).try_cast("int").isNull() for name in narrow)
+    return number_errors() | {"too_large": any_of(overflows)}
+
+
+def with_verdicts(checked: DataFrame, unit: str) -> DataFrame:
+    """Turn each request's `error` into its `verdict`, and `batch_ok` for all that agree in the column `unit`."""
+    failures = checked.dropna(subset="error").groupBy(unit).agg(F.min("turn").alias("failed_at"))
     skipped = F.when(F.col("turn") > F.col("failed_at"), "not_examined")
     outcome = {"verdict": F.coalesce(skipped, "error", F.lit("ok")), "batch_ok": F.isnull("failed_at")}
-    return lookup(checked, failures, "batch_id").withColumns(outcome).drop("error", "failed_at")
+    return lookup(checked, failures, unit).withColumns(outcome).drop("error", "failed_at")
+
+
+def refuse_failures(judged: DataFrame) -> None:
+    """Raise `Refused`, naming the first request that failed, if there is any."""
+    if failure := judged.where(~F.col("verdict").isin("ok", "not_examined")).orderBy("request_id").first():
+        raise Refused(f"the list was not changed, as request {failure.request_id} failed: {failure.verdict}")
 
 
 def batch_report(judged: DataFrame) -> DataFrame:

@@ -11,17 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
-from taxaloom.errors import IntegrityError
+from taxaloom.errors import IntegrityError, Refused
 from taxaloom.functions.columns import any_of, first_that_holds
 from taxaloom.functions.numbers import parse_number, plain_decimal
 from taxaloom.functions.taxa import CHANGE_LABELS, COASTAL_LABELS, MAX_ID_LENGTH
 from taxaloom.functions.text import trim_to_null
 from taxaloom.operators.comparison import changed_cells, pair_versions
 from taxaloom.operators.grouping import first_per_key
-from taxaloom.operators.joins import lookup
+from taxaloom.operators.joins import absent_from, lookup, present_in
 from taxaloom.operators.profiling import count_filled
 from taxaloom.operators.schema import align_to_schema, append_labelled, extra_columns
 from taxaloom.plans.editing.flags import keep_flags_current
+from taxaloom.plans.quality.rules import refuse_broken_rows
 from taxaloom.plans.releases.versions import RELEASE_DATE, release_day
 from taxaloom.sources.readers import read_sheet
 from taxaloom.sources.scratch import materialise
@@ -111,15 +112,18 @@ def archive_and_replace(
     sheet_file: str | None = None,
     date_suffix: str = RELEASE_DATE,
     backup: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the live list by the edited sheet, keeping the old list as `checklist_<date_suffix>`.
 
     The archive goes to the store `backup`, or to the main store if none is given or it cannot be written.
-    A date is applied once: running it again, or after a stop, only completes what is missing. Returns the
+    A date is applied once: running it again, or after a stop, only completes what is missing. A file
+    is refused if a listed taxon would be lost only because its row is quarantined. With `strict`,
+    a row that cannot be staged or breaks a rule of the list fails the job with nothing written. Returns the
     archive and the live list as they stand afterwards.
     """
     workspace = Workspace(spark, source, store)
-    replace_list(workspace, sheet_file, date_suffix, backup)
+    replace_list(workspace, sheet_file, date_suffix, backup, strict)
     archive = archived_list(workspace, date_suffix)
     stores = {archive_name(date_suffix): archive, "checklist": workspace.table("checklist")}
     return append_labelled(stores, "store").select(
@@ -128,8 +132,11 @@ def archive_and_replace(
 
 
 def load_sheet(workspace: Workspace, sheet_file: str | None) -> DataFrame:
-    """The sheet in a CSV file, or else the table `edited_sheet`."""
-    return read_sheet(workspace.spark, sheet_file) if sheet_file else workspace.table("edited_sheet")
+    """The table `edited_sheet`, or the sheet in a CSV file, which may spell out `is_coastal` as the exports do."""
+    if not sheet_file:
+        return workspace.table("edited_sheet")
+    sheet = _with_columns(read_sheet(workspace.spark, sheet_file), ["is_coastal"])
+    return sheet.replace({label: str(code) for code, label in COASTAL_LABELS.items()}, subset="is_coastal")
 
 
 def archive_name(date_suffix: str) -> str:
@@ -160,21 +167,29 @@ def judge_sheet(sheet: DataFrame, schema: StructType) -> DataFrame:
     checked = sheet.select("sheet_row", trim_to_null("taxon_id").alias("id"), _first_fault(schema).alias("fault"))
     firsts = checked.where(F.isnull("fault")).groupBy("id").agg(F.min("sheet_row").alias("first_row"))
     objection = F.coalesce("fault", F.when(F.col("sheet_row") > F.col("first_row"), "duplicate_id"))
-    rejected = materialise(lookup(checked, firsts, "id").select("sheet_row", objection.alias("objection")).dropna())
+    checked = lookup(checked, firsts, "id", spread_by="sheet_row")
+    rejected = materialise(checked.select("sheet_row", objection.alias("objection")).dropna())
     judged = sheet.join(rejected, "sheet_row", "left")
     return judged.withColumn("verdict", F.coalesce("objection", F.lit("staged"))).drop("objection")
 
 
-def replace_list(workspace: Workspace, sheet_file: str | None, date_suffix: str, backup: str | None) -> None:
+def replace_list(
+    workspace: Workspace, sheet_file: str | None, date_suffix: str, backup: str | None, strict: bool = False
+) -> None:
     """Stage, validate, archive and switch, unless that was done for the date."""
     name, done = archive_name(date_suffix), f"replaced {date_suffix}"
     if workspace.mark(done):
         log.warning("the list was already replaced for %s; give another date to replace it again", date_suffix)
         return
-    stage_sheet(workspace, load_sheet(workspace, sheet_file))
+    sheet = load_sheet(workspace, sheet_file)
+    if strict:
+        refuse_broken_rows(workspace, _with_columns(sheet, ["taxon_id"]))
+    stage_sheet(workspace, sheet)
     live, staged = workspace.table("checklist"), workspace.table(STAGING)
     if staged.columns != live.columns:
         raise IntegrityError(f"the staged columns {staged.columns} are not the live list's {live.columns}")
+    if sheet_file:
+        _refuse_losses(live, staged, workspace.table("sheet_quarantine"))
     backup = _archive_once(workspace, name, backup)
 
     staged_rows = staged.count()
@@ -196,6 +211,12 @@ def archived_list(workspace: Workspace, date_suffix: str) -> DataFrame:
     return (Workspace(workspace.spark, workspace.source, backup) if backup else workspace).table(name)
 
 
+def _refuse_losses(live: DataFrame, staged: DataFrame, quarantine: DataFrame) -> None:
+    held_back = present_in(live, quarantine.select(F.trim("taxon_id").alias("taxon_id")), "taxon_id")
+    if lost := absent_from(held_back, staged, "taxon_id", unique=True).count():
+        raise Refused(f"the list would lose {lost} taxa whose rows are in the table sheet_quarantine")
+
+
 def _archive_once(workspace: Workspace, name: str, backup: str | None) -> str | None:
     """Copy the live list to `name` unless an earlier attempt did. Returns `backup` if that is where it is."""
 

@@ -1,10 +1,13 @@
 """Fixtures shared by all tests."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from taxaloom.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import TABLES, sample_folder, write_source
+from tests.support import TABLES, UNSCALABLE, sample_folder, write_source
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +17,20 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="module")
+def written_plans_scale():
+    """Hold the plan of every table that any job writes, intermediate ones included, against the unscalable steps."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        assert not re.findall(UNSCALABLE, writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The sample tables at a small scale."""

@@ -19,6 +19,7 @@ TABLES = (
     "checklist_archive",
     "class_reviews",
     "covariates",
+    "edit_feed",
     "edit_requests",
     "edited_sheet",
     "global_list",
@@ -28,9 +29,14 @@ TABLES = (
     "sensitive_details",
 )
 
+# Plan steps that compare all pairs, call Python row by row, or sort a window's whole input in one task.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder of sample tables; tests take rows or schemas from them")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

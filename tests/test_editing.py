@@ -1,18 +1,22 @@
 """What the editing jobs write, and that running them again does no harm."""
 
 import json
+import random
 from datetime import date
 
 import pytest
 
-from taxaloom.errors import IntegrityError
+from taxaloom.errors import IntegrityError, Refused
+from taxaloom.operators import ordering, positions
 from taxaloom.plans.editing.additions import add_taxa_commit, allocate_species_ids
 from taxaloom.plans.editing.deletions import delete_taxa
 from taxaloom.plans.editing.flags import derived_flags_refresh
 from taxaloom.plans.editing.order import shift_sort_block, sort_resequence
 from taxaloom.plans.editing.tidying import supplement_build, trim_list_text
 from taxaloom.sources.workspace import Workspace
-from tests.support import add, bag, delete, ids_of, numbered, read_export, write_source
+from tests.edit_models import commit_additions
+from tests.measuring import measured
+from tests.support import add, bag, delete, ids_of, numbered, read_export, read_rows, write_source
 
 LIVE = [
     {"taxon_id": "1", "taxon_sort": 1, "sp_id": 1, "taxon_level": "sp", "notes": "kept"},
@@ -39,7 +43,7 @@ def test_batches_apply_wholly_or_not_at_all_and_only_once(spark, tmp_path, store
     expected = list(enumerate(["1", "9", "u1a", "2", "u2a", "u5000000001"], start=1))
     assert list_order(workspace) == expected
     assert bag(workspace.table("skipped_batches")) == bag([(2, 3, 2, 4, "unknown_target")])
-    assert bag(workspace.table("allocated_ids")) == bag([(2, 1, 5_000_000_001, "u5000000001", False)])
+    assert bag(workspace.table("allocated_ids")) == bag([(2, 1, 5_000_000_001, "u5000000001")])
     assert workspace.reports["edit_outcomes"] == {"applied": 3, "in_refused_batch": 2, "unknown_target": 1}
 
     entries = {row.taxon_id: row for row in workspace.table("checklist").collect()}
@@ -48,15 +52,59 @@ def test_batches_apply_wholly_or_not_at_all_and_only_once(spark, tmp_path, store
     assert {key for key, row in entries.items() if not row.is_core} == {"u5000000001"}
 
     add_taxa_commit(spark, source, store)
-    assert list_order(Workspace(spark, source, store)) == expected
-
-
-def test_an_allocated_id_that_is_already_in_use_is_pointed_out(spark, tmp_path, store, caplog):
-    checklist = [{"taxon_id": "u5000000001", "taxon_sort": 1}]
-    source = write_source(tmp_path, checklist=checklist, edit_requests=numbered([add(1)]))
-    assert ids_of(add_taxa_commit(spark, source, store)) == ["u5000000001"] * 2
-    assert Workspace(spark, source, store).table("allocated_ids").first().id_clash
-    assert "already in use" in caplog.text
+    again = Workspace(spark, source, store)
+    assert list_order(again) == expected
+    assert all(bag(again.table(name)) == bag(workspace.table(name)) for name in ("skipped_batches", "allocated_ids"))
+    assert "request_id" not in again.table("checklist").columns
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_additions_equal_going_one_by_one(spark, request, written_plans_scale, tables):
+    source = request.getfixturevalue(tables)
+    expected = commit_additions(read_rows(source, "checklist"), read_rows(source, "edit_requests"))
+    assert bag(add_taxa_commit(spark, source)) == bag(expected)
+
+
+def test_the_plans_for_very_many_edits_give_the_same_lists(spark, sample, monkeypatch):
+    few = [bag(job(spark, sample)) for job in (add_taxa_commit, delete_taxa)]
+    monkeypatch.setattr(ordering, "MAX_INLINED_MARKS", 5)
+    monkeypatch.setattr(positions, "MIN_BLOCK", 100)
+    assert [bag(job(spark, sample)) for job in (add_taxa_commit, delete_taxa)] == few
+
+
+@pytest.mark.parametrize(("seed", "interleaved"), [(1, False), (2, True)])
+def test_batches_that_would_repeat_an_id_are_skipped_as_if_from_the_start(spark, tmp_path, seed, interleaved):
+    draw = random.Random(seed)
+    checklist = [{"taxon_id": f"u{5_000_000_000 + n}", "taxon_sort": 1} for n in (9, 30)]
+    claims = [{"taxon_id": f"u{5_000_000_000 + n}", "sp_id": "7"} for n in draw.sample(range(1, 30), 4)]
+    cells = [*claims, *[{}] * 14, *({"taxon_id": f"own{n}"} for n in range(8)), {"sp_id": "5000000012"}]
+    draw.shuffle(cells)
+    batches = (draw.randrange(n // 2, n // 2 + 3) if interleaved else n // 2 for n in range(len(cells)))
+    requests = [{**add(1, **cells[n]), "request_id": n, "batch_id": batch} for n, batch in enumerate(batches)]
+    source = write_source(tmp_path, checklist=checklist, edit_requests=requests)
+    expected = commit_additions(read_rows(source, "checklist"), read_rows(source, "edit_requests"))
+    assert bag(add_taxa_commit(spark, source)) == bag(expected)
+
+
+def test_a_blocked_number_and_an_oversized_status_are_reported(spark, tmp_path, store):
+    requests = numbered([add(1, "big", sp_id="1", rli_2020="3000000000")], *[[add(1)]] * 200)
+    source = write_source(tmp_path, checklist=[{"taxon_id": "u5000000001", "taxon_sort": 1}], edit_requests=requests)
+    with measured(spark, tmp_path) as work:
+        assert ids_of(add_taxa_commit(spark, source, store)) == ["u5000000001"]
+    skipped = Workspace(spark, source, store).table("skipped_batches")
+    assert dict(skipped.groupBy("reason").count().collect()) == {"too_large": 1, "id_clash": 200}
+    assert work.jobs < 150
+
+
+def test_a_refused_file_fails_the_job_and_is_judged_again_when_sent_again(spark, tmp_path, store):
+    source = write_source(tmp_path, checklist=LIVE, edit_requests=numbered([delete("u1a")]))
+    batch = tmp_path / "batch.json"
+    batch.write_text(json.dumps({"taxon_sort_target": 1, "is_ultrataxon": 1, "taxon_id": "u1a"}))
+    with pytest.raises(Refused, match="id_exists"):
+        add_taxa_commit(spark, source, store, edits_file=str(batch))
+    assert "u1a" not in ids_of(delete_taxa(spark, source, store))
+    assert "u1a" in ids_of(add_taxa_commit(spark, source, store, edits_file=str(batch)))
+    assert Workspace(spark, source, store).table("skipped_batches").count() == 1
 
 
 def test_running_out_of_species_numbers_changes_nothing(spark, tmp_path, store):
@@ -98,6 +146,7 @@ def test_deleting_reports_failures_and_closes_each_gap_once(spark, tmp_path, sto
 
     delete_taxa(spark, source, store)
     assert list_order(Workspace(spark, source, store)) == [(1, "1"), (2, "2")]
+    assert Workspace(spark, source, store).table("failed_deletions").count() == 4
 
 
 def test_refreshing_flags_twice_changes_nothing(spark, awkward, store):

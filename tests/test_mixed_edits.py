@@ -1,13 +1,18 @@
-"""Interleaved adds and deletes against working through the batches one at a time."""
+"""Interleaved adds and deletes against working through the requests one at a time."""
 
+import os
 import random
-from itertools import groupby
 
 import pytest
 
+from taxaloom.operators import sequencing
+from taxaloom.plans.editing import mixed
+from taxaloom.plans.editing.mixed import edit_audit_trail
 from taxaloom.sources.workspace import Workspace
 from taxaloom.streaming.curation import stream_edit_apply
-from tests.support import add, delete, numbered, write_rows, write_source
+from tests.edit_models import apply_mixed
+from tests.measuring import measured
+from tests.support import add, bag, delete, numbered, read_rows, write_rows, write_source
 
 
 def dense_list(*ids: str) -> list[dict]:
@@ -24,21 +29,36 @@ def verdicts(spark, source, store) -> list[str]:
     return [row.verdict for row in Workspace(spark, source, store).table("edit_log").orderBy("request_id").collect()]
 
 
-def one_batch_at_a_time(ids: list[str], requests: list[dict]) -> list[str]:
-    """A deleted entry leaves None in its place until the delivery ends."""
-    for _, batch in groupby(requests, key=lambda request: request["batch_id"]):
-        trial = list(ids)
-        for request in batch:
-            taxon_id = request["taxon_id"]
-            if request["edit_kind"] == "delete":
-                trial = [None if entry == taxon_id else entry for entry in trial]
-            elif taxon_id in trial or not 1 <= int(request["taxon_sort_target"]) <= len(trial):
-                break
-            else:
-                trial.insert(int(request["taxon_sort_target"]), taxon_id)
-        else:
-            ids = trial
-    return [entry for entry in ids if entry is not None]
+def random_case(seed: int) -> tuple[list[dict], list[dict]]:
+    """A list with gaps and shared positions, and batches of both kinds that bear on one another."""
+    draw = random.Random(seed)
+    pool = [f"t{n}" for n in range(60)] + [f"u{5_000_000_000 + n}" for n in range(1, 120, 6)]
+
+    def taxon() -> dict:
+        return {"sp_id": draw.choice([None, *range(1, 12)]), "taxon_level": draw.choice(["sp", "sp", "ssp"])}
+
+    def request() -> dict:
+        cells = {name: cell and str(cell) for name, cell in taxon().items()} | {"is_ultrataxon": draw.choice("011")}
+        asks = add(draw.randrange(45), draw.choice(pool), **cells), add(draw.randrange(45)), delete(draw.choice(pool))
+        return draw.choices(asks, [4, 1, 4])[0]
+
+    def bulk(name: str) -> list[dict]:
+        return [add(1 + n, f"{name}{n}") for n in range(70)]
+
+    checklist = [{"taxon_id": f"t{n}", "taxon_sort": n + draw.choice([0, 0, 0, 3]), **taxon()} for n in range(2, 40)]
+    batches = [[request() for _ in range(draw.choice([1, 1, 2, 3]))] for _ in range(200)]
+    batches[60:60] = [[*bulk("lost"), add(9999)]]
+    batches[150:150] = [[*bulk("kept"), delete("kept3")]]
+    return [*dense_list("top"), {"taxon_id": "t0"}, *checklist], numbered(*batches)
+
+
+def assert_as_one_by_one(workspace: Workspace, requests: list[dict], log: str) -> list[tuple]:
+    rows, applied, audit = apply_mixed(read_rows(workspace.source, "checklist"), requests)
+    stored = workspace.table("checklist").select("taxon_id", "taxon_sort", "sp_id")
+    assert bag(stored) == bag((row["taxon_id"], row["taxon_sort"], row["sp_id"]) for row in rows)
+    expected = ((request["request_id"], request["request_id"] in applied) for request in requests)
+    assert bag(workspace.table(log).select("request_id", "applied")) == bag(expected)
+    return audit
 
 
 def test_each_batch_is_judged_by_what_earlier_ones_really_did(spark, tmp_path, store):
@@ -46,53 +66,78 @@ def test_each_batch_is_judged_by_what_earlier_ones_really_did(spark, tmp_path, s
         [add(1, "b")],
         [delete("b")],
         [add(3, "b")],
-        [add(4, "x")],
-        [add(1, "y"), add(1, "x")],
+        [add(2, "x")],
+        [add(1, "y"), add(1, "x"), add(1, "z")],
         [add(1, "y")],
-        [delete("x"), delete("x"), delete("z")],
-        [add(5, "z")],
+        [delete("x"), delete("x"), delete(None)],
+        [delete("a"), add(4, "a")],
+        [delete("a"), add(2, "a")],
         [{"edit_kind": "rename"}],
     )
     source = write_source(tmp_path, checklist=dense_list("a", "b", "c"), edit_requests=requests)
-    assert in_list_order(stream_edit_apply(spark, source, store)) == ["a", "y", "c", "b", "z"]
+    assert in_list_order(stream_edit_apply(spark, source, store)) == ["y", "c", "a"]
     assert verdicts(spark, source, store) == [
-        *("id_exists", "ok", "ok", "ok", "ok", "id_exists", "ok"),
-        *("ok", "unknown_id", "unknown_id", "ok", "unknown_kind"),
+        *("id_exists", "ok", "unknown_target", "ok", "ok", "id_exists", "not_examined", "ok"),
+        *("ok", "unknown_id", "missing_id", "ok", "unknown_target", "ok", "ok", "unknown_kind"),
     ]
 
 
-def test_allocated_ids_avoid_requested_ones_and_unplaced_entries_stay(spark, tmp_path, store):
-    requests = numbered([add(1)], [add(1, "u5000000001", sp_id="7")], [delete("loose")], [add(1, "loose")])
+def test_allocated_ids_can_be_deleted_and_unplaced_entries_stay(spark, tmp_path, store):
+    first = "u5000000001"
+    requests = numbered(
+        [add(1)], [add(1, first, sp_id="7")], [delete(first), delete("loose")], [add(1, "loose")], [add(1)]
+    )
     source = write_source(tmp_path, checklist=[*dense_list("a"), {"taxon_id": "loose"}], edit_requests=requests)
     result = stream_edit_apply(spark, source, store)
-    assert sorted(row.taxon_id for row in result.collect()) == ["a", "loose", "u5000000001", "u5000000002"]
-    assert verdicts(spark, source, store) == ["ok", "ok", "no_position", "id_exists"]
-
-
-@pytest.mark.parametrize("seed", [1, 2])
-def test_deliveries_with_stops_and_repeats_equal_going_batch_by_batch(spark, tmp_path, store, seed):
-    draw = random.Random(seed)
-    ids, pool = [f"t{n}" for n in range(20)], [f"t{n}" for n in range(70)]
-
-    def batch() -> list[dict]:
-        names = draw.choices(pool, k=draw.randint(1, 3))
-        return [delete(name) for name in names] if draw.random() < 0.3 else [add(draw.randrange(26), n) for n in names]
-
-    requests = numbered(*(batch() for _ in range(120)))
-    first, second = [r for r in requests if r["batch_id"] <= 60], [r for r in requests if r["batch_id"] > 60]
-    source = write_source(tmp_path, checklist=dense_list(*ids))
-    for name, new, repeated in (("first", first, []), ("second", second, first[:30] + second[:5])):
-        write_rows(tmp_path / "edit_requests.parquet" / f"{name}.parquet", "edit_requests", new + repeated)
-        ids = one_batch_at_a_time(ids, new)
-        assert in_list_order(stream_edit_apply(spark, source, store)) == ids
-    assert len(verdicts(spark, source, store)) == len(requests)
-
-
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_ids_stay_unique_and_the_log_accounts_for_every_row(spark, request, store, tables):
-    source = request.getfixturevalue(tables)
-    ids = [row.taxon_id for row in stream_edit_apply(spark, source, store).collect()]
-    before, log = Workspace(spark, source), Workspace(spark, source, store).table("edit_log")
-    applied = dict(log.where("applied").groupBy("edit_kind").count().collect())
-    assert len(ids) == len(set(ids)) == before.table("checklist").count() + applied["add"] - applied["delete"]
-    assert log.count() == before.table("edit_requests").count()
+    assert sorted(row.taxon_id for row in result.collect()) == ["a", "loose", "u5000000002"]
+    assert verdicts(spark, source, store) == ["ok", "id_exists", "ok", "no_position", "id_exists", "ok"]
+
+
+def test_list_log_and_audit_do_not_depend_on_how_the_feed_is_cut(spark, tmp_path):
+    checklist, requests = random_case(1)
+    whole = read_rows(write_source(tmp_path / "whole", edit_requests=requests), "edit_requests")
+    outcomes = []
+    for deliveries in (1, 2, 7):
+        source = write_source(tmp_path / f"source{deliveries}", checklist=checklist)
+        folder, store = tmp_path / f"source{deliveries}" / "edit_requests.parquet", str(tmp_path / f"store{deliveries}")
+        for part in range(deliveries):
+            first, last = (len(whole) * end // deliveries for end in (part, part + 1))
+            write_rows(folder / f"{part}.parquet", "edit_requests", whole[max(0, first - 5) : last] + whole[:3])
+            os.utime(folder / f"{part}.parquet", (part + 1, part + 1))
+            if (deliveries, part) == (2, 0):
+                stream_edit_apply(spark, source, store, more_to_come=True)
+        stream_edit_apply(spark, source, store, files_per_batch=1 if deliveries == 7 else None)
+        workspace = Workspace(spark, source, store)
+        assert_as_one_by_one(workspace, whole, "edit_log")
+        outcomes.append([bag(workspace.table(name)) for name in ("checklist", "edit_log", "edit_audit")])
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+
+
+def test_a_long_chain_of_conflicts_takes_few_passes(spark, tmp_path, store):
+    chain = [[add(1, f"c{n}", sp_id="1"), add(1, f"c{n + 1}", sp_id="1")] for n in range(200)]
+    source = write_source(tmp_path, checklist=dense_list("c0"), edit_requests=numbered(*chain))
+    with measured(spark, tmp_path) as work:
+        stream_edit_apply(spark, source, store)
+    assert_as_one_by_one(Workspace(spark, source, store), read_rows(source, "edit_requests"), "edit_log")
+    assert work.jobs < 100
+
+
+@pytest.mark.parametrize(("seed", "slice_size", "part_size"), [(2, 64, 1000), (3, 20, 1000), (4, 64, 170)])
+def test_the_audit_equals_going_one_by_one(spark, tmp_path, store, monkeypatch, seed, slice_size, part_size):
+    monkeypatch.setattr(sequencing, "MAX_SLICE", slice_size)
+    monkeypatch.setattr(mixed, "REQUESTS_PER_PART", part_size)
+    checklist, requests = random_case(seed)
+    source = write_source(tmp_path, checklist=checklist, edit_feed=requests)
+    audit = bag(edit_audit_trail(spark, source, store))
+    workspace = Workspace(spark, source, store)
+    assert audit == bag(assert_as_one_by_one(workspace, read_rows(source, "edit_feed"), "edit_feed_log"))
+    assert {row[2] for row in audit} == {"insert", "delete", "update"}
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_audit_of_whole_tables_survives_a_second_run(spark, request, tmp_path, store, written_plans_scale, tables):
+    given = request.getfixturevalue(tables)
+    requests = read_rows(given, "edit_requests" if tables == "awkward" else "edit_feed")
+    source = write_source(tmp_path, checklist=read_rows(given, "checklist"), edit_feed=requests)
+    first, second = (bag(edit_audit_trail(spark, source, store)) for _ in range(2))
+    assert first == second == bag(assert_as_one_by_one(Workspace(spark, source, store), requests, "edit_feed_log"))
