@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from taxaloom.functions.columns import first_that_holds
-from taxaloom.functions.numbers import INTEGER, UNSIGNED_DECIMAL
+from taxaloom.functions.numbers import INTEGER, UNSIGNED_DECIMAL, plain_decimal
 from taxaloom.functions.text import full_match
 
 MAX_DECIMAL_DIGITS = 38
 
+# Where a column's numbers need more digits than that, this many are held back for fractions.
+RESERVED_SCALE = 18
+
 
 def infer_types(cells: DataFrame) -> DataFrame:
-    """One row per column: column_no, name, inferred_type, spark_type, filled_cells and total_rows.
+    """One row per column: column_no, name, inferred_type, spark_type, overflows, filled_cells and total_rows.
 
     Null and empty cells are missing. A column is 'integer' if every row holds one, 'numeric' if every
     cell that is present is a decimal number, and otherwise 'text'. All rows are examined, in one scan.
@@ -38,20 +41,40 @@ def infer_types(cells: DataFrame) -> DataFrame:
         )
     )
     is_integer, is_numeric = F.expr("integers = total_rows"), F.expr("numbers = filled_cells")
-    precision = F.col("whole_digits") + F.col("scale")
-    decimal = F.when(precision <= MAX_DECIMAL_DIGITS, F.format_string("decimal(%d,%d)", precision, "scale"))
-    spark_type = F.when(is_integer, "bigint").when(is_numeric, decimal.otherwise("double")).otherwise("string")
+    whole_digits = F.coalesce("whole_digits", F.lit(1))
+    scale = F.least(F.zeroifnull("scale"), F.greatest(MAX_DECIMAL_DIGITS - whole_digits, F.lit(RESERVED_SCALE)))
+    decimal = F.format_string("decimal(%d,%d)", F.least(whole_digits + scale, F.lit(MAX_DECIMAL_DIGITS)), scale)
+    spark_type = F.when(is_integer, "bigint").when(is_numeric, decimal).otherwise("string")
     return columns.select(
         "column_no",
         F.element_at(F.lit(cells.columns), F.col("column_no")).alias("name"),
         first_that_holds({"integer": is_integer, "numeric": is_numeric}, "text").alias("inferred_type"),
         spark_type.alias("spark_type"),
+        (is_numeric & (whole_digits + F.zeroifnull("scale") > MAX_DECIMAL_DIGITS)).alias("overflows"),
         "filled_cells",
         "total_rows",
     )
 
 
 def cast_as_inferred(cells: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    """Give the table the types in the collected rows of `infer_types`. Text columns stay as they are."""
-    numeric = (column for column in columns if column.inferred_type != "text")
-    return cells.withColumns({column.name: F.col(column.name).try_cast(column.spark_type) for column in numeric})
+    """Give the table the types in the collected rows of `infer_types`. Text columns stay as they are.
+
+    No number is ever rounded. One that doesn't fit a decimal is null, and keeps its text in `overflow_column`.
+    """
+    typed = {}
+    for column in (column for column in columns if column.inferred_type != "text"):
+        text = F.col(column.name)
+        typed[column.name] = value = text.try_cast(column.spark_type)
+        if column.overflows:
+            exact = _digits(value.cast("string")).eqNullSafe(_digits(text))
+            typed |= {column.name: F.when(exact, value), overflow_column(column.name): F.when(~exact, text)}
+    return cells.withColumns(typed)
+
+
+def overflow_column(name: str) -> str:
+    """The added column that keeps the numbers too long for a column's type."""
+    return f"{name}__overflow"
+
+
+def _digits(number: Column) -> Column:
+    return plain_decimal(F.ltrim(number, F.lit("-")))

@@ -2,45 +2,67 @@
 
 from __future__ import annotations
 
+import json
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxaloom import schemas
 from taxaloom.errors import IntegrityError
-from taxaloom.operators.schema import align_to_schema
+from taxaloom.plans.quality.rules import refuse_broken_rows
+from taxaloom.sources.location import Location
 from taxaloom.sources.readers import read_csv
-from taxaloom.sources.workspace import Workspace
+from taxaloom.sources.workspace import Change, Workspace
+
+SCHEMA_SUFFIX = ".schema.json"
 
 
 def list_csv_dump(spark: SparkSession, source: str, store: str | None = None, *, out: str | None = None) -> DataFrame:
-    """Back the list up as `checklist.csv`, in a form that loads again without loss. Returns what it wrote."""
+    """Back the list up as `checklist.csv`, with all its columns and their schema beside it. Returns what it wrote."""
     workspace = Workspace(spark, source, store)
-    dumped = align_to_schema(workspace.table("checklist"), schemas.CHECKLIST)
+    checklist = workspace.table("checklist")
     with workspace.change(out) as change:
-        change.export("checklist", dumped)
-    return dumped
+        change.export("checklist", checklist)
+        change.export_text(f"checklist.csv{SCHEMA_SUFFIX}", checklist.schema.json())
+    return checklist
 
 
-def list_csv_load(spark: SparkSession, source: str, store: str | None = None, *, dump: str) -> DataFrame:
+def list_csv_load(
+    spark: SparkSession, source: str, store: str | None = None, *, dump: str, strict: bool = False
+) -> DataFrame:
     """Replace the list by a CSV dump, keeping the previous list as `checklist_<date>_<time>`.
 
-    A malformed line, a null or repeated id, or a table that doesn't have the dump's number of rows fails
-    the job with nothing changed. Returns the loaded table.
+    The dump is read under the schema beside it, or without one under the list's declared schema. A malformed line, a
+    null or repeated id, or a table that doesn't have the dump's number of rows fails the job with nothing changed, and
+    with `strict` so does any row that breaks a rule of the list. Returns the loaded table.
     """
-    workspace = Workspace(spark, source, store)
-    dumped = read_csv(spark, dump, schemas.CHECKLIST)
+    workspace, beside = Workspace(spark, source, store), Location(spark, f"{Location(spark, dump)}{SCHEMA_SUFFIX}")
+    schema = StructType.fromJson(json.loads(beside.read_text())) if beside.exists() else schemas.CHECKLIST
+    dumped = read_csv(spark, dump, schema)
     with workspace.change() as change:
-        if workspace.has("checklist"):
-            change.replace(f"checklist_{datetime.now(UTC):%Y%m%d_%H%M%S}", workspace.table("checklist"))
+        keep_previous_list(workspace, change)
         change.replace("checklist", dumped)
-        dumped_rows = dumped.count()
-        counts = F.count("*"), F.count("taxon_id"), F.count_distinct("taxon_id")
-        rows, with_id, ids = change.written("checklist").agg(*counts).first()
-        if ids != rows:
-            raise IntegrityError(f"taxon_id is null in {rows - with_id} rows and repeated in {with_id - ids}")
-        if rows != dumped_rows:
+        dumped_rows, loaded = dumped.count(), change.written("checklist")
+        if (rows := count_keyed(loaded, "the dump")) != dumped_rows:
             raise IntegrityError(f"loaded {rows} of the dump's {dumped_rows} rows")
+        if strict:
+            refuse_broken_rows(workspace, loaded)
         change.report(loaded_rows=rows)
     return workspace.table("checklist")
+
+
+def keep_previous_list(workspace: Workspace, change: Change) -> None:
+    """Add to a change a copy of the list, if there is one, as `checklist_<date>_<time>`."""
+    if workspace.has("checklist"):
+        change.replace(f"checklist_{datetime.now(UTC):%Y%m%d_%H%M%S}", workspace.table("checklist"))
+
+
+def count_keyed(rows: DataFrame, described_as: str) -> int:
+    """The number of rows. Fails unless each has a `taxon_id` of its own."""
+    count, with_id, ids = rows.agg(F.count("*"), F.count("taxon_id"), F.count_distinct("taxon_id")).first()
+    if ids != count:
+        faults = f"null in {count - with_id} rows and repeated in {with_id - ids}"
+        raise IntegrityError(f"in {described_as}, taxon_id is {faults}")
+    return count

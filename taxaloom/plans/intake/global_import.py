@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxaloom.errors import IntegrityError
 from taxaloom.functions.headers import map_headers, safe_header
-from taxaloom.operators.inference import cast_as_inferred, infer_types
+from taxaloom.operators.inference import cast_as_inferred, infer_types, overflow_column
 from taxaloom.operators.schema import first_places, with_headers
 from taxaloom.sources.readers import read_csv_as_text
 from taxaloom.sources.scratch import materialise
@@ -30,7 +30,8 @@ def global_list_import(
 ) -> DataFrame:
     """Import the global list as the typed table `global_list_typed`, under the checklist's column names.
 
-    Types are inferred from all rows, and the written rows are counted against the input. Returns one row
+    Types are inferred from all rows, and the written rows are counted against the input. A number with more
+    digits than a decimal holds keeps its text in `<column>__overflow`, and such cells are reported. Returns one row
     per imported column, with its old and new name and its type.
     """
     workspace = Workspace(spark, source, store)
@@ -43,10 +44,12 @@ def global_list_import(
     inferred = columns.collect()
     with workspace.change() as change:
         change.replace("global_list_typed", cast_as_inferred(renamed, inferred))
-        written, expected = change.written("global_list_typed").count(), inferred[0].total_rows
-        if written != expected:
+        too_narrow = [column.name for column in inferred if column.overflows]
+        counts = F.count("*"), *(F.count(overflow_column(name)) for name in too_narrow)
+        written, *overflowing = change.written("global_list_typed").agg(*counts).first()
+        if written != (expected := inferred[0].total_rows):
             raise IntegrityError(f"imported {written} of the global list's {expected} rows")
-        change.report(imported_rows=written)
+        change.report(imported_rows=written, cells_kept_as_text=dict(zip(too_narrow, overflowing)))
 
     return columns.select(
         "column_no",

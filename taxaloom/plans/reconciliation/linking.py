@@ -1,6 +1,6 @@
 """Linking global list rows to checklist entries despite other spellings and genera.
 
-Several loose keys each nominate an entry for a row, as do all names within two edits of the row's. A model
+Several loose keys each nominate entries for a row, as do all names within two edits of the row's. A model
 trained on the ids that curators entered by hand then scores the nominees by how their names agree.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taxaloom.functions.columns import holdout_split, label_of
 from taxaloom.functions.text import fold_name, trim_to_null
 from taxaloom.operators.grouping import first_per_key
-from taxaloom.operators.joins import absent_from, lookup, pair_inner
+from taxaloom.operators.joins import absent_from, lookup, pair_inner, present_in
 from taxaloom.operators.learning import class_probabilities
 from taxaloom.operators.schema import append_tables
 from taxaloom.operators.similarity import MAX_EDITS, near_texts
@@ -32,8 +32,7 @@ LEVELS = {"species": "sp", "subspecies": "ssp"}
 # The letters in which a Latin epithet's ending varies with gender and case.
 ENDING_LETTERS = "aeimsu"
 
-# Combinations of name parts, any of which nominates an entry. A key that several entries share stands for
-# the least id among them; the narrower keys tell the others apart.
+# Combinations of name parts, any of which nominates the entries that hold it.
 NOMINATING_KEYS = (
     ("scientific", "common"),
     ("scientific",),
@@ -44,6 +43,10 @@ NOMINATING_KEYS = (
     ("formal", "level"),
 )
 
+# A key with more holders is split by each of the other parts, and so on. So for any entry that shares a key with a row,
+# that entry is nominated or one that agrees with the row in all the same parts, without pairing the row with the crowd.
+MAX_KEY_HOLDERS = 16
+
 # The name parts whose agreement the model weighs.
 COMPARED_PARTS = ("scientific", "common", "formal", "genus", "epithets", "stem", "level", "family", "order")
 
@@ -64,7 +67,9 @@ def learned_name_link(spark: SparkSession, source: str, store: str | None = None
     split = holdout_split("label", "line_no").alias("split")
     theirs = labelled.select("line_no", split, "label", "scientific_name", *_folded(GLOBAL_COLUMNS))
     rows = materialise(_with_name_parts(theirs.withColumn("level", label_of("level", LEVELS)), "theirs"))
-    entries = materialise(_with_name_parts(checklist.select("taxon_id", *_folded(CHECKLIST_COLUMNS)), "ours"))
+    ours = _with_name_parts(checklist.select("taxon_id", *_folded(CHECKLIST_COLUMNS)), "ours")
+    # Entries that are alike in all parts would score alike, and the least id wins a tie.
+    entries = materialise(ours.groupBy("ours").agg(F.min("taxon_id").alias("taxon_id")))
 
     scored = _scored(_nominees(rows, entries))
     best = first_per_key(scored.where(F.col("score") >= MIN_SCORE), ["line_no"], [-F.col("score"), "predicted_id"])
@@ -93,29 +98,45 @@ def _with_name_parts(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumn(side, parts).drop(*GIVEN_PARTS)
 
 
-def _keys(side: str) -> Column:
-    """One row per nominating key whose parts are all known, as a hash."""
-    keys = []
-    for number, key in enumerate(NOMINATING_KEYS):
+def _keyed(rows: DataFrame, side: str, holder: str, keys: Sequence[tuple[str, ...]] = NOMINATING_KEYS) -> DataFrame:
+    """One row per nominating key whose parts are all known, as a hash, with the hashes of the parts `to_split_by`."""
+    keyed = []
+    for key in keys:
         parts = [f"{side}.{part}" for part in key]
-        keys.append(F.when(F.isnotnull(F.concat(*parts)), F.xxhash64(F.lit(number), *parts)))
-    return F.explode(F.array_compact(F.array(*keys))).alias("key")
+        others = (F.xxhash64(F.lit(part), f"{side}.{part}") for part in COMPARED_PARTS if part not in key)
+        fields = F.xxhash64(F.lit(" ".join(key)), *parts).alias("key"), F.array(*others).alias("to_split_by")
+        keyed.append(F.when(F.isnotnull(F.concat(*parts)), F.struct(*fields)))
+    return rows.select(holder, F.inline(F.array_compact(F.array(*keyed))))
 
 
 def _nominees(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Each row with each nominated entry, and whether that was the `sole` holder of a nominating key."""
-    holder = F.min("taxon_id").alias("taxon_id"), (F.count("*") == 1).alias("sole")
-    key_holders = entries.select("taxon_id", _keys("ours")).groupBy("key").agg(*holder)
-    by_key = pair_inner(rows.select("line_no", _keys("theirs")), key_holders, "key")
+    names = entries.select("ours.scientific")
+    unknown = materialise(absent_from(rows, names, {"scientific": "theirs.scientific"}))
+    near = pair_inner(unknown, near_texts(unknown.select("theirs.scientific"), names), {"probe": "theirs.scientific"})
+    respelt = near.withColumn("theirs", F.col("theirs").withField("scientific", F.col("known")))
+    asked = _keyed(rows, "theirs", "line_no").union(_keyed(respelt, "theirs", "line_no", [("scientific",)]))
+    asked, held, found = materialise(asked), _keyed(entries, "ours", "taxon_id"), []
+    while True:
+        keys = held.groupBy("key").agg(F.count("*").alias("holders"), F.min("taxon_id").alias("least"))
+        counted, crowded = materialise(lookup(held, keys, "key")), F.col("holders") > MAX_KEY_HOLDERS
+        standing = counted.where(~crowded | (F.col("taxon_id") == F.col("least")))
+        sole = ((F.col("holders") == 1) & F.lit(not found)).alias("sole")
+        found.append(pair_inner(asked.select("line_no", "key"), standing.select("key", "taxon_id", sole), "key"))
+        if (crowd := counted.where(crowded)).isEmpty():
+            break
+        asked, held = materialise(_split(present_in(asked, crowd, "key"), "line_no")), _split(crowd, "taxon_id")
+
+    pairs = append_tables(found).groupBy("line_no", "taxon_id").agg(F.bool_or("sole").alias("sole"))
+    return lookup(pairs.join(rows, "line_no"), entries, "taxon_id")
 
-    name_holders = entries.groupBy(F.col("ours.scientific").alias("known")).agg(*holder)
-    names = rows.select("line_no", "theirs.scientific")
-    unknown = materialise(absent_from(names, name_holders, {"known": "scientific"}, unique=True))
-    near = near_texts(unknown.select("scientific"), entries.select("ours.scientific"))
-    by_spelling = pair_inner(unknown, pair_inner(near, name_holders, "known"), {"probe": "scientific"})
 
-    pairs = append_tables([by_key, by_spelling]).groupBy("line_no", "taxon_id").agg(F.bool_or("sole").alias("sole"))
-    return lookup(pairs.join(rows, "line_no"), entries, "taxon_id")
+def _split(keyed: DataFrame, holder: str) -> DataFrame:
+    """Narrow each key by each further part in turn. Parts are added in one order, so no combination comes twice."""
+    later_parts = F.slice("to_split_by", F.col("place") + 2, len(COMPARED_PARTS))
+    return keyed.select("*", F.posexplode("to_split_by").alias("place", "part")).select(
+        holder, F.xxhash64("key", "part").alias("key"), later_parts.alias("to_split_by")
+    )
 
 
 def _scored(nominees: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from taxaloom import schemas
-from taxaloom.errors import IntegrityError
+from taxaloom.errors import IntegrityError, Refused
+from taxaloom.plans.editing.flags import derived_flags_refresh
 from taxaloom.plans.intake.dump import list_csv_dump, list_csv_load
 from taxaloom.plans.intake.global_import import global_list_import
 from taxaloom.plans.intake.sheet import (
@@ -15,6 +16,9 @@ from taxaloom.plans.intake.sheet import (
     sheet_change_preview,
     sheet_ingest_staging,
 )
+from taxaloom.plans.publishing.exports import export_extended_list
+from taxaloom.plans.reconciliation.by_name import non_breeding_flag
+from taxaloom.sources.csv_writer import write_csv
 from taxaloom.sources.workspace import Change, Workspace
 from tests.support import bag, ids_of, write_source
 
@@ -158,3 +162,40 @@ def test_importing_the_global_list_from_its_file(spark, source, store, tmp_path)
         (1, "Red Wren", "b", Decimal("-12.25"), 1e40, None),
         (2, "007", "b", None, 1.0, None),
     ]
+
+
+def test_a_flagged_list_survives_dump_and_load_with_all_its_columns(spark, awkward, tmp_path, store):
+    derived_flags_refresh(spark, awkward, store)
+    non_breeding_flag(spark, awkward, store)
+    flagged = Workspace(spark, awkward, store).table("checklist")
+    list_csv_dump(spark, awkward, store, out=str(tmp_path / "dump"))
+    loaded = list_csv_load(spark, awkward, dump=str(tmp_path / "dump" / "checklist.csv"))
+    assert {"is_core", "ssp_required", "non_breeding"} < set(loaded.columns)
+    assert (loaded.dtypes, bag(loaded)) == (flagged.dtypes, bag(flagged))
+
+
+def test_an_overlong_number_changes_no_other_value_and_keeps_its_text(spark, tmp_path, store):
+    cells = ["9007199254740993", "-0.50", "0", None, "1" * 39, "0." + "3" * 30]
+    source = write_source(tmp_path, global_list=[{"line_no": n, "species_no": cell} for n, cell in enumerate(cells)])
+    global_list_import(spark, source, store)
+    workspace = Workspace(spark, source, store)
+    expected = [(cell and Decimal(cell), None) for cell in cells[:4]] + [(None, cell) for cell in cells[4:]]
+    assert bag(workspace.table("global_list_typed").select("species_no", "species_no__overflow")) == bag(expected)
+    assert workspace.reports["cells_kept_as_text"] == {"species_no": 2}
+
+
+def test_replacing_the_list_by_its_own_export_loses_no_taxon(spark, sample, tmp_path, store):
+    exported = export_extended_list(spark, sample, store, out=str(tmp_path / "export"))
+    sheet = str(tmp_path / "export" / "extended_list.csv")
+    with pytest.raises(Refused):
+        archive_and_replace(spark, sample, store, sheet_file=sheet, strict=True)
+    assert Workspace(spark, sample, store).stored_tables == []
+
+    sound = exported.where("global_change IS NULL OR global_change IN (0, 0.5, 1)")
+    with pytest.raises(Refused, match="would lose"):
+        archive_and_replace(spark, sample, store, sheet_file=sheet)
+    write_csv(sound.drop("row_no"), str(tmp_path / "sound.csv"))
+    archive_and_replace(spark, sample, store, sheet_file=str(tmp_path / "sound.csv"))
+    replaced = Workspace(spark, sample, store).table("checklist")
+    assert ids_of(replaced) == ids_of(sound)
+    assert ids_of(replaced.where("is_coastal = 1")) == ids_of(sound.where("is_coastal = 'Obligate'"))

@@ -97,3 +97,17 @@ def test_learned_links_on_odd_rows(spark, request, tables):
     ids = {entry["taxon_id"] for entry in read_rows(source, "checklist")}
     for row in result.collect():
         assert row.score is None if row.predicted_id is None else row.predicted_id in ids and 0 <= row.score <= 1
+
+
+@pytest.mark.parametrize("namesakes", [2, 60])
+def test_any_of_the_entries_with_one_name_can_win_a_link(spark, tmp_path, namesakes):
+    names = {"taxon_scientific_name": "Aus alba", "taxon_name": "White Aus", "taxon_level": "sp"}
+    checklist = [{"taxon_id": f"t{n:02}", "t_order": f"Order {n}", **names} for n in range(namesakes)]
+    theirs = {"english_name": "White Aus", "taxon_rank": "species"}
+    lines = [
+        {"line_no": n, "taxon_id": f"t{n % namesakes:02}", "taxonomic_order": f"Order {n % namesakes}", **theirs}
+        | {"scientific_name": "Aus alba" if n % 3 else "Aus albq"}
+        for n in range(120)
+    ]
+    links = learned_name_link(spark, write_source(tmp_path, checklist=checklist, global_list=lines)).collect()
+    assert all(row.predicted_id == row.label for row in links)
