@@ -1,7 +1,8 @@
 """Following the atlas feed.
 
 Rows repeat and arrive out of order, and none is ever too late to count, so no watermark could expire what
-was seen. Whatever grows with the records is therefore kept in tables rather than in the stream's state.
+was seen. It is kept by key in Spark's state store, where a micro-batch touches only its own keys. The
+session's tuned settings put that store on RocksDB, so it is not limited by the executors' memory.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taxaloom import schemas
 from taxaloom.functions.numbers import percent
-from taxaloom.operators.grouping import first_per_key, latest_per_key
+from taxaloom.operators.grouping import first_per_key
 from taxaloom.plans.atlas.names import NAMES, UNMATCHED, match_records, unmatched_names
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Change, Workspace
@@ -40,9 +41,8 @@ def stream_atlas_match(
     """
     workspace = Workspace(spark, source, store)
 
-    def store_matches(change: Change, records: DataFrame) -> None:
-        versions = _unseen_versions(workspace, records, "atlas_feed_matches")
-        change.append("atlas_feed_matches", match_records(versions, workspace.table("checklist")))
+    def store_matches(change: Change, versions: DataFrame) -> None:
+        change.append("atlas_feed_matches", match_records(materialise(versions), workspace.table("checklist")))
         matched = change.written("atlas_feed_matches").fillna({"matched_on": UNMATCHED})
         counts = matched.select(F.to_date("loaded_at").alias("load_date"), "matched_on", F.lit(1).alias("records"))
         if workspace.has("atlas_daily_matches"):
@@ -51,7 +51,7 @@ def stream_atlas_match(
         change.replace("atlas_daily_matches", totals)
 
     feed = Feed(workspace, "atlas_match", files_per_batch, poll_seconds)
-    feed.run(_records(feed), store_matches)
+    feed.run(_records(feed).dropDuplicates(VERSION_KEY), store_matches)
     return workspace.table("atlas_daily_matches")
 
 
@@ -65,22 +65,25 @@ def stream_record_upsert(
 ) -> DataFrame:
     """Keep the table `atlas_current` of each record's latest version, with its first load and its versions.
 
-    An older version that arrives late is counted but never replaces a newer one. The table `atlas_versions`
-    lists the versions counted so far.
+    An older version that arrives late is counted but never replaces a newer one.
     """
     workspace = Workspace(spark, source, store)
-
-    def upsert_records(change: Change, records: DataFrame) -> None:
-        versions = _unseen_versions(workspace, records, "atlas_versions")
-        change.append("atlas_versions", versions.select(*VERSION_KEY))
-        arrived = versions.withColumns({"first_loaded_at": F.col("loaded_at"), "versions": F.lit(1)})
-        known = _with_stored(workspace, arrived, "atlas_current", "record_id")
-        totals = {"first_loaded_at": F.min("first_loaded_at"), "versions": F.sum("versions")}
-        current = latest_per_key(known, ["record_id"], ["loaded_at"], **totals)
-        change.upsert("atlas_current", current.select(*VERSION_KEY, *totals, *RECORD_VALUES), ["record_id"])
-
     feed = Feed(workspace, "record_upsert", files_per_batch, poll_seconds)
-    feed.run(_records(feed).select(*VERSION_KEY, *RECORD_VALUES), upsert_records)
+    current = (
+        _records(feed)
+        .select(*VERSION_KEY, *RECORD_VALUES)
+        .dropDuplicates(VERSION_KEY)
+        .groupBy("record_id")
+        .agg(
+            F.max("loaded_at").alias("loaded_at"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.count("*").alias("versions"),
+            F.max_by(F.struct(*RECORD_VALUES), "loaded_at").alias("latest"),
+        )
+        .select("*", "latest.*")
+        .drop("latest")
+    )
+    feed.run(current, lambda change, rows: change.upsert("atlas_current", materialise(rows), ["record_id"]), "update")
     return workspace.table("atlas_current")
 
 
@@ -137,7 +140,7 @@ def stream_provider_quality(
         )
     )
     keys = ["provider", "observed_month"]
-    feed.run(quality, lambda change, rows: change.upsert("provider_quality", rows, keys), "update")
+    feed.run(quality, lambda change, rows: change.upsert("provider_quality", materialise(rows), keys), "update")
     return workspace.table("provider_quality")
 
 
@@ -145,23 +148,12 @@ def _records(feed: Feed) -> DataFrame:
     return feed.read("atlas_records", schemas.ATLAS_RECORDS)
 
 
-def _unseen_versions(workspace: Workspace, records: DataFrame, seen: str) -> DataFrame:
-    """One copy of each record version that the table `seen` doesn't have yet."""
-    versions = records.distinct()
-    if workspace.has(seen):
-        # Repeats are mostly recent, and this range lets the scan skip the files of all other load times.
-        span = records.agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
-        in_span = F.col("loaded_at").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
-        versions = versions.join(workspace.table(seen).where(in_span), VERSION_KEY, "left_anti")
-    return materialise(versions)
-
-
 def _with_stored(workspace: Workspace, rows: DataFrame, table: str, key: str) -> DataFrame:
     """The rows, and the table's rows with the same keys, to be merged with them."""
     if not workspace.has(table):
         return rows
     rows = materialise(rows)
-    return rows.unionByName(workspace.table(table).join(rows.select(key).distinct(), key, "left_semi"))
+    return rows.unionByName(workspace.matching(table, rows.select(key)))
 
 
 def _merge_sightings(sightings: DataFrame, *keys: str) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaloom import schemas
 from taxaloom.operators.joins import update_from
-from taxaloom.plans.classification.reviews import CLASSIFICATION_COLUMNS, check_reviews, latest_reviews, quarantined
+from taxaloom.plans.classification.reviews import (
+    CLASSIFICATION_COLUMNS,
+    check_reviews,
+    latest_reviews,
+    quarantined,
+    reviewed_id,
+)
 from taxaloom.plans.editing.flags import DERIVED_FLAGS
 from taxaloom.plans.editing.mixed import apply_edits
-from taxaloom.sources.scratch import materialise
+from taxaloom.plans.editing.requests import pending_requests
+from taxaloom.sources.scratch import materialise, scratch_scope
 from taxaloom.sources.workspace import Change, Workspace
 from taxaloom.streaming.feed import Feed
 
@@ -27,21 +32,22 @@ def stream_classification_upsert(
 ) -> DataFrame:
     """Apply review lines to the list as they arrive. The latest review wins, whenever it is delivered.
 
-    Taxa without a review keep their classification. The table `review_winners` remembers each taxon's
+    Only the rows of taxa with a new winning review are written. The table `review_winners` remembers each taxon's
     winning line, and `review_feed_quarantine` gathers malformed lines and those for unknown ids.
     """
     workspace = Workspace(spark, source, store)
 
     def classify(change: Change, lines: DataFrame) -> None:
-        checklist = workspace.table("checklist")
-        reviews = materialise(check_reviews(lines, checklist))
+        reviewed = materialise(workspace.matching("checklist", lines.select(reviewed_id().alias("taxon_id"))))
+        reviews = materialise(check_reviews(lines, reviewed))
         winners = latest_reviews(reviews)
         if workspace.has("review_winners"):
-            winners = _newer_than(winners, workspace.table("review_winners"))
+            winners = _newer_than(winners, workspace.matching("review_winners", reviewed.select("taxon_id")))
         change.upsert("review_winners", winners, ["taxon_id"])
         change.upsert("review_feed_quarantine", quarantined(reviews), ["review_id"])
         updates = change.written("review_winners").select("taxon_id", *CLASSIFICATION_COLUMNS)
-        change.replace("checklist", update_from(checklist, updates, "taxon_id"))
+        changed = reviewed.join(updates, "taxon_id", "left_semi").select(*reviewed.columns)
+        change.upsert("checklist", update_from(changed, updates, "taxon_id"), ["taxon_id"])
 
     feed = Feed(workspace, "classification", files_per_batch, poll_seconds)
     feed.run(feed.read("class_reviews", schemas.CLASS_REVIEWS), classify)
@@ -56,24 +62,39 @@ def stream_edit_apply(
     *,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    more_to_come: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Apply add and delete batches to the list as they arrive, each judged by the list as it then stands.
 
-    A batch must arrive within one file. Every request's verdict goes to the table `edit_log`, and a request
-    that is delivered again is ignored. Returns the list after the edits.
+    Requests must arrive in order, but files may be cut anywhere: the latest batch stays in the table `edits_waiting`
+    until another begins. A run that has read all files applies that one too, unless there is `more_to_come`. Verdicts
+    go to the table `edit_log` and changed rows to `edit_audit`, and a request that is delivered again is ignored.
+    With `strict`, the stream stops before a delivery with a refusal or a broken rule. Returns the list after the
+    edits.
     """
-    workspace = Workspace(spark, source, store)
+    workspace, waiting = Workspace(spark, source, store), "edits_waiting"
+    feed_ends = not (poll_seconds or more_to_come)
+
+    def apply_delivery(change: Change, requests: DataFrame, is_last: bool = feed_ends and not files_per_batch) -> None:
+        if workspace.has(waiting):
+            requests = requests.unionByName(workspace.table(waiting))
+        requests = materialise(pending_requests(workspace, requests.distinct()))
+        open_batch = None if is_last else requests.agg(F.max_by("batch_id", "request_id")).first()[0]
+        waits = F.col("batch_id").eqNullSafe(open_batch)
+        change.replace(waiting, requests.where(waits))
+        apply_edits(workspace, change, requests.where(~waits), strict=strict)
+
     feed = Feed(workspace, "edits", files_per_batch, poll_seconds)
-    feed.run(feed.read("edit_requests", schemas.EDIT_REQUESTS), partial(_apply_delivery, workspace))
+    feed.run(feed.read("edit_requests", schemas.EDIT_REQUESTS), apply_delivery)
+    if feed_ends and not workspace.table(waiting).isEmpty():
+        with scratch_scope(spark), workspace.change() as change:
+            apply_delivery(change, workspace.table(waiting), is_last=True)
     return workspace.table("checklist").select(
         "taxon_id", "taxon_sort", "sp_id", "taxon_level", "taxon_name", "taxon_scientific_name", *DERIVED_FLAGS
     )
 
 
-def _apply_delivery(workspace: Workspace, change: Change, requests: DataFrame) -> None:
-    apply_edits(workspace, change, materialise(requests.distinct()))
-
-
 def _newer_than(candidates: DataFrame, winners: DataFrame) -> DataFrame:
     rank = F.struct("reviewed_at", "review_id")
     compared = candidates.join(winners.select("taxon_id", rank.alias("standing")), "taxon_id", "left")

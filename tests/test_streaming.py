@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from taxaloom.sources.location import Location
 from taxaloom.sources.workspace import Workspace
 from taxaloom.streaming import atlas, curation, sql
+from tests.measuring import measured
 from tests.support import assert_equals_sql, bag, read_rows, run_sql, write_rows, write_source
 
 STREAMS = [
@@ -102,3 +103,22 @@ def test_a_running_stream_takes_new_files_and_sees_other_commits(spark, tmp_path
             for query in spark.streams.active:
                 query.stop()
     assert [row.matched_on for row in sorted(running.result().collect())] == ["Unmatched", "taxon_scientific_name"]
+
+
+@each_stream
+def test_ten_late_rows_cost_little_however_large_the_store(spark, tmp_path, store, configure, job, feed, statement):
+    def row(number: int, year: int) -> dict:
+        time = datetime(year, 1 + number % 12, 1)
+        review = {"review_id": year * 100_000 + number, "reviewed_at": time, "raw_line": f"t{number};1a;;{year}"}
+        return {"record_id": number, "loaded_at": time, "species_name": f"Aus n{number}", **review}
+
+    listed = [{"taxon_id": f"t{number}"} for number in range(20_000 if feed == "class_reviews" else 3)]
+    source, folder = write_source(tmp_path / "source", checklist=listed), tmp_path / "source" / f"{feed}.parquet"
+    write_rows(folder / "large.parquet", feed, [row(number, 2020) for number in range(20_000)])
+    job(spark, source, store)
+    write_rows(folder / "small.parquet", feed, [row(number, 2019 + number % 3) for number in range(10)])
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with measured(spark, tmp_path) as work:
+        result = job(spark, source, store)
+    assert 0 < work.rows_written < 200 and work.rows_shuffled < 400
+    assert_equals_sql(result, source, statement)
