@@ -14,8 +14,9 @@ from taxaloom.plans.editing.flags import DERIVED_FLAGS
 from taxaloom.plans.editing.mixed import apply_edits
 from taxaloom.plans.editing.requests import EDIT_LOG, load_requests
 from taxaloom.plans.intake.sheet import archive_name, archived_list, replace_list
-from taxaloom.plans.publishing.package import assessed_changes, export_extracts
-from taxaloom.plans.quality.report import assess_quality, export_quality_report
+from taxaloom.plans.publishing.package import assessed_changes, export_package
+from taxaloom.plans.quality.report import assess_quality
+from taxaloom.plans.releases.history import add_snapshot
 from taxaloom.plans.releases.versions import RELEASE_DATE
 from taxaloom.sources.workspace import Change, Workspace
 
@@ -35,8 +36,9 @@ def curation_cycle(
     """Run a release: ingest the sheet, archive and replace, apply edits, refresh flags, assess and publish.
 
     Every step commits with a mark for the release date, so running the job again carries on where it
-    stopped. With `strict`, a failed quality assessment stops the release before it is published. Returns
-    the release's figures as (step, measure, value).
+    stopped. The outgoing list joins `checklist_archive`. With `strict`, a sheet row or an edit that is refused or
+    breaks a rule stops the release before that step changes anything, and a failed quality assessment stops it
+    before it is published. Returns the release's figures as (step, measure, value).
     """
     workspace = Workspace(spark, source, store)
 
@@ -47,21 +49,21 @@ def curation_cycle(
                 change.set_mark(f"{step} {date_suffix}")
 
     if not workspace.mark(f"edited {date_suffix}"):
-        replace_list(workspace, sheet_file, date_suffix, backup)
-    once("edited", lambda change: apply_edits(workspace, change, load_requests(workspace, edits_file)))
+        replace_list(workspace, sheet_file, date_suffix, backup, strict)
+        add_snapshot(workspace, archived_list(workspace, date_suffix), date_suffix)
+    once("edited", lambda change: apply_edits(workspace, change, load_requests(workspace, edits_file), strict=strict))
     once("published", lambda change: _assess_and_publish(workspace, change, strict), out)
     return _release_figures(workspace, date_suffix)
 
 
 def _assess_and_publish(workspace: Workspace, change: Change, strict: bool) -> None:
-    summary = assess_quality(workspace)
-    failed = [row.assessment for row in summary.collect() if row.status == "FAIL"]
+    assessment = assess_quality(workspace)
+    failed = [row.assessment for row in assessment.summary.collect() if row.status == "FAIL"]
     if strict and failed:
         raise IntegrityError(f"not published, as the list fails on {', '.join(failed)}")
-    change.replace("quality_summary", summary)
+    change.replace("quality_summary", assessment.summary)
     change.report(failed_assessments=failed)
-    export_extracts(workspace, change)
-    export_quality_report(workspace, change, summary)
+    export_package(workspace, change, assessment)
 
 
 def _release_figures(workspace: Workspace, date_suffix: str) -> DataFrame:

@@ -9,9 +9,10 @@ from taxaloom.functions.columns import label_of
 from taxaloom.functions.taxa import CHANGE_LABELS, LIST_ORDER
 from taxaloom.functions.text import html_line_breaks
 from taxaloom.operators.joins import decode
-from taxaloom.operators.ordering import number_rows
+from taxaloom.operators.ordering import sort_and_number
 from taxaloom.plans.editing.flags import DERIVED_FLAGS, with_derived_flags
-from taxaloom.plans.publishing.package import CORE_COLUMNS, assessed_changes, decoded_list
+from taxaloom.plans.publishing.fields import CORE_COLUMNS
+from taxaloom.plans.publishing.package import assessed_changes, decoded_list
 from taxaloom.sources.workspace import Workspace
 
 EXTENDED_COLUMNS = (*CORE_COLUMNS, "global_change", "global_change_note", *DERIVED_FLAGS, "rli_required", "citation")
@@ -26,11 +27,11 @@ def export_extended_list(
 ) -> DataFrame:
     """Export the wide working copy: the core list with change assessments, derived flags and citations."""
     workspace = Workspace(spark, source, store)
-    checklist = workspace.table("checklist")
+    extended = with_derived_flags(decoded_list(workspace, workspace.table("checklist")))
+    numbered = sort_and_number(extended.select(*EXTENDED_COLUMNS), LIST_ORDER)
     with workspace.change(out) as change:
-        change.export("extended_list", _extended(workspace, checklist), LIST_ORDER, EXTENDED_COLUMNS)
-        numbered = number_rows(checklist, LIST_ORDER)
-    return _extended(workspace, numbered).select("row_no", *EXTENDED_COLUMNS)
+        change.export("extended_list", numbered, columns=EXTENDED_COLUMNS)
+    return numbered
 
 
 def export_change_table(
@@ -41,17 +42,12 @@ def export_change_table(
     Writes `change_table.csv`, and `change_table_assessed.csv` with only the taxa that have a known status.
     """
     workspace = Workspace(spark, source, store)
-    changes = assessed_changes(workspace.table("checklist"))
-    table = _printable(workspace, changes)
+    table = _printable(workspace, assessed_changes(workspace.table("checklist")))
+    numbered = sort_and_number(table.select("taxon_sort", *PRINTED_COLUMNS, "assessed"), LIST_ORDER)
     with workspace.change(out) as change:
-        change.export("change_table", table, LIST_ORDER, PRINTED_COLUMNS)
-        change.export("change_table_assessed", table.where("assessed"), LIST_ORDER, PRINTED_COLUMNS)
-        numbered = number_rows(changes, LIST_ORDER)
-    return _printable(workspace, numbered).select("row_no", *PRINTED_COLUMNS, "assessed")
-
-
-def _extended(workspace: Workspace, checklist: DataFrame) -> DataFrame:
-    return with_derived_flags(decoded_list(workspace, checklist))
+        change.export("change_table", numbered, columns=PRINTED_COLUMNS)
+        change.export("change_table_assessed", numbered.where("assessed"), columns=PRINTED_COLUMNS)
+    return numbered.drop("taxon_sort")
 
 
 def _printable(workspace: Workspace, changes: DataFrame) -> DataFrame:

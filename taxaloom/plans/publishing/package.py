@@ -2,70 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from taxaloom.functions.columns import label_of
-from taxaloom.functions.headers import camel_header
-from taxaloom.functions.taxa import CHANGE_LABELS, COASTAL_LABELS, LIST_ORDER, STATUS_COLUMNS
+from taxaloom.functions.taxa import CHANGE_LABELS, COASTAL_LABELS, LIST_ORDER
 from taxaloom.operators.joins import decode
-from taxaloom.operators.ordering import number_rows
-from taxaloom.operators.profiling import count_rows
-from taxaloom.operators.schema import append_labelled
-from taxaloom.plans.quality.report import assess_quality, export_quality_report
+from taxaloom.operators.ordering import sort_and_number
+from taxaloom.operators.schema import append_labelled, append_tables
+from taxaloom.plans.publishing.fields import CORE_COLUMNS, PACKAGE_FIELDS, SIDECAR_COLUMNS, Field, published_title
+from taxaloom.plans.quality.report import Assessment, assess_quality, export_quality_report
+from taxaloom.sources.scratch import materialise
 from taxaloom.sources.sql_script import create_table, insert_statements
 from taxaloom.sources.workspace import Change, Workspace
 
-CORE_COLUMNS = (
-    "taxon_sort",
-    "is_ultrataxon",
-    "taxon_level",
-    "sp_id",
-    "taxon_id",
-    "taxon_name",
-    "taxon_scientific_name",
-    "family_name",
-    "family_scientific_name",
-    "t_order",
-    "registry_id",
-    "notes",
-    "bird_group",
-    "population",
-    "is_coastal",
-    *STATUS_COLUMNS.values(),
-    "rli_status_desc",
-)
-SIDECAR_COLUMNS = ("taxon_id", "change_status", "global_change_note")
-
-# Columns that are published under another name.
-PUBLISHED_NAMES = {"t_order": "order"}
-
-
-class Extract(NamedTuple):
-    """A table of the package: its rows, their order and the columns that are published."""
-
-    rows: DataFrame
-    order: Sequence[str]
-    columns: Sequence[str]
+PRIMARY_KEYS = {"core_list": "taxon_id", "status_lookup": "id", "change_sidecar": "taxon_id"}
+
+# The files that get a data dictionary, with their names in it.
+DATASETS = {"core_list": "core", "status_lookup": "status_lookup"}
 
 
 def publish_data_package(
     spark: SparkSession, source: str, store: str | None = None, *, out: str | None = None
 ) -> DataFrame:
-    """Publish the core list, the status lookup, the change sidecar and the quality report as one package.
+    """Publish the core list, the status lookup, their dictionaries, the change sidecar and the quality report.
 
     Files are UTF-8 CSV in list order, with camelCase headers and quoted text. The package appears whole
     or not at all. Returns the core list with its row numbers.
     """
     workspace = Workspace(spark, source, store)
     with workspace.change(out) as change:
-        export_extracts(workspace, change)
-        export_quality_report(workspace, change, assess_quality(workspace))
-        numbered = number_rows(workspace.table("checklist"), LIST_ORDER)
-    return decoded_list(workspace, numbered).select("row_no", *CORE_COLUMNS)
+        numbered = export_package(workspace, change, assess_quality(workspace))
+    return numbered.select("row_no", *CORE_COLUMNS)
 
 
 def publish_change_sidecar(
@@ -73,11 +42,20 @@ def publish_change_sidecar(
 ) -> DataFrame:
     """Publish the sidecar alone: for each affected taxon, whether the global list's change can be adopted."""
     workspace = Workspace(spark, source, store)
-    changes = assessed_changes(workspace.table("checklist"))
+    changes = assessed_changes(workspace.table("checklist")).select("taxon_sort", *SIDECAR_COLUMNS)
+    numbered = sort_and_number(changes, LIST_ORDER).drop("taxon_sort")
     with workspace.change(out) as change:
-        change.export("change_sidecar", changes, LIST_ORDER, SIDECAR_COLUMNS, _published_title)
-        numbered = number_rows(changes, LIST_ORDER)
-    return numbered.select("row_no", *SIDECAR_COLUMNS)
+        change.export("change_sidecar", numbered.drop("row_no"), title=published_title)
+    return numbered
+
+
+def publish_data_dictionary(
+    spark: SparkSession, source: str, store: str | None = None, *, out: str | None = None
+) -> DataFrame:
+    """Publish the dictionaries alone: each field's type and meaning, how often it is filled, and the values in use."""
+    workspace = Workspace(spark, source, store)
+    with workspace.change(out) as change:
+        return _export_dictionaries(change, _extracts(workspace, decoded_list(workspace, workspace.table("checklist"))))
 
 
 def publish_sql_dump(
@@ -88,21 +66,30 @@ def publish_sql_dump(
     Run `schema.sql` first, then the parts of each `<table>.sql` in any order. Returns the inserts per table.
     """
     workspace = Workspace(spark, source, store)
-    tables = {name: extract.rows.select(*extract.columns) for name, extract in _extracts(workspace).items()}
+    tables = _extracts(workspace, decoded_list(workspace, workspace.table("checklist")))
+    definitions = (create_table(name, rows, PRIMARY_KEYS[name]) for name, rows in tables.items())
     with workspace.change(out) as change:
-        change.export_text("schema.sql", "\n".join(create_table(name, rows) for name, rows in tables.items()))
+        change.export_text("schema.sql", "\n".join(definitions))
         for name, rows in tables.items():
             change.export_lines(f"{name}.sql", insert_statements(name, rows))
     counts = {name: rows.agg(F.count("*").alias("inserts")) for name, rows in tables.items()}
     return append_labelled(counts, "table_name")
 
 
-def export_extracts(workspace: Workspace, change: Change) -> None:
-    """Add the core list, the status lookup and the sidecar to a change, and report their row counts."""
-    extracts = _extracts(workspace)
-    for name, extract in extracts.items():
-        change.export(name, extract.rows, extract.order, extract.columns, _published_title)
-    change.report(package_rows=count_rows({name: extract.rows for name, extract in extracts.items()}))
+def export_package(workspace: Workspace, change: Change, assessment: Assessment) -> DataFrame:
+    """Add all files of the package to a change, and report their row counts.
+
+    The list is sorted once, and every file is cut from that. Returns it, decoded and with a `row_no`.
+    """
+    numbered = sort_and_number(decoded_list(workspace, workspace.table("checklist")), LIST_ORDER)
+    extracts = _extracts(workspace, numbered)
+    for name, rows in extracts.items():
+        change.export(name, rows, title=published_title)
+    export_quality_report(change, assessment, numbered, order=())
+    _export_dictionaries(change, extracts)
+    sizes = assessment.taxa, assessment.statuses, assessment.changed_taxa
+    change.report(package_rows=dict(zip(extracts, sizes)))
+    return numbered
 
 
 def decoded_list(workspace: Workspace, checklist: DataFrame) -> DataFrame:
@@ -117,17 +104,38 @@ def assessed_changes(checklist: DataFrame) -> DataFrame:
     return changed.withColumn("change_status", label_of("global_change", CHANGE_LABELS))
 
 
-def _extracts(workspace: Workspace) -> dict[str, Extract]:
-    checklist = workspace.table("checklist")
+def _extracts(workspace: Workspace, decoded: DataFrame) -> dict[str, DataFrame]:
     statuses = workspace.codes("rli").select(
         F.col("code_id").try_cast("int").alias("id"), "code", F.col("description").alias("category")
     )
     return {
-        "core_list": Extract(decoded_list(workspace, checklist), LIST_ORDER, CORE_COLUMNS),
-        "status_lookup": Extract(statuses, ["id"], statuses.columns),
-        "change_sidecar": Extract(assessed_changes(checklist), LIST_ORDER, SIDECAR_COLUMNS),
+        "core_list": decoded.select(*CORE_COLUMNS),
+        "status_lookup": statuses.orderBy(F.asc_nulls_last("id")),
+        "change_sidecar": assessed_changes(decoded).select(*SIDECAR_COLUMNS),
     }
 
 
-def _published_title(name: str) -> str:
-    return camel_header(PUBLISHED_NAMES.get(name, name))
+def _export_dictionaries(change: Change, extracts: dict[str, DataFrame]) -> DataFrame:
+    described = []
+    for name, dataset in DATASETS.items():
+        entries = (_dictionary_entry(dataset, place, field) for place, field in enumerate(PACKAGE_FIELDS[name], 1))
+        described.append(extracts[name].agg(F.array(*entries).alias("entries")).select(F.inline("entries")))
+    dictionary = materialise(append_tables(described))
+    for name, dataset in DATASETS.items():
+        entries = dictionary.where(F.col("dataset") == dataset).coalesce(1).sortWithinPartitions("position")
+        change.export(f"{name}_dictionary", entries.drop("dataset"), title=published_title)
+    return dictionary
+
+
+def _dictionary_entry(dataset: str, place: int, field: Field) -> Column:
+    filled = F.count(field.name)
+    values = F.when(filled > 0, F.array_join(F.sort_array(F.collect_set(field.name)), "|"))
+    return F.struct(
+        F.lit(dataset).alias("dataset"),
+        F.lit(published_title(field.name)).alias("field"),
+        F.lit(place).alias("position"),
+        F.lit("integer" if isinstance(field.kind, IntegralType) else "text").alias("field_type"),
+        filled.alias("filled"),
+        (values if field.categorical else F.lit(None).cast("string")).alias("field_values"),
+        F.lit(field.meaning).alias("description"),
+    )

@@ -44,7 +44,8 @@ def column_completeness(spark: SparkSession, source: str, store: str | None = No
 
 def status_coverage(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Count the taxa with a registry id, with a red list status in each period, and with none in any."""
-    return coverage_by_period(Workspace(spark, source, store).table("checklist"))
+    counts = count_conditions(Workspace(spark, source, store).table("checklist"), coverage_metrics())
+    return counts.drop("place").toDF("metric", "taxa", "total_taxa").withColumn("pct", percent("taxa", "total_taxa"))
 
 
 def quality_gap_lists(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -54,12 +55,10 @@ def quality_gap_lists(spark: SparkSession, source: str, store: str | None = None
     return numbered.select("gap", "taxon_id", "row_no", *WORKLIST_COLUMNS)
 
 
-def coverage_by_period(checklist: DataFrame) -> DataFrame:
-    """(metric, taxa, total_taxa, pct) for the registry id, each period's status and 'no_assessment'."""
+def coverage_metrics() -> dict[str, Column]:
+    """Whether a taxon has a registry id, a status in each period, or 'no_assessment' at all."""
     metrics = {name: F.isnotnull(name) for name in ("registry_id", *STATUS_COLUMNS.values())}
-    metrics["no_assessment"] = F.coalesce(*STATUS_COLUMNS.values()).isNull()
-    counts = count_conditions(checklist, metrics).drop("place").toDF("metric", "taxa", "total_taxa")
-    return counts.withColumn("pct", percent("taxa", "total_taxa"))
+    return metrics | {"no_assessment": F.coalesce(*STATUS_COLUMNS.values()).isNull()}
 
 
 def gaps() -> dict[str, Column]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from taxaloom.functions.numbers import percent
 from taxaloom.functions.taxa import LIST_ORDER
 from taxaloom.operators.joins import decode
 from taxaloom.operators.profiling import count_conditions, repeated_values
-from taxaloom.plans.quality.coverage import WORKLIST_COLUMNS, coverage_by_period, gaps
+from taxaloom.plans.quality.coverage import WORKLIST_COLUMNS, coverage_metrics, gaps
 from taxaloom.plans.quality.integrity import MANDATORY_COLUMNS, UNIQUE_COLUMNS, broken_rules
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Change, Workspace
@@ -28,6 +29,16 @@ COVERAGE_CHECKS = {"registry_coverage": "registry_id", "status_coverage": "rli_2
 LISTED_GAPS = {"no_registry_id": "missing_registry_id", "status_required": "missing_required_status"}
 
 
+class Assessment(NamedTuple):
+    """The list's verdicts as (assessment, result, status, total_taxa), and the figures that go with them."""
+
+    summary: DataFrame
+    coverage: Sequence[Row]
+    taxa: int
+    changed_taxa: int
+    statuses: int
+
+
 def quality_report(spark: SparkSession, source: str, store: str | None = None, *, out: str | None = None) -> DataFrame:
     """Assess whether the list can be published, and write the report with its worklists.
 
@@ -35,14 +46,14 @@ def quality_report(spark: SparkSession, source: str, store: str | None = None, *
     'PARTIAL'. Returns the nine of them.
     """
     workspace = Workspace(spark, source, store)
-    summary = assess_quality(workspace)
+    assessment = assess_quality(workspace)
     with workspace.change(out) as change:
-        export_quality_report(workspace, change, summary)
-    return summary
+        export_quality_report(change, assessment, workspace.table("checklist"))
+    return assessment.summary
 
 
-def assess_quality(workspace: Workspace) -> DataFrame:
-    """(assessment, result, status, total_taxa), from one scan for row counts and one for duplicates."""
+def assess_quality(workspace: Workspace) -> Assessment:
+    """Assess the list with one scan for all row counts and one for duplicates."""
     checklist, statuses, rules = workspace.table("checklist"), workspace.lookup("rli"), broken_rules()
     row_checks = {
         "orphan_status": F.isnotnull("rli_2020") & F.isnull("known_status"),
@@ -50,41 +61,45 @@ def assess_quality(workspace: Workspace) -> DataFrame:
         "invalid_change": rules["change_code"],
         **{name: F.isnotnull(column) for name, column in COVERAGE_CHECKS.items()},
     }
+    row_counts = row_checks | coverage_metrics() | {"changed": F.isnotnull("global_change")}
     value_checks = {name: F.col("column_name") == column for name, column in DUPLICATE_CHECKS.items()}
-    counts = count_conditions(decode(checklist, statuses, "rli_2020", code_id="known_status"), row_checks).union(
+    counts = count_conditions(decode(checklist, statuses, "rli_2020", code_id="known_status"), row_counts).union(
         count_conditions(repeated_values(checklist, UNIQUE_COLUMNS, MANDATORY_COLUMNS), value_checks)
     )
+    counts = materialise(counts.withColumn("pct", percent("matching", "total")).coalesce(1))
+    figures = {row.metric: row for row in counts.withColumnsRenamed({"name": "metric", "matching": "taxa"}).collect()}
 
-    is_coverage = F.col("name").isin(*COVERAGE_CHECKS)
-    faults, covered = F.col("matching"), percent("matching", "total")
+    is_coverage, faults, covered = F.col("name").isin(*COVERAGE_CHECKS), F.col("matching"), F.col("pct")
     coverage_status = F.when(covered == 100, "PASS").otherwise("PARTIAL")
-    summary = counts.select(
+    summary = counts.where(F.col("name").isin(*row_checks, *value_checks)).select(
         F.col("name").alias("assessment"),
         F.when(is_coverage, covered).otherwise(faults).alias("result"),
         F.when(is_coverage, coverage_status).when(faults == 0, "PASS").otherwise("FAIL").alias("status"),
-        checklist.agg(F.count("*")).scalar().alias("total_taxa"),
+        F.lit(figures["changed"].total).cast("bigint").alias("total_taxa"),
     )
-    return materialise(summary.coalesce(1))
+    coverage = [figures[metric] for metric in coverage_metrics()]
+    return Assessment(summary, coverage, figures["changed"].total, figures["changed"].taxa, statuses.count())
 
 
-def export_quality_report(workspace: Workspace, change: Change, summary: DataFrame) -> None:
-    """Add `quality_report.md`, `quality_summary.csv` and the worklists to a change."""
-    checklist, conditions = workspace.table("checklist"), gaps()
+def export_quality_report(
+    change: Change, assessment: Assessment, checklist: DataFrame, order: Sequence[str] = LIST_ORDER
+) -> None:
+    """Add `quality_report.md`, `quality_summary.csv` and the worklists to a change. A sorted list needs no `order`."""
+    conditions = gaps()
     for gap, file_name in LISTED_GAPS.items():
-        change.export(file_name, checklist.where(conditions[gap]), LIST_ORDER, ["taxon_id", *WORKLIST_COLUMNS])
-    change.export("quality_summary", summary)
-    document = _render(summary.collect(), coverage_by_period(checklist).collect(), workspace.codes("rli").count())
-    change.export_text("quality_report.md", document)
+        change.export(file_name, checklist.where(conditions[gap]), order, ["taxon_id", *WORKLIST_COLUMNS])
+    change.export("quality_summary", assessment.summary)
+    change.export_text("quality_report.md", _render(assessment))
 
 
-def _render(summary: Sequence[Row], coverage: Sequence[Row], statuses: int) -> str:
+def _render(assessment: Assessment) -> str:
     sections = [
         "# Checklist quality report",
-        f"{summary[0].total_taxa:,} taxa assessed. The status lookup has {statuses} entries.",
+        f"{assessment.taxa:,} taxa assessed. The status lookup has {assessment.statuses} entries.",
         "## Summary",
-        _markdown_table(summary, ["assessment", "result", "status"]),
+        _markdown_table(assessment.summary.collect(), ["assessment", "result", "status"]),
         "## Registry ids and red list statuses",
-        _markdown_table(coverage, ["metric", "taxa", "pct"]),
+        _markdown_table(assessment.coverage, ["metric", "taxa", "pct"]),
         "## Worklists",
         "\n".join(f"- `{file_name}.csv`" for file_name in LISTED_GAPS.values()),
     ]

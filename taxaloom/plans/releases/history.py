@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taxaloom import schemas
 from taxaloom.functions.columns import all_that_hold, first_that_holds
 from taxaloom.operators.comparison import change_events, state_spans
 from taxaloom.operators.joins import lookup
@@ -30,14 +31,21 @@ def release_snapshot(
     archived is left as it is. Returns the number of taxa in each snapshot.
     """
     workspace = Workspace(spark, source, store)
-    archive, day = workspace.table("checklist_archive"), F.lit(release_day(date_suffix))
-    if archive.where(F.col("archived_on") == day).isEmpty():
-        snapshot = align_to_schema(workspace.table("checklist").withColumn("archived_on", day), archive.schema)
-        with workspace.change() as change:
-            change.append("checklist_archive", snapshot)
+    add_snapshot(workspace, workspace.table("checklist"), date_suffix)
     return workspace.table("checklist_archive").groupBy("archived_on").agg(F.count("*").alias("taxa"))
 
 
+def add_snapshot(workspace: Workspace, outgoing: DataFrame, date_suffix: str) -> None:
+    """Commit a list to `checklist_archive`, which is begun if need be, unless the date is there already."""
+    name, day, schema = "checklist_archive", F.lit(release_day(date_suffix)), schemas.CHECKLIST_ARCHIVE
+    if workspace.has(name):
+        if not workspace.table(name).where(F.col("archived_on") == day).isEmpty():
+            return
+        schema = workspace.table(name).schema
+    with workspace.change() as change:
+        change.append(name, align_to_schema(outgoing.withColumn("archived_on", day), schema))
+
+
 def release_change_feed(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Derive the inserts, updates and deletes between consecutive releases, as the table `release_changes`.
 

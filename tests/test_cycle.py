@@ -1,14 +1,18 @@
 """A whole release, stopped and resumed."""
 
+import json
+
 import pytest
 
 from taxaloom.errors import IntegrityError
 from taxaloom.plans.cycle import curation_cycle
+from taxaloom.plans.releases.history import release_change_feed
+from taxaloom.sources.location import Location
 from taxaloom.sources.workspace import Workspace
 from tests.support import add, bag, delete, ids_of, numbered, read_export, write_source
 
 
-def test_a_release_that_is_held_back_resumes_without_repeating_a_step(spark, tmp_path, store):
+def test_a_release_resumes_after_a_stop_before_and_after_every_commit(spark, tmp_path, store, monkeypatch):
     sheet = [
         {"sheet_row": 2, "taxon_id": "a", "taxon_sort": "1", "taxon_name": "Red Wren"},
         {"sheet_row": 3, "taxon_id": "b", "taxon_sort": "2", "taxon_name": "Grey Owl"},
@@ -19,9 +23,25 @@ def test_a_release_that_is_held_back_resumes_without_repeating_a_step(spark, tmp
     source = write_source(tmp_path, checklist=[{"taxon_id": "old"}], edited_sheet=sheet, edit_requests=requests)
     out = tmp_path / "release"
 
-    with pytest.raises(IntegrityError, match="duplicate_name"):
-        curation_cycle(spark, source, store, out=str(out), strict=True)
-    assert not out.exists()
+    stops, write_text = set(), Location.write_text
+
+    def commit_with_stops(location: Location, text: str) -> None:
+        def stop_once(moment: str) -> None:
+            if "/commits/" in str(location):
+                commit = json.loads(text)
+                if (stop := (moment, *sorted(commit["tables"]), *sorted(commit["marks"]))) not in stops:
+                    stops.add(stop)
+                    raise InterruptedError
+
+        stop_once("before")
+        write_text(location, text)
+        stop_once("after")
+
+    monkeypatch.setattr(Location, "write_text", commit_with_stops)
+    for _ in range(12):
+        with pytest.raises(InterruptedError):
+            curation_cycle(spark, source, store, out=str(out))
+        assert not out.exists()
     edited = Workspace(spark, source, store).table("checklist")
 
     first, again = (curation_cycle(spark, source, store, out=str(out)) for _ in range(2))
@@ -41,3 +61,20 @@ def test_a_release_that_is_held_back_resumes_without_repeating_a_step(spark, tmp
         ("quality", "duplicate_name", 1),
         ("publish", "core_list", 3),
     }
+
+
+def test_strict_holds_back_a_list_that_fails_its_assessment(spark, tmp_path, store):
+    unnamed = [{"sheet_row": n, "taxon_id": str(n)} for n in (2, 3)]
+    source = write_source(tmp_path, checklist=[{"taxon_id": "old"}], edited_sheet=unnamed, edit_requests=[])
+    with pytest.raises(IntegrityError, match="duplicate_name"):
+        curation_cycle(spark, source, store, out=str(tmp_path / "release"), strict=True)
+    assert not (tmp_path / "release").exists()
+
+
+def test_two_releases_both_reach_the_change_feed(spark, tmp_path, store):
+    source, sheet = write_source(tmp_path, checklist=[{"taxon_id": "a"}], edit_requests=[]), tmp_path / "sheet.csv"
+    for date_suffix, ids in (("20260101", "a b"), ("20270101", "b c")):
+        sheet.write_text("\n".join(["taxon_id", *ids.split()]))
+        curation_cycle(spark, source, store, sheet_file=str(sheet), date_suffix=date_suffix)
+    changes = release_change_feed(spark, source, store).select("taxon_id", "operation")
+    assert bag(changes) == bag([("b", "insert"), ("a", "delete"), ("c", "insert")])

@@ -2,12 +2,18 @@
 
 import re
 
+import pytest
+
 from taxaloom.plans.atlas.matching import match_pass_rollup
 from taxaloom.plans.atlas.worklists import unmatched_name_worklist
-from taxaloom.plans.editing.additions import allocate_species_ids
+from taxaloom.plans.editing.additions import add_taxa_commit, allocate_species_ids
+from taxaloom.plans.editing.deletions import delete_taxa
+from taxaloom.plans.publishing.exports import export_extended_list
+from taxaloom.plans.publishing.package import publish_data_package
 from taxaloom.plans.publishing.status import extant_taxa_by_period
 from taxaloom.plans.quality.coverage import column_completeness
 from taxaloom.plans.releases.differences import version_row_diff
+from tests.measuring import measured
 from tests.support import executed_plan
 
 
@@ -39,3 +45,14 @@ def test_the_release_date_is_pushed_into_the_archive_scan(spark, sample):
 
 def test_a_worklist_is_cut_to_its_top_before_the_shuffle(spark, sample):
     assert re.search("WindowGroupLimit .* 20, Partial", final_plan(unmatched_name_worklist(spark, sample)))
+
+
+@pytest.mark.parametrize(
+    ("job", "most_scans", "most_shuffles"),
+    [(publish_data_package, 3, 9), (export_extended_list, 2, 3), (delete_taxa, 3, 8), (add_taxa_commit, 6, 20)],
+)
+def test_whole_jobs_keep_to_their_scans_and_shuffles(spark, sample, tmp_path, job, most_scans, most_shuffles):
+    with measured(spark, tmp_path) as work:
+        job(spark, sample).collect()
+    assert 0 < work.scans["checklist"] <= most_scans
+    assert work.shuffles <= most_shuffles

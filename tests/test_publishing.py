@@ -5,15 +5,22 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from taxaloom.errors import IntegrityError, MissingInput
 from taxaloom.plans.classification.summaries import change_class_report, change_totals, doubly_classified
+from taxaloom.plans.intake.restore import package_restore
 from taxaloom.plans.publishing import sql
 from taxaloom.plans.publishing.exports import export_change_table, export_extended_list
-from taxaloom.plans.publishing.package import publish_change_sidecar, publish_data_package, publish_sql_dump
+from taxaloom.plans.publishing.package import (
+    publish_change_sidecar,
+    publish_data_dictionary,
+    publish_data_package,
+    publish_sql_dump,
+)
 from taxaloom.plans.quality.coverage import quality_gap_lists
 from taxaloom.plans.quality.integrity import rule_violations
 from taxaloom.plans.quality.report import quality_report
 from taxaloom.sources.workspace import Workspace
-from tests.support import bag, ids_of, read_export, run_sql, write_source
+from tests.support import bag, ids_of, read_export, read_rows, run_sql, write_source
 
 
 @pytest.fixture
@@ -116,3 +123,75 @@ def test_rules_that_nothing_breaks_are_reported_as_zero(spark, tmp_path, store):
         "id_prefix": 1,
         "name_words": 0,
     }
+
+
+def test_dictionaries_describe_the_files_beside_them(spark, tmp_path, out):
+    checklist = [
+        {"taxon_id": "a", "taxon_level": "ssp", "is_coastal": 2, "notes": "", "rli_2020": 9},
+        {"taxon_id": "b", "taxon_level": "Sp ", "is_coastal": 7, "rli_2020": 0},
+        {"taxon_id": "c", "taxon_level": "ssp", "population": ""},
+    ]
+    source = write_source(tmp_path, checklist=checklist)
+    entries = {(row.dataset, row.field): row for row in publish_data_dictionary(spark, source).collect()}
+    assert len(entries) == 23 and all(row.description for row in entries.values())
+    expected = {
+        ("core", "taxonLevel"): (3, "text", 3, "Sp |ssp"),
+        ("core", "order"): (10, "text", 0, None),
+        ("core", "notes"): (12, "text", 1, None),
+        ("core", "birdGroup"): (13, "text", 0, None),
+        ("core", "population"): (14, "text", 1, ""),
+        ("core", "isCoastal"): (15, "text", 1, "Facultative"),
+        ("core", "rli2020"): (19, "integer", 2, None),
+        ("core", "rliStatusDesc"): (20, "text", 1, None),
+        ("status_lookup", "id"): (1, "integer", 6, None),
+    }
+    assert {key: entries[key][2:6] for key in expected} == expected
+
+    publish_data_package(spark, source, out=str(out))
+    for name in ("core_list", "status_lookup"):
+        fields = [row["field"] for row in read_export(out / f"{name}_dictionary.csv")]
+        assert fields == list(read_export(out / f"{name}.csv")[0])
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_package_restores_all_that_it_publishes(spark, request, tmp_path, store, out, tables):
+    source = request.getfixturevalue(tables)
+    publish_data_package(spark, source, out=str(out))
+    restored = package_restore(spark, str(tmp_path), store, package=str(out))
+
+    originals = read_rows(source, "checklist")
+    divided = {row["sp_id"] for row in originals if row["taxon_level"] == "ssp"} - {None}
+    for row in originals:
+        population = row["population"] or ""
+        row["is_core"] = None if "Extinct" in population or population == "Failed introduction" else 1
+        row["ssp_required"] = 1 if row["is_ultrataxon"] is None and row["sp_id"] not in divided else None
+        row["global_change_note"] = None if row["global_change"] is None else row["global_change_note"]
+        row["global_change"] = row["global_change"] if row["global_change"] in (0, 0.5, 1) else None
+        row["is_coastal"] = row["is_coastal"] if row["is_coastal"] in (1, 2) else None
+        row.update({name: None for name, cell in row.items() if cell == "" and name != "taxon_id"})
+    assert bag(restored) == bag(tuple(row[name] for name in restored.columns) for row in originals)
+
+    workspace = Workspace(spark, str(tmp_path), store)
+    unknown = {str(row["rli_2020"]) for row in originals if row["rli_2020"] not in (None, *range(6))}
+    assert {row.orphan_value for row in workspace.table("unknown_status_codes").collect()} == unknown
+    assert bag(workspace.codes("rli")) == bag(Workspace(spark, source).codes("rli"))
+
+
+def test_a_package_with_a_repeated_id_or_a_missing_file_restores_nothing(spark, tmp_path, store, out):
+    source = write_source(tmp_path, checklist=[{"taxon_id": "a"}] * 2)
+    publish_data_package(spark, source, out=str(out))
+    with pytest.raises(IntegrityError, match="repeated in 1"):
+        package_restore(spark, source, store, package=str(out))
+    publish_change_sidecar(spark, source, out=str(tmp_path / "partial"))
+    with pytest.raises(MissingInput, match="core_list"):
+        package_restore(spark, source, store, package=str(tmp_path / "partial"))
+    assert Workspace(spark, source, store).stored_tables == []
+
+
+def test_the_sql_dump_declares_its_keys(spark, tmp_path, out):
+    publish_sql_dump(spark, write_source(tmp_path, checklist=[{"taxon_id": "a"}]), out=str(out))
+    inserts = "".join(part.read_text() for part in (out / "core_list.sql").glob("part-*"))
+    database = duckdb.connect().execute((out / "schema.sql").read_text() + inserts)
+    assert '"taxon_sort", "is_ultrataxon"' in inserts
+    with pytest.raises(duckdb.ConstraintException):
+        database.execute(inserts)

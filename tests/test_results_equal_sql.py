@@ -26,7 +26,7 @@ from taxaloom.plans.releases import differences, history, identity
 from taxaloom.plans.releases import sql as releases_sql
 from taxaloom.streaming import atlas, curation
 from taxaloom.streaming import sql as streaming_sql
-from tests.support import assert_equals_sql, executed_plan
+from tests.support import UNSCALABLE, assert_equals_sql, executed_plan
 
 STATEMENTS = {
     matching.atlas_name_match: atlas_sql.ATLAS_NAME_MATCH,
@@ -44,7 +44,6 @@ STATEMENTS = {
     summaries.doubly_classified: classification_sql.DOUBLY_CLASSIFIED,
     summaries.review_audit_counts: classification_sql.REVIEW_AUDIT_COUNTS,
     additions.add_taxa_dry_run: editing_sql.ADD_TAXA_DRY_RUN,
-    additions.add_taxa_commit: editing_sql.ADD_TAXA_COMMIT,
     additions.allocate_species_ids: editing_sql.ALLOCATE_SPECIES_IDS,
     deletions.delete_taxa: editing_sql.DELETE_TAXA,
     flags.derived_flags_refresh: editing_sql.DERIVED_FLAGS_REFRESH,
@@ -117,19 +116,22 @@ STATEMENTS = {
 
 # These are checked against brute force, exact counts or held-out labels, in tests of their own.
 WITHOUT_SQL = {
+    "add_taxa_commit",
     "approx_list_overlap",
     "approx_name_counts",
     "change_class_predict",
     "curation_cycle",
+    "edit_audit_trail",
     "fuzzy_name_candidates",
     "learned_name_link",
     "list_csv_load",
+    "package_restore",
+    "publish_data_dictionary",
+    "species_split_lump_map",
     "stream_edit_apply",
+    "write_rules_enforce",
 }
 
-# Plan steps that compare all pairs, call Python row by row, or sort a window's whole input in one task.
-UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
-
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def source(request) -> str:
@@ -137,7 +139,7 @@ def source(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, source, request):
+def comparisons(spark, source, request, written_plans_scale):
     """The selected comparisons, run a few at a time since jobs this small leave most cores idle."""
 
     def compare(job) -> None:
