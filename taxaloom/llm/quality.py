@@ -24,26 +24,31 @@ SKETCH_ACCURACY = 1000
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two statistics. `margin` is the least distance of a fence from its quartile, for uniform peers."""
+    """A ratio of two statistics.
+
+    `margin` is the least distance of a fence from its quartile, for peers that are all alike. `damping` is added to the
+    denominator, so that a short text isn't condemned for, say, a header that is also its footer.
+    """
 
     name: str
     numerator: str
     denominator: str
     margin: float
+    damping: int = 0
     two_sided: bool = False
 
     @property
     def value(self) -> Column:
-        """The ratio, or null for a text without words."""
-        return F.try_divide(self.numerator, self.denominator)
+        """The ratio, or null if there is nothing to divide by."""
+        return F.try_divide(self.numerator, F.col(self.denominator) + self.damping)
 
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", margin=2.0, two_sided=True),
     Signal("symbols", "n_symbols", "n_words", margin=0.15),
     Signal("capitals", "n_capitals", "word_chars", margin=0.25),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", margin=0.35),
-    Signal("repeated_words", "n_repeat_words", "n_words", margin=0.3),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", margin=0.35, damping=2),
+    Signal("repeated_words", "n_repeat_words", "n_words", margin=0.3, damping=50),
 )
 
 

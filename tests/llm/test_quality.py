@@ -59,6 +59,14 @@ def test_base_rules_at_their_limits(spark):
     ]
 
 
+def test_a_short_text_may_repeat_its_header_but_a_long_one_not_half_its_body(spark):
+    rng = random.Random(4)
+    texts = ["{0}\n{1}\n{0}".format(prose(rng, WORDS, 13 * times), prose(rng, WORDS, 30 * times)) for times in (1, 20)]
+    texts += [prose(rng, WORDS, 100) for _ in range(60)]
+    judged = judge_quality(frame(spark, ((n, text, "en", "web") for n, text in enumerate(texts)), SCHEMA))
+    assert bag(judged.where("NOT kept").select("doc_id", "reasons")) == bag([(1, "repeated_words")])
+
+
 def test_filtering_keeps_odd_rows_and_all_columns(spark):
     good = prose(random.Random(3), WORDS, 80)
     kept = [(1, good, "en", "web"), (1, good, "en", "web"), (None, good, None, None)]
