@@ -21,6 +21,7 @@ from taxaloom.plans.atlas.names import (
 )
 from taxaloom.plans.releases.versions import Releases
 from taxaloom.sources.readers import read_harvest
+from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Workspace
 
 PASS_COLUMNS = {
@@ -40,7 +41,7 @@ def atlas_name_match(
     record's match and the pass that found it.
     """
     workspace = Workspace(spark, source, store)
-    records = read_harvest(spark, harvest_file) if harvest_file else workspace.table("atlas_records")
+    records = materialise(read_harvest(spark, harvest_file)) if harvest_file else workspace.table("atlas_records")
     with workspace.change() as change:
         change.replace("atlas_matches", match_records(records, workspace.table("checklist")))
     return workspace.table("atlas_matches").select("record_id", "loaded_at", *MATCH_COLUMNS)

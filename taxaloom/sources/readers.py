@@ -46,11 +46,14 @@ def read_csv(
     return reader.option("enforceSchema", not header).schema(schema).csv(path)
 
 
-def read_csv_as_text(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
+def read_csv_as_text(
+    spark: SparkSession, path: str, position: str | None = None, *, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files with a header, every cell as text.
 
     Untitled columns become `unnamed_<place>`, and of columns with one title the first is kept.
     `position` names a column to add with each row's number as a spreadsheet shows it, from 2.
+    With `multi_line`, cells may hold line breaks, but each file is then parsed by a single task.
     """
     first = _csv_reader(spark, path).csv(path).first()
     if first is None:
@@ -61,7 +64,8 @@ def read_csv_as_text(spark: SparkSession, path: str, position: str | None = None
     comparable = titles == found and len({title.lower() for title in titles}) == len(titles)
     places = [f"_c{place}" for place in range(len(titles))]
     schema = StructType([StructField(name, StringType()) for name in (titles if comparable else places)])
-    cells = _csv_reader(spark, path).options(header=True, enforceSchema=not comparable).schema(schema).csv(path)
+    reader = _csv_reader(spark, path).options(header=True, enforceSchema=not comparable, multiLine=multi_line)
+    cells = reader.schema(schema).csv(path)
     if position is None:
         return with_headers(cells, titles)
     numbered = _in_file_order(cells.toDF(*places), position)
@@ -75,8 +79,13 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_harvest(spark: SparkSession, path: str) -> DataFrame:
-    """Read an atlas download (CSV) as atlas records. Columns beyond the declared ones follow as text."""
-    harvest = read_csv_as_text(spark, path)
+    """Read an atlas download (CSV) as atlas records. Columns beyond the declared ones follow as text.
+
+    Unless some line leaves a quote open, a large file is split over many tasks.
+    """
+    _require(spark, path)
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    harvest = read_csv_as_text(spark, path, multi_line=not open_quotes.isEmpty())
     names = [ATLAS_HEADER_ALIASES.get(name, name) for name in map(snake_header, harvest.columns)]
     harvest = with_headers(harvest, names)
     others = [field for field in harvest.schema if field.name not in schemas.ATLAS_RECORDS.names]

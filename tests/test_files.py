@@ -108,3 +108,11 @@ def test_a_harvest_gets_plain_names_and_declared_types(spark, file_with):
     (record,) = readers.read_harvest(spark, file_with(content)).collect()
     assert (record.record_id, record.loaded_at, record.provider) == (5, datetime(2024, 1, 2, 3), None)
     assert (record.species_name, record.taxonomic_order, record.basis) == ("Aus alba", "Aformes", "x")
+
+
+@pytest.mark.parametrize(("name", "splittable"), [("Aus, alba", True), ("Aus\nalba", False)])
+def test_a_harvest_is_split_over_tasks_unless_a_cell_spans_lines(spark, file_with, configure, name, splittable):
+    configure({"spark.sql.files.maxPartitionBytes": 500})
+    harvest = readers.read_harvest(spark, file_with("recordID,scientificName\n" + f'5,"{name}"\n' * 100))
+    assert [record.species_name for record in harvest.collect()] == [name] * 100
+    assert (harvest.rdd.getNumPartitions() > 1) == splittable
