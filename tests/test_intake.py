@@ -159,8 +159,8 @@ def test_importing_the_global_list_from_its_file(spark, source, store, tmp_path)
         ("unnamed_7", "extra_unnamed_7", "numeric"),
     ]
     assert sorted(map(tuple, Workspace(spark, source, store).table("global_list_typed").collect())) == [
-        (1, "Red Wren", "b", Decimal("-12.25"), 1e40, None),
-        (2, "007", "b", None, 1.0, None),
+        (1, "Red Wren", "b", Decimal("-12.25"), None, None, "9" * 40),
+        (2, "007", "b", None, Decimal(1), None, None),
     ]
 
 

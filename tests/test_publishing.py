@@ -174,7 +174,8 @@ def test_a_package_restores_all_that_it_publishes(spark, request, tmp_path, stor
     workspace = Workspace(spark, str(tmp_path), store)
     unknown = {str(row["rli_2020"]) for row in originals if row["rli_2020"] not in (None, *range(6))}
     assert {row.orphan_value for row in workspace.table("unknown_status_codes").collect()} == unknown
-    assert bag(workspace.codes("rli")) == bag(Workspace(spark, source).codes("rli"))
+    published = Workspace(spark, source).codes("rli").selectExpr("string(int(code_id))", "code", "description")
+    assert bag(workspace.codes("rli")) == bag(published)
 
 
 def test_a_package_with_a_repeated_id_or_a_missing_file_restores_nothing(spark, tmp_path, store, out):
