@@ -55,17 +55,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         raise ValueError("min_bytes must be positive")
     spark = docs.sparkSession
     ship_library(spark)
-    doc_id = F.col("doc_id").cast("long")
-    owner = F.coalesce(doc_id, F.xxhash64(text_bytes())).alias("owner")
-    owned = docs.select(owner, doc_id, text_bytes().alias("text"), F.struct("*").alias("row"))
+    doc_id, text = F.col("doc_id").cast("long"), text_bytes().alias("text")
+    owner = F.coalesce(doc_id, F.xxhash64("text")).alias("owner")
+    owned = docs.select(owner, "doc_id", "text", F.struct("*").alias("row"))
     version = F.hash("doc_id", "text").cast("long").bitwiseAND(0xFFFFFFFF)
 
-    shared = store(_shared_anchors(owned.select("owner", "text"), total_bytes(docs), min_bytes))
+    shared = store(_shared_anchors(owned.select("owner", text), total_bytes(docs), min_bytes))
     passages = shared.agg(F.sum("n_anchors")).first()[0] or 0
     shards, homes = Route.sized(spark, passages, PASSAGES_PER_SHARD), Route.sized(spark, passages, ANCHORS_PER_SHARD)
     priority = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max))
     suspects = owned.join(shared, "owner").select(
-        "owner", version.alias("version"), priority.alias("priority"), "text", "anchors"
+        "owner", version.alias("version"), priority.alias("priority"), text, "anchors"
     )
     dealt = suspects.mapInArrow(partial(_deal_passages, shards, min_bytes), PARCELS)
     found = _sift_shards(dealt, shards, homes, partial(_sift_passages, min_bytes))
@@ -76,11 +76,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     marked = marked.withColumn("removed_spans", F.coalesce(own_spans, F.array()))
     added = {
         "removed_spans": F.col("removed_spans"),
-        "kept_bytes": F.arrow_udf(_kept_bytes, "binary")("text", "removed_spans"),
-        "kept_text": F.arrow_udf(_kept_text, "string")("text", "removed_spans"),
+        "kept_bytes": F.arrow_udf(_kept_bytes, "binary")(text_bytes(), "removed_spans"),
+        "kept_text": F.arrow_udf(_kept_text, "string")(text_bytes(), "removed_spans"),
     }
-    carried = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return marked.select(*carried, *(column.alias(name) for name, column in added.items()))
+    # Where no other column is wanted, both joins then need the same, and Spark shuffles the texts only once.
+    carried = {name: F.col(name) if name in ("doc_id", "text") else F.col("row")[name] for name in docs.columns}
+    columns = {name: column for name, column in carried.items() if name.lower() not in added} | added
+    return marked.select(*(column.alias(name) for name, column in columns.items()))
 
 
 @dataclass(frozen=True)
