@@ -67,6 +67,12 @@ def row_numbers(rows: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def grouping_order(values: np.ndarray) -> np.ndarray:
+    """A permutation that brings equal values together and otherwise keeps their order."""
+    codes, distinct = pd.factorize(values)
+    return np.argsort(codes.astype(np.min_scalar_type(len(distinct))), kind="stable")
+
+
 def first_appearances(numbers: np.ndarray) -> np.ndarray:
     """Whether each of the `row_numbers` appears for the first time."""
     return changes(np.maximum.accumulate(numbers))

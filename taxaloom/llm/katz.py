@@ -28,8 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaloom.llm.arrays import bounds_of, expand, look_up_rows, scramble, sum_rows
-from taxaloom.llm.parcels import PARCELS, Chunks, Route, compress, decompress, pack, receive, store, unpack
+from taxaloom.llm.arrays import bounds_of, expand, grouping_order, look_up_rows, scramble, sum_rows
+from taxaloom.llm.parcels import PARCELS, Chunks, Route, compress, decompress, pack, receive, records, store, unpack
 from taxaloom.llm.texts import Words, as_list, blocks, text_bytes, total_bytes, word_hashes
 from taxaloom.sources.location import Location
 from taxaloom.sources.scratch import ship_library
@@ -38,6 +38,7 @@ from taxaloom.sources.scratch import ship_library
 ONE = 1 << 16
 
 TEXT_BYTES_PER_PARTITION = 8 << 20
+TOKENS_AT_A_TIME = 1 << 16
 
 # The commonest words of a sample get short codes, and their n-grams are spread over all partitions. This bounds what is
 # broadcast and decides how the tables are laid out. It has no effect on any count or score.
@@ -68,9 +69,8 @@ class Layout:
         return np.append([_END, _START], np.where(rank >= 0, rank + _FIRST_WORD, hashes | np.iinfo(np.int64).min))
 
     def send(self, grams: np.ndarray, values: list[np.ndarray], role: int) -> pa.RecordBatch:
-        """Address rows by n-gram. An n-gram lies with its suffixes, except for a common word on its own."""
-        key = grams[-1] if len(grams) == 1 else grams[-1] + scramble(grams[-2] + 1) * (grams[-1] >= 0)
-        partition = scramble(key) % self.partitions.addresses
+        """Address rows by n-gram."""
+        partition = _partition_of(grams, self.partitions.addresses)
         return self.partitions.pack(np.vstack([grams, *values]), partition, 3 * len(grams) + role)
 
     @cached_property
@@ -143,9 +143,9 @@ class KatzModel:
         way_back = Route.sized(spark, coded.count(), 1)
         asked = self.counts.unionByName(self.contexts).unionByName(requests)
         answers = store(way_back.deliver(receive(asked, partial(_answer, self.layout.order, way_back), PARCELS)))
-        order, statistics = self.layout.order, self.statistics
+        evaluate = partial(_score_block, self.layout.order, self.layout.partitions.addresses, self.statistics)
         paired = coded.groupBy("address").cogroup(answers.groupBy("address"))
-        scores = paired.applyInArrow(lambda block, found: _score_block(order, statistics, block, found), _SCORES)
+        scores = paired.applyInArrow(lambda block, found: evaluate(block, found), _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def save(self, folder: str) -> None:
@@ -182,6 +182,12 @@ def good_turing(grams_seen: dict[int, int], max_discounted: int) -> list[float]:
     return [0, *(count - 0.5 for count in range(1, max_discounted + 1))]
 
 
+def _partition_of(grams: np.ndarray, partitions: int) -> np.ndarray:
+    """An n-gram lies with its suffixes, except for a common word on its own."""
+    key = grams[-1] if len(grams) == 1 else grams[-1] + scramble(grams[-2] + 1) * (grams[-1] >= 0)
+    return scramble(key) % partitions
+
+
 def _common_words(texts: DataFrame, size: int) -> np.ndarray:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -307,8 +313,10 @@ def _decode_block(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _request(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (block for batch in batches for block in batch.to_pylist()):
+    """Ask for each block's n-grams. They are numbered partition by partition, so the numbers compress to nothing."""
+    for block in records(batches):
         for grams, _ in _distinct_grams(*_decode_block(block, layout.order), layout.order):
+            grams = grams.take(grouping_order(_partition_of(grams, layout.partitions.addresses)), axis=1)
             yield layout.send(grams, [np.full(grams.shape[1], block["address"]), np.arange(grams.shape[1])], _REQUESTS)
 
 
@@ -326,42 +334,40 @@ def _answer(order: int, way_back: Route, _: int, chunks: Chunks) -> Iterator[pa.
         yield way_back.pack(np.vstack([number, *(look_up_rows(table, grams) for table in stored)]), block, length)
 
 
-def _score_block(order: int, statistics: Statistics, stored: pa.Table, answers: pa.Table) -> pa.Table:
+def _score_block(order: int, partitions: int, statistics: Statistics, stored: pa.Table, answers: pa.Table) -> pa.Table:
     (block,) = stored.to_pylist()
     codes, stream = _decode_block(block, order)
-    tokens = np.flatnonzero(stream != _START)
-    ending_here, found = {}, {}
+    ending_here, asked_for, found = {}, {}, {}
     for length, (grams, ending_here[length]) in enumerate(_distinct_grams(codes, stream, order), start=1):
+        asked_for[length] = grouping_order(_partition_of(grams, partitions))
         found[length] = np.zeros((1 if length == order else 4, grams.shape[1]), dtype=np.int64)
     for length, rows in unpack(answers.to_batches()):
-        found[length][:, rows[0]] = rows[1:]
-
-    def counts(length: int) -> np.ndarray:
-        return found[length][0, ending_here[length][tokens]]
+        found[length][:, asked_for[length][rows[0]]] = rows[1:]
 
-    def probability(length: int) -> tuple[np.ndarray | float, np.ndarray | int]:
+    def probability(tokens: np.ndarray, length: int) -> tuple[np.ndarray | float, np.ndarray | int]:
         """P of each token given the `length - 1` tokens before it, and the total of that context."""
         if length == 0:
             return 1 / statistics.unseen_words, 1
-        backed_off, shorter_total = probability(length - 1)
+        backed_off, shorter_total = probability(tokens, length - 1)
         if length == 1:
             total, kept, covered = statistics.tokens, ONE * statistics.tokens - statistics.freed_unigram_mass, 0
         else:
             total, kept, covered = found[length - 1][1:].take(ending_here[length - 1][tokens - 1], axis=1)
         total = ONE * (total + (kept == ONE * total))
         weight = (total - kept) / total * (shorter_total / (shorter_total - covered))
-        seen = statistics.discount(length, counts(length))
+        seen = statistics.discount(length, found[length][0, ending_here[length][tokens]])
         return np.where(seen > 0, seen / total, weight * backed_off), total
 
-    n_tokens = np.array(block["n_words"]) + 1
-    per_text = partial(np.bincount, expand(n_tokens)[0])
+    tokens, n_tokens = np.flatnonzero(stream != _START), np.array(block["n_words"]) + 1
+    runs = np.array_split(tokens, len(tokens) // TOKENS_AT_A_TIME + 1)
+    per_text, word_counts = partial(np.bincount, expand(n_tokens)[0]), found[1][0, ending_here[1][tokens]]
     smoothed_total = statistics.tokens + 0.5 * (statistics.distinct_tokens + 1)
     return pa.table(
         {
             "doc_id": pa.array(block["doc_ids"], pa.int64()),
             "n_tokens": n_tokens,
-            "n_known": per_text(counts(1) > 0).astype(np.int64),
-            "unigram_score": per_text(np.log10((counts(1) + 0.5) / smoothed_total)),
-            "score": per_text(np.log10(probability(order)[0])),
+            "n_known": per_text(word_counts > 0).astype(np.int64),
+            "unigram_score": per_text(np.log10((word_counts + 0.5) / smoothed_total)),
+            "score": per_text(np.concatenate([np.log10(probability(run, order)[0]) for run in runs])),
         }
     )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaloom.llm.arrays import changes
+from taxaloom.llm.arrays import changes, grouping_order
 from taxaloom.session import shuffle_partitions
 from taxaloom.sources.scratch import materialise, prompt_shuffle_cleanup
 
@@ -29,7 +29,7 @@ PARCELS = "address long, kind long, width long, size long, cells binary"
 MAX_FAN_OUT = 2048
 
 # A receiver gets its rows in chunks of about this size, unpacked.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 16 << 20
 
 Chunks = Iterator[tuple[int, np.ndarray]]
 Receiver = Callable[[int, Chunks], Iterator[pa.RecordBatch]]
@@ -72,7 +72,7 @@ class Route:
 
 def pack(rows: np.ndarray, address: np.ndarray, kind: int) -> pa.RecordBatch:
     """One parcel for each address, with its rows in their given order."""
-    order = np.argsort(address, kind="stable")
+    order = grouping_order(address)
     rows, address = rows.take(order, axis=1), address[order]
     bounds = np.append(np.flatnonzero(changes(address)), len(address))
     cells = pa.array([compress(rows[:, start:end]) for start, end in pairwise(bounds)], pa.binary())
@@ -87,8 +87,8 @@ def receive(parcels: DataFrame, receiver: Receiver, schema: str, *lane: Column)
     """
 
     def each_address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for address, records in groupby(_records(batches), itemgetter("address")):
-            yield from receiver(address, _chunks(records))
+        for address, arrived in groupby(records(batches), itemgetter("address")):
+            yield from receiver(address, _chunks(arrived))
 
     sorted_parcels = parcels.repartition("address", *lane).sortWithinPartitions("address", "kind")
     return sorted_parcels.mapInArrow(each_address, schema)
@@ -96,7 +96,15 @@ def receive(parcels: DataFrame, receiver: Receiver, schema: str, *lane: Column)
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Chunks:
     """The (kind, rows) in batches of parcels, whatever their addresses."""
-    return _chunks(_records(batches))
+    return _chunks(records(batches))
+
+
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches, copied out one at a time since each may be large."""
+    for batch in batches:
+        names = batch.schema.names
+        for cells in zip(*batch.columns):
+            yield {name: cell.as_py() for name, cell in zip(names, cells)}
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -117,15 +125,10 @@ def decompress(cells: bytes, width: int, size: int) -> np.ndarray:
     return np.stack(list(planes.reshape(width, 8, size).transpose(1, 0, 2)), axis=-1).view("<i8").reshape(width, size)
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _chunks(records: Iterable[dict]) -> Chunks:
-    for kind, parcels in groupby(records, itemgetter("kind")):
+def _chunks(parcels: Iterable[dict]) -> Chunks:
+    for kind, alike in groupby(parcels, itemgetter("kind")):
         held, size = [], 0
-        for parcel in parcels:
+        for parcel in alike:
             held.append(decompress(parcel["cells"], parcel["width"], parcel["size"]))
             size += held[-1].nbytes
             if size >= CHUNK_BYTES:
