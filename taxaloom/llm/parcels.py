@@ -55,7 +55,7 @@ class Route:
         """Pass packed parcels through the relays, if any, after which each bears its final address."""
         reach = self.fan_out
         while reach < self.addresses:
-            lane = F.pmod(F.hash("cells"), math.ceil(self.addresses / reach))
+            lane = reach * F.pmod(F.xxhash64("cells"), math.ceil(self.addresses / reach))
             reach *= self.fan_out
             parcels = receive(parcels, partial(self._relay, reach), PARCELS, lane)
         return parcels
@@ -80,18 +80,20 @@ def pack(rows: np.ndarray, address: np.ndarray, kind: int) -> pa.RecordBatch:
     return pa.record_batch({"address": address[bounds[:-1]], **constants, "size": np.diff(bounds), "cells": cells})
 
 
-def receive(parcels: DataFrame, receiver: Receiver, schema: str, *lane: Column) -> DataFrame:
+def receive(parcels: DataFrame, receiver: Receiver, schema: str, lane: Column | int = 0) -> DataFrame:
     """Call `receiver` with each address and a stream of its (kind, rows), the kinds ascending.
 
-    With a `lane`, an address is split over several calls.
+    Addresses are dealt to the tasks in turn, since hashing so few would load them unevenly. Parcels of one address with
+    different values of `lane` may go to different calls.
     """
 
     def each_address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for address, arrived in groupby(records(batches), itemgetter("address")):
             yield from receiver(address, _chunks(arrived))
 
-    sorted_parcels = parcels.repartition("address", *lane).sortWithinPartitions("address", "kind")
-    return sorted_parcels.mapInArrow(each_address, schema)
+    tasks = shuffle_partitions(parcels.sparkSession)
+    dealt = parcels.repartitionById(tasks, F.pmod(F.col("address") + lane, tasks).cast("int"))
+    return dealt.sortWithinPartitions("address", "kind").mapInArrow(each_address, schema)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Chunks:

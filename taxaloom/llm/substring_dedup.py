@@ -24,7 +24,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaloom.llm.arrays import bounds_of, changes, distinct_rows, expand, rolling_hashes, row_numbers, scramble
+from taxaloom.llm.arrays import (
+    bounds_of,
+    changes,
+    distinct_rows,
+    expand,
+    grouping_order,
+    rolling_hashes,
+    row_numbers,
+    scramble,
+)
 from taxaloom.llm.parcels import PARCELS, Chunks, Route, receive, store
 from taxaloom.llm.prefix_free import share_prefix, suffix_order
 from taxaloom.llm.texts import as_list, blocks, text_bytes, total_bytes
@@ -195,9 +204,8 @@ def _deal_passages(shards: Route, min_bytes: int, batches: Iterator[pa.RecordBat
         listed = listed_for << 32 | block["anchors"].flatten().to_numpy().view(np.uint32)
         shared = np.flatnonzero(pd.Index(passages.text << 32 | passages.anchor & 0xFFFFFFFF).isin(listed))
         windows = sliding_window_view(np.pad(passages.data, (0, width)), width)
-        shard = passages.anchor[shared] % shards.addresses
-        portion = shard % min(shards.addresses, len(shared) // (2 * PASSAGES_PER_SHARD) + 1)
-        for chosen in (shared[portion == number] for number in np.unique(portion)):
+        shared = shared[grouping_order(passages.anchor[shared])]
+        for chosen in (shared[at : at + PASSAGES_PER_SHARD] for at in range(0, len(shared), PASSAGES_PER_SHARD)):
             text, strings, anchor = passages.text[chosen], passages.strings[chosen], passages.anchor[chosen]
             content = windows[passages.start_in_data[chosen]] * (np.arange(width) < strings[:, None] + min_bytes - 1)
             owner, version, priority = (block[name].to_numpy()[text] for name in ("owner", "version", "priority"))
