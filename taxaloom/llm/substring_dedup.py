@@ -29,6 +29,7 @@ from taxaloom.llm.arrays import (
     changes,
     distinct_rows,
     expand,
+    first_appearances,
     grouping_order,
     rolling_hashes,
     row_numbers,
@@ -223,6 +224,22 @@ def _sift_passages(min_bytes: int, rows: np.ndarray) -> tuple[np.ndarray, np.nda
     rows = distinct_rows(rows, _PRIORITY)
     if not rows.size:
         return rows[:4], rows
+    # A periodic text has the same passage over and over, and all of them fare alike.
+    alike = row_numbers(rows[_STRINGS:])
+    passage, offset, removed = _judge_strings(min_bytes, rows[:, first_appearances(alike)])
+    per_passage = partial(np.bincount, minlength=passage[-1] + 1)
+
+    runs = np.flatnonzero(changes(removed) | (offset == 0))
+    firsts, counts = runs[removed[runs]], np.diff(runs, append=len(removed))[removed[runs]]
+    row, nth_run = expand(per_passage(passage[firsts])[alike])
+    run = np.searchsorted(passage[firsts], alike[row]) + nth_run
+    starts = rows[_START, row] + offset[firsts[run]]
+    spans = np.vstack([rows[:_START, row], starts, starts + counts[run] + min_bytes - 1])
+    return _merge_spans(spans), rows[:, per_passage(passage[~removed])[alike] > 0]
+
+
+def _judge_strings(min_bytes: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each string of the passages: its passage, its offset there, and whether an earlier document has it too."""
     lengths = rows[_STRINGS] + min_bytes - 1
     content, bounds = np.ascontiguousarray(rows[_BYTES:].T, dtype="<i8").view(np.uint8), bounds_of(lengths)
     data = content[np.arange(content.shape[1]) < lengths[:, None]]
@@ -234,12 +251,7 @@ def _sift_passages(min_bytes: int, rows: np.ndarray) -> tuple[np.ndarray, np.nda
     priority = rows[_PRIORITY][passage[order]]
     removed = np.empty(len(order), dtype=bool)
     removed[order] = priority > np.minimum.reduceat(priority, np.flatnonzero(leads))[np.cumsum(leads) - 1]
-
-    runs = np.flatnonzero(changes(removed) | (offset == 0))
-    firsts, counts = runs[removed[runs]], np.diff(runs, append=len(removed))[removed[runs]]
-    owner, version, start = rows[:_STRINGS, passage[firsts]]
-    spans = np.stack([owner, version, start + offset[firsts], start + offset[firsts] + counts + min_bytes - 1])
-    return _merge_spans(spans), rows[:, np.bincount(passage[~removed], minlength=len(lengths)) > 0]
+    return passage, offset, removed
 
 
 def _merge_spans(spans: np.ndarray) -> np.ndarray:

@@ -83,6 +83,12 @@ def test_a_third_of_the_rows_may_be_copies_and_pass_through_relays(spark, monkey
     assert_exact(spark, [*rows, (5000, long), (5001, long[::2] + long[1000:-1000])], 50)
 
 
+def test_very_long_periodic_texts(spark):
+    rows = [(1, "a" * 4_000_000), (2, "ab" * 30), (3, "a" * 3_000_000 + "x" + "ba" * 1_000_000 + "y")]
+    cut = remove_repeats(frame(spark, rows)).select("doc_id", "removed_spans").collect()
+    assert dict(cut) == {1: [], 2: [], 3: [(0, 3_000_000), (3_000_001, 5_000_001)]}
+
+
 def test_kept_text_has_no_broken_character_and_other_columns_stay(spark):
     shared = "".join(map(str, range(40)))
     cut = remove_repeats(with_clashes(frame(spark, [(1, f"{shared}é"), (2, f"{shared}è tail")]), "kept_text"))
