@@ -117,10 +117,10 @@ def archive_and_replace(
     """Replace the live list by the edited sheet, keeping the old list as `checklist_<date_suffix>`.
 
     The archive goes to the store `backup`, or to the main store if none is given or it cannot be written.
-    A date is applied once: running it again, or after a stop, only completes what is missing. A file
-    is refused if a listed taxon would be lost only because its row is quarantined. With `strict`,
-    a row that cannot be staged or breaks a rule of the list fails the job with nothing written. Returns the
-    archive and the live list as they stand afterwards.
+    A date is applied once: running it again, or after a stop, only completes what is missing. A file is
+    refused if a listed taxon would be lost only because its row is quarantined. With `strict`, a row that
+    cannot be staged or breaks a rule of the list fails the job with nothing written. Returns the archive
+    and the live list as they stand afterwards.
     """
     workspace = Workspace(spark, source, store)
     replace_list(workspace, sheet_file, date_suffix, backup, strict)

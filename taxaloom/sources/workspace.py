@@ -26,7 +26,7 @@ from taxaloom.errors import MissingInput, WriteConflict
 from taxaloom.functions.columns import all_of
 from taxaloom.sources.csv_writer import write_csv
 from taxaloom.sources.location import Location
-from taxaloom.sources.scratch import MAX_BROADCAST_BYTES, join_table, new_scratch_path
+from taxaloom.sources.scratch import MAX_BROADCAST_BYTES, join_table, materialise, new_scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -163,9 +163,9 @@ class Change:
         outgrown = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(folders))
         if merged := folders[outgrown:]:
             recent = _read_stored(workspace, {**self._commit["tables"][name], "folders": merged})
-            rows = _newest_wins([recent, rows], keys)
+            rows = _newest_wins([recent, materialise(rows)], keys)
         elif not folders and workspace.has(name):
-            rows = _newest_wins([workspace.table(name), rows], keys)
+            rows = _newest_wins([workspace.table(name), materialise(rows)], keys)
         self._write_table(name, rows, folders[:outgrown], list(keys))
 
     def promote(self, staged: str, name: str) -> None:
@@ -242,7 +242,9 @@ def _finish_export(spark: SparkSession, commit: dict) -> None:
     """Give committed exports their folder's final name. Coming after the commit, this can be left to a restart."""
     if commit.get("export_move"):
         draft, out = (Location(spark, path) for path in commit["export_move"])
-        if draft.exists():
+        if draft.exists() and out.exists():
+            log.warning("%s has been taken meanwhile, so the exports stay in %s", out, draft)
+        elif draft.exists():
             draft.move_to(out)
 
 
