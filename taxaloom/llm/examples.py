@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taxaloom.functions.columns import any_of
 from taxaloom.llm.texts import text_bytes
-from taxaloom.sources.scratch import materialise, scratch_scope
+from taxaloom.sources.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -23,14 +23,10 @@ class SampleBound:
     text_bytes: int = 16 << 20
 
 
-def labelled_examples(
-    docs: DataFrame,
-    labels: DataFrame,
-    classes: Sequence[Hashable],
-    bound: SampleBound,
-) -> dict[Hashable, list[bytes]]:
-    """For each class, the distinct whole texts of a repeatable random sample. `labels` is (doc_id, label).
+def labelled_examples(docs: DataFrame, labels: DataFrame, classes: Sequence[Hashable], bound: SampleBound) -> DataFrame:
+    """A repeatable random sample of distinct whole texts, by `labels` (doc_id, label).
 
+    Returns `label`, as the class's number from 0, the text's `place` in a random order, and the UTF-8 `text`.
     Rows with a null id or with a label outside `classes` are not drawn, nor is a text that alone exceeds the bound.
     """
     labels = labels.select("doc_id", "label").dropna().distinct()
@@ -38,16 +34,13 @@ def labelled_examples(
     draws = reduce(DataFrame.union, (rows.limit(bound.documents) for rows in shuffled))
     drawn = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(draws), "doc_id")
     sized = drawn.select("label", "text", F.xxhash64("text").alias("place"), F.octet_length("text").alias("size"))
-
-    examples: dict[Hashable, list[bytes]] = {name: [] for name in classes}
-    with scratch_scope(docs.sparkSession):
-        sample = materialise(sized.where(F.col("size") <= bound.text_bytes).distinct())
-        spent, last_place = Counter(), {}
-        for label, place, size in sample.drop("text").orderBy("place").limit(bound.documents * len(classes)).collect():
-            spent[label] += size
-            if spent[label] <= bound.text_bytes:
-                last_place[label] = place
-        fits = any_of((F.col("label") == label) & (F.col("place") <= place) for label, place in last_place.items())
-        for label, text in sample.where(fits).select("label", "text").collect():
-            examples[label].append(bytes(text))
-    return {name: sorted(texts) for name, texts in examples.items()}
+    sample = materialise(sized.where(F.col("size") <= bound.text_bytes).distinct())
+
+    spent, last_place = Counter(), {}
+    for label, place, size in sample.drop("text").orderBy("place").limit(bound.documents * len(classes)).collect():
+        spent[label] += size
+        if spent[label] <= bound.text_bytes:
+            last_place[label] = place
+    fits = any_of((F.col("label") == label) & (F.col("place") <= place) for label, place in last_place.items())
+    number = F.array_position(F.lit(list(classes)), F.col("label")) - 1
+    return sample.where(fits).select(number.alias("label"), "place", "text")

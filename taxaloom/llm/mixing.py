@@ -11,7 +11,7 @@ that the descent needs to remember: each step is one distributed sum over a narr
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from taxaloom.llm.arrays import expand
 from taxaloom.llm.examples import SampleBound, labelled_examples
-from taxaloom.llm.texts import Words, map_texts, whole_text, word_hashes
-from taxaloom.sources.scratch import materialise, scratch_scope
+from taxaloom.llm.texts import Words, as_list, blocks, map_texts, whole_text, word_hashes
+from taxaloom.sources.scratch import materialise, scratch_scope, ship_library
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +55,15 @@ class DomainClassifier:
 
         A domain without examples is never predicted, unless none has any: then all are equally likely.
         """
-        examples = labelled_examples(docs, labels.select("doc_id", F.col("domain").alias("label")), domains, bound)
-        log_likelihoods = np.full((len(domains), WORD_BUCKETS), -1000, dtype=np.float32)
-        for row, domain in zip(log_likelihoods, domains):
-            if (words := Words.of(examples[domain])).vocabulary:
-                shares = np.bincount(_buckets(words), minlength=WORD_BUCKETS) / len(words.codes)
-                row[:] = np.log((1 - SMOOTHING) * shares + SMOOTHING / WORD_BUCKETS)
-        return cls(tuple(domains), log_likelihoods)
+        ship_library(docs.sparkSession)
+        with scratch_scope(docs.sparkSession):
+            examples = labelled_examples(docs, labels.select("doc_id", F.col("domain").alias("label")), domains, bound)
+            cells, totals = examples.mapInArrow(_count_words, "cell int, n long").groupBy("cell").sum("n").toArrow()
+        counts = np.zeros((len(domains), WORD_BUCKETS), dtype=np.float32)
+        counts.flat[cells.to_numpy()] = totals.to_numpy()
+        words = counts.sum(axis=1, keepdims=True)
+        smoothed = (1 - SMOOTHING) * counts / words.clip(1) + SMOOTHING / WORD_BUCKETS
+        return cls(tuple(domains), np.where(words > 0, np.log(smoothed), -1000))
 
     def membership(self, docs: DataFrame) -> Column:
         """A struct of the text's `n_tokens`, which are its words, and its `posterior`: all zeros without words."""
@@ -177,5 +179,13 @@ def _rate(even_rate: float, max_rate: float, steps: list[list[float]]) -> Column
     return F.aggregate(F.lit(steps), F.lit(even_rate), descend) if steps else F.lit(even_rate)
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts for the cells of a matrix of domains by word buckets."""
+    for block in blocks(batches):
+        words = Words.of(as_list(block["text"]))
+        cells = block["label"].to_numpy()[words.text_of_word] * WORD_BUCKETS + _buckets(words)
+        yield pa.record_batch(list(np.unique(cells.astype(np.int32), return_counts=True)), ["cell", "n"])
+
+
 def _buckets(words: Words) -> np.ndarray:
     return (word_hashes(words.vocabulary) % WORD_BUCKETS)[words.codes]

@@ -19,12 +19,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaloom.llm.arrays import bounds_of, changes, rolling_hashes, sum_rows
 from taxaloom.llm.examples import SampleBound, labelled_examples
-from taxaloom.llm.texts import Words, map_texts, word_hashes
+from taxaloom.llm.texts import Words, as_list, blocks, map_texts, word_hashes
+from taxaloom.sources.scratch import materialise, scratch_scope, ship_library
 
 # The sizes of n-gram taken anywhere in a word, and those taken only at its start, as stems.
 GRAM_BYTES = (5,)
@@ -68,11 +70,11 @@ class ToxicityModel:
         Other labels and null ids are ignored. Without toxic examples, the model scores every text close to 0.
         """
         labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-        examples = labelled_examples(docs, labels, (0, 1), bound)
-        texts = [*examples[0], *examples[1]]
-        words, toxic = Words.of(texts), np.arange(len(texts)) >= len(examples[0])
-        cues = _likely_cues(words, toxic)
-        weights, bias = _maximise_likelihood(words, toxic, cues)
+        ship_library(docs.sparkSession)
+        with scratch_scope(docs.sparkSession):
+            examples = labelled_examples(docs, labels, (0, 1), bound)
+            cues = _likely_cues(examples)
+            weights, bias = _maximise_likelihood(_bags(examples, cues), cues)
         return cls(cues[weights > 0], weights[weights > 0], bias)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -134,36 +136,65 @@ def _cues_of(vocabulary: list[bytes], cues: np.ndarray) -> np.ndarray:
     return np.hstack([np.stack([entry[cue >= 0], cue[cue >= 0]]) for entry, cue in found])
 
 
-def _likely_cues(words: Words, toxic: np.ndarray) -> np.ndarray:
+def _likely_cues(examples: DataFrame) -> np.ndarray:
     """The features that are at least twice as frequent in toxic texts, and not by chance."""
-    text, entry = np.divmod(pd.unique(words.text_of_word * len(words.vocabulary) + words.codes), len(words.vocabulary))
-    in_clean, in_toxic = (np.bincount(entry[toxic[text] == label], minlength=len(words.vocabulary)) for label in (0, 1))
-    expected = (in_toxic.sum() + 1) / (len(entry) + 2)
-    candidates = []
-    for entry, hashes in _features(words.vocabulary):
-        feature, bad, good = sum_rows(np.stack([hashes, in_toxic[entry], in_clean[entry]]), 1)
-        share = np.clip(bad / (bad + good), 1e-9, 1 - 1e-9)
-        evidence = bad * np.log(share / expected) + good * np.log((1 - share) / (1 - expected))
-        chosen = (evidence >= MIN_EVIDENCE) & (bad * (1 - expected) >= 2 * good * expected)
-        candidates.append(pd.Series(evidence[chosen], feature[chosen]))
-    return pd.concat(candidates).nlargest(MAX_CUES).index.unique().to_numpy(np.int64)
-
-
-def _maximise_likelihood(words: Words, toxic: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, float]:
+
+    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words = Words.of(as_list(block["text"]))
+            size = len(words.vocabulary)
+            text, entry = np.divmod(pd.unique(words.text_of_word * size + words.codes), size)
+            in_texts = np.bincount(block["label"].to_numpy()[text] * size + entry, minlength=2 * size).reshape(2, size)
+            for entry, hashes in _features(words.vocabulary):
+                counted = sum_rows(np.vstack([hashes, in_texts[:, entry]]), 1)
+                yield pa.record_batch(list(counted), ["cue", "good", "bad"])
+
+    good, bad = F.col("good"), F.col("bad")
+    sums = F.sum(good).alias("good"), F.sum(bad).alias("bad")
+    counts = materialise(examples.mapInArrow(count_features, "cue long, good long, bad long").groupBy("cue").agg(*sums))
+    all_good, all_bad = ((total or 0) + 1 for total in counts.agg(*sums).first())
+    usual = all_bad / (all_good + all_bad)
+
+    def surprise(count: Column, share: float) -> Column:
+        return F.zeroifnull(count * F.log(count / (good + bad) / share))
+
+    evidence = surprise(bad, usual) + surprise(good, 1 - usual)
+    likely = counts.where((evidence >= MIN_EVIDENCE) & (bad * (1 - usual) >= 2 * good * usual))
+    return likely.orderBy(evidence.desc(), "cue").limit(MAX_CUES).toArrow()["cue"].to_numpy()
+
+
+def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
+    """Each example as its `label`, its `n_sentences`, and the `sentence` and the `cue` of every cue in it."""
+
+    def find_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words = Words.of(as_list(block["text"]))
+            held = pd.DataFrame(_cues_of(words.vocabulary, cues).T, columns=["entry", "cue"])
+            firsts, places = _first_words(words), np.flatnonzero(np.isin(words.codes, held["entry"]))
+            sentence = np.searchsorted(firsts, places, side="right") - 1
+            hits = pd.DataFrame({"entry": words.codes[places], "sentence": sentence})
+            hits = hits.merge(held).sort_values(["sentence", "cue"])
+            sentence_bounds = np.searchsorted(firsts, bounds_of(words.per_text))
+            offsets = np.searchsorted(hits["sentence"], sentence_bounds).astype(np.int32)
+            lists = {name: pa.ListArray.from_arrays(offsets, hits[name].to_numpy()) for name in ("sentence", "cue")}
+            described = {"label": block["label"], "place": block["place"], "n_sentences": np.diff(sentence_bounds)}
+            yield pa.record_batch(described | lists)
+
+    columns = "label long, place long, n_sentences long, sentence array<long>, cue array<long>"
+    return examples.mapInArrow(find_cues, columns).toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
+
+
+def _maximise_likelihood(bags: pa.Table, cues: np.ndarray) -> tuple[np.ndarray, float]:
     """Fit the weights and the bias to the documents' labels."""
-    firsts = _first_words(words)
-    held = pd.DataFrame(_cues_of(words.vocabulary, cues).T, columns=["entry", "cue"])
-    places = np.flatnonzero(np.isin(words.codes, held["entry"]))
-    hits = pd.DataFrame({"entry": words.codes[places], "sentence": np.searchsorted(firsts, places, side="right") - 1})
-    hits = hits.merge(held).sort_values("sentence", kind="stable")
-    cue, new_sentence = hits["cue"].to_numpy(), changes(hits["sentence"].to_numpy())
+    toxic, n_sentences = bags["label"].to_numpy() == 1, bags["n_sentences"].to_numpy()
+    sentence, cue = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentence", "cue"))
+    text_of_cue = pc.list_parent_indices(bags["cue"]).to_numpy()
+    new_sentence = changes(text_of_cue) | changes(sentence)
 
     # An instance is a sentence with cues, or all of a document's sentences without any, which score alike.
-    text_of_sentence = words.text_of_word[firsts]
-    instance, text = np.cumsum(new_sentence) - 1, text_of_sentence[hits["sentence"].to_numpy()[new_sentence]]
-    plain = np.bincount(text_of_sentence, minlength=len(toxic)) - np.bincount(text, minlength=len(toxic))
+    instance, text = np.cumsum(new_sentence) - 1, text_of_cue[new_sentence]
+    plain = n_sentences - np.bincount(text, minlength=len(toxic))
     text = np.append(text, np.arange(len(toxic)))
-
     dice = np.random.default_rng(0)
 
     def gradient(parameters: np.ndarray, dropout: float) -> np.ndarray:
@@ -175,7 +206,7 @@ def _maximise_likelihood(words: Words, toxic: np.ndarray, cues: np.ndarray) -> t
         blame = slope[text] * copies * np.exp(log_odds - hazards)
         return np.append(np.bincount(cue, blame[instance], len(cues)) + SPARSITY, blame.sum())
 
-    start = np.append(np.zeros(len(cues)), np.log((toxic.sum() + 1e-9) / (len(firsts) + 1)))
+    start = np.append(np.zeros(len(cues)), np.log((toxic.sum() + 1e-9) / (n_sentences.sum() + 1)))
     robust = _descend(partial(gradient, dropout=DROPOUT), start)
     *weights, bias = _descend(partial(gradient, dropout=0), robust)
     return np.array(weights), float(bias)

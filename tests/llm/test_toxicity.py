@@ -65,7 +65,7 @@ def test_the_training_sample_keeps_its_bounds(spark):
     docs = frame(spark, ((n, f"{n:010}" * (1 + 9 * (n % 2))) for n in range(400)))
     labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
     examples = labelled_examples(docs, labels, (0, 1), SampleBound(documents=30, text_bytes=1050))
-    assert {label: len(texts) for label, texts in examples.items()} == {0: 30, 1: 10}
+    assert dict(examples.groupBy("label").count().collect()) == {0: 30, 1: 10}
 
 
 def test_held_out_labels_have_no_influence(spark, sample, tmp_path):
