@@ -43,7 +43,7 @@ def in_fold(fold: int) -> Column:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one holds."""
-    cut = remove_repeats(read_table(spark, folder, "documents"), min_bytes=50)
+    cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), min_bytes=50)
     n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cut.select(
         "doc_id",

@@ -80,6 +80,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     dealt = suspects.mapInArrow(partial(_deal_passages, shards, min_bytes), PARCELS)
     found = _sift_shards(dealt, shards, homes, partial(_sift_passages, min_bytes))
     spans = receive(found, _list_spans, "owner long, spans array<struct<version: long, start: long, end: long>>")
+    # Both joins reuse one shuffle of the texts if they need the same columns. Otherwise the first is freed beforehand.
+    spans = store(spans) if len(docs.columns) > 2 else spans
 
     own_spans = F.transform(F.filter("spans", lambda span: span.version == F.col("version")), _without_version)
     marked = owned.join(spans, "owner", "left").withColumn("version", F.explode(F.array(version)))
@@ -89,7 +91,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         "kept_bytes": F.arrow_udf(_kept_bytes, "binary")(text_bytes(), "removed_spans"),
         "kept_text": F.arrow_udf(_kept_text, "string")(text_bytes(), "removed_spans"),
     }
-    # Where no other column is wanted, both joins then need the same, and Spark shuffles the texts only once.
     carried = {name: F.col(name) if name in ("doc_id", "text") else F.col("row")[name] for name in docs.columns}
     columns = {name: column for name, column in carried.items() if name.lower() not in added} | added
     return marked.select(*(column.alias(name) for name, column in columns.items()))
