@@ -1,8 +1,8 @@
 """Quality rules whose limits follow each language and source. Only built-in Spark functions are used.
 
-Every task sketches the quantiles of a few ratios per language and source, and Spark merges the sketches. A ratio is out
-of bounds if it lies far beyond the quartiles of its document's peers (Tukey's fences). Unlike cutting at a percentile,
-that rejects nothing in a source that is clean throughout.
+A few ratios are sketched per language and source, and the sketches are merged into those of each language and of the
+corpus. A ratio is out of bounds if it lies far beyond the quartiles of its document's peers (Tukey's fences). Unlike
+cutting at a percentile, that rejects nothing in a source that is clean throughout.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaloom.functions.columns import all_that_hold
+from taxaloom.functions.columns import all_that_hold, any_of
+from taxaloom.llm.quantiles import quantiles, sketch
 from taxaloom.llm.texts import WORD, text_words, whole_text
 from taxaloom.operators.joins import absent_from, lookup
 from taxaloom.sources.scratch import join_table, materialise
 
 PEERS = ["lang", "source"]
-SKETCH_ACCURACY = 1000
+
+# The levels of peers, by how many of those columns they share.
+_CORPUS, _LANGUAGE, _SOURCE = range(3)
 
 
 @dataclass(frozen=True)
@@ -74,24 +77,33 @@ class QualityRules:
             "too_repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words"),
         }
 
+    @property
+    def base_failed(self) -> Column:
+        """Whether they break any."""
+        return any_of(self.base_failures.values())
+
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFrame | None = None) -> DataFrame:
     """The `text_statistics` of each row, with `base_failed`, `kept`, and the rules it fails as `reasons`.
 
+    Given the `signal_sketches` of `earlier` deliveries, `docs` gets the verdicts that it would get together with them.
     A null text has no words and fails. A null language or source is a group like any other. Repeated rows each count
     and get the same verdict, a value on a fence passes, and an empty table gives no rows. Other columns are ignored.
     """
-    statistics = materialise(text_statistics(docs))
-    statistics = statistics.withColumn("base_failed", F.size(all_that_hold(rules.base_failures)) > 0)
-    bounded = lookup(statistics, join_table(adaptive_limits(statistics, rules)), PEERS, null_safe=True)
+    statistics = materialise(text_statistics(docs)).withColumn("base_failed", rules.base_failed)
+    sketches = signal_sketches(statistics, rules)
+    sketches = sketches if earlier is None else sketches.unionByName(earlier)
+    bounded = lookup(statistics, join_table(adaptive_limits(statistics, sketches, rules)), PEERS, null_safe=True)
     outside = {s.name: (s.value < F.col(s.name).low) | (s.value > F.col(s.name).high) for s in rules.signals}
     reasons = F.array_join(all_that_hold(rules.base_failures | outside), ",")
     return bounded.select(*statistics.columns, (reasons == "").alias("kept"), reasons.alias("reasons"))
 
 
-def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def filter_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFrame | None = None
+) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns, whatever these are called."""
-    rejected = judge_quality(docs, rules).where(~F.col("kept"))
+    rejected = judge_quality(docs, rules, earlier).where(~F.col("kept"))
     keyed = docs.select("doc_id", *PEERS, F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("row"))
     identity = F.struct("doc_id", *PEERS, "text_hash")
     return absent_from(keyed, rejected.select(identity.alias("identity")), {"identity": identity}).select("row.*")
@@ -126,28 +138,37 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def adaptive_limits(statistics: DataFrame, rules: QualityRules) -> DataFrame:
-    """One row per language and source, with a struct (low, high) for each signal."""
-    passed = ~F.col("base_failed")
-    sketches = [F.percentile_approx(F.when(passed, s.value), [0.25, 0.75], SKETCH_ACCURACY) for s in rules.signals]
-    levels = statistics.rollup(*PEERS).agg(
-        F.grouping_id().alias("level"), F.count_if(passed).alias("peers"), F.array(*sketches).alias("quartiles")
-    )
-    levels = materialise(levels)
-    trusted = F.when(F.col("peers") >= rules.min_peers, F.col("quartiles"))
-    of_source = levels.where("level = 0").select(*PEERS, trusted.alias("of_source"))
-    of_language = levels.where("level = 1").select("lang", trusted.alias("of_language"))
-    of_corpus = levels.where("level = 3").select("quartiles").scalar()
-    chosen = lookup(of_source, of_language, "lang", null_safe=True)
+def signal_sketches(statistics: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """A sketch per language, source and `signal`, of the `text_statistics` that pass the base rules."""
+    values = (F.struct(F.lit(signal.name).alias("signal"), signal.value.alias("value")) for signal in rules.signals)
+    passed = statistics.where(~rules.base_failed)
+    return sketch(passed.select(*PEERS, F.inline(F.array(*values))), [*PEERS, "signal"], "value")
+
+
+def adaptive_limits(statistics: DataFrame, sketches: DataFrame, rules: QualityRules) -> DataFrame:
+    """One row per language and source in `statistics`, with a struct (low, high) for each signal."""
+    level = F.col("level")
+    widened = sketches.withColumn("level", F.explode(F.lit([_CORPUS, _LANGUAGE, _SOURCE])))
+    widened = widened.withColumns({name: F.when(level > place, F.col(name)) for place, name in enumerate(PEERS)})
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", "quantiles")))
+    levels = quantiles(widened, ["level", *PEERS, "signal"], [0.25, 0.75]).groupBy("level", *PEERS)
+    levels = levels.agg(F.max("n").alias("peers"), by_signal.alias("quartiles"))
+    trusted = materialise(levels.where((F.col("peers") >= rules.min_peers) | (level == _CORPUS)))
+
+    of_source = trusted.where(level == _SOURCE).select(*PEERS, F.col("quartiles").alias("of_source"))
+    of_language = trusted.where(level == _LANGUAGE).select("lang", F.col("quartiles").alias("of_language"))
+    of_corpus = trusted.where(level == _CORPUS).select("quartiles").scalar()
+    chosen = lookup(statistics.select(*PEERS).distinct(), of_source, PEERS, null_safe=True)
+    chosen = lookup(chosen, of_language, "lang", null_safe=True)
     chosen = chosen.select(*PEERS, F.coalesce("of_source", "of_language", of_corpus).alias("quartiles"))
 
-    def fences(place: int, signal: Signal) -> Column:
-        lower, upper = F.col("quartiles")[place][0], F.col("quartiles")[place][1]
+    def fences(signal: Signal) -> Column:
+        lower, upper = (F.col("quartiles")[signal.name][place] for place in range(2))
         distance = F.greatest(rules.reach * (upper - lower), F.lit(signal.margin))
         low = lower - distance if signal.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (upper + distance).alias("high")).alias(signal.name)
 
-    return chosen.select(*PEERS, *(fences(place, signal) for place, signal in enumerate(rules.signals)))
+    return chosen.select(*PEERS, *map(fences, rules.signals))
 
 
 def _sorted_windows(words: Column) -> Column:

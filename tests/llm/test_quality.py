@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from taxaloom.llm.quality import filter_quality, judge_quality, text_statistics
+from taxaloom.llm.quality import filter_quality, judge_quality, signal_sketches, text_statistics
 from taxaloom.llm.queries import quality_verdicts
 from tests.llm.support import ODD_TEXTS, frame, prose, vocabulary, with_clashes
 from tests.support import bag, executed_plan, read_rows
@@ -47,6 +47,16 @@ def test_limits_follow_the_source_then_the_language_then_the_corpus(spark):
     assert bag(rejected.select("doc_id", "base_failed", "reasons")) == bag((n, False, "symbols") for n in (0, 2, 4))
 
 
+def test_a_delivery_is_judged_with_the_stored_sketches_of_earlier_ones(spark, tmp_path):
+    rng = random.Random(5)
+    earlier = frame(spark, ((n, with_symbols(rng, 0.0), "en", "web") for n in range(100)), SCHEMA)
+    delivery = frame(spark, ((n, with_symbols(rng, 0.6), "en", "web") for n in range(100, 105)), SCHEMA)
+    signal_sketches(text_statistics(earlier)).write.parquet(str(tmp_path / "sketches"))
+    judged = judge_quality(delivery, earlier=spark.read.parquet(str(tmp_path / "sketches")))
+    assert bag(judged) == bag(judge_quality(earlier.union(delivery).repartition(7)).where("doc_id >= 100"))
+    assert (judged.where("kept").count(), filter_quality(delivery).count()) == (0, 5)
+
+
 def test_base_rules_at_their_limits(spark):
     unique = [f"w{n:03}" for n in range(100)]
     texts = [unique[:49], unique[:50], unique[:25] + unique[:75], unique[:26] + unique[:74]]
