@@ -100,10 +100,16 @@ def pair_left(rows: DataFrame, partners: DataFrame, on: JoinKeys) -> DataFrame:
     """A left join in which a key may have any number of partners.
 
     A left join cannot split a key that is hot among the partners, but an inner join can. So the pairs
-    come from an inner join, and the rows without a partner are added to them.
+    come from an inner join, in which a row without a partner meets one of a few blank ones. `rows` is
+    read only once, so these joins can be chained.
     """
-    alone = absent_from(rows, partners, on)
-    return pair_inner(rows, partners, on).unionByName(alone, allowMissingColumns=True)
+    keys, blanks, paired = _key_map(on), shuffle_partitions(rows.sparkSession), F.col("_paired")
+    real = partners.dropna(subset=list(keys)).withColumn("_blank", F.lit(-1))
+    padded = real.unionByName(rows.sparkSession.range(0, blanks, 1, 1).toDF("_blank"), allowMissingColumns=True)
+    wanted = {name: F.when(paired, as_column(key)) for name, key in keys.items()}
+    wanted["_blank"] = F.when(paired, -1).otherwise(F.pmod(F.xxhash64(*keys.values()), blanks))
+    flagged = flag_present(rows, partners, keys, "_paired")
+    return _join(flagged, padded, wanted, "inner", null_safe=True).drop("_paired")
 
 
 def pair_full(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

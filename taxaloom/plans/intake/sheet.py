@@ -165,6 +165,7 @@ def judge_sheet(sheet: DataFrame, schema: StructType) -> DataFrame:
     """
     sheet = _with_columns(sheet, schema.names)
     checked = sheet.select("sheet_row", trim_to_null("taxon_id").alias("id"), _first_fault(schema).alias("fault"))
+    checked = materialise(checked)
     firsts = checked.where(F.isnull("fault")).groupBy("id").agg(F.min("sheet_row").alias("first_row"))
     objection = F.coalesce("fault", F.when(F.col("sheet_row") > F.col("first_row"), "duplicate_id"))
     checked = lookup(checked, firsts, "id", spread_by="sheet_row")

@@ -8,10 +8,12 @@ from taxaloom.plans.atlas.matching import match_pass_rollup
 from taxaloom.plans.atlas.worklists import unmatched_name_worklist
 from taxaloom.plans.editing.additions import add_taxa_commit, allocate_species_ids
 from taxaloom.plans.editing.deletions import delete_taxa
+from taxaloom.plans.intake.sheet import archive_and_replace
 from taxaloom.plans.publishing.exports import export_extended_list
 from taxaloom.plans.publishing.package import publish_data_package
 from taxaloom.plans.publishing.status import extant_taxa_by_period
 from taxaloom.plans.quality.coverage import column_completeness
+from taxaloom.plans.reconciliation.assessments import source_integration
 from taxaloom.plans.releases.differences import version_row_diff
 from tests.measuring import measured
 from tests.support import executed_plan
@@ -56,3 +58,16 @@ def test_whole_jobs_keep_to_their_scans_and_shuffles(spark, sample, tmp_path, jo
         job(spark, sample).collect()
     assert 0 < work.scans["checklist"] <= most_scans
     assert work.shuffles <= most_shuffles
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (source_integration, {"checklist": 1, "global_list": 2, "portal_taxa": 2}),
+        (archive_and_replace, {"checklist": 1, "edited_sheet": 3}),
+    ],
+)
+def test_jobs_on_several_tables_keep_to_their_scans(spark, sample, tmp_path, job, scans):
+    with measured(spark, tmp_path) as work:
+        job(spark, sample).collect()
+    assert work.scans == scans
