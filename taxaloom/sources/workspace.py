@@ -16,6 +16,8 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,14 @@ log = logging.getLogger(__name__)
 MAX_PARALLEL_WRITES = 6
 
 
+class Revision(NamedTuple):
+    """A table before and after the commit that made a version of the store. `old` is None if the table was new."""
+
+    version: int
+    old: DataFrame | None
+    new: DataFrame
+
+
 class Workspace:
     """Named tables: the store's latest version where there is one, and otherwise the source's.
 
@@ -44,7 +54,7 @@ class Workspace:
         self.spark = spark
         self.source = str(source)
         self.store = str(store or new_scratch_path(spark, "trial"))
-        self._commit = {"version": 0, "tables": {}, "exports": {}, "reports": {}, "marks": {}}
+        self._commit = _empty_commit()
         self._source_tables: dict[str, DataFrame] = {}
         if store:
             self.refresh()
@@ -93,6 +103,12 @@ class Workspace:
             self._source_tables[name] = self.spark.read.parquet(str(path))
         return self._source_tables[name]
 
+    def revisions(self, name: str, after: int = 0) -> Iterator[Revision]:
+        """The commits that wrote the table, from the one after a version up to the present one."""
+        for old, new in pairwise(map(self._as_of, range(after, self._commit["version"] + 1))):
+            if new._commit["tables"].get(name) not in (None, old._commit["tables"].get(name)):
+                yield Revision(new._commit["version"], old.table(name) if old.has(name) else None, new.table(name))
+
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The table's rows with these values of its key. For a few keys, no stored row is shuffled."""
         wanted = join_table(keys.distinct())
@@ -127,6 +143,11 @@ class Workspace:
             yield change
             self._commit = change._publish()
 
+    def _as_of(self, version: int) -> Workspace:
+        past = copy.copy(self)
+        past._commit = json.loads(_commit_file(self, version).read_text()) if version else _empty_commit()
+        return past
+
 
 class Change:
     """The writes of one commit. Each starts at once, as a Spark job beside the others."""
@@ -230,7 +251,7 @@ class Change:
             write.result()
         spark, store = self._workspace.spark, self._workspace.store
         version = self._commit["version"]
-        Location(spark, f"{store}/commits/{version:08d}.json").write_text(json.dumps(self._commit, indent=1))
+        _commit_file(self._workspace, version).write_text(json.dumps(self._commit, indent=1))
         _finish_export(spark, self._commit)
         if any(what.startswith("export ") for what in self._writes):
             log.info("exported to %s", self._out)
@@ -238,6 +259,14 @@ class Change:
         return self._commit
 
 
+def _empty_commit() -> dict:
+    return {"version": 0, "tables": {}, "exports": {}, "reports": {}, "marks": {}}
+
+
+def _commit_file(workspace: Workspace, version: int) -> Location:
+    return Location(workspace.spark, f"{workspace.store}/commits/{version:08d}.json")
+
+
 def _finish_export(spark: SparkSession, commit: dict) -> None:
     """Give committed exports their folder's final name. Coming after the commit, this can be left to a restart."""
     if commit.get("export_move"):

@@ -124,6 +124,7 @@ WITHOUT_SQL = {
     "edit_audit_trail",
     "fuzzy_name_candidates",
     "learned_name_link",
+    "list_change_audit",
     "list_csv_load",
     "package_restore",
     "publish_data_dictionary",
