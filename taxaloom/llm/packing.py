@@ -57,7 +57,7 @@ def pack_documents(
     if rules.capacity < 1 or rules.max_sources < 1:
         raise ValueError("capacity and max_sources must be positive")
     ship_library(docs.sparkSession)
-    length = F.size(text_words()) + 1 if length is None else length
+    length = length_in_words() if length is None else length
     cluster = F.xxhash64(text_words()) if cluster is None else cluster
     items = docs.select("doc_id", "source", cluster.alias("cluster"), length.cast("long").alias("length"))
     items = materialise(items.groupBy(*items.columns).count()).where("length > 0")
@@ -74,6 +74,11 @@ def pack_documents(
     return dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, rules), placed.schema)
 
 
+def length_in_words() -> Column:
+    """The text's words and one end mark."""
+    return F.size(text_words()) + 1
+
+
 def best_fit(pieces: Iterable[tuple[int, object, object]], rules: BinRules) -> Iterator[tuple[int, int]]:
     """The (bin, offset) of each (size, source, cluster), placed in the given order."""
     source_bits, cluster_bits = _Bits(), _Bits()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxaloom.llm.katz import KatzModel
 from taxaloom.llm.mixing import DomainClassifier, Mixture
-from taxaloom.llm.packing import BinRules, pack_documents
+from taxaloom.llm.packing import BinRules, length_in_words, pack_documents
 from taxaloom.llm.quality import judge_quality
 from taxaloom.llm.simhash import near_duplicate_groups
 from taxaloom.llm.substring_dedup import remove_repeats
@@ -15,6 +15,7 @@ from taxaloom.llm.token_counts import count_tokens
 from taxaloom.llm.top_k import quantise, top_inner_products
 from taxaloom.llm.toxicity import ToxicityModel
 from taxaloom.llm.url_rules import FALLBACK_RULES, Rule, judge_urls, rule_table
+from taxaloom.operators.joins import lookup
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -117,8 +118,14 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document, or of each of its pieces, in a training sequence."""
-    return pack_documents(read_table(spark, folder, "documents"), BinRules(capacity=SEQUENCE_TOKENS))
+    """The place of every document, or of each of its pieces, in a training sequence that holds no near copy of it.
+
+    A cluster is named by its least `doc_id`. Rows with one id count as copies, and a row without id has no cluster.
+    """
+    docs = read_table(spark, folder, "documents")
+    clusters = near_duplicates(spark, folder).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    items = lookup(docs.select("doc_id", "source", length_in_words().alias("length")), clusters, "doc_id")
+    return pack_documents(items, BinRules(capacity=SEQUENCE_TOKENS), F.col("length"), F.col("cluster"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

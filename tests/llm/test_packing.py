@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from taxaloom.llm import packing
 from taxaloom.llm.packing import BinRules, best_fit, pack_documents
 from taxaloom.llm.queries import packed_sequences
-from tests.llm.support import frame, with_clashes, words_of
+from tests.llm.support import frame, prose, vocabulary, with_clashes, words_of
 from tests.support import bag, read_rows
 
 SCHEMA = "doc_id long, text string, source string"
@@ -74,6 +74,16 @@ def test_odd_rows(spark):
     assert pack_documents(frame(spark, [], SCHEMA)).count() == 0
 
 
+def test_near_copies_are_kept_apart_although_they_would_fit_together(spark, tmp_path):
+    rng = random.Random(1)
+    text, other = (prose(rng, vocabulary(rng, 500), length) for length in (1001, 40))
+    rows = [(1, text, "a"), (2, text.upper(), "a"), (3, f"{text} more", "a"), (4, other, "a"), (None, None, None)]
+    frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = packed_sequences(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.cluster for row in packed} == {1: 1, 2: 1, 3: 1, 4: 4, None: None}
+    assert len({row.bin_id for row in packed if row.cluster == 1}) == len({row.bin_id for row in packed}) == 3
+
+
 def test_the_sample_documents_fill_their_bins(spark, sample):
     lengths = {(row["doc_id"], 0): len(words_of(row["text"])) + 1 for row in read_rows(sample, "documents")}
     assert assert_sound(packed_sequences(spark, sample).collect(), lengths, BinRules()) > 0.95
