@@ -1,20 +1,20 @@
 """Insertions by position and deletions by key, each judged by what all earlier ones did.
 
 A deletion closes its gap, so where a later target lies depends on where the deleted row was by then, and whether the
-target is occupied decides what else happens. No window function expresses that. Instead the requests are cut into
-slices, and all slices are worked out side by side, each assuming that the earlier ones do what they did in the previous
-pass. When a pass changes nothing, the outcome is that of going request by request.
+target is occupied decides what else happens. No window function expresses that, and on a list with gaps no request can
+be judged ahead of its turn, because one refusal moves all later targets on or off them.
 
-Every pass settles at least one more slice, however long the chains of conflicts within it. A list with gaps can need a
-pass for every slice, because one refusal moves all later targets on or off them.
+So the requests are cut into slices, and each is worked out once, in order, by a task of its own. That task sees only
+the list's irregularities, the positions that a join found for its keys, and what the earlier slices left in the shared
+folder. The list's rows are then shifted side by side.
 """
 
 from __future__ import annotations
 
-import math
 import pickle
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,22 +22,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from taxaloom.errors import IntegrityError
 from taxaloom.operators.allocation import NumberRange
 from taxaloom.operators.joins import lookup
+from taxaloom.operators.ruler import Ruler, Run, Shift
+from taxaloom.operators.schema import append_tables
 from taxaloom.sources.scratch import materialise, ship_library
 
 # These bound what a task works on, and the few integers per request that are passed between slices.
 MAX_REQUESTS = 1 << 21
-MAX_IRREGULARITIES = 1 << 20
-MIN_SLICE, MAX_SLICE = 64, 1 << 14
+MAX_SLICE = 1 << 16
+POSITIONS_PER_TASK = 1 << 19
 
 NEVER = np.iinfo(np.int64).max
 
 # Positions that nothing moves: of a key that isn't listed, and of a row that is listed without a position.
 _ABSENT, _UNPLACED = np.iinfo(np.int64).min, np.iinfo(np.int64).min + 1
 
+# A slice gives a row for each examined request, and one with its effect and the highest number so far.
+_OUTCOME = {"turn": pa.int64(), "fault": pa.string(), "number": pa.int64(), "position": pa.int64()}
+_WORKED = pa.schema(_OUTCOME | {"effect": pa.binary(), "highest": pa.int64()})
+
 
 @dataclass(frozen=True)
 class _Standing:
@@ -52,40 +59,77 @@ class _Standing:
     edges: np.ndarray
     highest: int
 
-    def rows_at(self, position: int) -> int:
-        return int(self.edges[1] @ (self.edges[0] <= position))
-
-    def after(self, slot: int, past: int, step: int) -> _Standing:
-        """With the key in `slot` inserted below the position `past` (step 1), or deleted from it (step -1)."""
-        positions = self.positions + step * (self.positions > past)
-        positions[slot] = past + 1 if step > 0 else _ABSENT
-        edges = np.stack([self.edges[0] + step * (self.edges[0] > past), self.edges[1]])
-        if others := self.rows_at(past) - 1:
-            changed = past + (step > 0)
-            edges = np.hstack([edges, [[changed, changed + 1], [-step * others, step * others]]])
-        return replace(self, positions=positions, edges=edges)
-
 
 @dataclass(frozen=True)
 class _Effect:
     """What one slice does. A unit too large for a slice is `split` over several, and void if any of them `failed`.
 
-    `moves` has rows of turns, of the positions past which rows moved, and of the steps. `marks` are those positions as
-    the slice found the list, sorted, and `offsets` the steps added up. `left` has only the keys and edges that the
-    slice touched, and the highest number that it reaches from numbers given in its own requests.
+    `moves` has rows of turns, of the positions past which rows moved, and of the steps, and `shift` is what they add up
+    to. `left` has only the keys and edges that the slice touched, and the highest number that it reaches from numbers
+    given in its own requests.
     """
 
-    start: int
     split: int | None
     failed: bool
     moves: np.ndarray
-    marks: np.ndarray
-    offsets: np.ndarray
+    shift: Shift
     left: _Standing
     allocated: int
 
-    def shift(self, positions: np.ndarray) -> np.ndarray:
-        return positions + self.offsets[np.searchsorted(self.marks, positions)]
+
+class _Draft:
+    """A standing under edit, in which the unit at hand can still be taken back."""
+
+    def __init__(self, found: _Standing):
+        placed = found.positions > _UNPLACED
+        slots, (edges, changes) = np.flatnonzero(placed), np.hstack([found.edges, [[0], [0]]])
+        self.ruler = Ruler(
+            np.append(found.positions[placed], edges),
+            np.append(np.zeros_like(slots), changes),
+            slots.tolist() + [None] * len(edges),
+        )
+        # Each key's pin, or else why it has none.
+        self._pins = dict(zip(found.keys.tolist(), np.where(placed, np.arange(len(placed)), found.positions).tolist()))
+        self._edges: list[tuple[int, int]] = []
+        self._last_pin, self._kept_highest = len(placed), found.highest
+        self._begin()
+
+    def position_of(self, key: int) -> int:
+        pin = self._new_pins.get(key, self._pins.get(key, _ABSENT))
+        return pin if pin <= _UNPLACED else self.ruler.position_of(pin)
+
+    def edges(self) -> np.ndarray:
+        """The edges that the kept units added."""
+        edges = [(self.ruler.position_of(pin), change) for pin, change in self._edges]
+        return np.array(edges, dtype=np.int64).reshape(-1, 2).T
+
+    def edit(self, key: int, past: int, step: int, others: int) -> None:
+        """Insert the key below the position `past` (step 1), or delete it there (-1). `others` rows share `past`."""
+        self.ruler.move(past, step)
+        self._new_pins[key] = self._pin(past + 1, 0) if step > 0 else _ABSENT
+        if others:
+            changed = past + (step > 0)
+            for position, change in ((changed, -step * others), (changed + 1, step * others)):
+                self._new_edges.append((self._pin(position, change), change))
+
+    def keep(self) -> None:
+        self.ruler.keep()
+        self._pins |= self._new_pins
+        self._edges += self._new_edges
+        self._kept_highest = self.highest
+        self._begin()
+
+    def take_back(self) -> None:
+        self.ruler.take_back()
+        self._begin()
+
+    def _begin(self) -> None:
+        self._new_pins, self._new_edges, self.highest = {}, [], self._kept_highest
+
+    def _pin(self, position: int, change: int) -> int:
+        self._last_pin += 1
+        self.ruler.pin(position, change, self._last_pin)
+        return self._last_pin
 
 
 @dataclass(frozen=True)
@@ -93,12 +137,31 @@ class Timeline:
     """The outcome of a sequence of requests.
 
     `outcomes` has (turn, fault, number, position) for each examined request, the position being its row's at the time.
-    `position_at(position, since, until)` follows a row from just after one turn to just after a later one.
+    `effects` has a row for each slice.
     """
 
     outcomes: DataFrame
     highest: int
-    position_at: Callable[[Column, Column, Column], Column]
+    effects: DataFrame
+
+    def follow(self, rows: DataFrame, position: str, since: Column, until: Column, spread_by: str) -> DataFrame:
+        """Bring the rows' column `position` from just after one turn to just after a later one.
+
+        Rows without a position are dealt over all tasks by the column `spread_by`.
+        """
+        ends = {"_from": F.col(position), "_since": since, "_until": until}
+        ends = {name: end.cast("long") for name, end in ends.items()}
+        spans = materialise(rows.select(*(end.alias(name) for name, end in ends.items())).dropna())
+        shares = spans.count() // POSITIONS_PER_TASK + 1
+        # The rows that one slice added stay together, so that few tasks have to look into its single moves.
+        added = (F.col("_since") > 0) & (F.col("_until") == NEVER)
+        dealt_by = F.when(added, F.floor(F.col("_since") / MAX_SLICE)).otherwise(F.xxhash64(*ends))
+        spans = spans.withColumn("share", F.pmod(dealt_by, shares).cast("int"))
+        effects = self.effects.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        spans, effects = (side.repartition(4 * shares, "share").groupBy("share") for side in (spans, effects))
+        moved = spans.cogroup(effects).applyInArrow(_follow, "_from long, _since long, _until long, _to long")
+        followed = lookup(rows, moved.hint("merge"), ends, spread_by=spread_by)
+        return followed.withColumn(position, F.col("_to")).drop("_to")
 
 
 def sequence_edits(requests: DataFrame, entries: DataFrame, numbers: NumberRange, highest: int) -> Timeline:
@@ -108,52 +171,47 @@ def sequence_edits(requests: DataFrame, entries: DataFrame, numbers: NumberRange
     `unit_size`, a `target` to insert below or null to delete, a `key`, a `number`, and any `fault` already known. An
     insertion without a number gets the next above `highest`, which is also its key unless it has one.
     """
-    spark, count = requests.sparkSession, requests.count()
-    if count > MAX_REQUESTS:
+    split = F.when(F.col("unit_size") > MAX_SLICE, F.col("unit"))
+    requests, number = requests.withColumn("split", split), F.floor((F.nvl2("split", "turn", "unit") - 1) / MAX_SLICE)
+    slices = requests.groupBy("split", number).agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+    slices = sorted(slices.select("first", "last").collect())
+    if (count := sum(last - first + 1 for first, last in slices)) > MAX_REQUESTS:
         raise IntegrityError(f"{count} edits are too many to apply together with deletes; split their largest batch")
-    ship_library(spark)
-    size = min(max(math.ceil(count / spark.sparkContext.defaultParallelism), MIN_SLICE), MAX_SLICE)
-    split = F.when(F.col("unit_size") > size, F.col("unit"))
-    sliced = requests.withColumns({"split": split, "slice": F.floor((F.nvl2(split, "turn", "unit") - 1) / size)})
-    located = materialise(lookup(sliced, entries.withColumn("listed", F.lit(True)), "key", spread_by="turn"))
-    slices = located.repartition(2 * count // size + 1, "split", "slice").groupBy("split", "slice")
-    origin = _origin(entries, highest)
-
-    def summarise(own: pa.Table) -> pa.Table:
-        effect, _ = _work_out(own, origin, effects, numbers)
-        return pa.table({"start": [effect.start], "effect": [pickle.dumps(effect)]})
-
-    effects, before, passes = [], None, 0
-    while before is None or passes < len(before):
-        summaries = sorted(slices.applyInArrow(summarise, "start long, effect binary").collect())
-        if summaries == before:
-            break
-        effects, before, passes = [pickle.loads(row.effect) for row in summaries], summaries, passes + 1
-
-    valid = _valid_before(NEVER, None, effects)
-    outcome_columns = "turn long, fault string, number long, position long"
-    outcomes = slices.applyInArrow(lambda own: _work_out(own, origin, effects, numbers)[1], outcome_columns)
-    position_at = F.arrow_udf(lambda position, since, until: _follow(valid, position, since, until), "long")
-    return Timeline(materialise(outcomes), _highest_after(highest, valid), position_at)
-
-
-def _origin(entries: DataFrame, highest: int) -> _Standing:
-    """The list's gaps and shared positions, and its keys that an allocation could run into."""
+    ship_library(requests.sparkSession)
+    entries = entries.withColumn("listed", F.lit(True))
+    # Two columns of a wide list look small enough to broadcast long after they have ceased to be.
+    located = lookup(requests, entries.hint("merge"), "key", spread_by="turn")
+    given = materialise(append_tables([located, *_irregularities(entries, highest)]))
+
+    work_out, worked, effects = partial(_work_out, numbers=numbers, highest=highest), [], []
+    for first, last in slices or [(0, 0)]:
+        own = given.where(F.isnull("turn") | F.col("turn").between(first, last))
+        seen = append_tables([own, reduce(DataFrame.union, effects)]) if effects else own
+        worked.append(materialise(seen.coalesce(1).mapInArrow(work_out, from_arrow_schema(_WORKED))))
+        effects.append(worked[-1].where(F.isnotnull("highest")).select("turn", "effect"))
+
+    outcomes = reduce(DataFrame.union, worked).where(F.isnull("highest")).select(*_OUTCOME)
+    reached = worked[-1].select("highest").dropna().first().highest
+    return Timeline(outcomes, reached, reduce(DataFrame.union, effects))
+
+
+def _irregularities(entries: DataFrame, highest: int) -> tuple[DataFrame, DataFrame]:
+    """The edges of the list's gaps and shared positions, and its keys that an allocation could run into."""
     position = F.col("position")
-    ends = (F.struct((position + step).alias("at"), F.lit(1 - 2 * step).alias("change")) for step in (0, 1))
+    ends = (F.struct((position + step).alias("position"), F.lit(1 - 2 * step).alias("change")) for step in (0, 1))
     edges = entries.dropna(subset="position").select(F.inline(F.array(*ends)))
-    edges = edges.groupBy("at").agg(F.sum("change").alias("change")).where("change != 0")
-    ahead = entries.where(F.col("key") > highest).select("key", F.coalesce(position, F.lit(_UNPLACED)))
-    edges, ahead = (sorted(rows.take(MAX_IRREGULARITIES + 1)) for rows in (edges, ahead))
-    if len(edges) + len(ahead) > MAX_IRREGULARITIES:
-        raise IntegrityError("the list has too many gaps, shared positions or stray ids to be edited; repair it first")
-    edges, ahead = (np.array(rows, dtype=np.int64).reshape(-1, 2).T for rows in (edges, ahead))
-    return _Standing(*ahead, edges, highest)
+    edges = edges.groupBy("position").agg(F.sum("change").alias("change")).where("change != 0")
+    return edges, entries.where(F.col("key") > highest)
 
 
-def _valid_before(turn: int, split: int | None, effects: Sequence[_Effect]) -> list[_Effect]:
+def _effects_in(rows: pa.Table) -> list[_Effect]:
+    return [pickle.loads(effect.as_buffer()) for effect in rows.sort_by("turn")["effect"]]
+
+
+def _valid(effects: Sequence[_Effect], split: int | None = None) -> list[_Effect]:
+    """The effects without those of void units, other than of the unit `split`, which is not yet through."""
     void = {effect.split for effect in effects if effect.failed} - {split, None}
-    return [effect for effect in effects if effect.start < turn and effect.split not in void]
+    return [effect for effect in effects if effect.split not in void]
 
 
 def _highest_after(highest: int, effects: Sequence[_Effect]) -> int:
@@ -162,6 +220,19 @@ def _highest_after(highest: int, effects: Sequence[_Effect]) -> int:
     return highest
 
 
+def _sort_out(seen: pa.Table, highest: int) -> tuple[list[dict], _Standing, list[_Effect]]:
+    """A task's input as its requests, the list before all slices, and the effects of the earlier ones."""
+    effects = []
+    if "effect" in seen.column_names:
+        effects, seen = _effects_in(seen.filter(seen["effect"].is_valid())), seen.drop_columns("effect")
+    requests, edges = (seen.filter(seen[column].is_valid()) for column in ("unit", "change"))
+    ahead = seen.filter(seen["turn"].is_null())
+    ahead = ahead.filter(ahead["key"].is_valid()).sort_by("position")
+    edges = np.stack([edges["position"].to_numpy(), edges["change"].to_numpy()])
+    origin = _Standing(ahead["key"].to_numpy(), ahead["position"].fill_null(_UNPLACED).to_numpy(), edges, highest)
+    return requests.drop_columns(["change", "unit_size"]).sort_by("turn").to_pylist(), origin, effects
+
+
 def _standing_before(requests: list[dict], origin: _Standing, earlier: Sequence[_Effect]) -> _Standing:
     """The list as the earlier slices leave it, as far as these requests can see."""
     highest = _highest_after(origin.highest, earlier)
@@ -172,6 +243,7 @@ def _standing_before(requests: list[dict], origin: _Standing, earlier: Sequence[
             without = _UNPLACED if request["listed"] else _ABSENT
             known[request["key"]] = without if request["position"] is None else request["position"]
     (keys, positions), edges = np.array(list(known.items()), dtype=np.int64).reshape(-1, 2).T, origin.edges
+    edges = edges[:, np.argsort(edges[0])]
     for effect in earlier:
         positions = effect.shift(positions)
         _, ours, theirs = np.intersect1d(keys, effect.left.keys, assume_unique=True, return_indices=True)
@@ -180,89 +252,76 @@ def _standing_before(requests: list[dict], origin: _Standing, earlier: Sequence[
     return _Standing(keys, positions, edges, highest)
 
 
-def _work_out(
-    own: pa.Table,
-    origin: _Standing,
-    effects: Sequence[_Effect],
-    numbers: NumberRange,
-) -> tuple[_Effect, pa.Table]:
-    """Go through one slice. Returns its effect and the outcomes of its requests."""
-    requests = own.sort_by("turn").to_pylist()
-    start, split = requests[0]["turn"], requests[0]["split"]
-    found = _standing_before(requests, origin, _valid_before(start, split, effects))
-    slots = {key: slot for slot, key in enumerate(found.keys.tolist())}
-    standing = replace(found, positions=np.append(found.positions, np.full(len(requests), _ABSENT)))
+def _work_out(batches: Iterator[pa.RecordBatch], numbers: NumberRange, highest: int) -> Iterator[pa.RecordBatch]:
+    """Go through one slice. Gives the outcomes of its requests, and its effect."""
+    if batches := list(batches):
+        requests, origin, effects = _sort_out(pa.Table.from_batches(batches), highest)
+    else:
+        nothing = np.empty((2, 0), dtype=np.int64)
+        requests, origin, effects = [], _Standing(*nothing, nothing, highest), []
+    start, split = (requests[0]["turn"], requests[0]["split"]) if requests else (0, None)
+    draft = _Draft(_standing_before(requests, origin, _valid(effects, split)))
     outcomes, applied = [], []
     for _, unit in groupby(requests, itemgetter("unit")):
-        trial, done = standing, []
+        examined = len(outcomes)
         for request in unit:
-            trial, outcome = _attempt(trial, slots, request, numbers)
-            outcomes.append(outcome)
-            done.append(outcome)
-            if outcome["fault"]:
+            outcomes.append(_attempt(draft, request, numbers))
+            if outcomes[-1]["fault"]:
+                draft.take_back()
                 break
         else:
-            standing = trial
-            applied += done
+            draft.keep()
+            applied += outcomes[examined:]
 
     moves = np.array([(one["turn"], one["past"], one["step"]) for one in applied], dtype=np.int64).reshape(-1, 3).T
     touched = np.unique(np.array([one["key"] for one in applied], dtype=np.int64))
     reached = 0
     for one in applied:
         reached = max(reached + one["allocated"], one["given"])
-    positions = standing.positions[[slots[key] for key in touched.tolist()]]
-    left = _Standing(touched, positions, standing.edges[:, found.edges.shape[1] :], reached)
+    positions = np.array([draft.position_of(key) for key in touched.tolist()], dtype=np.int64)
+    left = _Standing(touched, positions, draft.edges(), reached)
     allocated = sum(one["allocated"] for one in applied)
-    effect = _Effect(start, split, len(applied) < len(requests), moves, *_as_marks(moves), left, allocated)
-    columns = {"turn": pa.int64(), "fault": pa.string(), "number": pa.int64(), "position": pa.int64()}
-    return effect, pa.Table.from_pylist(outcomes, pa.schema(columns))
+    effect = _Effect(split, len(applied) < len(requests), moves, Run(moves).shift, left, allocated)
+    highest = _highest_after(highest, _valid([*effects, effect]))
+    outcomes.append({"turn": start, "effect": pickle.dumps(effect), "highest": highest})
+    yield pa.RecordBatch.from_pylist(outcomes, _WORKED)
 
 
-def _attempt(standing: _Standing, slots: dict[int, int], request: dict, numbers: NumberRange) -> tuple[_Standing, dict]:
-    """The list after one request, and the request with its outcome."""
+def _attempt(draft: _Draft, request: dict, numbers: NumberRange) -> dict:
+    """Apply one request to the draft if it can be. Returns the request with its outcome."""
     if request["fault"]:
-        return standing, request
+        return request
     target, number = request["target"], request["number"]
     inserts = target is not None
     allocated = inserts and number is None
     given = number if inserts and not allocated and numbers.floor < number < numbers.ceiling else 0
-    number = standing.highest + 1 if allocated else number
+    number = draft.highest + 1 if allocated else number
     key = number if request["key"] is None else request["key"]
-    position = int(standing.positions[slots.setdefault(key, len(slots))])
+    position = draft.position_of(key)
+    past, step = (target, 1) if inserts else (position, -1)
+    rows = draft.ruler.rows_at(past)
     if not inserts:
         fault = {_ABSENT: "unknown_id", _UNPLACED: "no_position"}.get(position)
-    elif not standing.rows_at(target):
+    elif not rows:
         fault = "unknown_target"
     else:
         fault = None if position == _ABSENT else "id_exists"
     if fault:
-        return standing, request | {"fault": fault}
-    past, step = (target, 1) if inserts else (position, -1)
-    changed = replace(standing.after(slots[key], past, step), highest=max(standing.highest + allocated, given))
+        return request | {"fault": fault}
+    draft.edit(key, past, step, rows - 1)
+    draft.highest = max(draft.highest + allocated, given)
     move = {"past": past, "step": step, "position": past + inserts}
-    return changed, request | move | {"key": key, "number": number, "allocated": allocated, "given": given}
-
-
-def _as_marks(moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Restate each move in the positions before all of them, by undoing the earlier ones from last to first."""
-    _, pasts, steps = moves
-    marks = pasts.copy()
-    for place in reversed(range(len(marks))):
-        later = marks[place + 1 :]
-        later -= steps[place] * (later > pasts[place] - (steps[place] < 0))
-    order = np.argsort(marks, kind="stable")
-    return marks[order], np.append(0, np.cumsum(steps[order]))
+    return request | move | {"key": key, "number": number, "allocated": allocated, "given": given}
 
 
-def _follow(effects: Sequence[_Effect], position: pa.Array, since: pa.Array, until: pa.Array) -> pa.Array:
-    positions, since, until = position.fill_null(_UNPLACED).to_numpy().copy(), since.to_numpy(), until.to_numpy()
-    for effect in (effect for effect in effects if effect.moves.size):
+def _follow(spans: pa.Table, effects: pa.Table) -> pa.Table:
+    """Each distinct span, with the position at its end."""
+    spans = spans.group_by(["_from", "_since", "_until"], use_threads=False).aggregate([])
+    positions, since, until = (column.to_numpy() for column in spans.columns)
+    for effect in (effect for effect in _valid(_effects_in(effects)) if effect.moves.size):
         first, last = effect.moves[0, [0, -1]]
         wholly = (since < first) & (until >= last)
-        positions[wholly] = effect.shift(positions[wholly])
-        if len(partly := np.flatnonzero(~wholly & (since < last) & (until >= first))):
-            moving, after, through = positions[partly], since[partly], until[partly]
-            for turn, past, step in effect.moves.T.tolist():
-                moving += step * ((moving > past) & (after < turn) & (through >= turn))
-            positions[partly] = moving
-    return pa.array(positions, mask=positions == _UNPLACED)
+        positions = np.where(wholly, effect.shift(positions), positions)
+        if (partly := ~wholly & (since < last) & (until >= first)).any():
+            positions[partly] = Run(effect.moves).carry(positions[partly], since[partly], until[partly])
+    return spans.append_column("_to", pa.array(positions, pa.int64()))

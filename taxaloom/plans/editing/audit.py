@@ -32,14 +32,20 @@ def audit_rows(entries: DataFrame, applied: DataFrame, timeline: Timeline) -> Da
     flips = events.where((F.col("before") == 0) != (F.col("after") == 0)).select("sp_id", "turn", "before", "after")
     bystanders = pair_inner(entries.where(F.isnull("is_ultrataxon")), flips, "sp_id")
     bystanders = bystanders.where((F.col("born") < turn) & (turn < F.col("died"))).withColumn("step", F.lit(0))
-    changes = events.unionByName(bystanders).select(
-        "turn",
+    bystanders = timeline.follow(materialise(bystanders), "taxon_sort", F.col("born"), turn - 1, spread_by="turn")
+
+    # A request's own entry is at its `position`, and any other gives way if it lies below.
+    own, sort, adds = F.col("position"), F.col("taxon_sort"), F.col("edit_kind") == "add"
+    moved = F.when(adds & (sort >= own), sort + 1).when(~adds & (sort > own), sort - 1).otherwise(sort)
+    requests = applied.select("turn", "batch_id", "request_id", "edit_kind", "position").hint("merge")
+    return requests.join(events.unionByName(bystanders), "turn").select(
+        "batch_id",
+        "request_id",
         "taxon_id",
         F.when(step > 0, "insert").when(step < 0, "delete").otherwise("update").alias("operation"),
-        F.when(step <= 0, row(timeline.position_at("taxon_sort", "born", turn - 1), "before")).alias("old"),
-        F.when(step >= 0, row(timeline.position_at("taxon_sort", "born", turn), "after")).alias("new"),
+        F.when(step <= 0, row(F.when(step < 0, own).otherwise(sort), "before")).alias("old"),
+        F.when(step >= 0, row(F.when(step > 0, own).otherwise(moved), "after")).alias("new"),
     )
-    return applied.select("turn", "batch_id", "request_id").join(changes, "turn").drop("turn")
 
 
 def _with_subspecies_counts(entries: DataFrame) -> DataFrame:

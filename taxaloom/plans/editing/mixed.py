@@ -93,7 +93,7 @@ def apply_edits(
         applied = judged.where("applied")
         entries = _lives(checklist, applied, channel)
         remaining = entries.where(F.col("died") == NEVER)
-        remaining = remaining.withColumn("taxon_sort", timeline.position_at("taxon_sort", "born", "died"))
+        remaining = timeline.follow(remaining, "taxon_sort", F.col("born"), F.col("died"), spread_by="taxon_id")
         if strict:
             refuse_failures(judged)
             refuse_broken_rows(workspace, remaining.where("born > 0"), remaining.where("born = 0"))
