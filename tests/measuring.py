@@ -15,12 +15,18 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Totals over all queries. `scans` counts, for each source table, its scans in their plans."""
+    """Totals over all queries. `scans` counts, for each source table, its scans in their plans.
+
+    `most_rows_fetched` is not a total, but the most shuffled rows that any one task read.
+    """
 
     jobs: int = 0
     shuffles: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    bytes_collected: int = 0
+    most_rows_fetched: int = 0
+    broadcasts: int = 0
     scans: Counter = field(default_factory=Counter)
 
 
@@ -48,6 +54,11 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
         work.jobs += kind == "JobStart"
         if kind == "SQLExecutionStart":
             work.scans.update(re.findall(r"Location: .*/(\w+)\.parquet", event["physicalPlanDescription"]))
+        elif kind == "TaskEnd" and (metrics := event.get("Task Metrics")):
+            work.bytes_collected += metrics["Result Size"]
+            work.most_rows_fetched = max(work.most_rows_fetched, metrics["Shuffle Read Metrics"]["Total Records Read"])
+        elif kind == "JobStart":
+            work.broadcasts += "broadcast exchange" in event["Properties"].get("spark.job.tags", "")
         elif kind == "StageCompleted":
             totals = {total["Name"]: total["Value"] for total in event["Stage Info"]["Accumulables"]}
             shuffled = totals.get("internal.metrics.shuffle.write.recordsWritten", 0)

@@ -40,3 +40,13 @@ def test_a_list_with_very_many_gaps_can_be_edited(spark):
     requests, listed = insertions(spark, 3, "1000 * id"), entries(spark, 600_000, "2 * id")
     outcomes = sequence_edits(requests, listed, NUMBERS, NUMBERS.floor).outcomes.orderBy("turn")
     assert [row.fault for row in outcomes.collect()] == [None, "unknown_target", "unknown_target"]
+
+
+def test_the_moves_stay_on_the_executors(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    listed, count = entries(spark, 3, "id"), 30_000
+    with measured(spark, tmp_path) as work:
+        timeline = sequence_edits(insertions(spark, count, "2L"), listed, NUMBERS, NUMBERS.floor)
+        moved = timeline.follow(listed, "position", F.lit(0), F.lit(sequencing.NEVER), spread_by="key").collect()
+    assert dict(moved) == {-1: 1, -2: 2, -3: 3 + count}
+    assert work.bytes_collected < 24 * count
