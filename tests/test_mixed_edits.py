@@ -141,3 +141,17 @@ def test_the_audit_of_whole_tables_survives_a_second_run(spark, request, tmp_pat
     source = write_source(tmp_path, checklist=read_rows(given, "checklist"), edit_feed=requests)
     first, second = (bag(edit_audit_trail(spark, source, store)) for _ in range(2))
     assert first == second == bag(assert_as_one_by_one(Workspace(spark, source, store), requests, "edit_feed_log"))
+
+
+def test_a_stream_shuffles_no_more_rows_for_having_more_slices(spark, tmp_path, monkeypatch):
+    checklist = [{"taxon_id": f"t{n}", "taxon_sort": 2 * n} for n in range(1, 51)]
+    requests = numbered(*([add(n * 37 % 101)] for n in range(240)))
+    source, shuffled, lists = write_source(tmp_path, checklist=checklist, edit_requests=requests), [], []
+    for slice_size in (240, 20):
+        monkeypatch.setattr(sequencing, "MAX_SLICE", slice_size)
+        (folder := tmp_path / str(slice_size)).mkdir()
+        with measured(spark, folder) as work:
+            lists.append(bag(stream_edit_apply(spark, source)))
+        shuffled.append(work.rows_shuffled)
+    assert lists[0] == lists[1]
+    assert shuffled[1] < shuffled[0] + 2 * len(requests)
