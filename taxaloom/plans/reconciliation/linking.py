@@ -18,7 +18,7 @@ from taxaloom.operators.joins import absent_from, lookup, pair_inner, present_in
 from taxaloom.operators.learning import class_probabilities
 from taxaloom.operators.schema import append_tables
 from taxaloom.operators.similarity import MAX_EDITS, near_texts
-from taxaloom.sources.scratch import materialise
+from taxaloom.sources.scratch import join_table, materialise
 from taxaloom.sources.workspace import Workspace
 
 # What the model gets to see of a row, and the columns that hold it in either table.
@@ -62,8 +62,9 @@ def learned_name_link(spark: SparkSession, source: str, store: str | None = None
     """
     workspace = Workspace(spark, source, store)
     checklist = workspace.table("checklist")
-    labels = checklist.select("taxon_id", F.col("taxon_id").alias("label"))
-    labelled = lookup(workspace.table("global_list"), labels, {"taxon_id": F.trim("taxon_id")})
+    # The merge also deals the rows evenly before their keys multiply them, however few files they come in.
+    labels = checklist.select("taxon_id", F.col("taxon_id").alias("label")).hint("merge")
+    labelled = lookup(workspace.table("global_list"), labels, {"taxon_id": F.trim("taxon_id")}, spread_by="line_no")
     split = holdout_split("label", "line_no").alias("split")
     theirs = labelled.select("line_no", split, "label", "scientific_name", *_folded(GLOBAL_COLUMNS))
     rows = materialise(_with_name_parts(theirs.withColumn("level", label_of("level", LEVELS)), "theirs"))
@@ -112,20 +113,25 @@ def _keyed(rows: DataFrame, side: str, holder: str, keys: Sequence[tuple[str, ..
 def _nominees(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Each row with each nominated entry, and whether that was the `sole` holder of a nominating key."""
     names = entries.select("ours.scientific")
-    unknown = materialise(absent_from(rows, names, {"scientific": "theirs.scientific"}))
+    named = rows.select("line_no", "theirs").where(F.isnotnull("theirs.scientific"))
+    unknown = materialise(absent_from(named, names, {"scientific": "theirs.scientific"}))
     near = pair_inner(unknown, near_texts(unknown.select("theirs.scientific"), names), {"probe": "theirs.scientific"})
     respelt = near.withColumn("theirs", F.col("theirs").withField("scientific", F.col("known")))
     asked = _keyed(rows, "theirs", "line_no").union(_keyed(respelt, "theirs", "line_no", [("scientific",)]))
-    asked, held, found = materialise(asked), _keyed(entries, "ours", "taxon_id"), []
+    held, found = _keyed(entries, "ours", "taxon_id"), []
     while True:
+        asked, held = materialise(asked), materialise(held)
         keys = held.groupBy("key").agg(F.count("*").alias("holders"), F.min("taxon_id").alias("least"))
-        counted, crowded = materialise(lookup(held, keys, "key")), F.col("holders") > MAX_KEY_HOLDERS
-        standing = counted.where(~crowded | (F.col("taxon_id") == F.col("least")))
-        sole = ((F.col("holders") == 1) & F.lit(not found)).alias("sole")
-        found.append(pair_inner(asked.select("line_no", "key"), standing.select("key", "taxon_id", sole), "key"))
-        if (crowd := counted.where(crowded)).isEmpty():
+        shared, crowded = materialise(keys.where(F.col("holders") > 1)), F.col("holders") > MAX_KEY_HOLDERS
+        counted, alone = lookup(held.drop("to_split_by"), shared, "key"), F.isnull("holders")
+        standing = counted.where(alone | ~crowded | (F.col("taxon_id") == F.col("least")))
+        standing = materialise(standing.select("key", "taxon_id", (alone & F.lit(not found)).alias("sole")))
+        found.append(pair_inner(asked.select("line_no", "key"), standing, "key"))
+        # In a table of their own, a few crowded keys pick out their rows without a shuffle of all the others.
+        if (crowds := join_table(shared.where(crowded).select("key"))).isEmpty():
             break
-        asked, held = materialise(_split(present_in(asked, crowd, "key"), "line_no")), _split(crowd, "taxon_id")
+        asked = _split(present_in(asked, crowds, "key", unique=True), "line_no")
+        held = _split(present_in(held, crowds, "key", unique=True), "taxon_id")
 
     pairs = append_tables(found).groupBy("line_no", "taxon_id").agg(F.bool_or("sole").alias("sole"))
     return lookup(pairs.join(rows, "line_no"), entries, "taxon_id")
@@ -157,7 +163,8 @@ def _scored(nominees: DataFrame) -> DataFrame:
 
 def _held_out_errors(links: DataFrame, checklist: DataFrame) -> dict[str, int]:
     exact = checklist.groupBy("taxon_scientific_name").agg(F.min("taxon_id").alias("exact_id"))
-    held_out = lookup(links.where(F.col("split") == "test"), exact, {"taxon_scientific_name": "scientific_name"})
+    held_out = links.where(F.col("split") == "test")
+    held_out = lookup(held_out, exact, {"taxon_scientific_name": "scientific_name"}, spread_by="line_no")
     figures = held_out.agg(
         F.count("*").alias("held_out"),
         F.count_if(~F.equal_null("predicted_id", "label")).alias("errors"),

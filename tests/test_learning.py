@@ -7,6 +7,7 @@ import pytest
 from taxaloom.plans.classification.prediction import change_class_predict
 from taxaloom.plans.reconciliation.linking import learned_name_link
 from taxaloom.sources.workspace import Workspace
+from tests.measuring import measured
 from tests.support import assert_equals_sql, bag, read_rows, sample_folder, write_source
 
 CLASS_SPLITS = """
@@ -111,3 +112,13 @@ def test_any_of_the_entries_with_one_name_can_win_a_link(spark, tmp_path, namesa
     ]
     links = learned_name_link(spark, write_source(tmp_path, checklist=checklist, global_list=lines)).collect()
     assert all(row.predicted_id == row.label for row in links)
+
+
+def test_no_task_of_the_linking_gets_most_rows(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    checklist = [{"taxon_id": f"t{n}", "taxon_name": f"Bird {n}"} for n in range(20)]
+    lines = [{"line_no": n, "english_name": f"Bird {n}", "taxon_id": f"t{n}" if n < 20 else None} for n in range(4000)]
+    source = write_source(tmp_path, checklist=checklist, global_list=lines)
+    with measured(spark, tmp_path) as work:
+        assert learned_name_link(spark, source).count() == len(lines)
+    assert work.most_rows_fetched < len(lines) / 2
