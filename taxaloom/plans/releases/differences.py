@@ -3,6 +3,9 @@
 A taxon is known by its id, its common name and its scientific name. An old row is *lost* on one of these
 if the live list doesn't have that value. The flag `X_diff_Y` is 1 on rows whose Y is that of an old row
 lost on X, so `id_diff_sci` marks a taxon that changed its id but kept its scientific name.
+
+The flags' joins ask for a merge. Spark takes one column of a wide, compressed list for a small table, and would
+otherwise hold all of a release's ids and names in the memory of every task.
 """
 
 from __future__ import annotations
@@ -94,7 +97,7 @@ def _lost_rows(releases: Releases) -> DataFrame:
     """The old rows that are lost on some identifier, with `<identifier>_kept` for each."""
     old = releases.oldest.select(*IDENTIFIERS.values())
     for short, column in IDENTIFIERS.items():
-        old = flag_present(old, releases.live, column, f"{short}_kept", unique=column == "taxon_id")
+        old = flag_present(old, releases.live.hint("merge"), column, f"{short}_kept", unique=column == "taxon_id")
     return materialise(old.where(any_of(~F.col(f"{short}_kept") for short in IDENTIFIERS)))
 
 
@@ -105,5 +108,5 @@ def _flags(rows: DataFrame, lost: DataFrame, linked_only: bool = False) -> DataF
         changed = (short for short in IDENTIFIERS if short != link)
         flags = (F.max(flag(~F.col(f"{short}_kept"))).alias(f"{short}_diff_{link}") for short in changed)
         linking = lost.where(f"{link}_kept") if linked_only else lost
-        rows = lookup(rows, linking.groupBy(column).agg(*flags), column)
+        rows = lookup(rows, linking.groupBy(column).agg(*flags).hint("merge"), column)
     return rows
