@@ -34,7 +34,7 @@ def version_flags_live(spark: SparkSession, source: str, store: str | None = Non
     releases = Releases.of(workspace)
     then = releases.oldest.select("taxon_id", F.struct("taxon_scientific_name").alias("then"))
     renamed = flag(F.col("then") != F.struct("taxon_scientific_name"))
-    flags = _flags(releases.live, _lost_rows(releases)).join(then, "taxon_id", "left")
+    flags = _flags(releases.live, _lost_rows(releases)).join(then.hint("merge"), "taxon_id", "left")
     flags = flags.select("taxon_id", *FLAGS, renamed.alias("sci_changed"))
     with workspace.change() as change:
         change.replace("checklist", update_from(releases.live, flags, "taxon_id"))

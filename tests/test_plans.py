@@ -14,7 +14,7 @@ from taxaloom.plans.publishing.package import publish_data_package
 from taxaloom.plans.publishing.status import extant_taxa_by_period
 from taxaloom.plans.quality.coverage import column_completeness
 from taxaloom.plans.reconciliation.assessments import source_integration
-from taxaloom.plans.releases.differences import version_flag_totals, version_flags_old, version_row_diff
+from taxaloom.plans.releases.differences import version_flag_totals, version_flags_live, version_flags_old, version_row_diff
 from tests.measuring import measured
 from tests.support import executed_plan
 
@@ -73,7 +73,7 @@ def test_jobs_on_several_tables_keep_to_their_scans(spark, sample, tmp_path, job
     assert work.scans == scans
 
 
-@pytest.mark.parametrize("job", [version_flag_totals, version_flags_old])
+@pytest.mark.parametrize("job", [version_flag_totals, version_flags_old, version_flags_live])
 def test_version_flags_broadcast_no_release(spark, sample, tmp_path, configure, job):
     configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
     with measured(spark, tmp_path) as work:
