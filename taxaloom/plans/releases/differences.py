@@ -52,7 +52,7 @@ def version_flags_old(
     releases = Releases.of(workspace)
     flags = _flags(releases.oldest, _lost_rows(releases), linked_only).select("taxon_id", *FLAGS)
     with workspace.change() as change:
-        change.replace("oldest_release_flagged", update_from(releases.oldest, flags, "taxon_id"))
+        change.replace("oldest_release_flagged", update_from(releases.oldest, flags.hint("merge"), "taxon_id"))
     return workspace.table("oldest_release_flagged").select("taxon_id", *FLAGS)
 
 
