@@ -30,7 +30,7 @@ def audit_rows(entries: DataFrame, applied: DataFrame, timeline: Timeline) -> Da
 
     events = materialise(_with_subspecies_counts(entries))
     flips = events.where((F.col("before") == 0) != (F.col("after") == 0)).select("sp_id", "turn", "before", "after")
-    bystanders = pair_inner(entries.where(F.isnull("is_ultrataxon")), flips, "sp_id")
+    bystanders = pair_inner(entries.where(F.isnull("is_ultrataxon")), flips.hint("merge"), "sp_id")
     bystanders = bystanders.where((F.col("born") < turn) & (turn < F.col("died"))).withColumn("step", F.lit(0))
     bystanders = timeline.follow(materialise(bystanders), "taxon_sort", F.col("born"), turn - 1, spread_by="turn")
 
@@ -56,7 +56,7 @@ def _with_subspecies_counts(entries: DataFrame) -> DataFrame:
 
     counted = holds(is_subspecies()) & F.isnotnull("sp_id")
     at_first = entries.where(counted & (born == 0)).groupBy("sp_id").agg(F.count("*").alias("at_first"))
-    events = lookup(events.where(~F.col("turn").isin(0, NEVER)), at_first, "sp_id", spread_by="turn")
+    events = lookup(events.where(~F.col("turn").isin(0, NEVER)), at_first.hint("merge"), "sp_id", spread_by="turn")
     change = F.when(counted, F.col("step")).otherwise(0)
     after = F.zeroifnull("at_first") + F.sum(change).over(Window.partitionBy("sp_id").orderBy("turn"))
     return events.withColumn("after", after).withColumn("before", F.col("after") - change).drop("at_first")

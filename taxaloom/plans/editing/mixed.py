@@ -4,6 +4,9 @@ Batches take turns in the order of their first request. An add needs an id that
 holds at that moment. A delete closes its gap at once. A missing species number is one more than the highest ever
 used, so a deleted taxon's number is not handed out again. A batch with any add in it applies wholly or not at all,
 and a refused one leaves no trace. In a batch without adds, each request stands alone.
+
+The joins here and in the audit ask for a merge. Their narrow sides grow with the requests or the list, but compress so
+well that Spark would otherwise gather them on the driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -103,7 +106,7 @@ def apply_edits(
 
     if highest >= NEW_SPECIES_NUMBERS.ceiling:
         raise IntegrityError(f"no species number below {NEW_SPECIES_NUMBERS.ceiling} is left to allocate")
-    change.replace("checklist", with_derived_flags(checklist))
+    change.replace("checklist", with_derived_flags(checklist.hint("merge")))
     change.append(EDIT_AUDIT, append_tables(audits).withColumn("log", F.lit(channel.log)))
     change.set_mark(_HIGHEST_NUMBER, highest)
     log_requests(change, append_tables(logs), channel.log)
@@ -114,7 +117,7 @@ def _in_turn(requests: DataFrame, checklist: DataFrame) -> DataFrame:
     typed, kind = typed_requests(requests), F.col("edit_kind")
     typed = with_default_ids(typed.where(kind == "add")).unionByName(typed.where(kind != "add"))
     starts = requests.groupBy("batch_id").agg(F.min("request_id").alias("batch_start"))
-    edits = materialise(lookup(typed, starts, "batch_id"))
+    edits = materialise(lookup(typed, starts.hint("merge"), "batch_id"))
     edits = materialise(number_rows(edits, ["batch_start", "request_id"], "turn"))
 
     batches = edits.groupBy("batch_id").agg(
@@ -122,7 +125,7 @@ def _in_turn(requests: DataFrame, checklist: DataFrame) -> DataFrame:
     )
     of_add = first_that_holds(cell_errors() | storage_errors(edits, checklist.schema))
     of_other = first_that_holds({"unknown_kind": kind != "delete", "missing_id": F.isnull("taxon_id")})
-    return lookup(edits, batches.where("has_add"), "batch_id").withColumns(
+    return lookup(edits, batches.where("has_add").hint("merge"), "batch_id").withColumns(
         {
             "unit": F.coalesce("unit", "turn"),
             "unit_size": F.coalesce("unit_size", F.lit(1)),
@@ -138,8 +141,9 @@ def _judge(edits: DataFrame, checklist: DataFrame, highest: int) -> tuple[DataFr
     entries = checklist.select(_key(), F.col("taxon_sort").alias("position"))
     timeline = sequence_edits(asks, entries, NEW_SPECIES_NUMBERS, highest)
 
-    examined = edits.drop("fault").join(timeline.outcomes.withColumnRenamed("fault", "error"), "turn", "left")
-    judged = with_verdicts(examined, "unit").withColumnRenamed("batch_ok", "applied")
+    outcomes = timeline.outcomes.withColumnRenamed("fault", "error")
+    examined = edits.drop("fault").join(outcomes.hint("merge"), "turn", "left")
+    judged = with_verdicts(examined.hint("merge"), "unit").withColumnRenamed("batch_ok", "applied")
     numbered = judged.withColumn("sp_id", F.when(F.col("applied"), F.col("number")))
     return materialise(with_default_ids(numbered)), timeline
 
@@ -159,6 +163,6 @@ def _lives(checklist: DataFrame, applied: DataFrame, channel: EditChannel) -> Da
     born = F.lag("turn", default=0).over(Window.partitionBy("taxon_id").orderBy("turn"))
     deaths = applied.select("taxon_id", "edit_kind", born.alias("born"), F.col("turn").alias("died"))
     deaths = deaths.where(F.col("edit_kind") == "delete").drop("edit_kind")
-    return entries.join(deaths, ["taxon_id", "born"], "left").select(
+    return entries.join(deaths.hint("merge"), ["taxon_id", "born"], "left").select(
         *entries.columns, F.coalesce("died", F.lit(NEVER)).alias("died")
     )

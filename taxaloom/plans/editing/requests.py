@@ -76,7 +76,8 @@ def pending_requests(workspace: Workspace, requests: DataFrame, log: str = EDIT_
     if not workspace.has(log):
         return requests
     settled = workspace.table(log).where(F.col("applied") | F.lit(not retry))
-    return absent_from(requests, settled, ["batch_id", "request_id"], unique=True)
+    # The log only ever grows, yet its compressed ids look small enough to broadcast.
+    return absent_from(requests, settled.hint("merge"), ["batch_id", "request_id"], unique=True)
 
 
 def requests_to_judge(workspace: Workspace, edits_file: str | None, edit_kind: str) -> DataFrame:

@@ -155,3 +155,13 @@ def test_a_stream_shuffles_no_more_rows_for_having_more_slices(spark, tmp_path,
         shuffled.append(work.rows_shuffled)
     assert lists[0] == lists[1]
     assert shuffled[1] < shuffled[0] + 2 * len(requests)
+
+
+def test_the_audit_gathers_no_table_on_the_driver(spark, tmp_path, store):
+    checklist, requests = random_case(5)
+    source = write_source(tmp_path, checklist=checklist, edit_feed=requests)
+    with measured(spark, tmp_path) as work:
+        first, second = (bag(edit_audit_trail(spark, source, store)) for _ in range(2))
+    workspace = Workspace(spark, source, store)
+    assert first == second == bag(assert_as_one_by_one(workspace, read_rows(source, "edit_feed"), "edit_feed_log"))
+    assert work.broadcasts == 0
