@@ -5,14 +5,15 @@ target is occupied decides what else happens. No window function expresses that,
 be judged ahead of its turn, because one refusal moves all later targets on or off them.
 
 So the requests are cut into slices, and each is worked out once, in order, by a task of its own. That task sees only
-the list's irregularities, the positions that a join found for its keys, and what the earlier slices left in the shared
-folder. The list's rows are then shifted side by side.
+the list's irregularities, the positions that a join found for its keys, and what the earlier slices of its part left in
+the shared folder. Between parts, only what the later requests can see is brought up to date. The list's own rows are
+shifted once, at the end and side by side.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -27,11 +28,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from taxaloom.errors import IntegrityError
 from taxaloom.operators.allocation import NumberRange
 from taxaloom.operators.joins import lookup
+from taxaloom.operators.ordering import OrderedScan
 from taxaloom.operators.ruler import Ruler, Run, Shift
 from taxaloom.operators.schema import append_tables
 from taxaloom.sources.scratch import materialise, ship_library
 
-# These bound what a task works on, and the few integers per request that are passed between slices.
+# These bound what a task works on, and the few integers per request that are passed between the slices of a part.
 MAX_REQUESTS = 1 << 21
 MAX_SLICE = 1 << 16
 POSITIONS_PER_TASK = 1 << 19
@@ -137,12 +139,13 @@ class Timeline:
     """The outcome of a sequence of requests.
 
     `outcomes` has (turn, fault, number, position) for each examined request, the position being its row's at the time.
-    `effects` has a row for each slice.
+    `parts` has a table for each part, with a row for the effect of each of its slices. `turns` counts the requests.
     """
 
     outcomes: DataFrame
     highest: int
-    effects: DataFrame
+    parts: Sequence[DataFrame]
+    turns: int
 
     def follow(self, rows: DataFrame, position: str, since: Column, until: Column, spread_by: str) -> DataFrame:
         """Bring the rows' column `position` from just after one turn to just after a later one.
@@ -156,43 +159,108 @@ class Timeline:
         # The rows that one slice added stay together, so that few tasks have to look into its single moves.
         added = (F.col("_since") > 0) & (F.col("_until") == NEVER)
         dealt_by = F.when(added, F.floor(F.col("_since") / MAX_SLICE)).otherwise(F.xxhash64(*ends))
-        spans = spans.withColumn("share", F.pmod(dealt_by, shares).cast("int"))
-        effects = self.effects.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-        spans, effects = (side.repartition(4 * shares, "share").groupBy("share") for side in (spans, effects))
-        moved = spans.cogroup(effects).applyInArrow(_follow, "_from long, _since long, _until long, _to long")
+        moved = spans.withColumn("_to", F.col("_from"))
+        for effects in self.parts:
+            moved = _through_part(moved, dealt_by, shares, effects, _follow)
         followed = lookup(rows, moved.hint("merge"), ends, spread_by=spread_by)
         return followed.withColumn(position, F.col("_to")).drop("_to")
 
+    def shift(self, rows: DataFrame, position: str, spread_by: str) -> DataFrame:
+        """Like `follow` from before the first turn to after the last, but in one shuffle for any number of parts.
 
-def sequence_edits(requests: DataFrame, entries: DataFrame, numbers: NumberRange, highest: int) -> Timeline:
-    """Work out at most `MAX_REQUESTS` requests on the list `entries` (key, position).
+        Each move is traced back to the first position of the original list that it affects. A row then moves by the
+        running sum of their steps. `rows` is read several times.
+        """
+        shares = self.turns // POSITIONS_PER_TASK + 1
+        steps = rows.sparkSession.range(0).select(F.col("id").alias("past"), F.col("id").alias("step"))
+        for effects in reversed(self.parts):
+            steps = _through_part(steps, F.xxhash64("past"), shares, effects, _trace_back)
+        steps = materialise(steps.select((F.col("past") + 1).alias(position), F.col("step").alias("_step")))
+        scan = OrderedScan.over(append_tables([rows, steps]), [position, "_step", spread_by])
+        summed = scan.running_sum("_offset", F.col("_step")).rows.where(F.isnull("_step"))
+        return summed.withColumn(position, F.col(position) + F.col("_offset")).drop("_step", "_offset")
+
+
+def sequence_edits(
+    requests: DataFrame, entries: DataFrame, numbers: NumberRange, highest: int, per_part: int = MAX_REQUESTS // 2
+) -> Timeline:
+    """Work out the requests on the list `entries` (key, position).
 
     Requests have a `turn` without gaps, a `unit` (the first turn of those that stand or fall together) and its
     `unit_size`, a `target` to insert below or null to delete, a `key`, a `number`, and any `fault` already known. An
-    insertion without a number gets the next above `highest`, which is also its key unless it has one.
+    insertion without a number gets the next above `highest`, which is also its key unless it has one. A part has the
+    units that start within `per_part` turns, and at most `MAX_REQUESTS` requests.
     """
-    split = F.when(F.col("unit_size") > MAX_SLICE, F.col("unit"))
-    requests, number = requests.withColumn("split", split), F.floor((F.nvl2("split", "turn", "unit") - 1) / MAX_SLICE)
-    slices = requests.groupBy("split", number).agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
-    slices = sorted(slices.select("first", "last").collect())
-    if (count := sum(last - first + 1 for first, last in slices)) > MAX_REQUESTS:
-        raise IntegrityError(f"{count} edits are too many to apply together with deletes; split their largest batch")
+    requests = requests.withColumn("split", F.when(F.col("unit_size") > MAX_SLICE, F.col("unit")))
+    parts = _slices_by_part(requests, per_part)
     ship_library(requests.sparkSession)
-    entries = entries.withColumn("listed", F.lit(True))
+    placed = entries.withColumn("position", F.coalesce("position", F.lit(_UNPLACED)))
     # Two columns of a wide list look small enough to broadcast long after they have ceased to be.
-    located = lookup(requests, entries.hint("merge"), "key", spread_by="turn")
+    located = lookup(requests, placed.hint("merge"), "key", spread_by="turn")
     given = materialise(append_tables([located, *_irregularities(entries, highest)]))
 
-    work_out, worked, effects = partial(_work_out, numbers=numbers, highest=highest), [], []
-    for first, last in slices or [(0, 0)]:
+    turn, turns, outcomes, effects = F.col("turn"), parts[-1][-1][1], [], []
+    for slices in parts:
+        end = slices[-1][1]
+        own = materialise(given.where(turn.isNull() | (turn <= end))) if end < turns else given
+        worked = _work_through(own, slices, numbers, highest)
+        outcomes += (rows.where(F.isnull("highest")).select(*_OUTCOME) for rows in worked)
+        effects.append(_effects_of(worked))
+        if end < turns:
+            later, shares = given.where(turn.isNull() | (turn > end)), (turns - end) // POSITIONS_PER_TASK + 1
+            catch_up = partial(_catch_up, highest=highest)
+            given = materialise(_through_part(later, F.zeroifnull(turn), shares, effects[-1], catch_up))
+        highest = worked[-1].select("highest").dropna().first().highest
+    return Timeline(reduce(DataFrame.union, outcomes), highest, effects, turns)
+
+
+def _slices_by_part(requests: DataFrame, per_part: int) -> list[list[tuple[int, int]]]:
+    """The first and last turn of each slice. Without requests there is one empty slice."""
+    part = F.floor((F.col("unit") - 1) / per_part).alias("part")
+    number = F.floor((F.nvl2("split", "turn", "unit") - 1) / MAX_SLICE)
+    slices = requests.groupBy(part, "split", number).agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+    slices = sorted(slices.select("part", "first", "last").collect())
+    parts = [[(first, last) for _, first, last in own] for _, own in groupby(slices, itemgetter(0))]
+    for own in parts:
+        if (count := sum(last - first + 1 for first, last in own)) > MAX_REQUESTS:
+            raise IntegrityError(
+                f"{count} edits are too many to apply together with deletes; split their largest batch"
+            )
+    return parts or [[(0, 0)]]
+
+
+def _work_through(
+    given: DataFrame, slices: Sequence[tuple[int, int]], numbers: NumberRange, highest: int
+) -> list[DataFrame]:
+    """Work out the slices of one part in order, each into a table of its own."""
+    work_out, worked = partial(_work_out, numbers=numbers, highest=highest), []
+    for first, last in slices:
         own = given.where(F.isnull("turn") | F.col("turn").between(first, last))
-        seen = append_tables([own, reduce(DataFrame.union, effects)]) if effects else own
+        seen = append_tables([own, _effects_of(worked)]) if worked else own
         worked.append(materialise(seen.coalesce(1).mapInArrow(work_out, from_arrow_schema(_WORKED))))
-        effects.append(worked[-1].where(F.isnotnull("highest")).select("turn", "effect"))
+    return worked
+
+
+def _effects_of(worked: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, worked).where(F.isnotnull("highest")).select("turn", "effect")
 
-    outcomes = reduce(DataFrame.union, worked).where(F.isnull("highest")).select(*_OUTCOME)
-    reached = worked[-1].select("highest").dropna().first().highest
-    return Timeline(outcomes, reached, reduce(DataFrame.union, effects))
+
+def _through_part(
+    rows: DataFrame,
+    dealt_by: Column,
+    shares: int,
+    effects: DataFrame,
+    work: Callable[[pa.Table, list[_Effect], bool], pa.Table],
+) -> DataFrame:
+    """Deal rows into shares. `work` rewrites each, given the part's valid effects and whether it is the first share."""
+
+    def rewrite(share: pa.Table, copies: pa.Table) -> pa.Table:
+        return work(share.drop_columns("share"), _valid(_effects_in(copies)), copies["share"][0].as_py() == 0)
+
+    dealt = rows.withColumn("share", F.pmod(dealt_by, shares).cast("int"))
+    effects = effects.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    dealt, effects = (side.repartition(4 * shares, "share").groupBy("share") for side in (dealt, effects))
+    return dealt.cogroup(effects).applyInArrow(rewrite, rows.schema)
 
 
 def _irregularities(entries: DataFrame, highest: int) -> tuple[DataFrame, DataFrame]:
@@ -221,16 +289,29 @@ def _highest_after(highest: int, effects: Sequence[_Effect]) -> int:
 
 
 def _sort_out(seen: pa.Table, highest: int) -> tuple[list[dict], _Standing, list[_Effect]]:
-    """A task's input as its requests, the list before all slices, and the effects of the earlier ones."""
+    """A task's input as its requests, the list before its part, and the effects of the earlier slices."""
     effects = []
     if "effect" in seen.column_names:
         effects, seen = _effects_in(seen.filter(seen["effect"].is_valid())), seen.drop_columns("effect")
-    requests, edges = (seen.filter(seen[column].is_valid()) for column in ("unit", "change"))
-    ahead = seen.filter(seen["turn"].is_null())
+    requests = seen.filter(seen["unit"].is_valid()).drop_columns(["change", "unit_size"])
+    return requests.sort_by("turn").to_pylist(), _origin(seen, highest), effects
+
+
+def _origin(given: pa.Table, highest: int) -> _Standing:
+    """The list's irregularities among these rows."""
+    edges, ahead = given.filter(given["change"].is_valid()), given.filter(given["turn"].is_null())
     ahead = ahead.filter(ahead["key"].is_valid()).sort_by("position")
     edges = np.stack([edges["position"].to_numpy(), edges["change"].to_numpy()])
-    origin = _Standing(ahead["key"].to_numpy(), ahead["position"].fill_null(_UNPLACED).to_numpy(), edges, highest)
-    return requests.drop_columns(["change", "unit_size"]).sort_by("turn").to_pylist(), origin, effects
+    return _Standing(ahead["key"].to_numpy(), ahead["position"].fill_null(_UNPLACED).to_numpy(), edges, highest)
+
+
+def _positions_after(keys: np.ndarray, positions: np.ndarray, effects: Sequence[_Effect]) -> np.ndarray:
+    """Where these distinct keys are after the effects."""
+    for effect in effects:
+        positions = effect.shift(positions)
+        _, ours, theirs = np.intersect1d(keys, effect.left.keys, assume_unique=True, return_indices=True)
+        positions[ours] = effect.left.positions[theirs]
+    return positions
 
 
 def _standing_before(requests: list[dict], origin: _Standing, earlier: Sequence[_Effect]) -> _Standing:
@@ -240,16 +321,12 @@ def _standing_before(requests: list[dict], origin: _Standing, earlier: Sequence[
     known.update(zip(origin.keys.tolist(), origin.positions.tolist()))
     for request in requests:
         if request["key"] is not None:
-            without = _UNPLACED if request["listed"] else _ABSENT
-            known[request["key"]] = without if request["position"] is None else request["position"]
+            known[request["key"]] = _ABSENT if request["position"] is None else request["position"]
     (keys, positions), edges = np.array(list(known.items()), dtype=np.int64).reshape(-1, 2).T, origin.edges
     edges = edges[:, np.argsort(edges[0])]
     for effect in earlier:
-        positions = effect.shift(positions)
-        _, ours, theirs = np.intersect1d(keys, effect.left.keys, assume_unique=True, return_indices=True)
-        positions[ours] = effect.left.positions[theirs]
         edges = np.hstack([[effect.shift(edges[0]), edges[1]], effect.left.edges])
-    return _Standing(keys, positions, edges, highest)
+    return _Standing(keys, _positions_after(keys, positions, earlier), edges, highest)
 
 
 def _work_out(batches: Iterator[pa.RecordBatch], numbers: NumberRange, highest: int) -> Iterator[pa.RecordBatch]:
@@ -314,14 +391,47 @@ def _attempt(draft: _Draft, request: dict, numbers: NumberRange) -> dict:
     return request | move | {"key": key, "number": number, "allocated": allocated, "given": given}
 
 
-def _follow(spans: pa.Table, effects: pa.Table) -> pa.Table:
-    """Each distinct span, with the position at its end."""
-    spans = spans.group_by(["_from", "_since", "_until"], use_threads=False).aggregate([])
-    positions, since, until = (column.to_numpy() for column in spans.columns)
-    for effect in (effect for effect in _valid(_effects_in(effects)) if effect.moves.size):
+def _catch_up(given: pa.Table, effects: list[_Effect], is_first: bool, highest: int) -> pa.Table:
+    """Later requests with their keys' positions after a part. The first share also has the list's irregularities."""
+    requests = given.filter(given["turn"].is_valid())
+    keyed, keyless = requests.filter(requests["key"].is_valid()), requests.filter(requests["key"].is_null())
+    keys, firsts, places = np.unique(keyed["key"].to_numpy(), return_index=True, return_inverse=True)
+    positions = _positions_after(keys, keyed["position"].fill_null(_ABSENT).to_numpy()[firsts], effects)
+    tables = [keyless, keyed.drop_columns("position").append_column("position", pa.array(positions[places]))]
+    if is_first:
+        left = _standing_before([], _origin(given, highest), effects)
+        ahead = (left.keys > left.highest) & (left.positions != _ABSENT)
+        tables.append(pa.table({"key": left.keys[ahead], "position": left.positions[ahead]}))
+        tables.append(pa.table(_netted(*left.edges), ["position", "change"]))
+    return pa.concat_tables(tables, promote_options="default")
+
+
+def _trace_back(later: pa.Table, effects: list[_Effect], is_first: bool) -> pa.Table:
+    """Later moves (past, step) in terms of the positions before a part. The first share takes on the part's own."""
+    pasts, steps = (column.to_numpy() for column in later.columns)
+    for effect in reversed(effects):
+        pasts = effect.shift.source(pasts)
+        if is_first:
+            pasts, steps = np.append(pasts, effect.shift.marks), np.append(steps, np.diff(effect.shift.offsets))
+    return pa.table(_netted(pasts, steps), later.column_names)
+
+
+def _netted(positions: np.ndarray, amounts: np.ndarray) -> list[np.ndarray]:
+    """The distinct positions at which the amounts don't cancel out, and their sums."""
+    positions, places = np.unique(positions, return_inverse=True)
+    sums = np.zeros_like(positions)
+    np.add.at(sums, places, amounts)
+    return [positions[sums != 0], sums[sums != 0]]
+
+
+def _follow(spans: pa.Table, effects: list[_Effect], _is_first: bool) -> pa.Table:
+    """Each distinct span, with the position that it has reached after a part."""
+    spans = spans.group_by(["_from", "_since", "_until", "_to"], use_threads=False).aggregate([])
+    _, since, until, positions = (column.to_numpy() for column in spans.columns)
+    for effect in (effect for effect in effects if effect.moves.size):
         first, last = effect.moves[0, [0, -1]]
         wholly = (since < first) & (until >= last)
         positions = np.where(wholly, effect.shift(positions), positions)
         if (partly := ~wholly & (since < last) & (until >= first)).any():
             positions[partly] = Run(effect.moves).carry(positions[partly], since[partly], until[partly])
-    return spans.append_column("_to", pa.array(positions, pa.int64()))
+    return spans.drop_columns("_to").append_column("_to", pa.array(positions, pa.int64()))

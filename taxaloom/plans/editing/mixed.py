@@ -32,7 +32,7 @@ from taxaloom.plans.quality.rules import refuse_broken_rows
 from taxaloom.sources.scratch import materialise
 from taxaloom.sources.workspace import Change, Workspace
 
-# A larger delivery is applied in parts, each of the batches that start within so many requests.
+# A larger delivery is judged in parts, each of the batches that start within so many requests.
 REQUESTS_PER_PART = MAX_REQUESTS // 2
 
 _HIGHEST_NUMBER = "highest species number"
@@ -88,28 +88,23 @@ def apply_edits(
     checklist = workspace.table("checklist").drop(*DERIVED_FLAGS)
     edits = _in_turn(pending_requests(workspace, requests, channel.log), checklist)
     highest = max(workspace.mark(_HIGHEST_NUMBER) or 0, NEW_SPECIES_NUMBERS.highest_used(checklist, "sp_id"))
-    logs, audits = [], []
-    for first in range(1, max(edits.count(), 1) + 1, REQUESTS_PER_PART):
-        checklist = materialise(checklist) if logs else checklist
-        part = edits.where(F.col("unit").between(first, first + REQUESTS_PER_PART - 1))
-        judged, timeline = _judge(part, checklist, highest)
-        applied = judged.where("applied")
-        entries = _lives(checklist, applied, channel)
-        remaining = entries.where(F.col("died") == NEVER)
-        remaining = timeline.follow(remaining, "taxon_sort", F.col("born"), F.col("died"), spread_by="taxon_id")
-        if strict:
-            refuse_failures(judged)
-            refuse_broken_rows(workspace, remaining.where("born > 0"), remaining.where("born = 0"))
-        logs.append(judged)
-        audits.append(audit_rows(entries, applied, timeline))
-        checklist, highest = remaining.drop("born", "died"), timeline.highest
-
-    if highest >= NEW_SPECIES_NUMBERS.ceiling:
+    judged, timeline = _judge(edits, checklist, highest)
+    applied = judged.where("applied")
+    entries = materialise(_lives(checklist, applied, channel))
+    remaining = entries.where(F.col("died") == NEVER)
+    kept = timeline.shift(remaining.where("born = 0"), "taxon_sort", spread_by="taxon_id")
+    added = remaining.where("born > 0")
+    added = timeline.follow(added, "taxon_sort", F.col("born"), F.col("died"), spread_by="taxon_id")
+    if strict:
+        refuse_failures(judged)
+        refuse_broken_rows(workspace, added, kept)
+    if timeline.highest >= NEW_SPECIES_NUMBERS.ceiling:
         raise IntegrityError(f"no species number below {NEW_SPECIES_NUMBERS.ceiling} is left to allocate")
-    change.replace("checklist", with_derived_flags(checklist.hint("merge")))
-    change.append(EDIT_AUDIT, append_tables(audits).withColumn("log", F.lit(channel.log)))
-    change.set_mark(_HIGHEST_NUMBER, highest)
-    log_requests(change, append_tables(logs), channel.log)
+
+    change.replace("checklist", with_derived_flags(kept.unionByName(added).drop("born", "died").hint("merge")))
+    change.append(EDIT_AUDIT, audit_rows(entries, applied, timeline).withColumn("log", F.lit(channel.log)))
+    change.set_mark(_HIGHEST_NUMBER, timeline.highest)
+    log_requests(change, judged, channel.log)
 
 
 def _in_turn(requests: DataFrame, checklist: DataFrame) -> DataFrame:
@@ -139,7 +134,7 @@ def _judge(edits: DataFrame, checklist: DataFrame, highest: int) -> tuple[DataFr
     target = F.when(F.col("edit_kind") == "add", F.col("taxon_sort_target")).alias("target")
     asks = edits.select("turn", "unit", "unit_size", "fault", target, _key(), F.col("sp_id").alias("number"))
     entries = checklist.select(_key(), F.col("taxon_sort").alias("position"))
-    timeline = sequence_edits(asks, entries, NEW_SPECIES_NUMBERS, highest)
+    timeline = sequence_edits(asks, entries, NEW_SPECIES_NUMBERS, highest, REQUESTS_PER_PART)
 
     outcomes = timeline.outcomes.withColumnRenamed("fault", "error")
     examined = edits.drop("fault").join(outcomes.hint("merge"), "turn", "left")

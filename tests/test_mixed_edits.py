@@ -165,3 +165,29 @@ def test_the_audit_gathers_no_table_on_the_driver(spark, tmp_path, store):
     workspace = Workspace(spark, source, store)
     assert first == second == bag(assert_as_one_by_one(workspace, read_rows(source, "edit_feed"), "edit_feed_log"))
     assert work.broadcasts == 0
+
+
+def test_a_stream_goes_over_the_list_no_more_often_for_having_more_parts(spark, tmp_path, monkeypatch):
+    checklist = dense_list(*(f"t{n}" for n in range(5000)))
+    requests = numbered(*([add(n * 97 + 1) if n % 2 else delete(f"t{n * 89}")] for n in range(40)))
+    source, works, lists = write_source(tmp_path, checklist=checklist, edit_requests=requests), [], []
+    for part_size in (40, 10):
+        monkeypatch.setattr(mixed, "REQUESTS_PER_PART", part_size)
+        (folder := tmp_path / str(part_size)).mkdir()
+        with measured(spark, folder) as work:
+            lists.append(bag(stream_edit_apply(spark, source)))
+        works.append(work)
+    assert lists[0] == lists[1]
+    assert works[1].rows_shuffled < works[0].rows_shuffled + len(checklist)
+    assert works[1].rows_written < works[0].rows_written + len(checklist)
+
+
+def test_parts_hand_on_their_effects_to_all_shares(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(sequencing, "MAX_SLICE", 50)
+    monkeypatch.setattr(sequencing, "POSITIONS_PER_TASK", 100)
+    monkeypatch.setattr(mixed, "REQUESTS_PER_PART", 60)
+    checklist, requests = random_case(6)
+    source = write_source(tmp_path, checklist=checklist, edit_feed=requests)
+    audit = bag(edit_audit_trail(spark, source, store))
+    workspace = Workspace(spark, source, store)
+    assert audit == bag(assert_as_one_by_one(workspace, read_rows(source, "edit_feed"), "edit_feed_log"))
